@@ -5,11 +5,12 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditmill.functions.parsing import is_digits
 from creditmill.operators.ingestion import Batch, clustered_by_year, select_declared, with_issue_year, with_lineage
 from creditmill.plans.loads import CountedLoad, LoadReport
-from creditmill.schemas import DECLARED
+from creditmill.schemas import BRONZE, DECLARED, ddl
 from creditmill.sources.csv_export import read_export
 from creditmill.sources.filesystem import Folder
 from creditmill.sources.landing import read_deliveries
@@ -50,6 +51,7 @@ def append_deliveries(spark: SparkSession, landing: str, target: str) -> LoadRep
     loaded = bronze.notes.get("deliveries", [])
     fresh = sorted(set(folder.names()) - set(loaded))
     if not fresh:
+        bronze.create(StructType.fromDDL(ddl(BRONZE)))
         return LoadReport(batch.id, 0).logged(target)
     lines, header_lines = read_deliveries(spark, folder, fresh, list(DECLARED))
     typed = with_lineage(select_declared(lines, "file_name"), F.col("file_name"), batch).drop("file_name")

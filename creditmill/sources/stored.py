@@ -86,6 +86,11 @@ class StoredTable:
         schema = f"{_FILE_COLUMNS}, {self.partition_by} string" if self.partition_by else _FILE_COLUMNS
         return self._scan(self.spark.read.schema(schema), None, "binaryFile").drop("content")
 
+    def create(self, schema: StructType) -> None:
+        """Publish an empty table unless there is one, so that readers need not wait for the first rows."""
+        if not self.exists:
+            self.publish([], schema, {})
+
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make `rows` the whole table."""
         self.publish(self.stage(rows), rows.schema, notes)
@@ -142,7 +147,8 @@ class StoredTable:
             if partitions is None or _partition_of(folder) in partitions
         ]
         # Without this option Spark refuses partition folders that lie under different parents.
-        rows = reader.option("ignoreInvalidPartitionPaths", True).load(paths, file_format, basePath=self.path)
+        reader = reader.option("ignoreInvalidPartitionPaths", True)
+        rows = reader.load(paths, file_format, basePath=self.path) if paths else reader.parquet()
         return self._respell(rows, _NUL_IN_PATHS, _NUL) if self.partition_by else rows
 
     def _respell(self, rows: DataFrame, old: str, new: str) -> DataFrame:
