@@ -2,25 +2,28 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from creditmill.metrics import queries as metrics
 from creditmill.models import queries as models
 from creditmill.operators import queries as operators
-from creditmill.plans import side_tables
+from creditmill.plans import queries as plans
 from creditmill.profiling import queries as profiling
 from creditmill.quality import queries as quality
 
 
-def reports() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `(spark, data_dir)`, package by package."""
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define themselves, in the order of their definition."""
     return {
-        name: function
-        for module in (operators, profiling, quality, side_tables, metrics, models)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and "data_dir" in inspect.signature(function).parameters
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def reports() -> dict[str, Callable[..., DataFrame]]:
+    """The functions of `(spark, data_dir)` in each package's `queries` module."""
+    return public_functions(metrics, quality, profiling, models, plans, operators)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from creditmill.functions.columns import ColumnOrName, as_column
 
+# Amounts that differ by no more than this are the same sum of money.
+HALF_A_CENT = 0.005
+
 
 def is_finite(number: ColumnOrName) -> Column:
     """False for infinities and for NaN, which Spark orders above them; null for null."""

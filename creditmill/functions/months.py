@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from creditmill.functions.columns import ColumnOrName, as_column
 
 _EPOCH_YEAR = 1970
+_SECONDS_PER_DAY = 86_400
 
 
 def month_number(date: ColumnOrName) -> Column:
@@ -21,3 +22,8 @@ def month_start(number: ColumnOrName) -> Column:
 def months_from(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Calendar months from one date to another; negative if `end` is the earlier one."""
     return month_number(end) - month_number(start)
+
+
+def utc_date(instant: ColumnOrName) -> Column:
+    """The UTC day of a timestamp. A cast would give the day in the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

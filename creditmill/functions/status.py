@@ -53,6 +53,7 @@ OVERDUE = (Stage.LATE_EARLY, *OVERDUE_31)
 OPEN = (Stage.CURRENT, *OVERDUE)
 CLOSED = (Stage.CHARGED_OFF, Stage.PAID_OFF)
 KNOWN = (*OPEN, *CLOSED)
+TROUBLED = (*OVERDUE, Stage.CHARGED_OFF)
 
 _SPELLINGS = STATUS_STAGES | {old: STATUS_STAGES[new] for old, new in LEGACY_STATUSES.items()}
 

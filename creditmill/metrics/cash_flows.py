@@ -1,11 +1,14 @@
 """The money side of the book: early payoffs, scheduled payments and realized returns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditmill.functions.money import amount, ratio, total
+from creditmill.functions.money import amount, exposure, finite, ratio, total
 from creditmill.functions.months import month_number, month_start
-from creditmill.functions.status import OPEN, Stage, status_in
+from creditmill.functions.status import CLOSED, OPEN, Stage, status_in
+from creditmill.metrics.measures import is_charged_off, loan_count
 from creditmill.operators.shaping import with_zero_rows
 from creditmill.operators.snapshots import (
     earlier_months,
@@ -81,6 +84,23 @@ def scheduled_runoff(loans: DataFrame, months: int = 60) -> DataFrame:
     return with_zero_rows(due, "months_ahead", range(1, months + 1))
 
 
+def pricing_adequacy(loans: DataFrame, by: Sequence[str] = ("sub_grade", "term_months")) -> DataFrame:
+    """Whether the interest and fees earned on closed loans covered what they lost after recoveries."""
+    income, net_loss = F.col("income"), F.col("net_loss")
+    return (
+        loans.where(status_in(*CLOSED))
+        .groupBy(*by)
+        .agg(
+            loan_count(),
+            F.avg(finite("int_rate")).alias("mean_rate"),
+            total("funded_amnt").alias("funded"),
+            (total("total_rec_int") + total("total_rec_late_fee")).alias("income"),
+            total(exposure() - amount("recoveries"), is_charged_off()).alias("net_loss"),
+        )
+        .withColumns({"margin": ratio(income - net_loss, "funded"), "loss_cover": ratio(income, net_loss)})
+    )
+
+
 def _log_factor(flows: Column) -> Column:
     """Logarithm of the monthly factor that discounts the flows, each an `age` and `log_share`, to 1.
 

@@ -19,6 +19,7 @@ from creditmill.operators.snapshots import (
     loan_attributes,
     month_end_states,
     monthly_moves,
+    next_month_in,
 )
 
 LOSS_HORIZON_MONTHS = 12
@@ -152,10 +153,9 @@ def expected_loss(loans: DataFrame, snapshots: DataFrame, horizon: int = LOSS_HO
     Chances are observed per grade and bucket, on snapshots old enough to have had the whole horizon.
     """
     charged_off, is_open = F.col("stage") == Stage.CHARGED_OFF, F.col("stage").isin(*OPEN)
-    from_then_on = Window.partitionBy("id").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, 0)
     observed = (
         month_end_states(snapshots)
-        .withColumn("next_charge_off", F.min(F.when(charged_off, F.col("month"))).over(from_then_on))
+        .withColumn("next_charge_off", next_month_in(Stage.CHARGED_OFF))
         .where(is_open & (F.col("month") + horizon <= last_month(snapshots)))
         .join(loan_attributes(loans, "grade"), "id")
         .groupBy("grade", "stage")

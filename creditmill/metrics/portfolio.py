@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmill.functions.money import ratio, total
+from creditmill.functions.money import amount, ratio, total
 from creditmill.functions.months import month_start, months_from
 from creditmill.functions.status import OPEN, OVERDUE, OVERDUE_31, Stage, bucket_label, severity, stage_of, status_in
 from creditmill.metrics.measures import (
@@ -22,6 +22,7 @@ from creditmill.operators.snapshots import month_end_states
 
 CUBE_DIMENSIONS = ("issue_year", "grade", "purpose", "addr_state")
 SEGMENT_DIMENSIONS = ("grade", "sub_grade", "addr_state", "fico_band", "dti_band")
+CONCENTRATION_DIMENSIONS = ("grade", "purpose", "addr_state", "zip_code")
 
 # Banded dimensions: the column that each is cut from, and the width of a band.
 _BANDS = {"fico_band": ("fico_range_low", 20), "dti_band": ("dti", 10)}
@@ -85,6 +86,31 @@ def segment_performance(loans: DataFrame, dimensions: Sequence[str] = SEGMENT_DI
     )
 
 
+def concentration_risk(loans: DataFrame, dimensions: Sequence[str] = CONCENTRATION_DIMENSIONS) -> DataFrame:
+    """How unevenly the open balance is spread over each dimension.
+
+    The Herfindahl index is the sum of the squared shares; its inverse is the number of equally large
+    segments that would be just as concentrated.
+    """
+    owing = loans.where(status_in(*OPEN) & (amount("out_prncp") > 0))
+    balance = F.col("balance")
+    largest, index = F.max(F.struct(balance, "segment")), F.sum(balance**2) / F.sum(balance) ** 2
+    return (
+        by_dimension(owing, {name: _segment(name) for name in dimensions})
+        .groupBy("dimension", "segment")
+        .agg(F.sum("out_prncp").alias("balance"))
+        .groupBy("dimension")
+        .agg(
+            F.count("*").alias("segments"),
+            F.sum(balance).alias("open_balance"),
+            largest["segment"].alias("largest_segment"),
+            (largest["balance"] / F.sum(balance)).alias("largest_share"),
+            index.alias("herfindahl_index"),
+            (1 / index).alias("effective_segments"),
+        )
+    )
+
+
 def cohort_performance(loans: DataFrame) -> DataFrame:
     """What each issue month was lent, has paid, still owes and has lost. Undated loans form one cohort."""
     return loans.groupBy(F.col("issue_d_parsed").alias("issue_month")).agg(

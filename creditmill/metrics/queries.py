@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditmill.metrics import (
     borrowers,
     cash_flows,
+    collecting,
     forecasts,
     origination,
     portfolio,
@@ -18,6 +19,7 @@ from creditmill.metrics import (
 from creditmill.operators.cleaning import clean_loans
 from creditmill.sources.inputs import hardship_plans, loan_book, loan_export, loan_snapshots, settlements
 from creditmill.sources.stored import store
+from creditmill.sources.workspace import run_folder
 
 BOOK_MONTH = date(2018, 12, 1)
 
@@ -56,6 +58,11 @@ def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.segment_performance(loan_book(spark, data_dir))
 
 
+def concentration_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the open balance depends on single grades, purposes, states and postal areas."""
+    return portfolio.concentration_risk(loan_book(spark, data_dir))
+
+
 def cohort_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money lent, received, owed and lost per issue month."""
     return portfolio.cohort_performance(_silver(spark, data_dir))
@@ -63,7 +70,7 @@ def cohort_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_portfolio_cube(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The dashboard's table: volume and risk by year, grade, purpose and state, with every subtotal."""
-    return store(portfolio.portfolio_cube(_silver(spark, data_dir)), "portfolio-cube", target)
+    return store(portfolio.portfolio_cube(_silver(spark, data_dir)), target or run_folder(spark, "portfolio-cube"))
 
 
 def payment_aging(spark: SparkSession, data_dir: str, reporting_month: date = BOOK_MONTH) -> DataFrame:
@@ -96,6 +103,11 @@ def vintage_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintages.vintage_loss_curve(_silver(spark, data_dir))
 
 
+def early_default_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans that stopped paying in their first six months, by vintage year and income verification."""
+    return vintages.early_default_rate(_silver(spark, data_dir))
+
+
 def charge_off_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grade, the chance of reaching each age without a charge-off."""
     return vintages.charge_off_survival(_silver(spark, data_dir))
@@ -151,6 +163,11 @@ def scheduled_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return cash_flows.scheduled_runoff(loan_book(spark, data_dir))
 
 
+def pricing_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interest and fees against net losses of closed loans, per sub-grade and term."""
+    return cash_flows.pricing_adequacy(_silver(spark, data_dir))
+
+
 def realized_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The internal rate of return of every loan that was observed from its issue."""
     return cash_flows.realized_yield(_silver(spark, data_dir), loan_snapshots(spark, data_dir))
@@ -166,6 +183,11 @@ def recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return recoveries.recovery_curve(loan_snapshots(spark, data_dir))
 
 
+def net_charge_off_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly credit losses before and after recoveries, as yearly rates."""
+    return recoveries.net_charge_off_rate(loan_snapshots(spark, data_dir))
+
+
 def settlement_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recoveries without a settlement and with an active, completed or broken one."""
     return recoveries.settlement_recovery(loan_book(spark, data_dir), settlements(spark, data_dir))
@@ -173,7 +195,8 @@ def settlement_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The periods in which each loan had each status."""
-    return store(servicing.status_history(loan_snapshots(spark, data_dir)), "status-history", target)
+    periods = servicing.status_history(loan_snapshots(spark, data_dir))
+    return store(periods, target or run_folder(spark, "status-history"))
 
 
 def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,9 +207,19 @@ def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def hardship_outcomes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The hardship fact table: how each loan stood before its relief plan and after."""
     facts = servicing.hardship_outcomes(hardship_plans(spark, data_dir), loan_snapshots(spark, data_dir))
-    return store(facts, "hardship-outcomes", target)
+    return store(facts, target or run_folder(spark, "hardship-outcomes"))
 
 
 def collections_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most urgent overdue loans of each postal area."""
     return servicing.collections_worklist(loan_snapshots(spark, data_dir), hardship_plans(spark, data_dir))
+
+
+def collection_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installments collected against installments due, per month and delinquency bucket."""
+    return collecting.collection_efficiency(loan_book(spark, data_dir), loan_snapshots(spark, data_dir))
+
+
+def redefault_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cured loans fall behind again within three, six and twelve months."""
+    return collecting.redefault_rate(loan_snapshots(spark, data_dir))

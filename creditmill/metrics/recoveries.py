@@ -5,13 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmill.functions.money import amount, exposure, ratio, total
+from creditmill.functions.money import amount, exposure, finite, ratio, total
 from creditmill.functions.months import month_start
 from creditmill.functions.parsing import parse_month
-from creditmill.functions.status import Stage
+from creditmill.functions.status import OPEN, Stage
 from creditmill.metrics.measures import is_charged_off, loan_count
 from creditmill.operators.shaping import with_grand_total
-from creditmill.operators.snapshots import last_month, loan_attributes, loan_history, month_end_states
+from creditmill.operators.snapshots import (
+    last_month,
+    loan_attributes,
+    loan_history,
+    month_end_states,
+    monthly_moves,
+    narrow_to_loans_ever_in,
+)
 from creditmill.operators.versions import latest
 
 
@@ -37,7 +44,7 @@ def recovery_curve(snapshots: DataFrame, months: int = 12) -> DataFrame:
     # A state stands until the loan's next one, which carries recoveries over missing months.
     stands_until = F.least(F.col("next_seen") - 1, charge_off + months, last_month(snapshots))
     return (
-        month_end_states(snapshots)
+        month_end_states(narrow_to_loans_ever_in(snapshots, Stage.CHARGED_OFF))
         .withColumn("next_seen", F.lead(month).over(loan_history()))
         .withColumn("charge_off", F.min(F.when(F.col("stage") == Stage.CHARGED_OFF, month)).over(whole_loan))
         .where(month.between(charge_off - 1, charge_off + months))
@@ -51,6 +58,22 @@ def recovery_curve(snapshots: DataFrame, months: int = 12) -> DataFrame:
     )
 
 
+def net_charge_off_rate(snapshots: DataFrame) -> DataFrame:
+    """Each month's charge-offs, before and after its recoveries, as yearly rates of the opening balance."""
+    was_open, is_lost = F.col("stage").isin(*OPEN), F.col("next_stage") == Stage.CHARGED_OFF
+    return (
+        monthly_moves(snapshots, "recoveries")
+        .groupBy(month_start("next_month").alias("report_month"))
+        .agg(
+            total("balance", was_open).alias("opening_balance"),
+            total("balance", was_open & is_lost).alias("charged_off"),
+            total(finite("next_recoveries") - finite("recoveries"), is_lost).alias("recovered"),
+        )
+        .withColumn("gross_rate", 12 * ratio("charged_off", "opening_balance"))
+        .withColumn("net_rate", 12 * ratio(F.col("charged_off") - F.col("recovered"), "opening_balance"))
+    )
+
+
 def settlement_recovery(loans: DataFrame, settlements: DataFrame) -> DataFrame:
     """Recoveries on charged-off loans by grade and by the status of their latest settlement, if any."""
     agreements = settlements.select(

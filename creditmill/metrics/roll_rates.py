@@ -37,6 +37,22 @@ def roll_rate_matrix(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def worsened_buckets(snapshots: DataFrame) -> DataFrame:
+    """Each loan and month with a worse bucket than the month before, and the snapshot that shows it."""
+    return (
+        monthly_moves(snapshots, "record_id", "out_prncp")
+        .where(severity("next_stage") > severity("stage"))
+        .select(
+            "id",
+            month_start("next_month").alias("report_month"),
+            bucket_label("stage").alias("from_bucket"),
+            bucket_label("next_stage").alias("to_bucket"),
+            F.col("next_record_id").alias("record_id"),
+            F.col("next_out_prncp").alias("out_prncp"),
+        )
+    )
+
+
 def roll_rates_by_grade(loans: DataFrame, snapshots: DataFrame) -> DataFrame:
     """How often open loans pay off, worsen, stay or improve within a month, per grade and bucket."""
     stage, next_stage = F.col("stage"), F.col("next_stage")

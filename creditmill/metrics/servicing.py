@@ -13,6 +13,7 @@ from creditmill.operators.snapshots import (
     latest_states,
     loan_history,
     month_end_states,
+    narrow_to_loans_ever_in,
 )
 from creditmill.sources.workspace import checkpointed
 
@@ -55,7 +56,7 @@ def delinquency_episodes(snapshots: DataFrame) -> DataFrame:
     # Within a run of consecutive months, the month number and the row number rise together.
     run = F.col("month") - F.row_number().over(loan_history())
     episodes = (
-        month_end_states(snapshots)
+        month_end_states(narrow_to_loans_ever_in(snapshots, *OVERDUE))
         .withColumn("next_stage", in_next_month("stage"))
         .where(F.col("stage").isin(*OVERDUE))
         .withColumn("run", run)
@@ -76,7 +77,7 @@ def delinquency_episodes(snapshots: DataFrame) -> DataFrame:
 def hardship_outcomes(plans: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per hardship plan, where its loan stood at the start and six months on, and when it was charged off."""
     histories = (
-        month_end_states(narrow_to_ids(snapshots, plans.select("id").distinct()))
+        month_end_states(narrow_to_ids(snapshots, plans))
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("month", "stage", "out_prncp"))).alias("history"))
     )

@@ -1,6 +1,7 @@
 WITH plans AS (
     SELECT DISTINCT hardship_id, id, hardship_reason,
-        CASE WHEN regexp_full_match(hardship_start_date, '[A-Za-z]{3}-[0-9]{4}') AND right(hardship_start_date, 4) <> '0000'
+        CASE WHEN regexp_full_match(hardship_start_date, '[A-Za-z]{3}-[0-9]{4}')
+            AND right(hardship_start_date, 4) <> '0000'
         THEN try_strptime(hardship_start_date, '%b-%Y')::DATE END AS start_month
     FROM hardship_plans
 )

@@ -5,10 +5,12 @@ WITH counts AS (
     WHERE issue_d_parsed IS NOT NULL
     GROUP BY ALL
 ), paired AS (
-    SELECT coalesce(a.dimension, b.dimension) AS dimension, coalesce(a.vintage_year, b.vintage_year + 1) AS vintage_year,
+    SELECT coalesce(a.dimension, b.dimension) AS dimension,
+        coalesce(a.vintage_year, b.vintage_year + 1) AS vintage_year,
         coalesce(a.n, 0) AS n, coalesce(b.n, 0) AS m
     FROM counts AS a FULL JOIN counts AS b
-        ON a.dimension = b.dimension AND a.vintage_year = b.vintage_year + 1 AND a.segment IS NOT DISTINCT FROM b.segment
+        ON a.dimension = b.dimension AND a.vintage_year = b.vintage_year + 1
+        AND a.segment IS NOT DISTINCT FROM b.segment
 ), shares AS (
     SELECT *, (n + 0.5) / (sum(n) OVER pair + 0.5 * count(*) OVER pair) AS a,
         (m + 0.5) / (sum(m) OVER pair + 0.5 * count(*) OVER pair) AS b

@@ -1,6 +1,7 @@
 WITH banded AS (
     SELECT *,
-        CASE WHEN fico_range_low BETWEEN 0 AND 1000 THEN (floor(fico_range_low / 20) * 20)::INT::VARCHAR END AS fico_band,
+        CASE WHEN fico_range_low BETWEEN 0 AND 1000 THEN (floor(fico_range_low / 20) * 20)::INT::VARCHAR END
+            AS fico_band,
         CASE WHEN dti BETWEEN 0 AND 1000 THEN (floor(dti / 10) * 10)::INT::VARCHAR END AS dti_band,
         if(is_lost, lent - repaid, 0) AS lost
     FROM book_rows

@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT *, CASE WHEN regexp_full_match(settlement_date, '[A-Za-z]{3}-[0-9]{4}') AND right(settlement_date, 4) <> '0000'
+    SELECT *, CASE WHEN regexp_full_match(settlement_date, '[A-Za-z]{3}-[0-9]{4}')
+        AND right(settlement_date, 4) <> '0000'
         THEN try_strptime(settlement_date, '%b-%Y')::DATE END AS agreed_in
     FROM settlements
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY agreed_in DESC NULLS LAST, settlement_id DESC) = 1

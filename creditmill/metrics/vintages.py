@@ -3,13 +3,15 @@
 The book has no charge-off date, so there a loan's age is the time from issue to its last payment.
 """
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmill.functions.money import exposure, ratio, total
 from creditmill.functions.months import month_number, month_start, months_from
-from creditmill.functions.status import KNOWN, OVERDUE, OVERDUE_31, Stage, status_in
+from creditmill.functions.status import KNOWN, OVERDUE_31, TROUBLED, Stage, status_in
 from creditmill.metrics.measures import is_charged_off, loan_count
 from creditmill.operators.shaping import fill_steps
 from creditmill.operators.snapshots import (
@@ -18,6 +20,7 @@ from creditmill.operators.snapshots import (
     loan_attributes,
     month_end_states,
     monthly_moves,
+    narrow_to_loans_ever_in,
 )
 
 AGE = "months_on_book"
@@ -82,6 +85,25 @@ def vintage_loss_curve(loans: DataFrame) -> DataFrame:
     )
 
 
+def early_default_rate(loans: DataFrame, months: int = 6, by: Sequence[str] = ("verification_status",)) -> DataFrame:
+    """Per vintage year, the loans that stopped paying for good in their first months: a sign of fraud.
+
+    A charge-off takes some months to be declared, so the newest year understates its rate.
+    """
+    is_early = is_charged_off() & (F.col(AGE) < months)
+    return (
+        _with_age(loans)
+        .groupBy(F.year("issue_d_parsed").alias("vintage_year"), *by)
+        .agg(
+            loan_count(),
+            F.count_if(is_early).alias("early_defaults"),
+            F.count_if(is_charged_off() & F.isnull("last_pymnt_d")).alias("never_paid"),
+            total(exposure(), is_early).alias("early_loss"),
+        )
+        .withColumn("early_default_rate", ratio("early_defaults", "loans"))
+    )
+
+
 def charge_off_survival(loans: DataFrame) -> DataFrame:
     """Kaplan-Meier estimate per grade of lasting to each age. Open and repaid loans count as censored."""
     by_age = (
@@ -107,7 +129,8 @@ def vintage_delinquency_curve(loans: DataFrame, snapshots: DataFrame) -> DataFra
     cohorts = loan_attributes(loans, month_number("issue_d_parsed").alias("issued")).where(
         F.col("issued").between(first_month(snapshots), last_month(snapshots))
     )
-    bad_months = month_end_states(snapshots).where(F.col("stage").isin(*OVERDUE_31, Stage.CHARGED_OFF))
+    bad = (*OVERDUE_31, Stage.CHARGED_OFF)
+    bad_months = month_end_states(narrow_to_loans_ever_in(snapshots, *bad)).where(F.col("stage").isin(*bad))
     age = F.col("month") - F.col("issued")
     by_age = (
         cohorts.join(bad_months.select("id", "month"), "id", "left")
@@ -151,7 +174,7 @@ def vintage_age_period_fit(loans: DataFrame, snapshots: DataFrame, iterations: i
         )
         .agg(
             F.count("*").alias("observations"),
-            F.count_if(F.col("next_stage").isin(*OVERDUE, Stage.CHARGED_OFF)).alias("entries"),
+            F.count_if(F.col("next_stage").isin(*TROUBLED)).alias("entries"),
         )
         .withColumn("fitted_entries", F.col("observations").cast("double"))
     )

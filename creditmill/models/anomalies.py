@@ -5,8 +5,6 @@ borrower's occupation and for the size of the loan. Each check measures one such
 with the median and spread among the loan's peers, which the errors themselves hardly move.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +22,12 @@ MIN_PEERS = 30
 # Measures are logarithms, counted in steps of 1%. Even where nearly all peers agree, a spread of 5% is allowed.
 _STEPS_PER_UNIT = 100
 _MIN_SPREAD = 5
-_LARGEST_MEASURE = 1e12
+_LARGEST_FIGURE = 1e12
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_DISTANCE = 1.349
 
+_MEASURE_TYPE = "struct<check: int, peers: string, measure: bigint>"
 _INPUTS = (
     "emp_title",
     "grade",
@@ -46,9 +45,11 @@ _INPUTS = (
 
 
 def _log(number: Column, offset: float = 1.0) -> Column:
-    """Logarithm of a finite number plus `offset`. A large offset keeps small values from looking extreme."""
-    bounded = F.least(F.greatest(number, F.lit(0.0)), F.lit(_LARGEST_MEASURE))
-    return F.when(number >= 0, F.log(bounded + offset)).when(number < 0, -math.log(_LARGEST_MEASURE) / 10)
+    """Logarithm of a finite figure plus `offset`, which keeps small figures from looking extreme.
+
+    No figure can be negative. One that is gets -1, below what any real figure gets.
+    """
+    return F.when(number >= 0, F.log(F.least(number, F.lit(_LARGEST_FIGURE)) + offset)).when(number < 0, -1.0)
 
 
 def _checks() -> dict[str, tuple[Column, Column]]:
@@ -74,17 +75,14 @@ def _baselines(measures: DataFrame) -> DataFrame:
     counts = measures.groupBy("check", "peers", "measure").count()
     quartiles = F.percentile("measure", [0.25, 0.5, 0.75], F.col("count"))
     of_book = F.max(F.when(F.col("is_book"), F.col("quartiles"))).over(Window.partitionBy("check"))
+    lower, median, upper = (F.col("quartiles")[index] for index in range(3))
+    spread = F.greatest((upper - lower) / _QUARTILE_DISTANCE, F.lit(_MIN_SPREAD))
     return (
         counts.groupingSets([["check", "peers"], ["check"]], "check", "peers")
         .agg((F.grouping("peers") == 1).alias("is_book"), F.sum("count").alias("loans"), quartiles.alias("quartiles"))
         .withColumn("quartiles", F.when(F.col("loans") >= MIN_PEERS, F.col("quartiles")).otherwise(of_book))
         .where(~F.col("is_book"))
-        .select(
-            "check",
-            "peers",
-            F.col("quartiles")[1].alias("usual"),
-            F.greatest((F.col("quartiles")[2] - F.col("quartiles")[0]) / _QUARTILE_DISTANCE, F.lit(_MIN_SPREAD)).alias("spread"),
-        )
+        .select("check", "peers", median.alias("usual"), spread.alias("spread"))
     )
 
 
@@ -97,7 +95,7 @@ def application_anomalies(loans: DataFrame, alert_score: float = ALERT_SCORE) ->
     checks = _checks()
     applications = with_occupation(loan_attributes(loans, *_INPUTS), spread_by="id")
     measured = [
-        F.struct(F.lit(number).alias("check"), peers.alias("peers"), F.floor(measure * _STEPS_PER_UNIT).alias("measure"))
+        F.struct(F.lit(number), peers, F.floor(measure * _STEPS_PER_UNIT)).cast(_MEASURE_TYPE)
         for number, (measure, peers) in enumerate(checks.values())
     ]
     shown = ["id", "occupation", "annual_inc", "loan_amnt", "fico_range_low", "dti"]

@@ -98,7 +98,7 @@ def with_title_head(rows: DataFrame) -> DataFrame:
     words = F.col("_words")
     link = F.array_position(F.transform(words, lambda word, at: word.isin(*LINKING_WORDS) & (at > 0)), True)
     phrase = F.when(link > 0, F.slice(words, 1, (link - 1).cast("int"))).otherwise(words)
-    nouns = F.filter(phrase, lambda word: ~word.isin(*RANKS))
+    nouns = F.filter(phrase, lambda word: ~word.isin(*RANKS) & (F.length(word) > 1))
     last = F.coalesce(F.try_element_at(nouns, F.lit(-1)), F.try_element_at(phrase, F.lit(-1)))
     long_forms = F.map_from_arrays(F.lit(list(ABBREVIATIONS)), F.lit(list(ABBREVIATIONS.values())))
     return (
@@ -121,14 +121,13 @@ def occupations_of_heads(heads: DataFrame) -> DataFrame:
     """The `occupation` of each `head`, given the number of `loans` per head."""
     heads = checkpointed(heads)
     commonest = F.max(F.struct("loans", "head")).over(Window.partitionBy("key"))
+    is_misspelt = F.col("neighbour.loans") >= F.col("loans") * _DOMINANCE
     spelled = (
         heads.withColumn("key", F.explode(_spelling_keys(F.col("head"))))
         .withColumn("neighbour", commonest)
         .groupBy("head", "loans")
         .agg(F.max("neighbour").alias("neighbour"))
-        .withColumn(
-            "word", F.when(F.col("neighbour.loans") >= F.col("loans") * _DOMINANCE, F.col("neighbour.head")).otherwise(F.col("head"))
-        )
+        .withColumn("word", F.when(is_misspelt, F.col("neighbour.head")).otherwise(F.col("head")))
         .withColumn("word_loans", F.sum("loans").over(Window.partitionBy("word")))
     )
     enough = F.greatest(heads.select(F.sum("loans") * MIN_SHARE).scalar(), F.lit(MIN_LOANS))

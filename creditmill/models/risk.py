@@ -16,7 +16,7 @@ from creditmill.functions.columns import quoted
 from creditmill.functions.money import amount, exposure, ratio
 from creditmill.functions.months import month_number, month_start, months_from
 from creditmill.functions.parsing import employment_years, first_integer, parse_month
-from creditmill.functions.status import CLOSED, OVERDUE, Stage, stage_label, status_in
+from creditmill.functions.status import CLOSED, OVERDUE, TROUBLED, Stage, stage_label, status_in
 from creditmill.metrics.measures import is_charged_off
 from creditmill.models.scorecard import Scorecard, evaluate, fit_scorecard
 from creditmill.operators.ingestion import keep_loans
@@ -28,6 +28,7 @@ from creditmill.operators.snapshots import (
     loan_attributes,
     loan_history,
     month_end_states,
+    narrow_to_loans_ever_in,
 )
 from creditmill.sources.stored import store
 from creditmill.sources.workspace import checkpointed
@@ -75,8 +76,8 @@ APPLICATION_TEXTS = (
 
 CURE_TEST_MONTHS = 3
 
-# Recoveries start some months after the last payment and then level off; these are the bends of that line.
-_RECOVERY_BENDS = (6, 12, 18)
+# Recoveries grow in the months after a charge-off and then level off; these are the bends of that line.
+_RECOVERY_BENDS = (3, 6, 12)
 
 
 def _data_role(outcome: str, held_out: Column) -> Column:
@@ -87,23 +88,20 @@ def _is_fifth_id() -> Column:
     return F.substring("id", -1, 1).isin("0", "5")
 
 
-def _train_and_score(
-    examples: DataFrame,
-    shown: Sequence[str],
-    outcome: str,
-    estimate: str,
-    target: str,
-) -> DataFrame:
-    """Fit on the train rows, using every column but the `shown` ones, and store and return all scores."""
+def _train_and_score(examples: DataFrame, shown: Sequence[str], outcome: str, estimate: str, target: str) -> DataFrame:
+    """Fit on the train rows, using every column but the `shown` ones, and store and return all scores.
+
+    Copies of a row are all scored, but teach the model no more than one of them would.
+    """
     examples = checkpointed(examples)
     inputs = {name: kind for name, kind in examples.dtypes if name not in shown}
     scorecard = fit_scorecard(
-        examples.where(F.col("data_role") == "train"),
+        checkpointed(examples.where(F.col("data_role") == "train").distinct()),
         outcome,
         numbers=[name for name, kind in inputs.items() if kind != "string"],
         categories=[name for name, kind in inputs.items() if kind == "string"],
     )
-    scores = store(examples.select(*shown, scorecard.estimate().alias(estimate)), "scores", f"{target}/scores")
+    scores = store(examples.select(*shown, scorecard.estimate().alias(estimate)), f"{target}/scores")
     quality = evaluate(scores, outcome, estimate)
     scorecard.save(examples.sparkSession, f"{target}/model", quality=quality)
     log.info("Quality of %s on the test rows: %s", estimate, quality)
@@ -136,9 +134,10 @@ def _application_inputs(columns: Sequence[str]) -> list[Column]:
 
 def charge_off_model(export: DataFrame, target: str) -> DataFrame:
     """Learn from the export's closed loans which applications charge off, and score all of its loans."""
+    outcome = F.when(status_in(*CLOSED), is_charged_off())
     examples = (
         keep_loans(export)
-        .select("id", F.when(status_in(*CLOSED), is_charged_off()).alias("charged_off"), *_application_inputs(export.columns))
+        .select("id", outcome.alias("charged_off"), *_application_inputs(export.columns))
         .withColumn("data_role", _data_role("charged_off", _is_fifth_id()))
     )
     return _train_and_score(examples, ["id", "data_role", "charged_off"], "charged_off", "charge_off_chance", target)
@@ -170,24 +169,22 @@ def recovery_model(loans: DataFrame, target: str) -> DataFrame:
     A recent charge-off has had little time to recover anything, so the months since its last payment are an
     input. Overdue loans are scored as if that time had passed: their estimate is the eventual share.
     """
-    payment_months = loans.groupBy(month_number("last_pymnt_d_parsed").alias("month")).count().dropna()
-    # Most loans last paid in the book's own month, and a few mistyped years cannot move that.
-    book_month = payment_months.select(F.max(F.struct("count", "month"))["month"]).scalar()
-    waited = F.greatest(book_month - month_number(F.coalesce("last_pymnt_d_parsed", "issue_d_parsed")), F.lit(0))
-    share = F.least(F.greatest(ratio(amount("recoveries"), "exposure"), F.lit(0.0)), F.lit(1.0))
+    share = F.least(F.greatest(ratio(amount("recoveries"), exposure()), F.lit(0.0)), F.lit(1.0))
+    last_paid = month_number(F.coalesce("last_pymnt_d_parsed", "issue_d_parsed"))
+    troubled = loan_attributes(
+        loans.where(status_in(*TROUBLED) & (exposure() > 0)),
+        exposure().alias("exposure"),
+        F.when(is_charged_off(), share).alias("recovered_share"),
+        F.when(is_charged_off(), last_paid).alias("last_paid"),
+        F.log(exposure()).alias("log_exposure"),
+        *_borrower_inputs(),
+    ).withColumn("data_role", _data_role("recovered_share", _is_fifth_id()))
+    # Waiting counts from the newest charge-offs. Unlike a maximum, a percentile ignores a few mistyped years.
+    newest = troubled.where(F.col("data_role") == "train").select(F.percentile("last_paid", 0.99)).scalar()
     examples = (
-        loans.where(status_in(*OVERDUE, Stage.CHARGED_OFF) & (exposure() > 0))
-        .dropDuplicates(["id"])
-        .withColumns({"exposure": exposure(), "waited": F.when(is_charged_off(), waited)})
-        .select(
-            "id",
-            "exposure",
-            F.when(is_charged_off(), share).alias("recovered_share"),
-            *[F.least("waited", F.lit(bend)).alias(f"waited_up_to_{bend}") for bend in _RECOVERY_BENDS],
-            F.log("exposure").alias("log_exposure"),
-            *_borrower_inputs(),
-        )
-        .withColumn("data_role", _data_role("recovered_share", _is_fifth_id()))
+        troubled.withColumn("waited", newest - F.col("last_paid"))
+        .withColumns({f"waited_up_to_{bend}": F.least("waited", F.lit(bend)) for bend in _RECOVERY_BENDS})
+        .drop("last_paid", "waited")
     )
     shown = ["id", "data_role", "exposure", "recovered_share"]
     return _train_and_score(examples, shown, "recovered_share", "predicted_share", target)
@@ -199,17 +196,18 @@ def cure_model(loans: DataFrame, snapshots: DataFrame, target: str) -> DataFrame
     The latest months with a known outcome are held out, which tests the model the way it will be used.
     """
     month, next_stage, overdue = F.col("month"), F.col("next_stage"), F.col("stage").isin(*OVERDUE)
+    last_good_month = F.max(F.when(F.col("stage") == Stage.CURRENT, month)).over(earlier_months())
     history = {
         "stage_now": stage_label("stage"),
         "stage_path": F.concat_ws(" to ", stage_label(in_previous_month("stage")), stage_label("stage")),
         "overdue_in_past_year": F.count_if(overdue).over(loan_history().rangeBetween(-12, -1)),
-        "since_good_standing": F.log(month - F.max(F.when(F.col("stage") == Stage.CURRENT, month)).over(earlier_months())),
+        "since_good_standing": F.log(month - last_good_month),
         "paid_this_month": F.signum(F.col("total_pymnt") - in_previous_month("total_pymnt")),
     }
     cured = F.when(next_stage != Stage.UNKNOWN, next_stage.isin(Stage.CURRENT, Stage.PAID_OFF))
     borrowers = loan_attributes(loans, month_number("issue_d_parsed").alias("issued"), *_borrower_inputs())
     examples = (
-        month_end_states(snapshots)
+        month_end_states(narrow_to_loans_ever_in(snapshots, *OVERDUE))
         .withColumns(history | {"next_stage": in_next_month("stage")})
         .where(overdue)
         .select(

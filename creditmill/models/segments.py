@@ -42,12 +42,13 @@ def borrower_clusters(loans: DataFrame, target: str, segments: int = 8, seed: in
     if count:
         point = F.array(*[(axis - mean) / (spread or 1.0) for axis, mean, spread in zip(axes, means, spreads)])
         points = borrowers.where(usable).withColumn("features", array_to_vector(point))
-        model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.02, predictionCol="segment_no").fit(points)
-        assigned = model.transform(points).drop("features").unionByName(assigned)
-    assigned = store(assigned, "assignments", f"{target}/assignments")
+        # The default solver fails when there are fewer different points than segments.
+        kmeans = KMeans(k=segments, seed=seed, maxIter=40, tol=0.02, solver="row", predictionCol="segment_no")
+        assigned = kmeans.fit(points).transform(points).drop("features").unionByName(assigned)
+    assigned = store(assigned, f"{target}/assignments")
     profile = assigned.where(usable).groupBy("segment_no").agg(
         F.count("*").alias("loans"), *[F.avg(name).alias(f"mean_{name}") for name in TRAITS]
     )
-    for segment in sorted(store(profile, "segments", f"{target}/segments").collect()):
+    for segment in sorted(store(profile, f"{target}/segments").collect()):
         log.info("Borrower segment: %s", segment.asDict())
     return assigned.select("id", "usable", "segment_no")

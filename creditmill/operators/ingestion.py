@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmill.functions.parsing import empty_to_null, is_digits, issue_year, parse_double
-from creditmill.schemas import DECLARED, NUMERIC_COLUMNS
+from creditmill.schemas import DECLARED, LINEAGE, NUMERIC_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,6 @@ def with_issue_year(loans: DataFrame, strict: bool = False) -> DataFrame:
     return loans.withColumn("issue_year", issue_year("issue_d", strict))
 
 
-def clustered_by_year(loans: DataFrame) -> DataFrame:
-    """Arrange rows for a partitioned write: small years share a task and large ones are split over many."""
-    return loans.hint("rebalance", "issue_year")
+def to_bronze(loans: DataFrame, source_file: Column | str, batch: Batch) -> DataFrame:
+    """Loans as the export's text gives them, with exactly the columns and types of bronze."""
+    return with_issue_year(select_declared(with_lineage(loans, source_file, batch), *LINEAGE))

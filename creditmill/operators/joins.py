@@ -16,11 +16,10 @@ SALTS = 4096
 _HASH_ENTRY_BYTES = 32
 
 
-def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
-    """The checkpointed table, and whether it is small enough to broadcast."""
-    table = checkpointed(table)
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table is small enough to broadcast. Checkpoint it first, or it is computed twice."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
-    return table, (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= BROADCAST_LIMIT_BYTES
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,9 +29,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(right_keys), matching, how).drop(*right_keys.values())
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
-) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
     """Join `rows` to a table with one row per key, spreading each key's rows by their `spread_by` value.
 
     A table row is copied only to the salts that its key really uses, so rare keys cost nothing extra.
@@ -42,12 +39,10 @@ def salted_join(
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
     """Join `rows` to a table with one row per key: by broadcast if it proves small, else salted."""
-    table, small = _measured(table)
-    if small:
+    table = checkpointed(table)
+    if fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, spread_by, how)
 
@@ -56,12 +51,7 @@ def narrow_to_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop rows whose `id` is not in `wanted` before they are shuffled, if that list can be broadcast.
 
     This is only a shortcut. With a longer list all rows stay, so callers must not depend on the filter.
+    `wanted` is read twice and should be a stored or checkpointed table.
     """
-    ids, small = _measured(wanted.select("id"))
-    return rows.join(F.broadcast(ids), "id", "left_semi") if small else rows
-
-
-def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys are not in `unwanted`. They are not shuffled if that list can be broadcast."""
-    listed, small = _measured(unwanted.select(*keys))
-    return join_null_safe(rows, F.broadcast(listed) if small else listed, keys, "left_anti")
+    ids = wanted.select("id")
+    return rows.join(F.broadcast(ids), "id", "left_semi") if fits_broadcast(ids) else rows

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from creditmill.functions.money import amount
 from creditmill.functions.months import month_number
-from creditmill.functions.status import stage_of
+from creditmill.functions.status import Stage, stage_of, status_in
+from creditmill.operators.joins import narrow_to_ids
+from creditmill.sources.workspace import checkpointed
 
 
 def month_end_states(snapshots: DataFrame) -> DataFrame:
@@ -24,6 +26,11 @@ def month_end_states(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def narrow_to_loans_ever_in(snapshots: DataFrame, *stages: Stage) -> DataFrame:
+    """For metrics about some stages only: `narrow_to_ids` of the loans with any snapshot in one of them."""
+    return narrow_to_ids(snapshots, checkpointed(snapshots.where(status_in(*stages)).select("id").distinct()))
+
+
 def loan_history() -> WindowSpec:
     """One loan's `month_end_states` in calendar order."""
     return Window.partitionBy("id").orderBy("month")
@@ -46,12 +53,20 @@ def in_previous_month(name: str) -> Column:
     return F.when(F.lag("month").over(history) == F.col("month") - 1, F.lag(name).over(history))
 
 
-def monthly_moves(snapshots: DataFrame) -> DataFrame:
-    """The states that have one in the next calendar month too, with its `next_stage` and `next_month`."""
+def next_month_in(*stages: Stage) -> Column:
+    """The first month, from the current one on, in which the loan is in one of the stages; else null."""
+    # Spark keeps a running minimum only over preceding rows; over following rows it would start anew for each.
+    from_now_on = Window.partitionBy("id").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, 0)
+    return F.min(F.when(F.col("stage").isin(*stages), F.col("month"))).over(from_now_on)
+
+
+def monthly_moves(snapshots: DataFrame, *followed: str) -> DataFrame:
+    """The states that have one in the `next_month` too, with its `next_stage` and `next_<followed column>`."""
     return (
         month_end_states(snapshots)
-        .withColumns({"next_stage": in_next_month("stage"), "next_month": F.col("month") + 1})
-        .where(F.col("next_stage").isNotNull())
+        .withColumns({f"next_{name}": in_next_month(name) for name in ("stage", *followed)})
+        .where(F.isnotnull("next_stage"))
+        .withColumn("next_month", F.col("month") + 1)
     )
 
 

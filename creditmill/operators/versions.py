@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmill.functions.columns import array_of, pick
@@ -15,11 +15,16 @@ TRACKED_COLUMNS = ("loan_status", "pymnt_plan", "issue_d", "term", "grade", "emp
 def latest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Per `key`, the whole row that is greatest in `order`, where null is least.
 
-    As an aggregation, this reduces a key to one row per task before the shuffle, however often it occurs.
+    Spark applies the rank filter before the shuffle too, so each task passes on one row per key, however
+    many it has read. For wide rows that is cheaper than an aggregation.
     """
-    others = [name for name in rows.columns if name != key]
-    winners = rows.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"))
-    return winners.select(key, "_row.*")
+    newest_first = Window.partitionBy(key).orderBy(*map(F.desc, order))
+    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per `key` of a wide table in which rows that share a key are copies."""
+    return latest(rows, key, [key])
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -35,8 +40,9 @@ def as_first_versions(book: DataFrame) -> DataFrame:
 def change_log(book: DataFrame, updates: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
     """One row per update and tracked text column that differs from the loan's version just before it."""
     columns = ["id", *VERSION, "_batch_id", array_of(tracked).alias("new")]
-    updated_loans = as_first_versions(book.dropDuplicates(["id"])).join(updates.select("id").distinct(), "id", "left_semi")
-    versions = updated_loans.select(*columns).union(updates.dropDuplicates(["update_id"]).select(*columns))
+    updated_loans = without_copies(book, "id").join(updates.select("id").distinct(), "id")
+    originals = as_first_versions(updated_loans).select(*columns)
+    versions = originals.union(without_copies(updates, "update_id").select(*columns))
     return (
         with_previous(versions, "old", "new", group=["id"], order=list(VERSION))
         .where(F.col("old").isNotNull())

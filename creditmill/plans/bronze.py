@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditmill.functions.parsing import is_digits
-from creditmill.operators.ingestion import Batch, clustered_by_year, select_declared, with_issue_year, with_lineage
+from creditmill.operators.ingestion import Batch, to_bronze, with_issue_year
 from creditmill.plans.loads import CountedLoad, LoadReport
 from creditmill.schemas import BRONZE, DECLARED, ddl
 from creditmill.sources.csv_export import read_export
 from creditmill.sources.filesystem import Folder
 from creditmill.sources.landing import read_deliveries
-from creditmill.sources.layers import open_layer, write_layer
+from creditmill.sources.layers import clustered_by_year, open_layer, write_layer
 
 
-def _loans_among(rows: DataFrame, batch: Batch) -> CountedLoad:
-    return CountedLoad(clustered_by_year(with_issue_year(rows)), batch, keep=is_digits("id"))
+def _loans_among(text_rows: DataFrame, batch: Batch) -> CountedLoad:
+    # Typing comes after this shuffle, so that the one task which can read a gzip file has little else to do.
+    return CountedLoad(clustered_by_year(with_issue_year(text_rows)), batch, keep=is_digits("id"))
 
 
 def ingest_export(
@@ -35,9 +36,9 @@ def ingest_export(
     `built_from` is kept in the table's notes, beside the report, to say what state of the source this was.
     """
     batch = Batch()
-    typed = select_declared(read_export(spark, source, multi_line))
-    load = _loans_among(with_lineage(typed, PurePosixPath(source).name, batch), batch)
-    write_layer(load.rows, target, lambda: asdict(load.report()) | {"built_from": built_from}, table_format)
+    load = _loans_among(read_export(spark, source, multi_line).select(*DECLARED), batch)
+    loans = to_bronze(load.rows, PurePosixPath(source).name, batch)
+    write_layer(loans, target, lambda: asdict(load.report()) | {"built_from": built_from}, table_format)
     return load.report().logged(target)
 
 
@@ -54,8 +55,7 @@ def append_deliveries(spark: SparkSession, landing: str, target: str) -> LoadRep
         bronze.create(StructType.fromDDL(ddl(BRONZE)))
         return LoadReport(batch.id, 0).logged(target)
     lines, header_lines = read_deliveries(spark, folder, fresh, list(DECLARED))
-    typed = with_lineage(select_declared(lines, "file_name"), F.col("file_name"), batch).drop("file_name")
-    load = _loans_among(typed, batch)
-    bronze.append(load.rows, deliveries=loaded + fresh)
+    load = _loans_among(lines, batch)
+    bronze.append(to_bronze(load.rows, F.col("file_name"), batch), deliveries=loaded + fresh)
     report = load.report()
     return replace(report, discarded_rows=report.discarded_rows - header_lines).logged(target)

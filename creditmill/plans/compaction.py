@@ -10,7 +10,7 @@ from creditmill.functions.columns import pick
 from creditmill.operators.shaping import summed_together
 from creditmill.sources.stored import StoredTable
 
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -39,3 +39,17 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTE
         table.replace_partitions(rows.repartitionById(sum(wanted.values()), "_task").drop("_task"), wanted)
     after = table.files().groupBy(key).agg(F.count("*").alias("files_after"))
     return summed_together([before.drop("bytes"), after], [key])
+
+
+def compact_update_archive(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact a table of appended loan updates, and show beside its file counts what each year then holds."""
+    files = compact(spark, path, target_bytes)
+    years = StoredTable(spark, path).read().groupBy("issue_year")
+    content = years.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("id").alias("loans"),
+        F.count_distinct("_batch_id").alias("batches"),
+        F.min("update_id").alias("first_update_id"),
+        F.max("update_id").alias("last_update_id"),
+    )
+    return content.join(files, "issue_year")

@@ -41,7 +41,8 @@ class CountedLoad:
         keep = F.lit(True) if keep is None else keep
         self._batch = batch
         self._counts = Observation()
-        self.rows = candidates.observe(self._counts, F.count("*").alias("read"), F.count_if(keep).alias("kept")).where(keep)
+        counted = candidates.observe(self._counts, F.count("*").alias("read"), F.count_if(keep).alias("kept"))
+        self.rows = counted.where(keep)
 
     def report(self) -> LoadReport:
         """The counts. Call this only after `rows` have been written, as it waits for that."""

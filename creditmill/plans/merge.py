@@ -9,21 +9,22 @@ from pyspark.sql import functions as F
 
 from creditmill.functions.status import bucket_label, stage_of
 from creditmill.operators.cleaning import to_silver
-from creditmill.operators.ingestion import Batch, clustered_by_year, with_issue_year
-from creditmill.operators.joins import narrow_to_ids, without_keys
+from creditmill.operators.ingestion import Batch, with_issue_year
+from creditmill.operators.joins import narrow_to_ids
 from creditmill.operators.shaping import summed_together
 from creditmill.operators.versions import as_first_versions, latest_versions
 from creditmill.schemas import LOAN_BOOK, VERSION
-from creditmill.sources.layers import open_layer
+from creditmill.sources.layers import clustered_by_year, open_layer
 from creditmill.sources.stored import StoredTable
+from creditmill.sources.upserts import replace_rows
 from creditmill.sources.workspace import checkpointed
 
-BRONZE, SILVER = "bronze", "silver"
+MERGED_LAYERS = ("bronze", "silver")
 
 
 def _in_form(versions: DataFrame, layer: str) -> DataFrame:
     rows = versions.selectExpr(*LOAN_BOOK, *VERSION)
-    return to_silver(rows, Batch()) if layer == SILVER else with_issue_year(rows)
+    return to_silver(rows, Batch()) if layer == "silver" else with_issue_year(rows)
 
 
 def _open(spark: SparkSession, path: str) -> StoredTable:
@@ -33,45 +34,41 @@ def _open(spark: SparkSession, path: str) -> StoredTable:
     return table
 
 
-def _rewrite(table: StoredTable, replaced: DataFrame, additions: DataFrame) -> None:
-    """Take out the loans in `replaced`, each with its stored `issue_year`, and put `additions` in."""
-    touched = replaced.select("issue_year").union(additions.select("issue_year")).distinct()
-    if years := {row.issue_year for row in touched.collect()}:
-        kept = without_keys(table.read(years), replaced, ["id"])
-        table.replace_partitions(clustered_by_year(kept.unionByName(additions)), years)
+def _all_versions(book: DataFrame, updates: DataFrame | None) -> DataFrame:
+    first = as_first_versions(book.selectExpr(*LOAN_BOOK))
+    return first if updates is None else first.union(updates.selectExpr(*first.columns))
 
 
-def start_merged_table(book: DataFrame, target: str, layer: str = BRONZE, updates: DataFrame | None = None) -> None:
+def start_merged_table(book: DataFrame, target: str, layer: str = "bronze", updates: DataFrame | None = None) -> None:
     """Replace the table at `target` with the newest version of each loan in the book and any `updates`."""
-    if layer not in (BRONZE, SILVER):
-        raise ValueError(f"A merged table is {BRONZE} or {SILVER}, not {layer}.")
-    versions = as_first_versions(book) if updates is None else as_first_versions(book).unionByName(updates)
-    loans = clustered_by_year(_in_form(latest_versions(versions), layer))
-    open_layer(book.sparkSession, target).replace(loans, merged_layer=layer, withdrawn=[])
+    if layer not in MERGED_LAYERS:
+        raise ValueError(f"A merged table is {' or '.join(MERGED_LAYERS)}, not {layer}.")
+    loans = _in_form(latest_versions(_all_versions(book, updates)), layer)
+    open_layer(book.sparkSession, target).replace(clustered_by_year(loans), merged_layer=layer, withdrawn=[])
 
 
 def merge_updates(updates: DataFrame, target: str) -> DataFrame:
-    """Merge loan versions into the table, rewriting only the years that lose or gain a row.
+    """Merge loan versions into the table, rewriting only the years in which a loan is replaced.
 
     In a silver table the versions are cleaned first and carry a new silver batch. Returns the rows that
     were applied, with the `previous_year` and `previous_status` of known loans.
     """
     table = _open(updates.sparkSession, target)
     offered = latest_versions(updates.where(~F.col("_source_file").isin(table.notes["withdrawn"])))
-    standing = table.read().select(
+    standing = narrow_to_ids(table.read(), updates).select(
         "id",
         F.struct(*VERSION).alias("previous_version"),
         F.col("issue_year").alias("previous_year"),
         F.col("loan_status").alias("previous_status"),
     )
-    shaped = _in_form(offered, table.notes["merged_layer"])
     applied = checkpointed(
-        shaped.join(standing, "id", "left")
+        _in_form(offered, table.notes["merged_layer"])
+        .join(standing, "id", "left")
         .where(F.isnull("previous_year") | (F.struct(*VERSION) > F.col("previous_version")))
         .drop("previous_version")
     )
     replaced = applied.select("id", F.col("previous_year").alias("issue_year")).dropna()
-    _rewrite(table, replaced, applied.drop("previous_year", "previous_status"))
+    replace_rows(table, replaced, applied.drop("previous_year", "previous_status"), ["id"])
     return applied
 
 
@@ -112,9 +109,9 @@ def roll_back_delivery(book: DataFrame, updates: DataFrame, target: str, source_
         .where(F.isnotnull("update_id") & (F.col("_source_file") == source_file))
         .selectExpr("id", "issue_year", "update_id AS withdrawn_update_id", "loan_status AS withdrawn_status")
     )
-    remaining = as_first_versions(book).unionByName(updates.where(~F.col("_source_file").isin(withdrawn)))
+    remaining = _all_versions(book, updates.where(~F.col("_source_file").isin(withdrawn)))
     restored = checkpointed(latest_versions(narrow_to_ids(remaining, affected)).join(affected, "id", "left_semi"))
-    _rewrite(table, affected, _in_form(restored, table.notes["merged_layer"]))
+    replace_rows(table, affected, _in_form(restored, table.notes["merged_layer"]), ["id"])
     now_shown = restored.select(
         "id",
         F.when(F.isnull("update_id"), "book").otherwise("earlier_update").alias("outcome"),

@@ -36,7 +36,7 @@ def _publish_gold(spark: SparkSession, lake: str, built_from: str) -> None:
     report.logged(gold.path)
 
 
-def refresh(
+def refresh_lakehouse(
     spark: SparkSession, source: str, lake: str, *, through: str = "gold", force: bool = False
 ) -> dict[str, dict]:
     """Bring the layers under `lake` up to date with the export, and return each one's record.

@@ -1,17 +1,16 @@
 """Side tables for the export's rarely filled column families, which bronze leaves out."""
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmill.functions.columns import any_filled, quoted
 from creditmill.operators.ingestion import keep_loans
 from creditmill.operators.shaping import cells, column_name
 from creditmill.schemas import SPARSE_FAMILIES, family_columns
-from creditmill.sources.inputs import loan_export
 from creditmill.sources.stored import store
-from creditmill.sources.workspace import run_folder
 
 
 def side_table(export: DataFrame, family: str) -> DataFrame:
@@ -23,19 +22,21 @@ def side_table(export: DataFrame, family: str) -> DataFrame:
 def write_side_tables(export: DataFrame, target: str) -> dict[str, DataFrame]:
     """Replace one table under `target` for each family that the export has, and return them as stored."""
     return {
-        family: store(side_table(export, family).hint("rebalance"), family, f"{target}/{family}")
+        family: store(side_table(export, family).hint("rebalance"), f"{target}/{family}")
         for family in SPARSE_FAMILIES
         if family_columns(family, export.columns)
     }
 
 
-def sparse_family_side_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the hardship, settlement and second-applicant side tables, and list their values in long form."""
-    tables = write_side_tables(loan_export(spark, data_dir), target or run_folder(spark, "side-tables"))
-    listings = [
-        cells(table, table.columns[1:], "id")
+def _listing(family: str, table: DataFrame) -> DataFrame:
+    columns = family_columns(family, table.columns)
+    return (
+        cells(table, columns, "id")
         .where(F.isnotnull("value"))
-        .select(F.lit(family).alias("family"), "id", column_name(table.columns[1:]), F.col("value").alias("column_value"))
-        for family, table in tables.items()
-    ]
-    return reduce(DataFrame.union, listings)
+        .select(F.lit(family).alias("family"), "id", column_name(columns), F.col("value").alias("column_value"))
+    )
+
+
+def listed_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Side tables, by family, in long form: one row for each value that they hold."""
+    return reduce(DataFrame.union, [_listing(family, table) for family, table in tables.items()])

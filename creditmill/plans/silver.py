@@ -3,7 +3,8 @@
 from collections.abc import Collection
 from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditmill.operators.cleaning import INCOME_LIMIT, to_silver
 from creditmill.operators.ingestion import Batch
@@ -42,3 +43,12 @@ def backfill_years(
     load = CountedLoad(to_silver(read_bronze(spark, source, years), batch, income_limit), batch)
     open_layer(spark, target).replace_partitions(load.rows, years)
     return load.report().logged(target)
+
+
+def cleaning_summary(silver: DataFrame) -> DataFrame:
+    """Which run cleaned each issue year and what it made of the incomes: the check after a backfill."""
+    return silver.groupBy("issue_year", F.col("_silver_batch_id").alias("silver_batch_id")).agg(
+        F.count("*").alias("loans"),
+        F.count_if("is_income_outlier").alias("income_outliers"),
+        F.count("annual_inc_clean").alias("clean_incomes"),
+    )

@@ -1,5 +1,6 @@
 WITH loans AS (
-    SELECT b.issue_year AS was, n.issue_year AS now, n.update_id, b.delinquency_bucket <> n.delinquency_bucket AS changed
+    SELECT b.issue_year AS was, n.issue_year AS now, n.update_id,
+        b.delinquency_bucket <> n.delinquency_bucket AS changed
     FROM newest_versions AS n LEFT JOIN book_loans AS b USING (id)
 )
 SELECT issue_year, count(*) FILTER (was = issue_year) AS rows_before,

@@ -7,6 +7,7 @@ from creditmill.functions.columns import count_filled, quoted
 from creditmill.functions.parsing import is_digits
 from creditmill.operators.ingestion import keep_loans
 from creditmill.operators.joins import narrow_to_ids
+from creditmill.sources.workspace import checkpointed
 
 
 def rejected_rows(export: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def rejected_rows(export: DataFrame) -> DataFrame:
 def duplicate_ids(export: DataFrame) -> DataFrame:
     """Each loan id with several rows: how many versions they hold, and in which columns those disagree."""
     loans = keep_loans(export)
-    repeated = loans.groupBy("id").count().where(F.col("count") > 1)
+    repeated = checkpointed(loans.groupBy("id").count().where(F.col("count") > 1))
     compared = sorted(name for name in export.columns if name != "id")
     # Inside an array, null takes part in min and max like any other value.
     disagrees = ", ".join(f"min(array({name})) != max(array({name}))" for name in map(quoted, compared))

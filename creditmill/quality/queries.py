@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from creditmill.operators.cleaning import clean_loans
 from creditmill.operators.ingestion import Batch
-from creditmill.quality import deliveries, export_rows, monitoring, reconciliation, rules, sampling
+from creditmill.operators.versions import without_copies
+from creditmill.quality import deliveries, export_rows, histories, monitoring, reconciliation, rules, sampling
 from creditmill.sources.inputs import (
     export_lines,
     hardship_plans,
@@ -32,8 +33,8 @@ def quarantine(spark: SparkSession, data_dir: str, target: str | None = None) ->
     """Sort the updates into the tables `accepted` and `quarantined` under `target`, and list the latter."""
     folder = target or run_folder(spark, "update-gate")
     passing, failing = rules.gate(loan_updates(spark, data_dir), rules.update_rules())
-    store(passing.dropDuplicates(["update_id"]), "accepted", f"{folder}/accepted")
-    held = store(failing.dropDuplicates(["update_id"]), "quarantined", f"{folder}/quarantined")
+    store(without_copies(passing, "update_id"), f"{folder}/accepted")
+    held = store(without_copies(failing, "update_id"), f"{folder}/quarantined")
     return held.select("update_id", "id", "_batch_id", "failed_rules")
 
 
@@ -85,6 +86,16 @@ def batch_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.batch_monitor(loan_updates(spark, data_dir))
 
 
+def snapshot_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps and impossible steps in the loans' histories, which would distort roll rates, per month."""
+    return histories.snapshot_history_audit(loan_snapshots(spark, data_dir))
+
+
+def par_restatement(spark: SparkSession, data_dir: str, closing_day: int = histories.CLOSING_DAY) -> DataFrame:
+    """How late and corrected snapshots changed each month's portfolio at risk after it was reported."""
+    return histories.par_restatement(loan_snapshots(spark, data_dir), closing_day)
+
+
 def stratified_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable 1% sample of the book that covers every issue year and delinquency bucket."""
     return sampling.stratified_sample(clean_loans(loan_book(spark, data_dir)), seed=seed)

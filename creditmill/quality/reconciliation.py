@@ -6,14 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmill.functions.money import amount
+from creditmill.functions.money import HALF_A_CENT, amount
 from creditmill.functions.status import OPEN, normalized_status, status_in
 from creditmill.operators.joins import narrow_to_ids
 from creditmill.operators.snapshots import latest_states
 from creditmill.sources.workspace import checkpointed
 
-HALF_A_CENT = 0.005
-
 
 def orphan_loan_ids(
     book: DataFrame, updates: DataFrame, dependents: Mapping[str, tuple[DataFrame, str]]

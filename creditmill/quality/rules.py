@@ -67,7 +67,8 @@ def check(table: DataFrame, rules: Rules, unique: Sequence[str] = ()) -> DataFra
     for name in unique:
         rows = F.col("count")
         checked, repeated = F.zeroifnull(F.sum(rows)), F.zeroifnull(F.sum(F.when(rows > 1, rows)))
-        findings = findings.union(table.groupBy(name).count().agg(F.array(finding(f"{name}_unique", checked, repeated))))
+        uniqueness = table.groupBy(name).count().agg(F.array(finding(f"{name}_unique", checked, repeated)))
+        findings = findings.union(uniqueness)
     return findings.toDF("findings").select(F.inline("findings")).withColumn("passed", F.col("failed_rows") == 0)
 
 

@@ -8,7 +8,8 @@ WITH body AS (
         regexp_extract_all(',' || string_agg(line_text, chr(10) ORDER BY line_no), ',((?:[^,"]|"[^"]*"?)*)', 1),
         lambda f: nullif(if(f LIKE '"%', replace(regexp_replace(f, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'), f), '')
     ) AS parts
-    FROM (SELECT *, max(line_no) FILTER (starts) OVER (PARTITION BY file_name ORDER BY line_no) AS first_line_no FROM body)
+    FROM (SELECT *, max(line_no) FILTER (starts) OVER (PARTITION BY file_name ORDER BY line_no) AS first_line_no
+        FROM body)
     GROUP BY file_name, first_line_no, names
 )
 SELECT file_name, first_line_no, line_count,

@@ -53,7 +53,9 @@ def read_deliveries(
         .agg(F.min_by("line", "read_order").alias("header"))
     )
     layouts = headers.select(
-        "file", _delivery_name("file", landing).alias("file_name"), header_positions("header", columns).alias("positions")
+        "file",
+        _delivery_name("file", landing).alias("file_name"),
+        header_positions("header", columns).alias("positions"),
     )
     values = [field_value(F.expr(f"get(fields, positions[{at}])")).alias(name) for at, name in enumerate(columns)]
     rows = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmill.schemas import BRONZE, ddl
-from creditmill.sources.stored import StoredTable
+from creditmill.sources.stored import StoredTable, clustered
 
 PARTITION = "issue_year"
 
@@ -19,6 +19,11 @@ def open_layer(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, partition_by=PARTITION)
 
 
+def clustered_by_year(loans: DataFrame) -> DataFrame:
+    """Arrange loans for writing to a layer: small years share a task and large ones are split over many."""
+    return clustered(loans, PARTITION, ["id"])
+
+
 def read_bronze(spark: SparkSession, path: str, years: Collection[str] | None = None) -> DataFrame:
     """Bronze loans, or some years of them, from a stored table or a plain partitioned Parquet folder."""
     table = open_layer(spark, path)

@@ -13,7 +13,7 @@ A table is meant to have one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditmill.functions.columns import quoted
+from creditmill.functions.parsing import UNKNOWN_YEAR
 from creditmill.sources.filesystem import Folder, literal_path
-from creditmill.sources.workspace import run_folder
 
 _VERSIONS = "_versions"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -31,6 +31,11 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content
 # Spark escapes every character that a folder name cannot hold, except for this one.
 _NUL, _NUL_IN_PATHS = "\0", "<NUL>"
 
+# Before a write, each year or month is spread over this many shuffle keys. The many stray partitions that
+# malformed dates make are not, since each of those would then be written as several tiny files.
+_WRITE_SALTS = 16
+_REGULAR_PARTITION = f"^([0-9]+|{UNKNOWN_YEAR})$"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one opened it. Nothing was published; run the job again."""
@@ -97,11 +102,10 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add `rows` to the table, creating it if need be."""
-        self._check_columns(rows)
-        self.publish(self._version.folders + self.stage(rows), rows.schema, self.notes | notes)
+        self.replace_partitions(rows, (), **notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes) -> None:
-        """Put `rows` in the place of some partitions. One that gets no rows is gone afterwards."""
+        """Drop some partitions and add `rows`, which may belong to these partitions or to others."""
         self._check_columns(rows)
         kept = [folder for folder in self._version.folders if _partition_of(folder) not in partitions]
         self.publish(kept + self.stage(rows), rows.schema, self.notes | notes)
@@ -117,9 +121,7 @@ class StoredTable:
         if not self.partition_by:
             rows.write.parquet(f"{self.path}/{load}")
             return [load]
-        self._respell(rows, _NUL, _NUL_IN_PATHS).write.partitionBy(self.partition_by).parquet(
-            f"{self.path}/{load}"
-        )
+        self._respell(rows, _NUL, _NUL_IN_PATHS).write.partitionBy(self.partition_by).parquet(f"{self.path}/{load}")
         return [f"{load}/{name}" for name in self._root.names(load)]
 
     def publish(self, folders: list[str], schema: StructType, notes: dict) -> None:
@@ -162,8 +164,25 @@ class StoredTable:
                 raise ValueError(f"The rows do not fit the table at {self.path}: {sorted(differing)}")
 
 
-def store(rows: DataFrame, name: str, target: str | None = None) -> DataFrame:
-    """Replace the table at `target`, by default a new one in the shared folder, and read it back."""
-    table = StoredTable(rows.sparkSession, target or run_folder(rows.sparkSession, name))
+def clustered(rows: DataFrame, partition_by: str, spread_by: Sequence[str]) -> DataFrame:
+    """Arrange rows for a partitioned write, so that no task leaves a small file in every partition.
+
+    Adaptive execution merges small partitions and splits large ones. The salt also depends on the task that
+    holds a row, which spreads even exact copies and, unlike a random number, is the same after a retry.
+    """
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), F.lit(_WRITE_SALTS))
+    salted = rows.withColumn("_salt", F.when(F.col(partition_by).rlike(_REGULAR_PARTITION), salt))
+    return salted.hint("rebalance", partition_by, "_salt").drop("_salt")
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at `path` with the rows, and read them back from it."""
+    table = StoredTable(rows.sparkSession, path)
     table.replace(rows)
     return table.read()
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the stored table at `path` or, if there is none, of the plain Parquet files there."""
+    table = StoredTable(spark, path)
+    return table.read() if table.exists else spark.read.parquet(path)

@@ -4,7 +4,8 @@ SELECT
     application_type, purpose, title, zip_code, addr_state, issue_d, last_pymnt_d, earliest_cr_line,
     loan_status, pymnt_plan,
     if(length(issue_d) >= 4, right(issue_d, 4), 'unknown') AS issue_year,
-    CASE WHEN regexp_full_match(COLUMNS('^raw_(.*)'), '(?i)\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?|nan|infinity)\s*')
+    CASE WHEN regexp_full_match(COLUMNS('^raw_(.*)'),
+            '(?i)\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?|nan|infinity)\s*')
         THEN TRY_CAST(regexp_replace(COLUMNS('^raw_(.*)'), '(?i)^\s+|[df]?\s*$', '', 'g') AS DOUBLE) END AS '\1'
 FROM (
     SELECT *, COLUMNS([

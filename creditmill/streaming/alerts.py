@@ -1,55 +1,51 @@
 """Alerts for collections when a loan's month-end state worsens."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from creditmill.functions.status import OPEN, Stage, bucket_label, severity, stage_of
-from creditmill.streaming.runner import start, upsert_by_month
+from creditmill.functions.status import TROUBLED, status_in
+from creditmill.metrics.roll_rates import worsened_buckets
+from creditmill.operators.joins import narrow_to_ids
+from creditmill.sources.upserts import replace_rows
+from creditmill.sources.workspace import checkpointed
+from creditmill.streaming.runner import start
+from creditmill.streaming.sinks import PERIOD, append_once, monthly_table, period_of
 
 
-def _month_pairs(snapshots: DataFrame) -> DataFrame:
-    """Per loan and `report_month`, the buckets that stand for that month and the one before.
-
-    A snapshot takes part in two pairs, its own month's and the next one's. Each pair is a state row of
-    fixed size, so a late or corrected snapshot revises exactly those two, however long the history is.
-    Pairs that no mix of their snapshots could have made an alert are left out, having nothing to retract.
-    """
-    is_own_month = F.col("months_later") == 0
-    own_record = F.when(is_own_month, F.col("record_id"))
-    earlier_record = F.when(~is_own_month, F.col("record_id"))
-    worst_now = F.max(F.when(is_own_month, F.col("severity")))
-    mildest_before = F.min(F.when(~is_own_month, F.col("severity")))
-    return (
-        snapshots.withColumn("severity", severity(stage_of()))
-        .withColumn("months_later", F.explode(F.lit([0, 1])))
-        .groupBy("id", F.add_months(F.trunc("snapshot_date", "month"), "months_later").alias("report_month"))
-        .agg(
-            bucket_label(F.max_by("severity", earlier_record)).alias("from_bucket"),
-            bucket_label(F.max_by("severity", own_record)).alias("to_bucket"),
-            F.max(own_record).alias("record_id"),
-            F.max_by("out_prncp", own_record).alias("out_prncp"),
-            (worst_now > mildest_before).alias("ever_suspect"),
-        )
-        .where("ever_suspect")
-        .drop("ever_suspect")
-    )
-
-
-def _rank(bucket: str) -> Column:
-    return F.array_position(F.lit([stage.bucket for stage in (*OPEN, Stage.CHARGED_OFF)]), F.col(bucket))
+def _periods_around(arrivals: DataFrame) -> tuple[set[str], set[str]]:
+    """The months whose alerts these snapshots can change, and the months needed to work those out."""
+    neighbours = [period_of(F.add_months("snapshot_date", shift)) for shift in (-1, 0, 1)]
+    months = arrivals.select("snapshot_date").distinct().select(*neighbours).collect()
+    revised = {period for _, own, after in months for period in (own, after)}
+    return revised, revised | {before for before, _, _ in months}
 
 
 def start_bucket_alerts(
     snapshots: DataFrame, target: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep one row at `target` for each loan and month whose bucket is worse than a month before.
+    """Keep a row in the table `alerts` under `target` for each loan and month with a worse bucket than before.
 
-    An alert appears when its second snapshot arrives and goes when a correction disproves it.
+    An alert appears when its second snapshot arrives and goes when a correction disproves it. Either can
+    happen years later, so past snapshots are kept in the table `history` and not as streaming state. A
+    micro-batch reads only the months next to its own, and revises only its own loans.
     """
 
-    def revise(pairs: DataFrame, _: int) -> None:
-        worsened = _rank("to_bucket") > _rank("from_bucket")
-        upsert_by_month(pairs, target, ["id", "report_month"], "report_month", worsened)
+    def revise(arrivals: DataFrame, number: int) -> None:
+        history, alerts = (monthly_table(arrivals.sparkSession, f"{target}/{name}") for name in ("history", "alerts"))
+        append_once(history, arrivals.withColumn(PERIOD, period_of("snapshot_date")), number)
+        revised, needed = _periods_around(arrivals)
+        ever_troubled = history.read(revised).where(status_in(*TROUBLED))
+        suspects = checkpointed(ever_troubled.select("id").distinct().join(arrivals.select("id").distinct(), "id"))
+        fresh = (
+            worsened_buckets(narrow_to_ids(history.read(needed), suspects))
+            .withColumn(PERIOD, period_of("report_month"))
+            .where(F.col(PERIOD).isin(revised))
+            .join(suspects, "id", "left_semi")
+        )
+        alerts.create(fresh.schema)
+        stale = checkpointed(alerts.read(revised).join(suspects, "id", "left_semi"))
+        replace_rows(alerts, stale, fresh, ["id", "report_month"])
 
-    return start(_month_pairs(snapshots), revise, checkpoint, interval)
+    states = snapshots.select("record_id", "id", "snapshot_date", "loan_status", "out_prncp")
+    return start(states, revise, checkpoint, interval)

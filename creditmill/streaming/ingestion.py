@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
+from creditmill.functions.money import total
 from creditmill.functions.parsing import ACCEPTED, id_outcome
-from creditmill.operators.ingestion import Batch, clustered_by_year, select_declared, with_issue_year, with_lineage
+from creditmill.operators.ingestion import Batch, select_declared, to_bronze, with_lineage
 from creditmill.plans.merge import merge_updates
+from creditmill.schemas import DECLARED, LINEAGE
 from creditmill.sources.csv_export import READ_OPTIONS, read_export
-from creditmill.sources.layers import open_layer
+from creditmill.sources.layers import clustered_by_year, open_layer
 from creditmill.sources.stored import StoredTable
 from creditmill.streaming.runner import file_stream, start
+from creditmill.streaming.sinks import append_once
 
 
 def export_feed(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -27,14 +30,6 @@ def export_feed(spark: SparkSession, folder: str, columns: Sequence[str] | None
     return rows.withColumn("_source_file", F.col("_metadata.file_name"))
 
 
-def _append_once(table: StoredTable, rows: DataFrame, number: int) -> None:
-    """Append a micro-batch, unless the table's notes, published with its rows, say that it has it."""
-    stream = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    progress = table.notes.get("streams", {})
-    if number > progress.get(stream, -1):
-        table.append(rows, streams=progress | {stream: number})
-
-
 def start_bronze_ingest(
     export: DataFrame, bronze: str, rejects: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -42,22 +37,36 @@ def start_bronze_ingest(
 
     A rejected row keeps its typed columns, its `outcome` and, as JSON in `raw_row`, all of its text.
     """
-    outcome = id_outcome("id")
-    raw_row = F.when(outcome != ACCEPTED, F.to_json(F.struct("*")))
-    typed = select_declared(export, "_source_file", outcome.alias("outcome"), raw_row.alias("raw_row"))
+    accepted, file = F.col("outcome") == ACCEPTED, F.col("_source_file")
+    raw_row = F.when(id_outcome("id") != ACCEPTED, F.to_json(F.struct("*")))
+    judged = export.select(*DECLARED, file, id_outcome("id").alias("outcome"), raw_row.alias("raw_row"))
 
     def route(arrivals: DataFrame, number: int) -> None:
-        spark, accepted = arrivals.sparkSession, F.col("outcome") == ACCEPTED
+        spark, batch = arrivals.sparkSession, Batch()
+        loans = to_bronze(arrivals.where(accepted), file, batch)
+        others = select_declared(with_lineage(arrivals.where(~accepted), file, batch), *LINEAGE, "outcome", "raw_row")
         arrivals.persist()
         try:
-            rows = with_lineage(arrivals.withColumnRenamed("_source_file", "file"), F.col("file"), Batch()).drop("file")
-            loans = with_issue_year(rows.where(accepted).drop("outcome", "raw_row"))
-            _append_once(open_layer(spark, bronze), clustered_by_year(loans), number)
-            _append_once(StoredTable(spark, rejects), rows.where(~accepted).hint("rebalance"), number)
+            append_once(open_layer(spark, bronze), clustered_by_year(loans), number)
+            append_once(StoredTable(spark, rejects), others.hint("rebalance"), number)
         finally:
             arrivals.unpersist()
 
-    return start(typed, route, checkpoint, interval)
+    return start(judged, route, checkpoint, interval)
+
+
+def ingestion_totals(spark: SparkSession, bronze: str, rejects: str) -> DataFrame:
+    """Account for every row that `start_bronze_ingest` has stored: by outcome and, for loans, by issue year."""
+    accepted = StoredTable(spark, bronze).read().withColumn("outcome", F.lit(ACCEPTED))
+    return (
+        accepted.unionByName(StoredTable(spark, rejects).read(), allowMissingColumns=True)
+        .groupBy("outcome", "issue_year")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("id").alias("distinct_ids"),
+            total("loan_amnt").alias("requested"),
+        )
+    )
 
 
 def start_merge(updates: DataFrame, target: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditmill.functions.money import amount, total
+from creditmill.functions.months import utc_date
 from creditmill.functions.status import OVERDUE, Stage, stage_of, status_in
 from creditmill.metrics.portfolio import open_risk
 from creditmill.operators.snapshots import loan_attributes
 from creditmill.operators.versions import latest
 from creditmill.sources.stored import StoredTable
-from creditmill.streaming.runner import start, upsert_by_month
+from creditmill.streaming.runner import start
+from creditmill.streaming.sinks import upsert_by_month
 
 WINDOW_DAYS = 7
 
-_SECONDS_PER_DAY = 86_400
-
 
 def start_feed_monitor(
     updates: DataFrame, target: str, checkpoint: str, interval: str | None = None
@@ -25,7 +25,6 @@ def start_feed_monitor(
     An update counts once however late it comes again, for which the query remembers every `update_id`.
     """
     overdue = status_in(*OVERDUE)
-    first_day = F.date_from_unix_date((F.unix_seconds("window.start") / _SECONDS_PER_DAY).cast("int"))
     windows = (
         updates.select("update_id", "exported_at", "addr_state", "loan_status", "out_prncp")
         .dropDuplicates(["update_id"])
@@ -36,33 +35,34 @@ def start_feed_monitor(
             total("out_prncp", overdue).alias("overdue_balance"),
             F.count_if(status_in(Stage.CHARGED_OFF)).alias("charged_off_updates"),
         )
-        .select(first_day.alias("window_start"), "*")
+        .select(utc_date("window.start").alias("window_start"), "*")
         .drop("window")
     )
 
     def revise(totals: DataFrame, _: int) -> None:
-        upsert_by_month(totals, target, ["window_start", "addr_state"], "window_start", F.lit(True))
+        upsert_by_month(totals, target, ["window_start", "addr_state"], "window_start")
 
     return start(windows, revise, checkpoint, interval)
 
 
 def start_portfolio_at_risk(
-    snapshots: DataFrame, book: DataFrame, positions: str, target: str, checkpoint: str, interval: str | None = None
+    snapshots: DataFrame, book: DataFrame, target: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep portfolio at risk per postal area and grade at `target`, from each loan's newest snapshot.
+    """Keep portfolio at risk per postal area and grade in the table `risk` under `target`.
 
-    The table at `positions` holds that snapshot, one narrow row per loan, so the feed is never read twice.
-    A month-end delivery moves nearly every open loan; the figures are therefore summed anew from the
-    positions each time, which also keeps rounding errors from piling up.
+    The table `positions` beside it holds each loan's newest snapshot in one narrow row, so the feed is
+    never read twice. A month-end delivery moves nearly every open loan; the figures are therefore summed
+    anew from the positions each time, which also keeps rounding errors from piling up.
     """
     newest = ["snapshot_date", "record_id"]
     grades = loan_attributes(book, "grade")
 
-    def revise(arrivals: DataFrame, _: int) -> None:
-        standing = StoredTable(arrivals.sparkSession, positions)
-        standing.replace(latest(arrivals.unionByName(standing.read()) if standing.exists else arrivals, "id", newest))
-        risk = open_risk(standing.read().join(grades, "id", "left"), ["zip_code", "grade"])
-        StoredTable(arrivals.sparkSession, target).replace(risk)
+    def revise(states: DataFrame, _: int) -> None:
+        positions, risk = (StoredTable(states.sparkSession, f"{target}/{name}") for name in ("positions", "risk"))
+        if positions.exists:
+            states = states.unionByName(positions.read().drop("grade"))
+        positions.replace(latest(states, "id", newest).join(grades, "id", "left"))
+        risk.replace(open_risk(positions.read(), ["zip_code", "grade"]))
 
-    states = snapshots.select("id", *newest, "zip_code", stage_of().alias("stage"), amount("out_prncp").alias("balance"))
-    return start(states, revise, checkpoint, interval)
+    standing = [stage_of().alias("stage"), amount("out_prncp").alias("balance")]
+    return start(snapshots.select("id", *newest, "zip_code", *standing), revise, checkpoint, interval)

@@ -1,16 +1,12 @@
-"""What the streaming jobs share: file feeds, starting a query, and upserts that can be replayed."""
+"""File feeds, and starting a query over one."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from creditmill.operators.joins import without_keys
 from creditmill.schemas import ddl
-from creditmill.sources.stored import StoredTable
-from creditmill.sources.workspace import checkpointed
 
 # A backlog is worked off in micro-batches of at most this size.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -24,8 +20,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_PERIOD = "period"
-
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader for files as they arrive in a folder."""
@@ -58,22 +52,3 @@ def start(
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     with _state_on_disk(stream.sparkSession):
         return writer.start(checkpointLocation=checkpoint)
-
-
-def upsert_by_month(changes: DataFrame, target: str, keys: Sequence[str], date: str, stands: Column) -> None:
-    """Replace the stored rows with these keys by the changes that meet `stands`, and delete the others.
-
-    The table is partitioned by the month of the key column `date`; only months with changes are rewritten.
-    """
-    table = StoredTable(changes.sparkSession, target, partition_by=_PERIOD)
-    changes = checkpointed(changes.withColumn(_PERIOD, F.date_format(date, "yyyy-MM")))
-    rows, periods = changes.where(stands), set()
-    if table.exists:
-        periods = {row[_PERIOD] for row in changes.select(_PERIOD).distinct().collect()}
-        rows = without_keys(table.read(periods), changes, keys).unionByName(rows)
-    table.replace_partitions(rows.hint("rebalance", _PERIOD), periods)
-
-
-def read_monthly(spark: SparkSession, target: str) -> DataFrame:
-    """A table that `upsert_by_month` keeps, without its partition column."""
-    return StoredTable(spark, target).read().drop(_PERIOD)

@@ -1,19 +1,28 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 
 from creditmill.operators import joins
 from creditmill.session import build_session
+from creditmill.sources.stored import StoredTable
 from tests.messy import write_empty_tables, write_messy_tables
 
 
+class SuddenStop(Exception):
+    """Stands for a crash of the application."""
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny plans once each, for which the optimizing compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -47,6 +56,26 @@ def as_if_large(configure, monkeypatch):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def stop_publishing(monkeypatch):
+    """A context in which a job dies when it has written its rows and is about to publish a given table."""
+
+    @contextmanager
+    def stopping(table_name: str, error: type[Exception] = SuddenStop) -> Iterator[None]:
+        publish = StoredTable.publish
+
+        def publish_or_stop(table: StoredTable, *version) -> None:
+            if table.path.endswith(f"/{table_name}"):
+                raise SuddenStop("stopped on purpose")
+            publish(table, *version)
+
+        with monkeypatch.context() as patches, pytest.raises(error, match="stopped on purpose"):
+            patches.setattr(StoredTable, "publish", publish_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

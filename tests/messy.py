@@ -39,6 +39,7 @@ ODD_NUMBERS = [None, 0.0, -25.5, float("nan"), float("inf"), float("-inf"), 1e7,
 ODD_NUMBER_TEXTS = ["", " 12.5 ", "13.5%", "1,000", "7.25e2", "4f", "NaN", "-infinity", "inf", "0x1p3", ".5", "+3."]
 ODD_MONTHS = [None, "", "n/a", "2016", "Mar-16", " Mar-2018", "Mar-2018 ", "DEC-2017", "a/b%c*", "Jan-1999", "Sep-2031"]
 ODD_IDS = [None, "", " 7", "7 ", "7\n", "007", "12a", "１２", "-4", "Subtotal: 5, of 6"]
+ODD_STATUSES = ["current", "Default ", "Current,Default", "", None]
 FREE_TEXTS = [None, "", " ", "Nurse", " nurse\t", "NURSE", 'say "hi", ok', "a\\b", "two\nlines", "倉庫係", "𝒳", "null"]
 CHOICES = {
     "term": [" 36 months", " 36 months", " 60 months", "3 months", "n/a", "99999999999 months", None],
@@ -50,7 +51,7 @@ CHOICES = {
     "zip_code": ["280xx", "280xx", "280xx", "101xx", "280", "", None],
     "addr_state": ["QA", "QA", "QB", "qa", "", None],
     "pymnt_plan": ["n", "y", "Y", None],
-    "loan_status": [*STATUS_STAGES, *STATUS_STAGES, *LEGACY_STATUSES, "current", "Default ", "Current,Default", "", None],
+    "loan_status": [*STATUS_STAGES, *STATUS_STAGES, *LEGACY_STATUSES, *ODD_STATUSES],
 }
 LOANS = 300
 
@@ -149,7 +150,7 @@ def _history(rng: random.Random) -> list[dict]:
                     "snapshot_date": date(2017 + month // 12, month % 12 + 1, rng.choice([1, 15, 28])),
                     "loan_status": status if version == 0 else rng.choice(CHOICES["loan_status"]),
                     "last_pymnt_d": _month(rng),
-                    "_ingested_at": NEW_YEAR,
+                    "_ingested_at": NEW_YEAR + timedelta(days=30 * (month - 24) + (loan + 7 * version) % 45),
                 }
                 | {name: rng.choice(CHOICES[name]) for name in ("zip_code", "addr_state")}
                 | {name: _number(rng) for name in ("out_prncp", "total_pymnt", "recoveries")}

@@ -1,13 +1,15 @@
 """Building small tables and comparing results."""
 
+import csv
+import gzip
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from creditmill import schemas
 
@@ -54,6 +56,22 @@ def snapshots(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, schemas.LOAN_SNAPSHOTS, numbered)
 
 
+def evaluated(spark: SparkSession, expression: Callable[[str], Column], values: Iterable, kind: str = "string") -> list:
+    """What a column function makes of each value, in the order given."""
+    rows = frame(spark, {"number": "int", "value": kind}, enumerate(values))
+    return [result for _, result in sorted(rows.select("number", expression("value")).collect())]
+
+
+def write_csv(path: Path, rows: Iterable[dict], header: Sequence[str] = tuple(schemas.DECLARED)) -> str:
+    """Write an export file, gzipped if its name says so, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with (gzip.open if path.suffix == ".gz" else open)(path, "wt", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, header, lineterminator="\n")
+        writer.writeheader()
+        writer.writerows(rows)
+    return str(path)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some columns of them, in a fixed order."""
     return sorted((tuple(row) for row in (rows.select(*columns) if columns else rows).collect()), key=_sort_key)
@@ -83,7 +101,8 @@ def _same(left, right) -> bool:
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by what the order of adding explains."""
     found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     found_rows, expected_rows = (sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (found, expected))
     for left, right in zip(found_rows, expected_rows):
         assert all(map(_same, left, right)), f"found {left}, expected {right}"
