@@ -27,6 +27,12 @@ def column_name(columns: Sequence[str]) -> Column:
     return pick(columns, "position").alias("column_name")
 
 
+def per_column(counts: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:
+    """Aggregate what was counted in `cells` per `position`, with a row also for columns that had no cells."""
+    every_column = literal_rows(counts.sparkSession, "position", range(len(columns)))
+    return counts.unionByName(every_column, allowMissingColumns=True).groupBy("position").agg(*measures)
+
+
 def by_dimension(rows: DataFrame, dimensions: Mapping[str, ColumnOrName]) -> DataFrame:
     """Repeat each row once per `dimension`, with its `segment` there as text, to group by all in one scan."""
     pairs = [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditmill.functions.columns import quoted
 from creditmill.functions.money import ratio
-from creditmill.operators.shaping import cells, column_name, with_zero_rows
+from creditmill.operators.shaping import cells, column_name, per_column
 from creditmill.schemas import DECLARED, SPARSE_FAMILIES, family_columns
 
 SPARSE_SHARE = 0.9
@@ -15,6 +15,7 @@ SPARSE_SHARE = 0.9
 # The pages, by first and last rank, in which a long ranking of columns is read.
 RANK_SLICES = ((1, 30), (31, 60), (61, 100))
 
+_SAFE_INT_DIGITS = 9
 _INTEGER = r"^[+-]?[0-9]++\z"
 _DOUBLE = r"^ *+(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|[+-]?Infinity) *+\z"
 _BOOLEAN = r"(?i)^(?:true|false)\z"
@@ -72,6 +73,7 @@ def sparse_columns(table: DataFrame, keep: Collection[str] = tuple(DECLARED), li
 
 
 def _ranked_by_missing(columns: DataFrame) -> DataFrame:
+    """Rank a table that has one row per column, and so fits one task however long the profiled table is."""
     rank = F.col("missing_rank")
     pages = [F.when(rank.between(first, last), f"{first}-{last}") for first, last in RANK_SLICES]
     return (
@@ -91,11 +93,16 @@ def missing_rates(table: DataFrame) -> DataFrame:
 
 def _narrowest_type(text: Column) -> Column:
     whole = (
-        F.when(text.try_cast("int").isNotNull(), "int")
+        F.when((F.octet_length(text) <= _SAFE_INT_DIGITS) | text.try_cast("int").isNotNull(), "int")
         .when(text.try_cast("bigint").isNotNull(), "bigint")
         .otherwise("double")
     )
-    return F.when(text.rlike(_INTEGER), whole).when(text.rlike(_DOUBLE), "double").when(text.rlike(_BOOLEAN), "boolean")
+    return (
+        F.when(text.rlike(_INTEGER), whole)
+        .when(text.rlike(_DOUBLE), "double")
+        .when(text.rlike(_BOOLEAN), "boolean")
+        .when(text.isNotNull(), "string")
+    )
 
 
 def explore(text_table: DataFrame) -> DataFrame:
@@ -104,25 +111,25 @@ def explore(text_table: DataFrame) -> DataFrame:
     Types and nulls come from the same pass, where a reader's schema inference would need one of its own.
     """
     names = text_table.columns
+    # Nulls are skipped except in the first column, whose cells therefore count the table's rows.
     counts = (
         cells(text_table, names)
+        .where(F.isnotnull("value") | (F.col("position") == 0))
         .groupBy("position", _narrowest_type(F.col("value")).alias("kind"))
         .agg(F.count("*").alias("rows"), F.count("value").alias("filled"))
-        .select(
-            "position",
-            "rows",
-            "filled",
-            *[F.when(F.col("kind").isin(*held), F.col("filled")).alias(kind) for kind, held in _HOLDS.items()],
-        )
     )
-    filled = F.col("filled")
-    fitting = [F.when((filled > 0) & (F.col(kind) == filled), kind) for kind in _HOLDS]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("rows", "filled")]
+    filled, row_count = F.col("filled"), F.max("rows").over(Window.partitionBy())
+    fitting = [
+        F.when((filled > 0) & (F.size(F.array_except("kinds", F.lit(list(held)))) == 0), kind)
+        for kind, held in _HOLDS.items()
+    ]
     return _ranked_by_missing(
-        with_zero_rows(counts, "position", range(len(names))).select(
+        per_column(counts, names, *sums, F.collect_set("kind").alias("kinds")).select(
             column_name(names),
             (F.col("position") + 1).alias("column_position"),
             F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
-            F.col("rows").alias("row_count"),
-            (F.col("rows") - filled).alias("null_count"),
+            row_count.alias("row_count"),
+            (row_count - filled).alias("null_count"),
         )
     )

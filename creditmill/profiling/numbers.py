@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditmill.functions.money import finite, ratio
 from creditmill.operators.quantiles import histogram, percentile_position, values_at
-from creditmill.operators.shaping import cells, column_name, literal_rows
+from creditmill.operators.shaping import cells, column_name, per_column
 from creditmill.schemas import NUMERIC_COLUMNS
 from creditmill.sources.workspace import checkpointed
 
@@ -34,15 +34,13 @@ def numeric_ranges(
             F.sum(number).alias("sum"),
         )
     )
-    summary = (
-        counts.unionByName(literal_rows(table.sparkSession, "position", range(len(columns))), True)
-        .groupBy("position")
-        .agg(
-            *[F.zeroifnull(F.sum(name)).alias(name) for name in tallies],
-            F.min("least").alias("min_value"),
-            F.max("greatest").alias("max_value"),
-            ratio(F.sum("sum"), F.sum("finite_count")).alias("mean_value"),
-        )
+    summary = per_column(
+        counts,
+        columns,
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in tallies],
+        F.min("least").alias("min_value"),
+        F.max("greatest").alias("max_value"),
+        ratio(F.sum("sum"), F.sum("finite_count")).alias("mean_value"),
     )
     positions = {f"p{percent:02d}": percentile_position(percent) for percent in percents}
     return (

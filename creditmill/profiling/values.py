@@ -10,7 +10,7 @@ from creditmill.functions.columns import pick, quoted
 from creditmill.functions.money import ratio
 from creditmill.functions.parsing import first_integer, is_digits, parse_double, parse_month
 from creditmill.operators.ordering import with_running_total
-from creditmill.operators.shaping import cells, column_name, literal_rows
+from creditmill.operators.shaping import cells, column_name, per_column
 from creditmill.schemas import DECLARED, MONTH_COLUMNS, NUMERIC_COLUMNS
 
 # Per target type, the parser that bronze or silver applies and the columns that it is applied to.
@@ -25,12 +25,6 @@ def _counted(long_form: DataFrame) -> DataFrame:
     return long_form.groupBy("position", "value").agg(F.count("*").alias("rows"))
 
 
-def _per_column(counts: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:
-    """Aggregate value counts per `position`, with a row also for columns that have no values."""
-    every_column = literal_rows(counts.sparkSession, "position", range(len(columns)))
-    return counts.unionByName(every_column, allowMissingColumns=True).groupBy("position").agg(*measures)
-
-
 def _rows(where: Column | None = None) -> Column:
     return F.zeroifnull(F.sum("rows" if where is None else F.when(where, F.col("rows"))))
 
@@ -46,7 +40,7 @@ def column_profile(export: DataFrame, columns: Sequence[str] = tuple(DECLARED))
         F.col("is_loan") | pick([name == "id" for name in columns], "position")
     )
     commonest = F.min(F.when(value.isNotNull(), F.struct((-F.col("rows")).alias("rarity"), value)))
-    profile = _per_column(
+    profile = per_column(
         _counted(examined),
         columns,
         _rows().alias("row_count"),
@@ -62,13 +56,13 @@ def column_profile(export: DataFrame, columns: Sequence[str] = tuple(DECLARED))
 
 def distinct_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number of different values in each column, null counting as one."""
-    counts = _per_column(_counted(cells(table, columns)), columns, F.count("rows").alias("distinct_count"))
+    counts = per_column(_counted(cells(table, columns)), columns, F.count("rows").alias("distinct_count"))
     return counts.select(column_name(columns), "distinct_count")
 
 
 def symbol_counts(table: DataFrame, columns: Sequence[str], symbol: str = "%") -> DataFrame:
     """Per column, how many values are null and how many hold a symbol that would defeat a numeric cast."""
-    per_column = [
+    tallies = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
@@ -77,7 +71,7 @@ def symbol_counts(table: DataFrame, columns: Sequence[str], symbol: str = "%") -
         )
         for name in columns
     ]
-    return table.agg(F.array(*per_column).alias("counts")).select(F.inline("counts"))
+    return table.agg(F.array(*tallies).alias("counts")).select(F.inline("counts"))
 
 
 def value_frequency(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -145,7 +139,7 @@ def cast_loss_report(loans: DataFrame) -> DataFrame:
     )
     # Readable values are all counted under null, so only the few lost ones reach the shuffle.
     given = cells(loans, columns).where(F.col("value") != "").withColumn("value", F.when(is_lost, F.col("value")))
-    report = _per_column(
+    report = per_column(
         _counted(given),
         columns,
         _rows().alias("given_count"),

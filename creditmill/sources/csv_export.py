@@ -9,6 +9,9 @@ _DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscap
 # header differs stops the job instead of filling columns with their neighbours' values.
 READ_OPTIONS = _DIALECT | {"mode": "PERMISSIVE", "enforceSchema": False}
 
+# The fastest level of gzip saves about a quarter of the time and makes files about a quarter larger.
+_WRITE_OPTIONS = _DIALECT | {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def read_export(
     spark: SparkSession, path: str, multi_line: bool = True, infer_types: bool = False
@@ -24,10 +27,9 @@ def read_export(
 
 def write_export(rows: DataFrame, path: str, append: bool = False) -> None:
     """Write rows as gzip files in the export's dialect, keeping the padding of every value."""
-    rows.write.options(**_DIALECT).csv(
+    rows.write.options(**_WRITE_OPTIONS).csv(
         path,
         mode="append" if append else "errorifexists",
-        compression="gzip",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from creditmill.functions.status import TROUBLED, status_in
 from creditmill.metrics.roll_rates import worsened_buckets
 from creditmill.operators.joins import narrow_to_ids
-from creditmill.sources.upserts import replace_rows
 from creditmill.sources.workspace import checkpointed
 from creditmill.streaming.runner import start
 from creditmill.streaming.sinks import PERIOD, append_once, monthly_table, period_of
@@ -37,15 +36,15 @@ def start_bucket_alerts(
         revised, needed = _periods_around(arrivals)
         ever_troubled = history.read(revised).where(status_in(*TROUBLED))
         suspects = checkpointed(ever_troubled.select("id").distinct().join(arrivals.select("id").distinct(), "id"))
-        fresh = (
+        standing = (
             worsened_buckets(narrow_to_ids(history.read(needed), suspects))
             .withColumn(PERIOD, period_of("report_month"))
             .where(F.col(PERIOD).isin(revised))
             .join(suspects, "id", "left_semi")
         )
-        alerts.create(fresh.schema)
-        stale = checkpointed(alerts.read(revised).join(suspects, "id", "left_semi"))
-        replace_rows(alerts, stale, fresh, ["id", "report_month"])
+        if alerts.exists:
+            standing = standing.unionByName(alerts.read(revised).join(suspects, "id", "left_anti"))
+        alerts.replace_partitions(standing.hint("rebalance", PERIOD), revised)
 
     states = snapshots.select("record_id", "id", "snapshot_date", "loan_status", "out_prncp")
     return start(states, revise, checkpoint, interval)

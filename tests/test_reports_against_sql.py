@@ -1,14 +1,18 @@
-"""Every report that has a plain SQL statement gives the same table as DuckDB does."""
+"""Every report that has a plain SQL statement gives the same table as DuckDB does, by a plan that scales."""
+
+import re
 
 import pytest
 
 from creditmill.catalog import reports
 from creditmill.plain_sql import plain_sql
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, plan_of, run_sql
 
 STATED = {name: report for name, report in reports().items() if plain_sql(report)}
 
 
 @pytest.mark.parametrize("report", STATED.values(), ids=STATED)
 def test_report_matches_its_sql(spark, data_dir, report):
-    assert_same_table(report(spark, data_dir), run_sql(plain_sql(report), data_dir))
+    result = report(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_same_table(result, run_sql(plain_sql(report), data_dir))
