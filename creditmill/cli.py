@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -44,10 +44,17 @@ def _add_command(subcommands, name: str, function: Callable) -> None:
     parser.set_defaults(function=function, parameters=[parameter.name for parameter in parameters])
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected KEY=VALUE, not {text}")
+    return key, value
+
+
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     """Read a command line, by default the process's own. On a mistake or `--help`, print the usage and exit."""
     parser = ArgumentParser(prog="creditmill", description="Loan-portfolio jobs and reports on Apache Spark.")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in public_functions(commands).items():
         _add_command(subcommands, name.replace("_", "-"), function)
@@ -76,6 +83,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in arguments.conf)
-    with build_session(f"creditmill {arguments.function.__name__}", settings) as spark:
+    with build_session(f"creditmill {arguments.function.__name__}", dict(arguments.conf)) as spark:
         run(spark, arguments)

@@ -43,10 +43,17 @@ def deliveries(spark: SparkSession, landing: str, target: str) -> None:
 
 
 def silver(
-    spark: SparkSession, source: str, target: str, income_limit: float = INCOME_LIMIT, table_format: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    income_limit: float = INCOME_LIMIT,
+    source_format: str = "parquet",
+    table_format: str | None = None,
 ) -> None:
     """Replace silver with all of bronze, cleaned."""
-    build_silver(spark, source, target, income_limit=income_limit, table_format=table_format)
+    build_silver(
+        spark, source, target, income_limit=income_limit, source_format=source_format, table_format=table_format
+    )
 
 
 def backfill(
@@ -57,9 +64,11 @@ def backfill(
     return cleaning_summary(StoredTable(spark, target).read(years))
 
 
-def gold(spark: SparkSession, source: str, target: str, tables: list[str] | None = None) -> None:
+def gold(
+    spark: SparkSession, source: str, target: str, tables: list[str] | None = None, source_format: str = "parquet"
+) -> None:
     """Publish the dashboard's tables, or some of them, from silver."""
-    publish_gold(spark, source, target, tables or GOLD_TABLES)
+    publish_gold(spark, source, target, tables or GOLD_TABLES, source_format)
 
 
 def refresh(spark: SparkSession, source: str, lake: str, through: str = "gold", force: bool = False) -> None:

@@ -13,7 +13,7 @@ from creditmill.operators.ingestion import keep_loans, select_declared, with_iss
 from creditmill.operators.joins import join_null_safe
 from creditmill.operators.quantiles import histogram, values_at
 from creditmill.schemas import family_columns
-from creditmill.sources.workspace import checkpointed
+from creditmill.workspace import checkpointed
 
 _MIDDLE = {"lower": lambda n: F.shiftright(n + 1, 1), "upper": lambda n: F.shiftright(n, 1) + 1}
 

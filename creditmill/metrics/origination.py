@@ -28,6 +28,7 @@ def origination_volume(loans: DataFrame) -> DataFrame:
         .groupBy(month_number("issue_d_parsed").alias("month"))
         .agg(loan_count(), total("loan_amnt").alias("requested"), total("funded_amnt").alias("funded"))
     )
+    # One row per calendar month is left, however large the book.
     calendar = Window.orderBy("month")
     return fill_steps(monthly, [], "month").select(
         month_start("month").alias("issue_month"),

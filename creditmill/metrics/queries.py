@@ -19,7 +19,7 @@ from creditmill.metrics import (
 from creditmill.operators.cleaning import clean_loans
 from creditmill.sources.inputs import hardship_plans, loan_book, loan_export, loan_snapshots, settlements
 from creditmill.sources.stored import store
-from creditmill.sources.workspace import run_folder
+from creditmill.workspace import run_folder
 
 BOOK_MONTH = date(2018, 12, 1)
 

@@ -92,6 +92,7 @@ def balance_rollforward(snapshots: DataFrame) -> DataFrame:
             total("balance").alias("closing_balance"),
         )
     )
+    # One row per calendar month is left, however large the feed.
     calendar = Window.orderBy("month")
     return (
         fill_steps(monthly, [], "month")

@@ -15,7 +15,7 @@ from creditmill.operators.snapshots import (
     month_end_states,
     narrow_to_loans_ever_in,
 )
-from creditmill.sources.workspace import checkpointed
+from creditmill.workspace import checkpointed
 
 ACTIVE_PLAN = "ACTIVE"
 FOLLOW_UP_MONTHS = 6

@@ -12,7 +12,7 @@ from creditmill.functions.money import ratio
 from creditmill.functions.status import CLOSED, status_in
 from creditmill.metrics.measures import is_charged_off, loan_count
 from creditmill.operators.joins import lookup
-from creditmill.sources.workspace import checkpointed
+from creditmill.workspace import checkpointed
 
 NOT_GIVEN, EMPLOYER_NAME, OTHER = "(not given)", "(employer name)", "(other)"
 

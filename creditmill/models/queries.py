@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditmill.models import anomalies, occupations, risk, segments
 from creditmill.operators.cleaning import clean_loans
 from creditmill.sources.inputs import loan_book, loan_export, loan_snapshots
-from creditmill.sources.workspace import run_folder
+from creditmill.workspace import run_folder
 
 
 def charge_off_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

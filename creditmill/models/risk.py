@@ -31,7 +31,7 @@ from creditmill.operators.snapshots import (
     narrow_to_loans_ever_in,
 )
 from creditmill.sources.stored import store
-from creditmill.sources.workspace import checkpointed
+from creditmill.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 

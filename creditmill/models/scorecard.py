@@ -4,6 +4,7 @@ Fitting takes a handful of passes over the training rows, each reduced to a smal
 model runtime, and it gives every row an estimate whatever its inputs lack.
 """
 
+import heapq
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -24,6 +25,9 @@ from creditmill.sources.stored import StoredTable
 # That also bounds the terms, and what is collected to choose them, at 100 per column.
 MIN_SHARE = 0.01
 
+# Each pass of the fit costs the square of this per row, however wide the table is.
+MAX_TERMS = 50
+
 # Weights are pulled towards 0 as if this many more rows had shown no effect.
 PRIOR_ROWS = 100
 _MIN_PENALTY = 1e-4
@@ -80,40 +84,56 @@ class Scorecard:
         return cls(tuple(Term(**row.asDict()) for row in StoredTable(spark, path).read().collect()))
 
 
-def _number_terms(train: DataFrame, columns: Sequence[str], rows: int) -> list[Term]:
+def _flag_strength(share: float, lift: float) -> float:
+    """Strength of a yes-or-no term that holds for `share` of the rows, whose mean outcome is `lift` above all."""
+    return abs(lift) * math.sqrt(share / (1 - share))
+
+
+def _number_terms(train: DataFrame, columns: Sequence[str], lift: Column, rows: int) -> dict[Term, float]:
     spreads = (
-        cells(train, columns)
+        cells(train, columns, lift.alias("lift"))
         .where(is_finite("value"))
         .groupBy("position")
-        .agg(F.count("*"), F.avg("value"), F.stddev_pop("value"))
+        .agg(F.count("*") / rows, F.avg("value"), F.stddev_pop("value"), F.covar_pop("value", "lift"), F.avg("lift"))
     )
-    terms = []
-    for position, known, center, scale in sorted(spreads.collect()):
+    strengths = {}
+    for position, known_share, center, scale, covariance, known_lift in sorted(spreads.collect()):
         if 0 < scale < math.inf:
-            terms.append(Term("number", columns[position], center=center, scale=scale))
-        if rows - known >= rows * MIN_SHARE:
-            terms.append(Term("missing", columns[position]))
-    return terms
-
-
-def _level_terms(train: DataFrame, columns: Sequence[str], rows: int) -> list[Term]:
-    counts = cells(train, columns).dropna().groupBy("position", "value").count()
-    common = counts.where(F.col("count").between(rows * MIN_SHARE, rows - 1))
-    return [Term("level", columns[position], level) for position, level, _ in sorted(common.collect())]
+            term = Term("number", columns[position], center=center, scale=scale)
+            strengths[term] = abs(covariance) / scale * math.sqrt(known_share)
+        if known_share <= 1 - MIN_SHARE:
+            strengths[Term("missing", columns[position])] = _flag_strength(known_share, known_lift)
+    return strengths
+
+
+def _level_terms(train: DataFrame, columns: Sequence[str], lift: Column, rows: int) -> dict[Term, float]:
+    levels = (
+        cells(train, columns, lift.alias("lift"))
+        .dropna()
+        .groupBy("position", "value")
+        .agg((F.count("*") / rows).alias("share"), F.avg("lift"))
+        .where((F.col("share") >= MIN_SHARE) & (F.col("share") < 1))
+    )
+    return {
+        Term("level", columns[position], level): _flag_strength(share, level_lift)
+        for position, level, share, level_lift in sorted(levels.collect())
+    }
 
 
 def fit_scorecard(train: DataFrame, outcome: str, numbers: Sequence[str], categories: Sequence[str]) -> Scorecard:
     """Learn an `outcome`, true or false or a share from 0 to 1, from numeric and text columns.
 
-    Where there is nothing to learn from, the scorecard gives every row the smoothed mean outcome.
+    A term's strength is how far one standard deviation of it moves the outcome, taken alone. The strongest
+    terms are then fitted together. With nothing to learn from, every row gets the smoothed mean outcome.
     """
     label = F.col(outcome).cast("double")
     rows, positive, varies = train.agg(F.count("*"), F.zeroifnull(F.sum(label)), F.min(label) < F.max(label)).first()
-    terms = []
+    strengths = {}
     if varies and numbers:
-        terms += _number_terms(train, numbers, rows)
+        strengths |= _number_terms(train, numbers, label - positive / rows, rows)
     if varies and categories:
-        terms += _level_terms(train, categories, rows)
+        strengths |= _level_terms(train, categories, label - positive / rows, rows)
+    terms = heapq.nlargest(MAX_TERMS, strengths, key=strengths.get)
     if not terms:
         return Scorecard((Term("intercept", weight=math.log((positive + 1) / (rows - positive + 1))),))
     features = array_to_vector(F.expr(f"array({', '.join(term.sql() for term in terms)})"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creditmill.operators.snapshots import loan_attributes
 from creditmill.sources.stored import store
-from creditmill.sources.workspace import checkpointed
+from creditmill.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 

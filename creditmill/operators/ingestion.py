@@ -24,16 +24,18 @@ def keep_loans(export: DataFrame) -> DataFrame:
     return export.where(is_digits("id"))
 
 
-def select_declared(export: DataFrame, *extra: Column | str) -> DataFrame:
-    """The declared columns of a text table, found by name and typed, followed by any `extra` columns."""
+def require_declared(export: DataFrame) -> DataFrame:
+    """The export itself, or an error that names every declared column it lacks."""
     present = set(export.columns)
     if missing := [name for name in DECLARED if name not in present]:
         raise ValueError(f"The export lacks declared columns: {', '.join(missing)}")
-    typed = [
-        (parse_double(name) if name in NUMERIC_COLUMNS else empty_to_null(name)).alias(name)
-        for name in DECLARED
-    ]
-    return export.select(*typed, *extra)
+    return export
+
+
+def select_declared(export: DataFrame, *extra: Column | str) -> DataFrame:
+    """The declared columns of a text table, found by name and typed, followed by any `extra` columns."""
+    typed = [(parse_double(name) if name in NUMERIC_COLUMNS else empty_to_null(name)).alias(name) for name in DECLARED]
+    return require_declared(export).select(*typed, *extra)
 
 
 def with_lineage(loans: DataFrame, source_file: Column | str, batch: Batch) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmill.sources.workspace import checkpointed
+from creditmill.workspace import checkpointed
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 SALTS = 4096

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditmill.functions.columns import ColumnOrName
 from creditmill.operators.joins import join_null_safe
-from creditmill.sources.workspace import checkpointed
+from creditmill.workspace import checkpointed
 
 
 def _in_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -7,7 +7,7 @@ from creditmill.functions.money import amount
 from creditmill.functions.months import month_number
 from creditmill.functions.status import Stage, stage_of, status_in
 from creditmill.operators.joins import narrow_to_ids
-from creditmill.sources.workspace import checkpointed
+from creditmill.workspace import checkpointed
 
 
 def month_end_states(snapshots: DataFrame) -> DataFrame:

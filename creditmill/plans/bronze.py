@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditmill.functions.parsing import is_digits
-from creditmill.operators.ingestion import Batch, to_bronze, with_issue_year
+from creditmill.operators.ingestion import Batch, require_declared, to_bronze, with_issue_year
 from creditmill.plans.loads import CountedLoad, LoadReport
 from creditmill.schemas import BRONZE, DECLARED, ddl
 from creditmill.sources.csv_export import read_export
@@ -36,7 +36,7 @@ def ingest_export(
     `built_from` is kept in the table's notes, beside the report, to say what state of the source this was.
     """
     batch = Batch()
-    load = _loans_among(read_export(spark, source, multi_line).select(*DECLARED), batch)
+    load = _loans_among(require_declared(read_export(spark, source, multi_line)).select(*DECLARED), batch)
     loans = to_bronze(load.rows, PurePosixPath(source).name, batch)
     write_layer(loans, target, lambda: asdict(load.report()) | {"built_from": built_from}, table_format)
     return load.report().logged(target)

@@ -1,12 +1,14 @@
 """Publishing the dashboard's tables from stored silver."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditmill.metrics import borrowers, cash_flows, origination, portfolio, recoveries, vintages
-from creditmill.sources.stored import StoredTable, read_table
+from creditmill.schemas import SILVER
+from creditmill.sources.layers import read_layer
+from creditmill.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +29,17 @@ GOLD_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def publish_gold(spark: SparkSession, source: str, target: str, tables: Iterable[str] = tuple(GOLD_TABLES)) -> None:
+def publish_gold(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    tables: Collection[str] = tuple(GOLD_TABLES),
+    source_format: str = "parquet",
+) -> None:
     """Replace the named `GOLD_TABLES` under `target`. All of them describe the same version of silver."""
-    silver = read_table(spark, source)
+    if unknown := set(tables) - set(GOLD_TABLES):
+        raise ValueError(f"Unknown gold tables {sorted(unknown)}; choose from {', '.join(GOLD_TABLES)}.")
+    silver = read_layer(spark, source, SILVER, table_format=source_format)
     for name in tables:
         StoredTable(spark, f"{target}/{name}").replace(GOLD_TABLES[name](silver))
         log.info("Published %s/%s.", target, name)

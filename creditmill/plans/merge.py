@@ -17,7 +17,7 @@ from creditmill.schemas import LOAN_BOOK, VERSION
 from creditmill.sources.layers import clustered_by_year, open_layer
 from creditmill.sources.stored import StoredTable
 from creditmill.sources.upserts import replace_rows
-from creditmill.sources.workspace import checkpointed
+from creditmill.workspace import checkpointed
 
 MERGED_LAYERS = ("bronze", "silver")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditmill.plans.merge import merge_and_report, roll_back_delivery, start_merged_table
 from creditmill.plans.side_tables import listed_values, write_side_tables
 from creditmill.sources.inputs import loan_book, loan_export, loan_updates
-from creditmill.sources.workspace import run_folder
+from creditmill.workspace import run_folder
 
 
 def sparse_family_side_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

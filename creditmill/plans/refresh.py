@@ -13,7 +13,7 @@ from creditmill.plans.loads import LoadReport
 from creditmill.plans.silver import build_silver
 from creditmill.sources.csv_export import export_fingerprint
 from creditmill.sources.stored import StoredTable
-from creditmill.sources.workspace import checkpointed
+from creditmill.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +45,8 @@ def refresh_lakehouse(
     It is finished while that still holds, so a refresh that was stopped resumes where it was, and one
     over an unchanged export does nothing. `through` names the last layer to build; `force` rebuilds all.
     """
+    if through not in LAYERS:
+        raise ValueError(f"The layers are {', '.join(LAYERS)}; there is no {through}.")
     steps = {
         "bronze": lambda origin: ingest_export(spark, source, f"{lake}/bronze", built_from=origin),
         "silver": lambda origin: build_silver(spark, f"{lake}/bronze", f"{lake}/silver", built_from=origin),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from creditmill.operators.cleaning import INCOME_LIMIT, to_silver
 from creditmill.operators.ingestion import Batch
 from creditmill.plans.loads import CountedLoad, LoadReport
-from creditmill.sources.layers import open_layer, read_bronze, write_layer
+from creditmill.schemas import BRONZE
+from creditmill.sources.layers import open_layer, read_layer, write_layer
 
 
 def build_silver(
@@ -19,12 +20,14 @@ def build_silver(
     *,
     income_limit: float = INCOME_LIMIT,
     batch: Batch | None = None,
+    source_format: str = "parquet",
     table_format: str | None = None,
     built_from: str | None = None,
 ) -> LoadReport:
     """Replace silver with all of bronze, cleaned. Readers keep the previous table until this one is whole."""
     batch = batch or Batch()
-    load = CountedLoad(to_silver(read_bronze(spark, source), batch, income_limit), batch)
+    bronze = read_layer(spark, source, BRONZE, table_format=source_format)
+    load = CountedLoad(to_silver(bronze, batch, income_limit), batch)
     write_layer(load.rows, target, lambda: asdict(load.report()) | {"built_from": built_from}, table_format)
     return load.report().logged(target)
 
@@ -39,9 +42,11 @@ def backfill_years(
     batch: Batch | None = None,
 ) -> LoadReport:
     """Rebuild some issue years of silver after a rule has changed. No other year is read or written."""
-    batch = batch or Batch()
-    load = CountedLoad(to_silver(read_bronze(spark, source, years), batch, income_limit), batch)
-    open_layer(spark, target).replace_partitions(load.rows, years)
+    batch, silver = batch or Batch(), open_layer(spark, target)
+    if not silver.exists:
+        raise FileNotFoundError(f"There is no stored silver table at {target} to backfill.")
+    load = CountedLoad(to_silver(read_layer(spark, source, BRONZE, years), batch, income_limit), batch)
+    silver.replace_partitions(load.rows, years, batch_id=batch.id)
     return load.report().logged(target)
 
 

@@ -9,7 +9,7 @@ from creditmill.functions.money import finite, ratio
 from creditmill.operators.quantiles import histogram, percentile_position, values_at
 from creditmill.operators.shaping import cells, column_name, per_column
 from creditmill.schemas import NUMERIC_COLUMNS
-from creditmill.sources.workspace import checkpointed
+from creditmill.workspace import checkpointed
 
 
 def numeric_ranges(

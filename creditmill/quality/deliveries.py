@@ -20,7 +20,7 @@ from creditmill.functions.parsing import ID_OUTCOMES, id_outcome
 from creditmill.operators.joins import lookup
 from creditmill.operators.ordering import with_previous
 from creditmill.schemas import DECLARED
-from creditmill.sources.workspace import checkpointed
+from creditmill.workspace import checkpointed
 
 RECOVERED_COLUMNS = ("id", "loan_desc", "issue_d", "loan_status")
 BLOCK_LINES = 10_000

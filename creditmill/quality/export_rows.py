@@ -7,7 +7,7 @@ from creditmill.functions.columns import count_filled, quoted
 from creditmill.functions.parsing import is_digits
 from creditmill.operators.ingestion import keep_loans
 from creditmill.operators.joins import narrow_to_ids
-from creditmill.sources.workspace import checkpointed
+from creditmill.workspace import checkpointed
 
 
 def rejected_rows(export: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from creditmill.sources.inputs import (
     settlements,
 )
 from creditmill.sources.stored import StoredTable, store
-from creditmill.sources.workspace import run_folder
+from creditmill.workspace import run_folder
 
 
 def quality_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

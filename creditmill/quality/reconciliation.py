@@ -10,7 +10,7 @@ from creditmill.functions.money import HALF_A_CENT, amount
 from creditmill.functions.status import OPEN, normalized_status, status_in
 from creditmill.operators.joins import narrow_to_ids
 from creditmill.operators.snapshots import latest_states
-from creditmill.sources.workspace import checkpointed
+from creditmill.workspace import checkpointed
 
 
 def orphan_loan_ids(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from creditmill.functions.csv_text import field_value, header_positions, is_blank, split_line
 from creditmill.operators.joins import lookup
 from creditmill.sources.filesystem import Folder, literal_path
-from creditmill.sources.workspace import checkpointed
+from creditmill.workspace import checkpointed
 
 _NAME_PREFIX = "file_name="
 _SCHEME = "^[^/]*/+"

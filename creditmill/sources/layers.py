@@ -1,16 +1,16 @@
 """Bronze and silver on storage, partitioned by issue year."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmill.schemas import BRONZE, ddl
+from creditmill.schemas import ddl
 from creditmill.sources.stored import StoredTable, clustered
 
 PARTITION = "issue_year"
 
-# Formats whose overwrite is a transaction of their own and deletes no file.
+# Formats that keep their own schema, and whose overwrite is a transaction that deletes no file.
 _TRANSACTIONAL_FORMATS = ("delta",)
 
 
@@ -24,18 +24,25 @@ def clustered_by_year(loans: DataFrame) -> DataFrame:
     return clustered(loans, PARTITION, ["id"])
 
 
-def read_bronze(spark: SparkSession, path: str, years: Collection[str] | None = None) -> DataFrame:
-    """Bronze loans, or some years of them, from a stored table or a plain partitioned Parquet folder."""
+def read_layer(
+    spark: SparkSession,
+    path: str,
+    schema: Mapping[str, str],
+    years: Collection[str] | None = None,
+    table_format: str = "parquet",
+) -> DataFrame:
+    """A layer's loans, or some years of them, from a stored table or else a folder in `table_format`."""
     table = open_layer(spark, path)
     if table.exists:
         return table.read(years)
-    # Left to itself, Spark would read the years as numbers until the first `unknown` turned up.
-    loans = spark.read.schema(ddl(BRONZE)).parquet(path)
+    # Without a schema, Spark would read the years as numbers until the first `unknown` turned up.
+    reader = spark.read if table_format in _TRANSACTIONAL_FORMATS else spark.read.schema(ddl(schema))
+    loans = reader.load(path, table_format)
     return loans if years is None else loans.where(F.col(PARTITION).isin(list(years)))
 
 
 def write_layer(loans: DataFrame, path: str, notes: Callable[[], dict], table_format: str | None = None) -> None:
-    """Make `loans` the whole layer at `path`. `notes` is asked for them once the rows are written.
+    """Make `loans` the whole layer at `path`. `notes` is called after the write, when its counts are known.
 
     With a `table_format`, Spark's writer for that format is used in place of a stored table. Delta then
     replaces its own table; plain formats such as `parquet` or `orc` need a path that does not exist yet.

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from creditmill.functions.status import TROUBLED, status_in
 from creditmill.metrics.roll_rates import worsened_buckets
 from creditmill.operators.joins import narrow_to_ids
-from creditmill.sources.workspace import checkpointed
 from creditmill.streaming.runner import start
 from creditmill.streaming.sinks import PERIOD, append_once, monthly_table, period_of
+from creditmill.workspace import checkpointed
 
 
 def _periods_around(arrivals: DataFrame) -> tuple[set[str], set[str]]:

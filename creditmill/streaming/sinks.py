@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditmill.functions.columns import ColumnOrName
 from creditmill.sources.stored import StoredTable
 from creditmill.sources.upserts import replace_rows
-from creditmill.sources.workspace import checkpointed
+from creditmill.workspace import checkpointed
 
 PERIOD = "period"
 

@@ -72,6 +72,8 @@ def test_layers_can_be_plain_partitioned_folders(spark, export, tmp_path):
     ingest_export(spark, export, f"{tmp_path}/bronze", table_format="parquet")
     assert build_silver(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver", table_format="orc").written_rows == 3
     assert tuples(spark.read.orc(f"{tmp_path}/silver/issue_year=2015"), "delinquency_bucket") == [("default",)]
+    publish_gold(spark, f"{tmp_path}/silver", f"{tmp_path}/gold", ["portfolio_summary"], source_format="orc")
+    assert tuples(read_table(spark, f"{tmp_path}/gold/portfolio_summary"), "loans") == [(1,)] * 3
 
 
 def test_silver_adds_the_derived_columns(spark, silver):
@@ -126,6 +128,14 @@ def test_a_refresh_resumes_after_a_stop_and_redoes_only_what_changed(spark, expo
     assert [record["written_rows"] for record in refresh_lakehouse(spark, export, lake).values()] == [1, 1, 1]
 
 
+def test_a_refresh_after_a_backfill_rebuilds_gold_alone(spark, export, tmp_path):
+    lake = f"{tmp_path}/lake"
+    refresh_lakehouse(spark, export, lake)
+    backfill_years(spark, f"{lake}/bronze", f"{lake}/silver", ["2015"], income_limit=100)
+    refresh_lakehouse(spark, export, lake)
+    assert read_table(spark, f"{lake}/gold").where("issue_year = '2015'").first().income_outliers == 1
+
+
 def test_gold_is_withheld_when_silver_has_lost_rows(spark, export, tmp_path):
     lake = f"{tmp_path}/lake"
     refresh_lakehouse(spark, export, lake, through="silver")

@@ -10,7 +10,7 @@ from creditmill.plans.compaction import compact
 from creditmill.sources.csv_export import read_export, write_export
 from creditmill.sources.stored import ConcurrentWriteError, StoredTable, clustered, read_table
 from creditmill.sources.upserts import replace_rows
-from creditmill.sources.workspace import checkpointed, shared_folder
+from creditmill.workspace import checkpointed, shared_folder
 from tests.support import frame, tuples, write_csv
 
 SCHEMA = {"id": "string", "year": "string"}
