@@ -1,4 +1,4 @@
-"""The money side of the book: early payoffs, scheduled payments and realized returns."""
+"""The money side of the book: early payoffs, scheduled payments and whether prices cover losses."""
 
 from collections.abc import Sequence
 
@@ -10,16 +10,7 @@ from creditmill.functions.months import month_number, month_start
 from creditmill.functions.status import CLOSED, OPEN, Stage, status_in
 from creditmill.metrics.measures import is_charged_off, loan_count
 from creditmill.operators.shaping import with_zero_rows
-from creditmill.operators.snapshots import (
-    earlier_months,
-    loan_attributes,
-    loan_history,
-    month_end_states,
-    monthly_moves,
-)
-
-_NEWTON_STEPS = 64
-_NEWTON_TOLERANCE = 1e-12
+from creditmill.operators.snapshots import loan_attributes, monthly_moves
 
 
 def prepayment_speed(loans: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -99,62 +90,3 @@ def pricing_adequacy(loans: DataFrame, by: Sequence[str] = ("sub_grade", "term_m
         )
         .withColumns({"margin": ratio(income - net_loss, "funded"), "loss_cover": ratio(income, net_loss)})
     )
-
-
-def _log_factor(flows: Column) -> Column:
-    """Logarithm of the monthly factor that discounts the flows, each an `age` and `log_share`, to 1.
-
-    The logarithm of the present value is convex and falling in the unknown, so Newton's method climbs to
-    the root from any point below it. The largest factor that one flow would justify alone is such a point,
-    and from there on no discounted flow exceeds 1, which rules out overflow.
-    """
-
-    def improve(guess: Column, _: Column) -> Column:
-        def add(sums: Column, flow: Column) -> Column:
-            value = F.exp(flow["log_share"] - flow["age"] * guess["x"])
-            return F.struct((sums["value"] + value).alias("value"), (sums["aged"] + value * flow["age"]).alias("aged"))
-
-        def newton_step(sums: Column) -> Column:
-            step = F.log(sums["value"]) * sums["value"] / sums["aged"]
-            return F.struct((guess["x"] + step).alias("x"), step.alias("step"))
-
-        nothing = F.struct(F.lit(0.0).alias("value"), F.lit(0.0).alias("aged"))
-        improved = F.aggregate(flows, nothing, add, newton_step)
-        return F.when(guess["step"] > _NEWTON_TOLERANCE, improved).otherwise(guess)
-
-    lower_bound = F.array_max(F.transform(flows, lambda flow: flow["log_share"] / flow["age"]))
-    start = F.struct(lower_bound.alias("x"), F.lit(1.0).alias("step"))
-    return F.aggregate(F.array_repeat(F.lit(0), _NEWTON_STEPS), start, improve)["x"]
-
-
-def realized_yield(loans: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each loan's internal rate of return as a `monthly_factor`, for loans observed since their issue month.
-
-    A month's flow is what the payment total gained over its highest value so far, so that a total which
-    dips and comes back is not counted twice. What is still owed at the last snapshot counts as paid then.
-    """
-    funded = loan_attributes(
-        loans, amount("funded_amnt").alias("funded"), month_number("issue_d_parsed").alias("issued")
-    ).where(F.col("funded") > 0)
-    age, flow = F.col("age"), F.col("flow")
-    paid = F.when(age > 0, amount("total_pymnt"))
-    received = F.greatest(paid - F.greatest(F.max(paid).over(earlier_months()), F.lit(0.0)), F.lit(0.0))
-    is_last = F.lead("month").over(loan_history()).isNull()
-    still_owed = F.when(is_last & (age > 0), F.greatest("balance", F.lit(0.0))).otherwise(0.0)
-    scaled_flow = F.struct(age, (F.log(flow) - F.log("funded")).alias("log_share"))
-    return (
-        month_end_states(snapshots)
-        .join(funded, "id")
-        .withColumn("age", F.col("month") - F.col("issued"))
-        .where(age >= 0)
-        .withColumn("flow", received + still_owed)
-        .groupBy("id")
-        .agg(
-            F.min(age).alias("first_age"),
-            F.max(age).alias("months_observed"),
-            F.sum(flow).alias("total_flow"),
-            F.collect_list(F.when(flow > 0, scaled_flow)).alias("flows"),
-        )
-        .where((F.col("first_age") == 0) & (F.col("total_flow") > 0))
-        .select("id", "months_observed", "total_flow", F.exp(_log_factor(F.col("flows"))).alias("monthly_factor"))
-    )

@@ -13,9 +13,8 @@ from creditmill.operators.snapshots import (
     in_previous_month,
     last_month,
     loan_attributes,
-    month_end_states,
+    loan_histories,
     monthly_moves,
-    narrow_to_loans_ever_in,
     next_month_in,
 )
 
@@ -52,7 +51,7 @@ def redefault_rate(snapshots: DataFrame, horizons: Sequence[int] = (3, 6, 12)) -
     """
     month, horizon = F.col("month"), F.col("horizon_months")
     return (
-        month_end_states(narrow_to_loans_ever_in(snapshots, *OVERDUE))
+        loan_histories(snapshots, ever_in=OVERDUE)
         .withColumn("cured_from", in_previous_month("stage"))
         .where(F.col("stage").isin(*TROUBLED) | F.col("cured_from").isin(*OVERDUE))
         .withColumn("relapse", next_month_in(*TROUBLED))

@@ -17,7 +17,7 @@ from creditmill.operators.snapshots import (
     in_next_month,
     last_month,
     loan_attributes,
-    month_end_states,
+    loan_histories,
     monthly_moves,
     next_month_in,
 )
@@ -55,7 +55,7 @@ def bucket_balance_forecast(snapshots: DataFrame, months: int = 36, segment: str
     """
     is_open, is_latest = F.col("stage").isin(*OPEN), F.col("is_latest")
     counts = (
-        month_end_states(snapshots)
+        loan_histories(snapshots)
         .where(F.col("stage") != Stage.UNKNOWN)
         .withColumn("next_stage", in_next_month("stage"))
         .withColumn("is_latest", F.col("month") == last_month(snapshots))
@@ -154,7 +154,7 @@ def expected_loss(loans: DataFrame, snapshots: DataFrame, horizon: int = LOSS_HO
     """
     charged_off, is_open = F.col("stage") == Stage.CHARGED_OFF, F.col("stage").isin(*OPEN)
     observed = (
-        month_end_states(snapshots)
+        loan_histories(snapshots)
         .withColumn("next_charge_off", next_month_in(Stage.CHARGED_OFF))
         .where(is_open & (F.col("month") + horizon <= last_month(snapshots)))
         .join(loan_attributes(loans, "grade"), "id")

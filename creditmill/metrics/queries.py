@@ -15,6 +15,7 @@ from creditmill.metrics import (
     roll_rates,
     servicing,
     vintages,
+    yields,
 )
 from creditmill.operators.cleaning import clean_loans
 from creditmill.sources.inputs import hardship_plans, loan_book, loan_export, loan_snapshots, settlements
@@ -170,7 +171,7 @@ def pricing_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def realized_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The internal rate of return of every loan that was observed from its issue."""
-    return cash_flows.realized_yield(_silver(spark, data_dir), loan_snapshots(spark, data_dir))
+    return yields.realized_yield(_silver(spark, data_dir), loan_snapshots(spark, data_dir))
 
 
 def recovery_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from creditmill.operators.snapshots import (
     in_next_month,
     in_previous_month,
     loan_attributes,
-    month_end_states,
+    loan_histories,
     monthly_moves,
 )
 
@@ -80,7 +80,7 @@ def balance_rollforward(snapshots: DataFrame) -> DataFrame:
     stage, earlier = F.col("stage"), F.col("earlier_balance")
     decrease = earlier - F.col("balance")
     monthly = (
-        month_end_states(snapshots)
+        loan_histories(snapshots)
         .withColumns({"earlier_balance": in_previous_month("balance"), "next_month": in_next_month("month")})
         .groupBy("month")
         .agg(

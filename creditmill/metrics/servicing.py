@@ -11,9 +11,9 @@ from creditmill.operators.snapshots import (
     in_next_month,
     last_month,
     latest_states,
-    loan_history,
+    loan_histories,
+    month_by_month,
     month_end_states,
-    narrow_to_loans_ever_in,
 )
 from creditmill.workspace import checkpointed
 
@@ -23,10 +23,10 @@ FOLLOW_UP_MONTHS = 6
 
 def status_history(snapshots: DataFrame) -> DataFrame:
     """One row per loan and period of unchanged status, valid from one month up to but not in another."""
-    history = loan_history()
+    history = month_by_month()
     status = F.col("loan_status_normalized")
     starts = (
-        month_end_states(snapshots)
+        loan_histories(snapshots)
         .select("id", "month", normalized_status().alias("loan_status_normalized"))
         .withColumns(
             {
@@ -54,9 +54,9 @@ def delinquency_episodes(snapshots: DataFrame) -> DataFrame:
     ending = F.max_by("next_stage", "month")
     outcome = F.when(ending == Stage.CURRENT, "cured").otherwise(stage_label(ending))
     # Within a run of consecutive months, the month number and the row number rise together.
-    run = F.col("month") - F.row_number().over(loan_history())
+    run = F.col("month") - F.row_number().over(month_by_month())
     episodes = (
-        month_end_states(narrow_to_loans_ever_in(snapshots, *OVERDUE))
+        loan_histories(snapshots, ever_in=OVERDUE)
         .withColumn("next_stage", in_next_month("stage"))
         .where(F.col("stage").isin(*OVERDUE))
         .withColumn("run", run)

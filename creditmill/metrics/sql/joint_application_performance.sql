@@ -4,8 +4,9 @@ WITH loans AS (
         coalesce(loan_status IN ('Charged Off', 'Does not meet the credit policy. Status:Charged Off'), false)
             AS is_lost,
         list_transform([funded_amnt, annual_inc_joint, annual_inc], lambda t:
-        CASE WHEN regexp_full_match(t, '(?i)\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?|nan|infinity)\s*')
-        THEN TRY_CAST(regexp_replace(t, '(?i)^\s+|[df]?\s*$', '', 'g') AS DOUBLE) END) AS numbers
+        CASE WHEN regexp_full_match(t,
+            '(?i)[\s\v]*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?|nan|infinity)[\s\v]*')
+        THEN TRY_CAST(regexp_replace(t, '(?i)^[\s\v]+|[df]?[\s\v]*$', '', 'g') AS DOUBLE) END) AS numbers
     FROM exported_loans
 )
 SELECT issue_year, grade, has_second_applicant, count(*) AS loans,

@@ -26,9 +26,8 @@ from creditmill.operators.snapshots import (
     in_previous_month,
     last_month,
     loan_attributes,
-    loan_history,
-    month_end_states,
-    narrow_to_loans_ever_in,
+    loan_histories,
+    month_by_month,
 )
 from creditmill.sources.stored import store
 from creditmill.workspace import checkpointed
@@ -200,14 +199,14 @@ def cure_model(loans: DataFrame, snapshots: DataFrame, target: str) -> DataFrame
     history = {
         "stage_now": stage_label("stage"),
         "stage_path": F.concat_ws(" to ", stage_label(in_previous_month("stage")), stage_label("stage")),
-        "overdue_in_past_year": F.count_if(overdue).over(loan_history().rangeBetween(-12, -1)),
+        "overdue_in_past_year": F.count_if(overdue).over(month_by_month().rangeBetween(-12, -1)),
         "since_good_standing": F.log(month - last_good_month),
         "paid_this_month": F.signum(F.col("total_pymnt") - in_previous_month("total_pymnt")),
     }
     cured = F.when(next_stage != Stage.UNKNOWN, next_stage.isin(Stage.CURRENT, Stage.PAID_OFF))
     borrowers = loan_attributes(loans, month_number("issue_d_parsed").alias("issued"), *_borrower_inputs())
     examples = (
-        month_end_states(narrow_to_loans_ever_in(snapshots, *OVERDUE))
+        loan_histories(snapshots, ever_in=OVERDUE)
         .withColumns(history | {"next_stage": in_next_month("stage")})
         .where(overdue)
         .select(

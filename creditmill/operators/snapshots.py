@@ -1,5 +1,7 @@
 """Loan histories from the snapshot feed, in which months can be missing, repeated and corrected."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -9,47 +11,78 @@ from creditmill.functions.status import Stage, stage_of, status_in
 from creditmill.operators.joins import narrow_to_ids
 from creditmill.workspace import checkpointed
 
+# A loan is crowded if this many of its rows turn up in a sample of the feed: about 20,000 rows in all.
+SAMPLE_SHARE, CROWDED_SAMPLE_ROWS = 0.001, 20
+
+# With more crowded loans than this, all loans are treated as crowded.
+MAX_LISTED_LOANS = 1000
+
+
+def _classified(snapshots: DataFrame) -> DataFrame:
+    return snapshots.withColumns({"month": month_number("snapshot_date"), "stage": stage_of()})
+
+
+def _one_per_month(rows: DataFrame) -> DataFrame:
+    # Columns are aggregated one by one so that Spark can leave out the unused ones. That cannot mix two
+    # rows, since rows that share a record_id are copies.
+    carried = [name for name in rows.columns if name not in ("id", "month")]
+    return rows.groupBy("id", "month").agg(*[F.expr(f"max_by({name}, record_id) AS {name}") for name in carried])
+
+
+def _is_crowded(snapshots: DataFrame) -> Column:
+    """Whether a row's loan has too many rows for one task. The answer affects only speed, never a result."""
+    hits = snapshots.select("id").sample(SAMPLE_SHARE, seed=0).groupBy("id").count()
+    crowded = hits.where(F.col("count") >= CROWDED_SAMPLE_ROWS).orderBy("id").take(MAX_LISTED_LOANS + 1)
+    return F.col("id").isin([row.id for row in crowded]) if len(crowded) <= MAX_LISTED_LOANS else F.lit(True)
+
 
 def month_end_states(snapshots: DataFrame) -> DataFrame:
-    """One row per `id` and `month` number, from the greatest `record_id`, with its `stage` and `balance`.
+    """One row per `id` and `month` number, from the greatest `record_id`, with its `stage` and `balance`."""
+    return _one_per_month(_classified(snapshots)).withColumn("balance", amount("out_prncp"))
+
+
+def loan_histories(snapshots: DataFrame, ever_in: Sequence[Stage] = ()) -> DataFrame:
+    """The `month_end_states`, sorted loan by loan, so that windows and joins on `id` need no further shuffle.
 
-    Repeats collapse before the shuffle. Afterwards a loan has at most one row per calendar month, which
-    is what makes windows over a loan's history safe. Columns are aggregated one by one so that Spark can
-    leave out the unused ones; they cannot mix two rows, since rows that share a `record_id` are copies.
+    The feed is the largest table, and this shuffles it only once. The rare loans that are swamped with
+    repeats or corrections are first cut down to one row per month by all tasks together.
+
+    A metric that concerns only loans which were `ever_in` some stages can name those. Other loans are then
+    left out before the shuffle where that is cheap, and stay in otherwise.
     """
-    rows = snapshots.withColumns({"month": month_number("snapshot_date"), "stage": stage_of()})
-    carried = [name for name in rows.columns if name not in ("id", "month")]
+    rows, crowded = _classified(snapshots), _is_crowded(snapshots)
+    if ever_in:
+        rows = narrow_to_ids(rows, checkpointed(snapshots.where(status_in(*ever_in)).select("id").distinct()))
+    following_month = F.lead("month").over(Window.partitionBy("id").orderBy("month", "record_id"))
     return (
-        rows.groupBy("id", "month")
-        .agg(*[F.expr(f"max_by({name}, record_id) AS {name}") for name in carried])
+        rows.where(~crowded)
+        .unionByName(_one_per_month(rows.where(crowded)))
+        .withColumn("_superseded", following_month.eqNullSafe(F.col("month")))
+        .where("NOT _superseded")
+        .drop("_superseded")
         .withColumn("balance", amount("out_prncp"))
     )
 
 
-def narrow_to_loans_ever_in(snapshots: DataFrame, *stages: Stage) -> DataFrame:
-    """For metrics about some stages only: `narrow_to_ids` of the loans with any snapshot in one of them."""
-    return narrow_to_ids(snapshots, checkpointed(snapshots.where(status_in(*stages)).select("id").distinct()))
-
-
-def loan_history() -> WindowSpec:
-    """One loan's `month_end_states` in calendar order."""
+def month_by_month() -> WindowSpec:
+    """The window over one of the `loan_histories`, which has at most one row per calendar month."""
     return Window.partitionBy("id").orderBy("month")
 
 
 def earlier_months() -> WindowSpec:
     """The states of a loan that come before the current one."""
-    return loan_history().rowsBetween(Window.unboundedPreceding, -1)
+    return month_by_month().rowsBetween(Window.unboundedPreceding, -1)
 
 
 def in_next_month(name: str) -> Column:
     """A column's value in the loan's state of the next calendar month; null if that month is missing."""
-    history = loan_history()
+    history = month_by_month()
     return F.when(F.lead("month").over(history) == F.col("month") + 1, F.lead(name).over(history))
 
 
 def in_previous_month(name: str) -> Column:
     """A column's value in the loan's state of the calendar month before; null if that month is missing."""
-    history = loan_history()
+    history = month_by_month()
     return F.when(F.lag("month").over(history) == F.col("month") - 1, F.lag(name).over(history))
 
 
@@ -63,7 +96,7 @@ def next_month_in(*stages: Stage) -> Column:
 def monthly_moves(snapshots: DataFrame, *followed: str) -> DataFrame:
     """The states that have one in the `next_month` too, with its `next_stage` and `next_<followed column>`."""
     return (
-        month_end_states(snapshots)
+        loan_histories(snapshots)
         .withColumns({f"next_{name}": in_next_month(name) for name in ("stage", *followed)})
         .where(F.isnotnull("next_stage"))
         .withColumn("next_month", F.col("month") + 1)

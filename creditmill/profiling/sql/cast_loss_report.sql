@@ -7,7 +7,7 @@ WITH converted AS (
 ), given AS (
     SELECT column_name, target_type, value, CASE target_type
         WHEN 'double' THEN NOT regexp_full_match(
-            value, '(?i)\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?|nan|infinity)\s*')
+            value, '(?i)[\s\v]*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?|nan|infinity)[\s\v]*')
         WHEN 'date' THEN value LIKE '%0000' OR strlen(value) <> 8
             OR NOT regexp_full_match(value, '(?i)(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)-[0-9]{4}')
         ELSE TRY_CAST(regexp_extract(value, '[0-9]+') AS INT) IS NULL END AS lost

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from creditmill.functions.money import HALF_A_CENT, amount, finite, ratio, total
 from creditmill.functions.months import month_number, month_start, utc_date
 from creditmill.functions.status import CLOSED, OPEN, OVERDUE_31, Stage, stage_of
-from creditmill.operators.snapshots import loan_history, month_end_states
+from creditmill.operators.snapshots import loan_histories, month_by_month
 
 # A month is reported on the morning after this day of the next month.
 CLOSING_DAY = 10
@@ -16,7 +16,7 @@ def snapshot_history_audit(snapshots: DataFrame) -> DataFrame:
     """Per month, the loans whose state cannot have followed from their previous one, by kind of fault."""
 
     def previous(name: str) -> Column:
-        return F.lag(name).over(loan_history())
+        return F.lag(name).over(month_by_month())
 
     stage, elapsed = F.col("stage"), F.col("month") - previous("month")
     just_current = (elapsed == 1) & (previous("stage") == Stage.CURRENT)
@@ -29,7 +29,7 @@ def snapshot_history_audit(snapshots: DataFrame) -> DataFrame:
         "balance_rose": F.col("owed") - previous("owed") > HALF_A_CENT,
     }
     return (
-        month_end_states(snapshots)
+        loan_histories(snapshots)
         .withColumns({"paid": finite("total_pymnt"), "owed": finite("out_prncp")})
         .withColumns(faults)
         .groupBy(month_start("month").alias("report_month"))

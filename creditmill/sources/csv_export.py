@@ -12,6 +12,9 @@ READ_OPTIONS = _DIALECT | {"mode": "PERMISSIVE", "enforceSchema": False}
 # The fastest level of gzip saves about a quarter of the time and makes files about a quarter larger.
 _WRITE_OPTIONS = _DIALECT | {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
+# One task has to read a whole gzip file, so none should grow beyond this.
+ROWS_PER_FILE = 1_000_000
+
 
 def read_export(
     spark: SparkSession, path: str, multi_line: bool = True, infer_types: bool = False
@@ -25,9 +28,9 @@ def read_export(
     return spark.read.options(**READ_OPTIONS).csv(path, multiLine=multi_line, inferSchema=infer_types)
 
 
-def write_export(rows: DataFrame, path: str, append: bool = False) -> None:
+def write_export(rows: DataFrame, path: str, append: bool = False, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write rows as gzip files in the export's dialect, keeping the padding of every value."""
-    rows.write.options(**_WRITE_OPTIONS).csv(
+    rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(
         path,
         mode="append" if append else "errorifexists",
         ignoreLeadingWhiteSpace=False,

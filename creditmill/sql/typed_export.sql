@@ -5,8 +5,8 @@ SELECT
     loan_status, pymnt_plan,
     if(length(issue_d) >= 4, right(issue_d, 4), 'unknown') AS issue_year,
     CASE WHEN regexp_full_match(COLUMNS('^raw_(.*)'),
-            '(?i)\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?|nan|infinity)\s*')
-        THEN TRY_CAST(regexp_replace(COLUMNS('^raw_(.*)'), '(?i)^\s+|[df]?\s*$', '', 'g') AS DOUBLE) END AS '\1'
+            '(?i)[\s\v]*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?|nan|infinity)[\s\v]*')
+        THEN TRY_CAST(regexp_replace(COLUMNS('^raw_(.*)'), '(?i)^[\s\v]+|[df]?[\s\v]*$', '', 'g') AS DOUBLE) END AS '\1'
 FROM (
     SELECT *, COLUMNS([
         'loan_amnt', 'funded_amnt', 'int_rate', 'installment', 'annual_inc', 'dti', 'out_prncp',

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from creditmill.operators import joins
+from creditmill.operators import joins, snapshots
 from creditmill.session import build_session
 from creditmill.sources.stored import StoredTable
 from tests.messy import write_empty_tables, write_messy_tables
@@ -50,7 +50,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Take the paths meant for large tables: nothing is broadcast and shuffles keep all their partitions."""
+    """Take the paths meant for large tables: no broadcasts, no merged partitions, and some crowded loans."""
+    monkeypatch.setattr(snapshots, "SAMPLE_SHARE", 1.0)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -13,8 +13,9 @@ from creditmill.operators.joins import lookup, narrow_to_ids, salted_join
 from creditmill.operators.ordering import with_previous, with_running_total
 from creditmill.operators.quantiles import histogram, percentile_position, values_at
 from creditmill.operators.shaping import fill_steps, with_grand_total
-from creditmill.operators.snapshots import month_end_states, monthly_moves
+from creditmill.operators.snapshots import loan_histories, month_end_states, monthly_moves
 from creditmill.operators.versions import latest
+from creditmill.sources.inputs import loan_snapshots
 from tests.support import frame, plan_of, snapshots, tuples
 
 NAMES = {"hot": "H", "rare": "R", None: "N", "unused": "U"}
@@ -101,6 +102,15 @@ def test_a_correction_replaces_its_month_even_with_nulls(spark):
     assert tuples(month_end_states(feed), "loan_status", "out_prncp", "balance") == [(None, None, 0.0)]
 
 
+@pytest.mark.parametrize("listed_loans", [0, 1000])
+def test_histories_hold_the_month_end_states_whichever_loans_are_crowded(
+    spark, messy_dir, as_if_large, monkeypatch, listed_loans
+):
+    monkeypatch.setattr("creditmill.operators.snapshots.MAX_LISTED_LOANS", listed_loans)
+    feed, columns = loan_snapshots(spark, messy_dir), ("id", "month", "record_id", "stage", "balance")
+    assert tuples(loan_histories(feed), *columns) == tuples(month_end_states(feed), *columns)
+
+
 def test_a_missing_month_gives_no_move(spark):
     feed = snapshots(spark, *[{"id": "1", "month": month, "total_pymnt": month * 10.0} for month in (1, 2, 4)])
     assert tuples(monthly_moves(feed, "total_pymnt"), "total_pymnt", "next_total_pymnt") == [(10.0, 20.0)]

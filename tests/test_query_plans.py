@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditmill.metrics import queries as metrics
 from creditmill.operators.cleaning import to_silver
 from creditmill.operators.ingestion import Batch, with_issue_year
+from creditmill.operators.snapshots import loan_histories
 from creditmill.profiling import queries as profiling
 from creditmill.sources.inputs import loan_book
 from creditmill.sources.layers import open_layer
@@ -31,11 +33,18 @@ def test_cleaning_needs_no_shuffle(spark, sample_dir):
     assert shuffles(plan_of(to_silver(loan_book(spark, sample_dir), Batch()))) == 0
 
 
-def test_roll_rates_thin_the_feed_by_hashing_and_never_join_it_to_itself(spark, sample_dir):
+def test_roll_rates_shuffle_five_columns_of_the_feed_once(spark, sample_dir):
     plan = plan_of(metrics.roll_rate_matrix(spark, sample_dir))
     assert columns_read(plan) == {"record_id", "id", "snapshot_date", "loan_status", "out_prncp"}
+    assert plan.count("hashpartitioning(id#") == 1
+    assert "Join" not in plan
+
+
+def test_a_loan_with_a_third_of_the_feed_is_thinned_before_that_shuffle(spark):
+    loan = F.expr("if(record_id % 3 = 0, 'crowded', string(record_id))")
+    feed = spark.range(150_000).toDF("record_id").withColumns({"id": loan, "snapshot_date": F.current_date()})
+    plan = plan_of(loan_histories(feed.withColumns({"loan_status": F.lit("Current"), "out_prncp": F.lit(1.0)})))
     assert "partial_max_by" in plan
-    assert not re.search("SortAggregate|Join", plan)
 
 
 def test_joining_the_book_to_a_history_shuffles_only_the_book(spark, sample_dir, as_if_large):
