@@ -16,7 +16,7 @@ from creditmill.operators.versions import as_first_versions, latest_versions
 from creditmill.schemas import LOAN_BOOK, VERSION
 from creditmill.sources.layers import clustered_by_year, open_layer
 from creditmill.sources.stored import StoredTable
-from creditmill.sources.upserts import replace_rows
+from creditmill.sources.upserts import replace_rows, upsert_newer
 from creditmill.workspace import checkpointed
 
 MERGED_LAYERS = ("bronze", "silver")
@@ -51,25 +51,11 @@ def merge_updates(updates: DataFrame, target: str) -> DataFrame:
     """Merge loan versions into the table, rewriting only the years in which a loan is replaced.
 
     In a silver table the versions are cleaned first and carry a new silver batch. Returns the rows that
-    were applied, with the `previous_year` and `previous_status` of known loans.
+    were applied, with the `previous` year and status of known loans.
     """
     table = _open(updates.sparkSession, target)
     offered = latest_versions(updates.where(~F.col("_source_file").isin(table.notes["withdrawn"])))
-    standing = narrow_to_ids(table.read(), updates).select(
-        "id",
-        F.struct(*VERSION).alias("previous_version"),
-        F.col("issue_year").alias("previous_year"),
-        F.col("loan_status").alias("previous_status"),
-    )
-    applied = checkpointed(
-        _in_form(offered, table.notes["merged_layer"])
-        .join(standing, "id", "left")
-        .where(F.isnull("previous_year") | (F.struct(*VERSION) > F.col("previous_version")))
-        .drop("previous_version")
-    )
-    replaced = applied.select("id", F.col("previous_year").alias("issue_year")).dropna()
-    replace_rows(table, replaced, applied.drop("previous_year", "previous_status"), ["id"])
-    return applied
+    return upsert_newer(table, _in_form(offered, table.notes["merged_layer"]), list(VERSION), "loan_status")
 
 
 def merge_and_report(updates: DataFrame, target: str) -> DataFrame:
@@ -77,8 +63,8 @@ def merge_and_report(updates: DataFrame, target: str) -> DataFrame:
     before = _open(updates.sparkSession, target).read()
     applied = merge_updates(updates, target)
     after = _open(updates.sparkSession, target).read()
-    known, stays = F.isnotnull("previous_year"), F.col("previous_year") == F.col("issue_year")
-    rebucketed = bucket_label(stage_of()) != bucket_label(stage_of("previous_status"))
+    known, stays = F.isnotnull("previous"), F.col("previous.issue_year") == F.col("issue_year")
+    rebucketed = bucket_label(stage_of()) != bucket_label(stage_of("previous.loan_status"))
     tallies = [
         before.groupBy("issue_year").agg(F.count("*").alias("rows_before")),
         applied.groupBy("issue_year").agg(
@@ -87,7 +73,7 @@ def merge_and_report(updates: DataFrame, target: str) -> DataFrame:
             F.count_if(~stays).alias("moved_in"),
             F.count_if(known & rebucketed).alias("bucket_changed"),
         ),
-        applied.where(~stays).groupBy(F.col("previous_year").alias("issue_year")).agg(F.count("*").alias("moved_out")),
+        applied.where(~stays).select("previous.issue_year").groupBy("issue_year").agg(F.count("*").alias("moved_out")),
         after.groupBy("issue_year").agg(F.count("*").alias("rows_after")),
     ]
     return summed_together(tallies, ["issue_year"]).select(

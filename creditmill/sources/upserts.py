@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmill.operators.joins import fits_broadcast, join_null_safe
+from creditmill.operators.joins import fits_broadcast, join_null_safe, narrow_to_ids
 from creditmill.sources.stored import StoredTable, clustered
+from creditmill.workspace import checkpointed
 
 
 def replace_rows(table: StoredTable, outgoing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> None:
@@ -27,3 +28,20 @@ def replace_rows(table: StoredTable, outgoing: DataFrame, incoming: DataFrame, k
         staying = join_null_safe(table.read(losing), unwanted, keys, "left_anti")
         rows = clustered(staying.unionByName(incoming), column, keys)
     table.replace_partitions(rows, losing)
+
+
+def upsert_newer(table: StoredTable, offered: DataFrame, version: Sequence[str], *recalled: str) -> DataFrame:
+    """In a table with one row per `id`, apply the offered rows that are new or greater in `version`.
+
+    `offered` has one row per `id` too. Returns those that were applied. For a known id, the struct
+    `previous` holds the partition, `version` and `recalled` columns of the row that was replaced.
+    """
+    offered = checkpointed(offered)
+    table.create(offered.schema)
+    previous = F.struct(table.partition_by, F.struct(*version).alias("version"), *recalled)
+    standing = narrow_to_ids(table.read(), offered).select("id", previous.alias("previous"))
+    is_newer = F.isnull("previous") | (F.struct(*version) > F.col("previous.version"))
+    applied = checkpointed(offered.join(standing, "id", "left").where(is_newer))
+    replaced = applied.where(F.isnotnull("previous")).select("id", f"previous.{table.partition_by}")
+    replace_rows(table, replaced, applied.drop("previous"), ["id"])
+    return applied

@@ -8,11 +8,13 @@ from creditmill.functions.money import amount, total
 from creditmill.functions.months import utc_date
 from creditmill.functions.status import OVERDUE, Stage, stage_of, status_in
 from creditmill.metrics.portfolio import open_risk
+from creditmill.operators.joins import narrow_to_ids
 from creditmill.operators.snapshots import loan_attributes
 from creditmill.operators.versions import latest
 from creditmill.sources.stored import StoredTable
+from creditmill.sources.upserts import upsert_newer
 from creditmill.streaming.runner import start
-from creditmill.streaming.sinks import upsert_by_month
+from creditmill.streaming.sinks import PERIOD, monthly_table, period_of, upsert_by_month
 
 WINDOW_DAYS = 7
 
@@ -50,19 +52,19 @@ def start_portfolio_at_risk(
 ) -> StreamingQuery:
     """Keep portfolio at risk per postal area and grade in the table `risk` under `target`.
 
-    The table `positions` beside it holds each loan's newest snapshot in one narrow row, so the feed is
-    never read twice. A month-end delivery moves nearly every open loan; the figures are therefore summed
-    anew from the positions each time, which also keeps rounding errors from piling up.
+    The table `positions` beside it holds each loan's newest snapshot in one narrow row, under that
+    snapshot's month, so loans that closed long ago are never moved or rewritten. The figures are summed
+    anew from the open positions, which takes only a scan and keeps rounding errors from piling up.
     """
     newest = ["snapshot_date", "record_id"]
-    grades = loan_attributes(book, "grade")
 
     def revise(states: DataFrame, _: int) -> None:
-        positions, risk = (StoredTable(states.sparkSession, f"{target}/{name}") for name in ("positions", "risk"))
-        if positions.exists:
-            states = states.unionByName(positions.read().drop("grade"))
-        positions.replace(latest(states, "id", newest).join(grades, "id", "left"))
-        risk.replace(open_risk(positions.read(), ["zip_code", "grade"]))
+        spark = states.sparkSession
+        grades = loan_attributes(narrow_to_ids(book, states), "grade")
+        offered = latest(states, "id", newest).join(grades, "id", "left")
+        positions = monthly_table(spark, f"{target}/positions")
+        upsert_newer(positions, offered.withColumn(PERIOD, period_of("snapshot_date")), newest)
+        StoredTable(spark, f"{target}/risk").replace(open_risk(positions.read(), ["zip_code", "grade"]))
 
     standing = [stage_of().alias("stage"), amount("out_prncp").alias("balance")]
     return start(snapshots.select("id", *newest, "zip_code", *standing), revise, checkpoint, interval)

@@ -2,14 +2,14 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pytest
 
-from creditmill.operators import joins, snapshots
 from creditmill.session import build_session
 from creditmill.sources.stored import StoredTable
 from tests.messy import write_empty_tables, write_messy_tables
+from tests.support import large_table_paths, setting
 
 
 class SuddenStop(Exception):
@@ -34,27 +34,14 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """A function that changes a session setting until the test ends."""
-    earlier = {}
-
-    def change(key: str, value: str) -> None:
-        earlier.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(setting(spark, key, value))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Take the paths meant for large tables: no broadcasts, no merged partitions, and some crowded loans."""
-    monkeypatch.setattr(snapshots, "SAMPLE_SHARE", 1.0)
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def as_if_large(spark):
+    with large_table_paths(spark):
+        yield
 
 
 @pytest.fixture

@@ -1,14 +1,16 @@
-"""Building small tables and comparing results."""
+"""Building small tables, comparing results and changing how Spark runs them."""
 
 import csv
 import gzip
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from creditmill import schemas
@@ -98,9 +100,8 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by what the order of adding explains."""
-    found = actual.toArrow()
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     found_rows, expected_rows = (sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (found, expected))
@@ -109,6 +110,33 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert len(found_rows) == len(expected_rows)
 
 
+def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+    assert_same_rows(actual.toArrow(), expected)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as `explain("formatted")` prints it."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Take the paths meant for large tables: no broadcasts, no merged partitions, and some crowded loans."""
+    with (
+        pytest.MonkeyPatch.context() as patches,
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        patches.setattr("creditmill.operators.joins.BROADCAST_LIMIT_BYTES", -1)
+        patches.setattr("creditmill.operators.snapshots.SAMPLE_SHARE", 1.0)
+        yield

@@ -1,18 +1,38 @@
 """Every report that has a plain SQL statement gives the same table as DuckDB does, by a plan that scales."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from creditmill.catalog import reports
 from creditmill.plain_sql import plain_sql
-from tests.support import assert_same_table, plan_of, run_sql
+from tests.support import assert_same_rows, large_table_paths, plan_of, run_sql
 
 STATED = {name: report for name, report in reports().items() if plain_sql(report)}
 
 
-@pytest.mark.parametrize("report", STATED.values(), ids=STATED)
-def test_report_matches_its_sql(spark, data_dir, report):
-    result = report(spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_same_table(result, run_sql(plain_sql(report), data_dir))
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def runs(request, spark) -> tuple[str, dict[str, Future]]:
+    """A data folder, and the plan and rows of each selected report on it.
+
+    The reports run side by side, since on small tables each keeps little more than one core busy.
+    """
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
+
+    def run(name: str) -> tuple:
+        result = STATED[name](spark, data_dir)
+        return plan_of(result), result.toArrow()
+
+    with large_table_paths(spark) if request.param == "messy" else nullcontext(), ThreadPoolExecutor(4) as pool:
+        return data_dir, {name: pool.submit(run, name) for name in sorted(selected)}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_report_matches_its_sql(runs, name):
+    data_dir, results = runs
+    plan, rows = results[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert_same_rows(rows, run_sql(plain_sql(STATED[name]), data_dir))

@@ -83,6 +83,16 @@ def test_copies_of_one_row_are_written_by_several_tasks(spark, as_if_large):
     assert per_task.agg(F.max("count")).first()[0] <= 1200
 
 
+def test_rows_reach_the_same_writers_after_their_shuffle_output_is_lost(spark, as_if_large):
+    loans = spark.range(0, 2000, numPartitions=4).selectExpr("string(id) AS id", "'2018' AS year").distinct()
+    writers = clustered(loans, "year", ["id"]).select("id", F.spark_partition_id())
+    first_attempt = dict(writers.collect())
+    spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().removeOutputsOnExecutor(
+        spark.conf.get("spark.executor.id")
+    )
+    assert dict(writers.collect()) == first_attempt
+
+
 def test_compaction_keeps_every_row_and_meets_the_target_size(spark, table):
     for _ in range(2):
         table.append(spark.range(0, 6000, numPartitions=4).selectExpr("md5(string(id % 4000)) AS id", "'2018' AS year"))

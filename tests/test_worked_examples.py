@@ -6,7 +6,17 @@ from datetime import date
 import pytest
 
 from creditmill import schemas
-from creditmill.metrics import cash_flows, collecting, forecasts, portfolio, recoveries, roll_rates, servicing, vintages
+from creditmill.metrics import (
+    cash_flows,
+    collecting,
+    forecasts,
+    portfolio,
+    recoveries,
+    roll_rates,
+    servicing,
+    vintages,
+    yields,
+)
 from creditmill.operators.cleaning import clean_loans
 from creditmill.plain_sql import plain_sql
 from creditmill.profiling.missing import explore
@@ -125,7 +135,7 @@ def test_realized_yield_recovers_the_rate_of_interest(spark):
     loans = clean_loans(book(spark, *[{"id": loan, "funded_amnt": 1000, "issue_d": "Jan-2018"} for loan in "ab"]))
     states = [("a", 1, 0, 1000), ("a", 2, 10, 1000), ("a", 3, 20, 1000), ("b", 1, 0, 1000), ("b", 3, 10, math.nan)]
     feed = snapshots(spark, *[dict(zip(("id", "month", "total_pymnt", "out_prncp"), state)) for state in states])
-    factors = dict(tuples(cash_flows.realized_yield(loans, feed), "id", "monthly_factor"))
+    factors = dict(tuples(yields.realized_yield(loans, feed), "id", "monthly_factor"))
     assert factors == pytest.approx({"a": 1.01, "b": 0.1}, rel=1e-12)
 
 
