@@ -12,7 +12,10 @@ from creditmill.plans.merge import merge_and_report, roll_back_delivery, start_m
 from creditmill.plans.refresh import refresh_lakehouse
 from creditmill.plans.silver import backfill_years, build_silver, cleaning_summary
 from creditmill.profiling import missing, values
+from creditmill.quality.gates import check_silver
 from creditmill.sources.csv_export import read_export
+from creditmill.sources.filesystem import Folder
+from creditmill.sources.landing import read_lines
 from creditmill.sources.stored import StoredTable, read_table
 from creditmill.streaming.alerts import start_bucket_alerts
 from creditmill.streaming.ingestion import export_feed, start_bronze_ingest, start_merge
@@ -42,6 +45,11 @@ def deliveries(spark: SparkSession, landing: str, target: str) -> None:
     append_deliveries(spark, landing, target)
 
 
+def lines(spark: SparkSession, landing: str) -> DataFrame:
+    """Turn a landing folder into the export_lines table that the delivery audits read."""
+    return read_lines(spark, Folder(spark, landing))
+
+
 def silver(
     spark: SparkSession,
     source: str,
@@ -64,6 +72,11 @@ def backfill(
     return cleaning_summary(StoredTable(spark, target).read(years))
 
 
+def check(spark: SparkSession, table: str, history: str, required: list[str] | None = None) -> DataFrame:
+    """Run the data tests on silver and add the result to a history. Fail if a required rule is broken."""
+    return check_silver(read_table(spark, table), history, required or ())
+
+
 def gold(
     spark: SparkSession, source: str, target: str, tables: list[str] | None = None, source_format: str = "parquet"
 ) -> None:

@@ -13,12 +13,14 @@ from creditmill.workspace import checkpointed
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 SALTS = 4096
 
-_HASH_ENTRY_BYTES = 32
+# What a row takes in a broadcast hash table on top of its values.
+_BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to broadcast. Checkpoint it first, or it is computed twice."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
+    as_text = F.concat_ws("", *[F.col(name).cast("string") for name in table.columns])
+    row_bytes = F.octet_length(as_text) + _BYTES_PER_FIELD * len(table.columns) + _BYTES_PER_ROW
     return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= BROADCAST_LIMIT_BYTES
 
 

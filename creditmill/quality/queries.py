@@ -1,12 +1,9 @@
 """The data tests and audits as reports over a data folder. Those with a `target` store their tables there."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditmill.operators.cleaning import clean_loans
-from creditmill.operators.ingestion import Batch
-from creditmill.operators.versions import without_copies
-from creditmill.quality import deliveries, export_rows, histories, monitoring, reconciliation, rules, sampling
+from creditmill.quality import deliveries, export_rows, gates, histories, monitoring, reconciliation, sampling
 from creditmill.sources.inputs import (
     export_lines,
     hardship_plans,
@@ -16,25 +13,17 @@ from creditmill.sources.inputs import (
     loan_updates,
     settlements,
 )
-from creditmill.sources.stored import StoredTable, store
 from creditmill.workspace import run_folder
 
 
 def quality_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """How many rows of the book fail each data test. Every run is added to the table at `target`."""
-    report = rules.check(clean_loans(loan_book(spark, data_dir)), rules.silver_rules(), unique=["id"])
-    run = Batch()
-    history = StoredTable(spark, target or run_folder(spark, "quality-reports"), partition_by="run_id")
-    history.append(report.withColumns({"checked_at": F.lit(run.started_at), "run_id": F.lit(run.id)}))
-    return history.read([run.id]).select(*report.columns)
+    return gates.check_silver(clean_loans(loan_book(spark, data_dir)), target or run_folder(spark, "quality-reports"))
 
 
 def quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Sort the updates into the tables `accepted` and `quarantined` under `target`, and list the latter."""
-    folder = target or run_folder(spark, "update-gate")
-    passing, failing = rules.gate(loan_updates(spark, data_dir), rules.update_rules())
-    store(without_copies(passing, "update_id"), f"{folder}/accepted")
-    held = store(without_copies(failing, "update_id"), f"{folder}/quarantined")
+    held = gates.gate_updates(loan_updates(spark, data_dir), target or run_folder(spark, "update-gate"))
     return held.select("update_id", "id", "_batch_id", "failed_rules")
 
 

@@ -3,19 +3,20 @@
 A rule is a name and a condition that is true for the rows that break it. Null breaks nothing.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditmill.functions.columns import ColumnOrName, as_column
 from creditmill.functions.money import amount, finite
 from creditmill.functions.parsing import first_integer, parse_month
-from creditmill.functions.status import Stage, stage_of
+from creditmill.functions.status import STATUS_STAGES, Stage, stage_of
 
 Rules = Mapping[str, Column]
 
 TERMS = (36, 60)
-GRADES = ("A", "B", "C", "D", "E", "F", "G")
+GRADE_PATTERN = "[A-G]"
 ISSUE_YEARS = (2007, 2018)
 
 # Four amounts that were each rounded to cents can miss their total by a cent.
@@ -27,17 +28,37 @@ def unless(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)
 
 
+def not_null(column: ColumnOrName) -> Column:
+    """A rule that nulls break."""
+    return F.isnull(column)
+
+
+def accepted_values(column: ColumnOrName, values: Collection) -> Column:
+    """A rule that all other values break."""
+    return ~as_column(column).isin(*values)
+
+
+def within(column: ColumnOrName, least: float, greatest: float) -> Column:
+    """A rule that values outside the range break."""
+    return ~as_column(column).between(least, greatest)
+
+
+def matches(column: ColumnOrName, pattern: str) -> Column:
+    """A rule that text breaks unless all of it matches the regular expression."""
+    return ~as_column(column).rlike(rf"\A(?:{pattern})\z")
+
+
 def silver_rules() -> Rules:
     """What a cleaned loan is expected to look like."""
     paid = finite("total_rec_prncp") + finite("total_rec_int") + finite("total_rec_late_fee") + finite("recoveries")
     return {
-        "issue_d_present": F.isnull("issue_d"),
+        "issue_d_present": not_null("issue_d"),
         "issue_d_format": F.isnotnull("issue_d") & F.isnull("issue_d_parsed"),
-        "issue_d_range": ~F.year("issue_d_parsed").between(*ISSUE_YEARS),
-        "status_present": F.isnull("loan_status"),
-        "status_known": F.isnotnull("loan_status") & (F.col("delinquency_bucket") == Stage.UNKNOWN.bucket),
+        "issue_d_range": within(F.year("issue_d_parsed"), *ISSUE_YEARS),
+        "status_present": not_null("loan_status"),
+        "status_known": accepted_values("loan_status_normalized", STATUS_STAGES),
         "term_known": F.isnotnull("term") & unless(F.col("term_months").isin(*TERMS)),
-        "grade_known": ~F.col("grade").isin(*GRADES),
+        "grade_known": matches("grade", GRADE_PATTERN),
         "income_plausible": F.col("is_income_outlier"),
         "balance_not_negative": F.col("out_prncp") < 0,
         "payments_add_up": F.abs(finite("total_pymnt") - paid) > PAYMENT_TOLERANCE,

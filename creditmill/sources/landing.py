@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from creditmill.functions.csv_text import field_value, header_positions, is_blank, split_line
 from creditmill.operators.joins import lookup
+from creditmill.operators.ordering import with_running_total
 from creditmill.sources.filesystem import Folder, literal_path
 from creditmill.workspace import checkpointed
 
@@ -24,43 +25,61 @@ def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _delivery_name(file_uri: str, landing: Folder) -> Column:
+def _path_below(landing: Folder, file_uri: str) -> Column:
     depth = len([part for part in re.sub(_SCHEME, "", landing.path).split("/") if part])
-    entry = _percent_decoded(F.split(F.regexp_replace(file_uri, _SCHEME, ""), "/")[depth])
+    return _percent_decoded(F.regexp_replace(file_uri, f"{_SCHEME}(?:[^/]+/){{{depth}}}", ""))
+
+
+def _delivery_name(landing: Folder, file_uri: str) -> Column:
+    entry = F.substring_index(_path_below(landing, file_uri), "/", 1)
     unescaped = _percent_decoded(F.substr(entry, F.lit(len(_NAME_PREFIX) + 1)))
     return F.when(entry.startswith(_NAME_PREFIX), unescaped).otherwise(entry)
 
 
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each `line` with its `file`. Tasks share a large file, and each reads one `block` of it in order."""
+    return spark.read.text([literal_path(path) for path in paths], lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.rtrim("value", F.lit("\r")).alias("line"),
+    )
+
+
+def _with_read_order(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("read_order", F.monotonically_increasing_id())
+
+
 def read_deliveries(
     spark: SparkSession, landing: Folder, entries: Sequence[str], columns: Sequence[str]
 ) -> tuple[DataFrame, int]:
     """Every non-blank line of the entries, as text `columns` and `file_name`, and how many are headers.
 
-    Spark's CSV reader would bind all files to one header, so they are read as text, which also lets tasks
-    share a large file, and each line is joined to the layout of its own file. A file's first line cannot
-    be told from the others in that scan; it stays among the rows, holding the column names as its values.
+    Spark's CSV reader would bind all files to one header, so they are read as text and each line is joined
+    to the layout of its own file. Telling a file's first line from the others would take a shuffle; it
+    stays among the rows, holding the column names as its values.
     """
-    paths = [literal_path(f"{landing.path}/{entry}") for entry in entries]
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-        F.rtrim("value", F.lit("\r")).alias("line"),
-    )
-    headers = checkpointed(
-        lines.where("in_first_block")
-        .withColumn("read_order", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("line", "read_order").alias("header"))
-    )
+    lines = _scan(spark, [f"{landing.path}/{entry}" for entry in entries])
+    first_blocks = _with_read_order(lines.where("block = 0"))
+    headers = checkpointed(first_blocks.groupBy("file").agg(F.min_by("line", "read_order").alias("header")))
     layouts = headers.select(
         "file",
-        _delivery_name("file", landing).alias("file_name"),
+        _delivery_name(landing, "file").alias("file_name"),
         header_positions("header", columns).alias("positions"),
     )
     values = [field_value(F.expr(f"get(fields, positions[{at}])")).alias(name) for at, name in enumerate(columns)]
     rows = (
-        lookup(lines.where(~is_blank("line")), layouts, ["file"], spread_by="line")
+        lookup(lines.select("file", "line").where(~is_blank("line")), layouts, ["file"], spread_by="line")
         .withColumn("fields", split_line("line"))
         .select(*values, "file_name")
     )
     return rows, headers.where(~is_blank("header")).count()
+
+
+def read_lines(spark: SparkSession, landing: Folder) -> DataFrame:
+    """The landing folder as an `export_lines` table, for the delivery audits: every line of every file."""
+    lines = _with_read_order(_scan(spark, [landing.path]))
+    numbered = with_running_total(lines, "line_no", F.lit(1), ["file"], ["block", "read_order"])
+    return numbered.select(
+        _path_below(landing, "file").alias("file_name"), "line_no", F.col("line").alias("line_text"), "delivered_at"
+    )

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from creditmill.functions.columns import quoted
 from creditmill.functions.parsing import UNKNOWN_YEAR
+from creditmill.session import with_defaults
 from creditmill.sources.filesystem import Folder, literal_path
 
 _VERSIONS = "_versions"
@@ -36,6 +37,10 @@ _NUL, _NUL_IN_PATHS = "\0", "<NUL>"
 _WRITE_SALTS = 16
 _REGULAR_PARTITION = f"^([0-9]+|{UNKNOWN_YEAR})$"
 
+# Rewriting a megabyte takes far longer than opening a file. With Spark's default of 4 MB for that, a task
+# would get about as many of the largest files as another gets of the smallest.
+_REWRITE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one opened it. Nothing was published; run the job again."""
@@ -118,11 +123,12 @@ class StoredTable:
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader of the table sees them yet, and return their folders."""
         load = f"load-{uuid.uuid4().hex}"
-        if not self.partition_by:
-            rows.write.parquet(f"{self.path}/{load}")
-            return [load]
-        self._respell(rows, _NUL, _NUL_IN_PATHS).write.partitionBy(self.partition_by).parquet(f"{self.path}/{load}")
-        return [f"{load}/{name}" for name in self._root.names(load)]
+        writer = rows.write
+        if self.partition_by:
+            writer = self._respell(rows, _NUL, _NUL_IN_PATHS).write.partitionBy(self.partition_by)
+        with with_defaults(rows.sparkSession, _REWRITE_SETTINGS):
+            writer.parquet(f"{self.path}/{load}")
+        return [f"{load}/{name}" for name in self._root.names(load)] if self.partition_by else [load]
 
     def publish(self, folders: list[str], schema: StructType, notes: dict) -> None:
         """Make `folders` the whole table, in one step."""

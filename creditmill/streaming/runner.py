@@ -1,17 +1,18 @@
 """File feeds, and starting a query over one."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from creditmill.schemas import ddl
+from creditmill.session import with_defaults
 
 # A backlog is worked off in micro-batches of at most this size.
 MAX_BATCH_BYTES = 256 * 2**30
 
 # State that never expires has to live on disk and not on the executors' heaps.
+# A query copies these settings as it starts.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,24 +32,11 @@ def parquet_feed(spark: SparkSession, folder: str, schema: Mapping[str, str]) ->
     return file_stream(spark).schema(ddl(schema)).parquet(folder)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings that it has not chosen itself. A query copies them as it starts."""
-    lent = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)
-
-
 def start(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Call `handle` with each micro-batch's new or changed rows. After a stop it can get one a second time."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with with_defaults(stream.sparkSession, _STATE_SETTINGS):
         return writer.start(checkpointLocation=checkpoint)

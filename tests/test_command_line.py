@@ -52,6 +52,7 @@ def test_from_an_export_to_the_dashboard(spark, command, tmp_path):
     command("bronze @in @bronze")
     command("silver @bronze @silver")
     command("backfill @bronze @silver 2018 --income-limit 100")
+    assert "income_plausible" in command("check @silver @checks --required id_unique")
     command("gold @silver @gold --tables portfolio_summary")
     command("show @gold/portfolio_summary --output @plain")
     assert tuples(spark.read.parquet(f"{tmp_path}/plain"), "loans", "income_outliers") == [(1, 1)]
@@ -60,6 +61,8 @@ def test_from_an_export_to_the_dashboard(spark, command, tmp_path):
 
 def test_appending_and_compacting(spark, command, tmp_path):
     write_csv(tmp_path / "in/loans.csv", [LOAN])
+    command("lines @in --output @data/export_lines.parquet")
+    assert "loans.csv" in command("report reject_audit @data")
     command("deliveries @in @bronze")
     command("stream-bronze @in @bronze @rejects @checkpoint")
     command("compact @bronze")

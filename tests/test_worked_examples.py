@@ -1,11 +1,10 @@
-"""Metrics and audits on a few rows whose results can be worked out by hand."""
+"""Metrics and profiles on a few rows whose results can be worked out by hand."""
 
 import math
 from datetime import date
 
 import pytest
 
-from creditmill import schemas
 from creditmill.metrics import (
     cash_flows,
     collecting,
@@ -18,13 +17,8 @@ from creditmill.metrics import (
     yields,
 )
 from creditmill.operators.cleaning import clean_loans
-from creditmill.plain_sql import plain_sql
 from creditmill.profiling.missing import explore
-from creditmill.quality import deliveries
-from creditmill.quality import queries as quality
-from creditmill.sources.inputs import export_lines, loan_updates
-from creditmill.sources.stored import read_table
-from tests.support import assert_same_table, book, frame, run_sql, snapshots, tuples
+from tests.support import book, frame, snapshots, tuples
 
 STATUSES = {
     "c": "Current",
@@ -156,28 +150,3 @@ def test_a_column_gets_the_narrowest_type_that_fits_all_its_values(spark):
         (2, "boolean_cased", 50),
         (3, "int_edges", 0),
     ]
-
-
-def test_records_are_put_together_across_block_borders(spark, messy_dir):
-    records = deliveries.multiline_records(export_lines(spark, messy_dir), block_lines=3)
-    assert_same_table(records, run_sql(plain_sql(quality.multiline_records), messy_dir))
-
-
-def test_a_quote_that_never_closes_ends_with_its_file(spark):
-    files = {"a": ["id,loan_desc", '1,"open', "", "2,end"], "b": ["id,loan_desc", "3,whole"]}
-    rows = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)]
-    records = deliveries.multiline_records(frame(spark, schemas.EXPORT_LINES, rows), ["id", "loan_desc"], block_lines=2)
-    assert tuples(records) == [("a", 2, 3, "1", "open\n\n2,end")]
-
-
-def test_the_gate_puts_every_update_whole_into_exactly_one_table(spark, messy_dir, tmp_path):
-    quality.quarantine(spark, messy_dir, str(tmp_path))
-    accepted, held = (read_table(spark, f"{tmp_path}/{name}") for name in ("accepted", "quarantined"))
-    assert not accepted.isEmpty()
-    assert_same_table(accepted.union(held.drop("failed_rules")), loan_updates(spark, messy_dir).distinct().toArrow())
-
-
-def test_every_quality_run_is_kept(spark, messy_dir, tmp_path):
-    first, second = (quality.quality_report(spark, messy_dir, str(tmp_path)) for _ in range(2))
-    assert tuples(first) == tuples(second)
-    assert tuples(read_table(spark, str(tmp_path)).groupBy("run_id").count(), "count") == [(11,), (11,)]
