@@ -14,6 +14,7 @@ from creditmill.operators.snapshots import (
     last_month,
     loan_attributes,
     loan_histories,
+    loans_ever_in,
     monthly_moves,
     next_month_in,
 )
@@ -51,7 +52,7 @@ def redefault_rate(snapshots: DataFrame, horizons: Sequence[int] = (3, 6, 12)) -
     """
     month, horizon = F.col("month"), F.col("horizon_months")
     return (
-        loan_histories(snapshots, ever_in=OVERDUE)
+        loan_histories(snapshots, only=loans_ever_in(snapshots, *OVERDUE))
         .withColumn("cured_from", in_previous_month("stage"))
         .where(F.col("stage").isin(*TROUBLED) | F.col("cured_from").isin(*OVERDUE))
         .withColumn("relapse", next_month_in(*TROUBLED))

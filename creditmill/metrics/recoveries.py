@@ -11,7 +11,14 @@ from creditmill.functions.parsing import parse_month
 from creditmill.functions.status import OPEN, Stage
 from creditmill.metrics.measures import is_charged_off, loan_count
 from creditmill.operators.shaping import with_grand_total
-from creditmill.operators.snapshots import last_month, loan_attributes, loan_histories, month_by_month, monthly_moves
+from creditmill.operators.snapshots import (
+    last_month,
+    loan_attributes,
+    loan_histories,
+    loans_ever_in,
+    month_by_month,
+    monthly_moves,
+)
 from creditmill.operators.versions import latest
 
 
@@ -37,7 +44,7 @@ def recovery_curve(snapshots: DataFrame, months: int = 12) -> DataFrame:
     # A state stands until the loan's next one, which carries recoveries over missing months.
     stands_until = F.least(F.col("next_seen") - 1, charge_off + months, last_month(snapshots))
     return (
-        loan_histories(snapshots, ever_in=[Stage.CHARGED_OFF])
+        loan_histories(snapshots, only=loans_ever_in(snapshots, Stage.CHARGED_OFF))
         .withColumn("next_seen", F.lead(month).over(month_by_month()))
         .withColumn("charge_off", F.min(F.when(F.col("stage") == Stage.CHARGED_OFF, month)).over(whole_loan))
         .where(month.between(charge_off - 1, charge_off + months))

@@ -37,10 +37,10 @@ def roll_rate_matrix(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def worsened_buckets(snapshots: DataFrame) -> DataFrame:
+def worsened_buckets(snapshots: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Each loan and month with a worse bucket than the month before, and the snapshot that shows it."""
     return (
-        monthly_moves(snapshots, "record_id", "out_prncp")
+        monthly_moves(snapshots, "record_id", "out_prncp", only=only)
         .where(severity("next_stage") > severity("stage"))
         .select(
             "id",

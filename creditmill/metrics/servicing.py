@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from creditmill.functions.months import month_number, month_start
 from creditmill.functions.parsing import parse_month
 from creditmill.functions.status import OVERDUE, Stage, bucket_label, normalized_status, stage_label
-from creditmill.operators.joins import narrow_to_ids, salted_join
+from creditmill.operators.joins import salted_join
 from creditmill.operators.snapshots import (
     in_next_month,
     last_month,
     latest_states,
     loan_histories,
+    loan_ids,
+    loans_ever_in,
     month_by_month,
-    month_end_states,
 )
 from creditmill.workspace import checkpointed
 
@@ -56,7 +57,7 @@ def delinquency_episodes(snapshots: DataFrame) -> DataFrame:
     # Within a run of consecutive months, the month number and the row number rise together.
     run = F.col("month") - F.row_number().over(month_by_month())
     episodes = (
-        loan_histories(snapshots, ever_in=OVERDUE)
+        loan_histories(snapshots, only=loans_ever_in(snapshots, *OVERDUE))
         .withColumn("next_stage", in_next_month("stage"))
         .where(F.col("stage").isin(*OVERDUE))
         .withColumn("run", run)
@@ -76,8 +77,9 @@ def delinquency_episodes(snapshots: DataFrame) -> DataFrame:
 
 def hardship_outcomes(plans: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per hardship plan, where its loan stood at the start and six months on, and when it was charged off."""
+    # A history is short, but one loan may have any number of plans, so those are spread by a salt.
     histories = (
-        month_end_states(narrow_to_ids(snapshots, plans))
+        loan_histories(snapshots, only=loan_ids(plans))
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("month", "stage", "out_prncp"))).alias("history"))
     )
@@ -120,7 +122,7 @@ def collections_worklist(snapshots: DataFrame, plans: DataFrame, per_area: int =
         .where(F.col("queue_position") <= per_area)
     )
     arrears = (
-        month_end_states(narrow_to_ids(snapshots, queue))
+        loan_histories(snapshots, only=queue.select("id"))
         .where(F.col("stage").isin(*OVERDUE))
         .groupBy("id")
         .agg(F.count("*").alias("overdue_months"))

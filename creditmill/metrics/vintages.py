@@ -14,7 +14,14 @@ from creditmill.functions.months import month_number, month_start, months_from
 from creditmill.functions.status import KNOWN, OVERDUE_31, TROUBLED, Stage, status_in
 from creditmill.metrics.measures import is_charged_off, loan_count
 from creditmill.operators.shaping import fill_steps
-from creditmill.operators.snapshots import first_month, last_month, loan_attributes, loan_histories, monthly_moves
+from creditmill.operators.snapshots import (
+    first_month,
+    last_month,
+    loan_attributes,
+    loan_histories,
+    loans_ever_in,
+    monthly_moves,
+)
 
 AGE = "months_on_book"
 AGE_BAND_MONTHS = 6
@@ -123,7 +130,7 @@ def vintage_delinquency_curve(loans: DataFrame, snapshots: DataFrame) -> DataFra
         F.col("issued").between(first_month(snapshots), last_month(snapshots))
     )
     bad = (*OVERDUE_31, Stage.CHARGED_OFF)
-    bad_months = loan_histories(snapshots, ever_in=bad).where(F.col("stage").isin(*bad))
+    bad_months = loan_histories(snapshots, only=loans_ever_in(snapshots, *bad)).where(F.col("stage").isin(*bad))
     age = F.col("month") - F.col("issued")
     by_age = (
         cohorts.join(bad_months.select("id", "month"), "id", "left")

@@ -27,6 +27,7 @@ from creditmill.operators.snapshots import (
     last_month,
     loan_attributes,
     loan_histories,
+    loans_ever_in,
     month_by_month,
 )
 from creditmill.sources.stored import store
@@ -206,7 +207,7 @@ def cure_model(loans: DataFrame, snapshots: DataFrame, target: str) -> DataFrame
     cured = F.when(next_stage != Stage.UNKNOWN, next_stage.isin(Stage.CURRENT, Stage.PAID_OFF))
     borrowers = loan_attributes(loans, month_number("issue_d_parsed").alias("issued"), *_borrower_inputs())
     examples = (
-        loan_histories(snapshots, ever_in=OVERDUE)
+        loan_histories(snapshots, only=loans_ever_in(snapshots, *OVERDUE))
         .withColumns(history | {"next_stage": in_next_month("stage")})
         .where(overdue)
         .select(

@@ -1,14 +1,12 @@
 """Loan histories from the snapshot feed, in which months can be missing, repeated and corrected."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditmill.functions.money import amount
 from creditmill.functions.months import month_number
 from creditmill.functions.status import Stage, stage_of, status_in
-from creditmill.operators.joins import narrow_to_ids
+from creditmill.operators.joins import fits_broadcast
 from creditmill.workspace import checkpointed
 
 # A loan is crowded if this many of its rows turn up in a sample of the feed: about 20,000 rows in all.
@@ -41,23 +39,30 @@ def month_end_states(snapshots: DataFrame) -> DataFrame:
     return _one_per_month(_classified(snapshots)).withColumn("balance", amount("out_prncp"))
 
 
-def loan_histories(snapshots: DataFrame, ever_in: Sequence[Stage] = ()) -> DataFrame:
-    """The `month_end_states`, sorted loan by loan, so that windows and joins on `id` need no further shuffle.
+def loan_ids(rows: DataFrame) -> DataFrame:
+    """The different ids of the rows, checkpointed, as `loan_histories` takes them."""
+    return checkpointed(rows.select("id").distinct())
+
+
+def loans_ever_in(snapshots: DataFrame, *stages: Stage) -> DataFrame:
+    """The `loan_ids` with any snapshot in one of the stages, even one that was corrected later."""
+    return loan_ids(snapshots.where(status_in(*stages)))
+
 
-    The feed is the largest table, and this shuffles it only once. The rare loans that are swamped with
-    repeats or corrections are first cut down to one row per month by all tasks together.
+def loan_histories(snapshots: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The `month_end_states` of all loans, or `only` of some `loan_ids`, partitioned and sorted by loan.
 
-    A metric that concerns only loans which were `ever_in` some stages can name those. Other loans are then
-    left out before the shuffle where that is cheap, and stay in otherwise.
+    The feed is the largest table. This shuffles it once, and windows and joins on `id` need no further
+    shuffle. The rare loans that are swamped with repeats or corrections would overload their task, so all
+    tasks together first cut those down to one row per month.
     """
     rows, crowded = _classified(snapshots), _is_crowded(snapshots)
-    if ever_in:
-        rows = narrow_to_ids(rows, checkpointed(snapshots.where(status_in(*ever_in)).select("id").distinct()))
+    rows = rows.where(~crowded).unionByName(_one_per_month(rows.where(crowded)))
+    if only is not None:
+        rows = rows.join(F.broadcast(only) if fits_broadcast(only) else only, "id")
     following_month = F.lead("month").over(Window.partitionBy("id").orderBy("month", "record_id"))
     return (
-        rows.where(~crowded)
-        .unionByName(_one_per_month(rows.where(crowded)))
-        .withColumn("_superseded", following_month.eqNullSafe(F.col("month")))
+        rows.withColumn("_superseded", following_month.eqNullSafe(F.col("month")))
         .where("NOT _superseded")
         .drop("_superseded")
         .withColumn("balance", amount("out_prncp"))
@@ -93,10 +98,10 @@ def next_month_in(*stages: Stage) -> Column:
     return F.min(F.when(F.col("stage").isin(*stages), F.col("month"))).over(from_now_on)
 
 
-def monthly_moves(snapshots: DataFrame, *followed: str) -> DataFrame:
+def monthly_moves(snapshots: DataFrame, *followed: str, only: DataFrame | None = None) -> DataFrame:
     """The states that have one in the `next_month` too, with its `next_stage` and `next_<followed column>`."""
     return (
-        loan_histories(snapshots)
+        loan_histories(snapshots, only)
         .withColumns({f"next_{name}": in_next_month(name) for name in ("stage", *followed)})
         .where(F.isnotnull("next_stage"))
         .withColumn("next_month", F.col("month") + 1)

@@ -23,12 +23,19 @@ class Folder:
     def _resolve(self, relative: str):
         return self._hadoop_path(f"{self.path}/{relative}")
 
+    def has(self, relative: str) -> bool:
+        """Whether there is a file or subfolder of that name."""
+        return self._fs.exists(self._resolve(relative))
+
+    def make(self, subfolder: str) -> None:
+        """Create a subfolder unless it is there."""
+        self._fs.mkdirs(self._resolve(subfolder))
+
     def names(self, subfolder: str = "") -> list[str]:
         """Sorted entries of the folder or a subfolder, without those that Spark treats as hidden."""
-        folder = self._resolve(subfolder)
-        if not self._fs.exists(folder):
+        if not self.has(subfolder):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(folder))
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._resolve(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, relative: str) -> str:
@@ -48,6 +55,6 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.has(relative) or not self._fs.rename(draft, target):
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{relative}")

@@ -33,7 +33,7 @@ def read_layer(
 ) -> DataFrame:
     """A layer's loans, or some years of them, from a stored table or else a folder in `table_format`."""
     table = open_layer(spark, path)
-    if table.exists:
+    if table.is_begun:
         return table.read(years)
     # Without a schema, Spark would read the years as numbers until the first `unknown` turned up.
     reader = spark.read if table_format in _TRANSACTIONAL_FORMATS else spark.read.schema(ddl(schema))

@@ -77,8 +77,14 @@ class StoredTable:
 
     @property
     def exists(self) -> bool:
+        """Whether a version of the table has been published."""
         return self._version.number > 0
 
+    @property
+    def is_begun(self) -> bool:
+        """Whether a job has written here, finished or not. If so, the folder is no plain Parquet folder."""
+        return self._root.has(_VERSIONS)
+
     @property
     def notes(self) -> dict:
         """What jobs have recorded about the table since it was last replaced."""
@@ -122,6 +128,7 @@ class StoredTable:
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader of the table sees them yet, and return their folders."""
+        self._root.make(_VERSIONS)
         load = f"load-{uuid.uuid4().hex}"
         writer = rows.write
         if self.partition_by:
@@ -191,4 +198,4 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the stored table at `path` or, if there is none, of the plain Parquet files there."""
     table = StoredTable(spark, path)
-    return table.read() if table.exists else spark.read.parquet(path)
+    return table.read() if table.is_begun else spark.read.parquet(path)

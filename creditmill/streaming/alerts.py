@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditmill.functions.status import TROUBLED, status_in
 from creditmill.metrics.roll_rates import worsened_buckets
-from creditmill.operators.joins import narrow_to_ids
 from creditmill.streaming.runner import start
 from creditmill.streaming.sinks import PERIOD, append_once, monthly_table, period_of
 from creditmill.workspace import checkpointed
@@ -37,10 +36,9 @@ def start_bucket_alerts(
         ever_troubled = history.read(revised).where(status_in(*TROUBLED))
         suspects = checkpointed(ever_troubled.select("id").distinct().join(arrivals.select("id").distinct(), "id"))
         standing = (
-            worsened_buckets(narrow_to_ids(history.read(needed), suspects))
+            worsened_buckets(history.read(needed), only=suspects)
             .withColumn(PERIOD, period_of("report_month"))
             .where(F.col(PERIOD).isin(revised))
-            .join(suspects, "id", "left_semi")
         )
         if alerts.exists:
             standing = standing.unionByName(alerts.read(revised).join(suspects, "id", "left_anti"))

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from creditmill.schemas import ddl
-from creditmill.session import with_defaults
+from creditmill.session import is_single_machine, with_defaults
 
 # A backlog is worked off in micro-batches of at most this size.
 MAX_BATCH_BYTES = 256 * 2**30
 
 # State that never expires has to live on disk and not on the executors' heaps.
-# A query copies these settings as it starts.
-_STATE_SETTINGS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -32,11 +31,18 @@ def parquet_feed(spark: SparkSession, folder: str, schema: Mapping[str, str]) ->
     return file_stream(spark).schema(ddl(schema)).parquet(folder)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition gets a state store, and Spark's default of 200 would crowd a single machine."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_ON_DISK | one_per_core if is_single_machine(spark) else _STATE_ON_DISK
+
+
 def start(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Call `handle` with each micro-batch's new or changed rows. After a stop it can get one a second time."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with with_defaults(stream.sparkSession, _STATE_SETTINGS):
+    # A query copies the session's settings as it starts.
+    with with_defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.start(checkpointLocation=checkpoint)

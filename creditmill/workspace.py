@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditmill.session import is_single_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -13,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="creditmill-")
     if not context.getCheckpointDir():

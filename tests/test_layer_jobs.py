@@ -92,6 +92,13 @@ def test_a_stopped_silver_run_leaves_the_previous_table(spark, bronze, silver, s
     assert tuples(read_table(spark, silver), "_silver_batch_id") == [("initial",)] * 3
 
 
+def test_rows_that_were_never_published_are_not_cleaned(spark, export, tmp_path, stop_publishing):
+    with stop_publishing("bronze"):
+        ingest_export(spark, export, f"{tmp_path}/bronze")
+    with pytest.raises(FileNotFoundError, match="No table has been published"):
+        build_silver(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver")
+
+
 def test_a_backfill_reads_and_replaces_only_the_chosen_years(spark, bronze, silver, tmp_path):
     for file in tmp_path.glob("bronze/*/issue_year=2018/*.parquet"):
         file.write_text("Damaged on purpose: reading this year would fail.")
