@@ -4,7 +4,7 @@
 possessive repeats only, so they take linear time and constant stack however long a field is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,14 +39,24 @@ def field_value(raw_field: ColumnOrName) -> Column:
     return F.when(raw.isin("", '"', '""'), None).when(raw.startswith('"'), unquoted).otherwise(raw)
 
 
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, where the value would otherwise be computed anew for each element that `use` loops over."""
+    return F.transform(F.array(value), use)[0]
+
+
 def header_positions(header: ColumnOrName, wanted: Sequence[str]) -> Column:
     """For each wanted name its first zero-based position in a header line, or -1."""
+    return _computed_once(
+        F.transform(split_line(header), field_value),
+        lambda names: F.transform(F.lit(list(wanted)), lambda name: F.array_position(names, name).cast("int") - 1),
+    )
 
-    def positions_in(names: Column) -> Column:
-        return F.transform(F.lit(list(wanted)), lambda name: F.array_position(names, name).cast("int") - 1)
 
-    # Passing the names through an array of one splits the header once instead of once per wanted name.
-    return F.transform(F.array(F.transform(split_line(header), field_value)), positions_in)[0]
+def field_values(line: ColumnOrName, positions: ColumnOrName) -> Column:
+    """The line's `field_value` at each of its `header_positions`; null where the line has no such field."""
+    return _computed_once(
+        split_line(line), lambda fields: F.transform(F.transform(positions, lambda at: F.get(fields, at)), field_value)
+    )
 
 
 def is_blank(line: ColumnOrName) -> Column:

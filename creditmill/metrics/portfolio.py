@@ -18,7 +18,7 @@ from creditmill.metrics.measures import (
     recovered_share,
 )
 from creditmill.operators.shaping import by_dimension, with_grand_total, with_zero_rows
-from creditmill.operators.snapshots import month_end_states
+from creditmill.operators.snapshots import loan_histories
 
 CUBE_DIMENSIONS = ("issue_year", "grade", "purpose", "addr_state")
 SEGMENT_DIMENSIONS = ("grade", "sub_grade", "addr_state", "fico_band", "dti_band")
@@ -201,7 +201,7 @@ def open_risk(states: DataFrame, by: Sequence[str]) -> DataFrame:
 def par_trend(snapshots: DataFrame, area: str = "zip_code") -> DataFrame:
     """Portfolio at risk per area and month, with a three-month rate and the area's share of the book."""
     quarter = Window.partitionBy(area).orderBy("month").rangeBetween(-2, 0)
-    return open_risk(month_end_states(snapshots), [area, "month"]).select(
+    return open_risk(loan_histories(snapshots), [area, "month"]).select(
         area,
         month_start("month").alias("report_month"),
         "open_loans",

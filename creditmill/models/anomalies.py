@@ -5,19 +5,30 @@ borrower's occupation and for the size of the loan. Each check measures one such
 with the median and spread among the loan's peers, which the errors themselves hardly move.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from creditmill.functions.columns import pick
 from creditmill.functions.money import finite, ratio
 from creditmill.models.occupations import with_occupation
-from creditmill.operators.joins import lookup
-from creditmill.operators.snapshots import loan_attributes
+from creditmill.operators.versions import without_copies
 
 ALERT_SCORE = 5.0
 
-# Smaller peer groups are compared with the whole book instead.
-MIN_PEERS = 30
+# The checks, each with the column whose value a loan shares with its peers.
+PEERS = {
+    "income_for_occupation": "occupation",
+    "amount_for_income": "purpose",
+    "installment_for_amount": "term",
+    "score_for_grade": "grade",
+    "debt_for_grade": "grade",
+    "credit_use_for_grade": "grade",
+}
+
+# Smaller peer groups are compared with the whole book instead, so a check has 1,000 groups at most.
+MIN_PEERS, MIN_PEER_SHARE = 30, 0.001
 
 # Measures are logarithms, counted in steps of 1%. Even where nearly all peers agree, a spread of 5% is allowed.
 _STEPS_PER_UNIT = 100
@@ -27,21 +38,7 @@ _LARGEST_FIGURE = 1e12
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_DISTANCE = 1.349
 
-_MEASURE_TYPE = "struct<check: int, peers: string, measure: bigint>"
-_INPUTS = (
-    "emp_title",
-    "grade",
-    "purpose",
-    "annual_inc",
-    "loan_amnt",
-    "funded_amnt",
-    "int_rate",
-    "term_months",
-    "installment",
-    "fico_range_low",
-    "dti",
-    "revol_util",
-)
+_SHOWN = ("annual_inc", "loan_amnt", "fico_range_low", "dti")
 
 
 def _log(number: Column, offset: float = 1.0) -> Column:
@@ -52,69 +49,82 @@ def _log(number: Column, offset: float = 1.0) -> Column:
     return F.when(number >= 0, F.log(F.least(number, F.lit(_LARGEST_FIGURE)) + offset)).when(number < 0, -1.0)
 
 
-def _checks() -> dict[str, tuple[Column, Column]]:
-    """Per check, what it measures and whose loans are peers."""
+def _measured(loans: DataFrame) -> DataFrame:
+    """Each loan once, with its peer columns and, under the name of each check, what that check measures."""
     income, requested, rate = finite("annual_inc"), finite("loan_amnt"), F.col("int_rate") / 1200
     annuity = ratio(F.col("funded_amnt") * rate, 1 - F.pow(1 + rate, -F.col("term_months")))
-    everyone = F.lit("")
-    return {
-        "income_for_occupation": (_log(income), F.col("occupation")),
-        "amount_for_income": (_log(requested) - _log(income), F.col("purpose")),
-        "installment_for_amount": (_log(finite("installment")) - _log(finite(annuity)), everyone),
-        "score_for_grade": (_log(finite("fico_range_low"), 100), F.col("grade")),
-        "debt_for_grade": (_log(finite("dti"), 50), F.col("grade")),
-        "credit_use_for_grade": (_log(finite("revol_util"), 200), F.col("grade")),
+    measures = {
+        "income_for_occupation": _log(income),
+        "amount_for_income": _log(requested) - _log(income),
+        "installment_for_amount": _log(finite("installment")) - _log(finite("annuity")),
+        "score_for_grade": _log(finite("fico_range_low"), 100),
+        "debt_for_grade": _log(finite("dti"), 50),
+        "credit_use_for_grade": _log(finite("revol_util"), 200),
     }
+    steps = [F.floor(measure * _STEPS_PER_UNIT).alias(check) for check, measure in measures.items()]
+    figures = without_copies(loans, "id").withColumn("annuity", annuity)
+    return with_occupation(figures.select("id", "emp_title", "purpose", "term", "grade", *_SHOWN, *steps), "id")
 
 
-def _baselines(measures: DataFrame) -> DataFrame:
-    """Per check and peer group, the `usual` measure and its `spread`.
+def _baselines(measured: DataFrame) -> list[Row]:
+    """The `usual` measure and its `spread` per check: in the whole book, and in each large peer group.
 
     The quartiles are exact and come from counts per step, of which a check has a few thousand at most.
     """
-    counts = measures.groupBy("check", "peers", "measure").count()
-    quartiles = F.percentile("measure", [0.25, 0.5, 0.75], F.col("count"))
-    of_book = F.max(F.when(F.col("is_book"), F.col("quartiles"))).over(Window.partitionBy("check"))
+    long_form = F.stack(F.lit(len(PEERS)), *[part for check in PEERS for part in (F.lit(check), PEERS[check], check)])
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
     spread = F.greatest((upper - lower) / _QUARTILE_DISTANCE, F.lit(_MIN_SPREAD))
+    enough = F.greatest(F.max("loans").over(Window.partitionBy("check")) * MIN_PEER_SHARE, F.lit(MIN_PEERS))
     return (
-        counts.groupingSets([["check", "peers"], ["check"]], "check", "peers")
-        .agg((F.grouping("peers") == 1).alias("is_book"), F.sum("count").alias("loans"), quartiles.alias("quartiles"))
-        .withColumn("quartiles", F.when(F.col("loans") >= MIN_PEERS, F.col("quartiles")).otherwise(of_book))
-        .where(~F.col("is_book"))
-        .select("check", "peers", median.alias("usual"), spread.alias("spread"))
+        measured.select(long_form.alias("check", "peers", "measure"))
+        .dropna(subset="measure")
+        .groupBy("check", "peers", "measure")
+        .count()
+        .groupingSets([["check", "peers"], ["check"]], "check", "peers")
+        .agg(
+            (F.grouping("peers") == 1).alias("is_book"),
+            F.sum("count").alias("loans"),
+            F.percentile("measure", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"),
+        )
+        .withColumn("is_large", F.isnotnull("peers") & (F.col("loans") >= enough))
+        .where("is_book OR is_large")
+        .select("check", "peers", "is_book", median.alias("usual"), spread.alias("spread"))
+        .collect()
     )
 
 
+def _deviation(check: str, baselines: Sequence[Row]) -> Column:
+    """How many spreads a loan's measure lies from the usual one of its peers, or else of the book."""
+    own = sorted((row for row in baselines if row.check == check), key=lambda row: not row.is_book)
+    if not own:
+        return F.lit(None).cast("double")
+    # The book comes first, so it is picked for peers that are not listed.
+    listed = F.lit([row.peers for row in own[1:]]).cast("array<string>")
+    position = F.zeroifnull(F.array_position(listed, F.col(PEERS[check]))).cast("int")
+    usual, spread = (pick([row[name] for row in own], position) for name in ("usual", "spread"))
+    return (F.col(check) - usual) / spread
+
+
+def _finding(check: str) -> Column:
+    finding = F.struct(F.abs(check).alias("size"), F.lit(check).alias("check"), F.col(check).alias("deviation"))
+    return F.when(F.isnotnull(check), finding)
+
+
 def application_anomalies(loans: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
     """Each loan's `anomaly_score`, the check that adds most to it, and the figures to look at.
 
     The score is the root of the summed squared deviations from the peers, in standard deviations; ordinary
     loans score about 2. `deviation` is the one of `main_reason`, negative where the measure is too low.
     """
-    checks = _checks()
-    applications = with_occupation(loan_attributes(loans, *_INPUTS), spread_by="id")
-    measured = [
-        F.struct(F.lit(number), peers, F.floor(measure * _STEPS_PER_UNIT)).cast(_MEASURE_TYPE)
-        for number, (measure, peers) in enumerate(checks.values())
-    ]
-    shown = ["id", "occupation", "annual_inc", "loan_amnt", "fico_range_low", "dti"]
-    measures = applications.select(*shown, F.inline(F.array(*measured)))
-    deviation = (F.col("measure") - F.col("usual")) / F.col("spread")
-    return (
-        lookup(measures, _baselines(measures.where(F.isnotnull("measure"))), ["check", "peers"], spread_by="id")
-        .withColumn("deviation", deviation)
-        .groupBy(*shown)
-        .agg(
-            F.sqrt(F.zeroifnull(F.sum(F.col("deviation") ** 2))).alias("anomaly_score"),
-            F.max(F.when(F.isnotnull("deviation"), F.struct(F.abs("deviation"), "check", "deviation"))).alias("worst"),
-        )
-        .select(
-            "id",
-            "anomaly_score",
-            (F.col("anomaly_score") >= alert_score).alias("is_anomaly"),
-            pick(list(checks), "worst.check").alias("main_reason"),
-            "worst.deviation",
-            *shown[1:],
-        )
+    measured = _measured(loans)
+    baselines = _baselines(measured)
+    score, worst = F.sqrt(sum(F.zeroifnull(check) ** 2 for check in PEERS)), F.greatest(*map(_finding, PEERS))
+    return measured.withColumns({check: _deviation(check, baselines) for check in PEERS}).select(
+        "id",
+        score.alias("anomaly_score"),
+        (score >= alert_score).alias("is_anomaly"),
+        worst["check"].alias("main_reason"),
+        worst["deviation"].alias("deviation"),
+        "occupation",
+        *_SHOWN,
     )

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditmill.operators.skew import is_crowded
 from creditmill.workspace import checkpointed
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -57,3 +58,15 @@ def narrow_to_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     ids = wanted.select("id")
     return rows.join(F.broadcast(ids), "id", "left_semi") if fits_broadcast(ids) else rows
+
+
+def narrow_by_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Like `narrow_to_ids`, for callers whose next steps cost more than a shuffle of all rows.
+
+    A list too long to broadcast is joined by a shuffle. Only the rows of crowded loans then stay unchecked.
+    """
+    ids = wanted.select("id")
+    if fits_broadcast(ids):
+        return rows.join(F.broadcast(ids), "id", "left_semi")
+    crowded = is_crowded(rows)
+    return rows.where(~crowded).join(ids, "id", "left_semi").unionByName(rows.where(crowded))

@@ -7,14 +7,9 @@ from creditmill.functions.money import amount
 from creditmill.functions.months import month_number
 from creditmill.functions.status import Stage, stage_of, status_in
 from creditmill.operators.joins import fits_broadcast
+from creditmill.operators.skew import is_crowded
 from creditmill.workspace import checkpointed
 
-# A loan is crowded if this many of its rows turn up in a sample of the feed: about 20,000 rows in all.
-SAMPLE_SHARE, CROWDED_SAMPLE_ROWS = 0.001, 20
-
-# With more crowded loans than this, all loans are treated as crowded.
-MAX_LISTED_LOANS = 1000
-
 
 def _classified(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumns({"month": month_number("snapshot_date"), "stage": stage_of()})
@@ -27,13 +22,6 @@ def _one_per_month(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id", "month").agg(*[F.expr(f"max_by({name}, record_id) AS {name}") for name in carried])
 
 
-def _is_crowded(snapshots: DataFrame) -> Column:
-    """Whether a row's loan has too many rows for one task. The answer affects only speed, never a result."""
-    hits = snapshots.select("id").sample(SAMPLE_SHARE, seed=0).groupBy("id").count()
-    crowded = hits.where(F.col("count") >= CROWDED_SAMPLE_ROWS).orderBy("id").take(MAX_LISTED_LOANS + 1)
-    return F.col("id").isin([row.id for row in crowded]) if len(crowded) <= MAX_LISTED_LOANS else F.lit(True)
-
-
 def month_end_states(snapshots: DataFrame) -> DataFrame:
     """One row per `id` and `month` number, from the greatest `record_id`, with its `stage` and `balance`."""
     return _one_per_month(_classified(snapshots)).withColumn("balance", amount("out_prncp"))
@@ -56,7 +44,7 @@ def loan_histories(snapshots: DataFrame, only: DataFrame | None = None) -> DataF
     shuffle. The rare loans that are swamped with repeats or corrections would overload their task, so all
     tasks together first cut those down to one row per month.
     """
-    rows, crowded = _classified(snapshots), _is_crowded(snapshots)
+    rows, crowded = _classified(snapshots), is_crowded(snapshots)
     rows = rows.where(~crowded).unionByName(_one_per_month(rows.where(crowded)))
     if only is not None:
         rows = rows.join(F.broadcast(only) if fits_broadcast(only) else only, "id")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from creditmill.functions.columns import array_of, pick
 from creditmill.operators.ordering import with_previous
-from creditmill.schemas import VERSION
+from creditmill.operators.skew import is_crowded
+from creditmill.schemas import LOAN_BOOK, VERSION
 
 TRACKED_COLUMNS = ("loan_status", "pymnt_plan", "issue_d", "term", "grade", "emp_title", "zip_code", "addr_state")
 
@@ -32,19 +33,23 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return latest(versions, "id", list(VERSION))
 
 
-def as_first_versions(book: DataFrame) -> DataFrame:
-    """The book with null version columns, which order before those of every update."""
-    return book.withColumns({name: F.lit(None).cast(kind) for name, kind in VERSION.items()})
+def all_versions(book: DataFrame, updates: DataFrame | None = None) -> DataFrame:
+    """The book and any updates in one table. The book's null version columns order before every update's."""
+    first = book.selectExpr(*LOAN_BOOK, *[f"CAST(NULL AS {kind}) AS {name}" for name, kind in VERSION.items()])
+    return first if updates is None else first.union(updates.selectExpr(*first.columns))
 
 
 def change_log(book: DataFrame, updates: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
-    """One row per update and tracked text column that differs from the loan's version just before it."""
-    columns = ["id", *VERSION, "_batch_id", array_of(tracked).alias("new")]
-    updated_loans = without_copies(book, "id").join(updates.select("id").distinct(), "id")
-    originals = as_first_versions(updated_loans).select(*columns)
-    versions = originals.union(without_copies(updates, "update_id").select(*columns))
+    """One row per update and tracked text column that differs from the loan's version just before it.
+
+    Copies of a version lie next to each other and differ in nothing, so they add no rows.
+    """
+    versions = all_versions(book, updates).select("id", *VERSION, "_batch_id", array_of(tracked).alias("new"))
+    crowded = is_crowded(versions)
+    ordinary = versions.where(~crowded).withColumn("old", F.lag("new").over(Window.partitionBy("id").orderBy(*VERSION)))
+    sliced = with_previous(versions.where(crowded).distinct(), "old", "new", group=["id"], order=list(VERSION))
     return (
-        with_previous(versions, "old", "new", group=["id"], order=list(VERSION))
+        ordinary.unionByName(sliced)
         .where(F.col("old").isNotNull())
         .select("*", F.posexplode(F.arrays_zip("old", "new")).alias("position", "pair"))
         .where(~F.col("pair.old").eqNullSafe(F.col("pair.new")))

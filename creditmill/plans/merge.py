@@ -12,7 +12,7 @@ from creditmill.operators.cleaning import to_silver
 from creditmill.operators.ingestion import Batch, with_issue_year
 from creditmill.operators.joins import narrow_to_ids
 from creditmill.operators.shaping import summed_together
-from creditmill.operators.versions import as_first_versions, latest_versions
+from creditmill.operators.versions import all_versions, latest_versions
 from creditmill.schemas import LOAN_BOOK, VERSION
 from creditmill.sources.layers import clustered_by_year, open_layer
 from creditmill.sources.stored import StoredTable
@@ -34,16 +34,11 @@ def _open(spark: SparkSession, path: str) -> StoredTable:
     return table
 
 
-def _all_versions(book: DataFrame, updates: DataFrame | None) -> DataFrame:
-    first = as_first_versions(book.selectExpr(*LOAN_BOOK))
-    return first if updates is None else first.union(updates.selectExpr(*first.columns))
-
-
 def start_merged_table(book: DataFrame, target: str, layer: str = "bronze", updates: DataFrame | None = None) -> None:
     """Replace the table at `target` with the newest version of each loan in the book and any `updates`."""
     if layer not in MERGED_LAYERS:
         raise ValueError(f"A merged table is {' or '.join(MERGED_LAYERS)}, not {layer}.")
-    loans = _in_form(latest_versions(_all_versions(book, updates)), layer)
+    loans = _in_form(latest_versions(all_versions(book, updates)), layer)
     open_layer(book.sparkSession, target).replace(clustered_by_year(loans), merged_layer=layer, withdrawn=[])
 
 
@@ -95,7 +90,7 @@ def roll_back_delivery(book: DataFrame, updates: DataFrame, target: str, source_
         .where(F.isnotnull("update_id") & (F.col("_source_file") == source_file))
         .selectExpr("id", "issue_year", "update_id AS withdrawn_update_id", "loan_status AS withdrawn_status")
     )
-    remaining = _all_versions(book, updates.where(~F.col("_source_file").isin(withdrawn)))
+    remaining = all_versions(book, updates.where(~F.col("_source_file").isin(withdrawn)))
     restored = checkpointed(latest_versions(narrow_to_ids(remaining, affected)).join(affected, "id", "left_semi"))
     replace_rows(table, affected, _in_form(restored, table.notes["merged_layer"]), ["id"])
     now_shown = restored.select(

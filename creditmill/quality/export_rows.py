@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from creditmill.functions.columns import count_filled, quoted
 from creditmill.functions.parsing import is_digits
 from creditmill.operators.ingestion import keep_loans
-from creditmill.operators.joins import narrow_to_ids
+from creditmill.operators.joins import narrow_by_join
 from creditmill.workspace import checkpointed
 
 
@@ -27,7 +27,7 @@ def duplicate_ids(export: DataFrame) -> DataFrame:
     disagrees = ", ".join(f"min(array({name})) != max(array({name}))" for name in map(quoted, compared))
     differing = F.filter(F.lit(compared), lambda _, position: F.col("disagrees")[position])
     return (
-        narrow_to_ids(loans, repeated)
+        narrow_by_join(loans, repeated)
         .groupBy(*map(quoted, export.columns))
         .agg(F.count("*").alias("_copies"))
         .groupBy("id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditmill.functions.money import HALF_A_CENT, amount
 from creditmill.functions.status import OPEN, normalized_status, status_in
-from creditmill.operators.joins import narrow_to_ids
+from creditmill.operators.joins import narrow_by_join
 from creditmill.operators.snapshots import latest_states
 from creditmill.workspace import checkpointed
 
@@ -43,7 +43,7 @@ def orphan_loan_ids(
         .drop("is_orphan")
     )
     return (
-        narrow_to_ids(references, orphans)
+        narrow_by_join(references, orphans)
         .groupBy("source_table", "id")
         .agg(F.count_distinct("record").alias("records"))
         .join(orphans, "id")

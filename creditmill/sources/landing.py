@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmill.functions.csv_text import field_value, header_positions, is_blank, split_line
+from creditmill.functions.csv_text import field_values, header_positions, is_blank
 from creditmill.operators.joins import lookup
 from creditmill.operators.ordering import with_running_total
 from creditmill.sources.filesystem import Folder, literal_path
@@ -67,11 +67,11 @@ def read_deliveries(
         _delivery_name(landing, "file").alias("file_name"),
         header_positions("header", columns).alias("positions"),
     )
-    values = [field_value(F.expr(f"get(fields, positions[{at}])")).alias(name) for at, name in enumerate(columns)]
+    # Unquoting each column by an expression of its own would generate a method too long for the JVM to compile.
     rows = (
         lookup(lines.select("file", "line").where(~is_blank("line")), layouts, ["file"], spread_by="line")
-        .withColumn("fields", split_line("line"))
-        .select(*values, "file_name")
+        .withColumn("values", field_values("line", "positions"))
+        .select(*[F.col("values")[at].alias(name) for at, name in enumerate(columns)], "file_name")
     )
     return rows, headers.where(~is_blank("header")).count()
 

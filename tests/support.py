@@ -138,5 +138,5 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
     ):
         patches.setattr("creditmill.operators.joins.BROADCAST_LIMIT_BYTES", -1)
-        patches.setattr("creditmill.operators.snapshots.SAMPLE_SHARE", 1.0)
+        patches.setattr("creditmill.operators.skew.SAMPLE_SHARE", 1.0)
         yield

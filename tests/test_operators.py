@@ -106,7 +106,7 @@ def test_a_correction_replaces_its_month_even_with_nulls(spark):
 def test_histories_hold_the_month_end_states_whichever_loans_are_crowded(
     spark, messy_dir, as_if_large, monkeypatch, listed_loans
 ):
-    monkeypatch.setattr("creditmill.operators.snapshots.MAX_LISTED_LOANS", listed_loans)
+    monkeypatch.setattr("creditmill.operators.skew.MAX_LISTED_LOANS", listed_loans)
     feed, columns = loan_snapshots(spark, messy_dir), ("id", "month", "record_id", "stage", "balance")
     assert tuples(loan_histories(feed), *columns) == tuples(month_end_states(feed), *columns)
 
