@@ -1,8 +1,8 @@
-"""How well collections work: what is paid of what is due, and whether cures last."""
+"""Collections: whom to call first, what is paid of what is due, and whether cures last."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmill.functions.money import amount, finite, ratio
@@ -12,12 +12,47 @@ from creditmill.metrics.measures import loan_count
 from creditmill.operators.snapshots import (
     in_previous_month,
     last_month,
+    latest_states,
     loan_attributes,
     loan_histories,
     loans_ever_in,
     monthly_moves,
     next_month_in,
 )
+from creditmill.workspace import checkpointed
+
+ACTIVE_PLAN = "ACTIVE"
+
+
+def collections_worklist(snapshots: DataFrame, plans: DataFrame, per_area: int = 20) -> DataFrame:
+    """Each postal area's most urgent overdue loans of the latest month: worst bucket, then largest balance.
+
+    Borrowers on an active hardship plan are spared.
+    """
+    relieved = plans.where(F.col("hardship_status") == ACTIVE_PLAN).select("id").distinct()
+    urgency = Window.partitionBy("zip_code").orderBy(F.desc("stage"), F.desc("balance"), "id")
+    # Spark keeps only each task's own top rows for the shuffle, so a huge area stays cheap.
+    queue = checkpointed(
+        latest_states(snapshots)
+        .where(F.col("stage").isin(*OVERDUE))
+        .join(relieved, "id", "left_anti")
+        .select("zip_code", F.row_number().over(urgency).alias("queue_position"), "id", "stage", "balance")
+        .where(F.col("queue_position") <= per_area)
+    )
+    arrears = (
+        loan_histories(snapshots, only=queue.select("id"))
+        .where(F.col("stage").isin(*OVERDUE))
+        .groupBy("id")
+        .agg(F.count("*").alias("overdue_months"))
+    )
+    return queue.join(arrears, "id").select(
+        "zip_code",
+        "queue_position",
+        "id",
+        bucket_label("stage").alias("delinquency_bucket"),
+        "balance",
+        "overdue_months",
+    )
 
 
 def collection_efficiency(loans: DataFrame, snapshots: DataFrame) -> DataFrame:

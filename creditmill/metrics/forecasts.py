@@ -4,7 +4,7 @@ The feed is reduced to move counts per segment first. What is left of a segment
 row, so the chains are solved by column expressions, all segments at once and without a loop of jobs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from creditmill.operators.snapshots import (
 LOSS_HORIZON_MONTHS = 12
 
 
-def _per_stage(stages: Sequence[Stage], entry) -> Column:
+def _per_stage(stages: Sequence[Stage], entry: Callable[..., Column]) -> Column:
     return F.transform(F.lit(list(stages)), entry)
 
 

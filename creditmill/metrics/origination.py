@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditmill.functions.divergence import divergence
 from creditmill.functions.money import ratio, total
 from creditmill.functions.months import month_number, month_start
 from creditmill.metrics.measures import loan_count
@@ -13,9 +14,6 @@ from creditmill.operators.shaping import by_dimension, fill_steps
 MIX_DIMENSIONS = ("grade", "purpose", "addr_state")
 DRIFT_DIMENSIONS = (*MIX_DIMENSIONS, "term_months")
 
-# Rows added to every segment so that one missing from a year still has a logarithm.
-_SMOOTHING = 0.5
-
 
 def _dated(loans: DataFrame) -> DataFrame:
     return loans.where(F.col("issue_d_parsed").isNotNull())
@@ -70,18 +68,13 @@ def origination_mix_drift(loans: DataFrame, dimensions: Sequence[str] = DRIFT_DI
             F.sum(F.when(is_own_year, 0).otherwise(F.col("loans"))).alias("before"),
         )
     )
-    # Both sets of shares add up to 1, so the yearly totals cancel out of the logarithm. The index is then
-    # the difference of two weighted means of it, and needs no second pass to learn those totals.
-    now, before = F.col("now") + _SMOOTHING, F.col("before") + _SMOOTHING
-    change = F.log(now / before)
-    index = F.sum(now * change) / F.sum(now) - F.sum(before * change) / F.sum(before)
     return (
         paired.groupBy("dimension", "vintage_year")
         .agg(
             F.count("*").alias("segments"),
             F.sum("now").alias("loans"),
             F.sum("before").alias("previous_loans"),
-            F.greatest(index, F.lit(0.0)).alias("stability_index"),
+            divergence("now", "before").alias("stability_index"),
         )
         .where((F.col("loans") > 0) & (F.col("previous_loans") > 0))
     )

@@ -9,6 +9,7 @@ from creditmill.metrics import (
     cash_flows,
     collecting,
     forecasts,
+    hardship,
     origination,
     portfolio,
     recoveries,
@@ -104,6 +105,11 @@ def vintage_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintages.vintage_loss_curve(_silver(spark, data_dir))
 
 
+def vintage_loss_projection(spark: SparkSession, data_dir: str, reporting_month: date = BOOK_MONTH) -> DataFrame:
+    """What each vintage year and term will have lost in the end, if it ages like the older ones."""
+    return vintages.vintage_loss_projection(_silver(spark, data_dir), reporting_month)
+
+
 def early_default_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans that stopped paying in their first six months, by vintage year and income verification."""
     return vintages.early_default_rate(_silver(spark, data_dir))
@@ -207,13 +213,18 @@ def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hardship_outcomes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The hardship fact table: how each loan stood before its relief plan and after."""
-    facts = servicing.hardship_outcomes(hardship_plans(spark, data_dir), loan_snapshots(spark, data_dir))
+    facts = hardship.hardship_outcomes(hardship_plans(spark, data_dir), loan_snapshots(spark, data_dir))
     return store(facts, target or run_folder(spark, "hardship-outcomes"))
 
 
+def hardship_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge-offs after each kind of relief plan, against equally overdue loans without one."""
+    return hardship.hardship_effect(hardship_plans(spark, data_dir), loan_snapshots(spark, data_dir))
+
+
 def collections_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most urgent overdue loans of each postal area."""
-    return servicing.collections_worklist(loan_snapshots(spark, data_dir), hardship_plans(spark, data_dir))
+    return collecting.collections_worklist(loan_snapshots(spark, data_dir), hardship_plans(spark, data_dir))
 
 
 def collection_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,11 @@
-"""Loan by loan: status periods, spells of delinquency, hardship relief and the collectors' queue."""
+"""Loan by loan: the periods of each status, and spells of delinquency."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmill.functions.months import month_number, month_start
-from creditmill.functions.parsing import parse_month
+from creditmill.functions.months import month_start
 from creditmill.functions.status import OVERDUE, Stage, bucket_label, normalized_status, stage_label
-from creditmill.operators.joins import salted_join
-from creditmill.operators.snapshots import (
-    in_next_month,
-    last_month,
-    latest_states,
-    loan_histories,
-    loan_ids,
-    loans_ever_in,
-    month_by_month,
-)
-from creditmill.workspace import checkpointed
-
-ACTIVE_PLAN = "ACTIVE"
-FOLLOW_UP_MONTHS = 6
+from creditmill.operators.snapshots import in_next_month, loan_histories, loans_ever_in, month_by_month
 
 
 def status_history(snapshots: DataFrame) -> DataFrame:
@@ -73,65 +59,3 @@ def delinquency_episodes(snapshots: DataFrame) -> DataFrame:
     )
     episode_no = F.row_number().over(Window.partitionBy("id").orderBy("run"))
     return episodes.withColumn("run", episode_no).withColumnRenamed("run", "episode_no")
-
-
-def hardship_outcomes(plans: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Per hardship plan, where its loan stood at the start and six months on, and when it was charged off."""
-    # A history is short, but one loan may have any number of plans, so those are spread by a salt.
-    histories = (
-        loan_histories(snapshots, only=loan_ids(plans))
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("month", "stage", "out_prncp"))).alias("history"))
-    )
-    started = plans.dropDuplicates(["hardship_id"]).select(
-        "hardship_id", "id", "hardship_reason", parse_month("hardship_start_date").alias("start_month")
-    )
-    start = F.col("start")
-    follow_up = start + FOLLOW_UP_MONTHS
-    at_start = F.try_element_at(F.filter("history", lambda state: state["month"] <= start), F.lit(-1))
-    at_follow_up = F.try_element_at(F.filter("history", lambda state: state["month"] <= follow_up), F.lit(-1))
-    charge_offs = F.filter(
-        "history", lambda state: (state["month"] >= start) & (state["stage"] == Stage.CHARGED_OFF)
-    )
-    return (
-        salted_join(started, histories, ["id"], spread_by="hardship_id")
-        .withColumn("start", month_number("start_month"))
-        .select(
-            *started.columns,
-            bucket_label(at_start["stage"]).alias("bucket_at_start"),
-            at_start["out_prncp"].alias("balance_at_start"),
-            F.when(follow_up <= last_month(snapshots), bucket_label(at_follow_up["stage"])).alias("bucket_after_6m"),
-            (F.get(charge_offs, 0)["month"] - start).alias("months_to_charge_off"),
-        )
-    )
-
-
-def collections_worklist(snapshots: DataFrame, plans: DataFrame, per_area: int = 20) -> DataFrame:
-    """Each postal area's most urgent overdue loans of the latest month: worst bucket, then largest balance.
-
-    Borrowers on an active hardship plan are spared.
-    """
-    relieved = plans.where(F.col("hardship_status") == ACTIVE_PLAN).select("id").distinct()
-    urgency = Window.partitionBy("zip_code").orderBy(F.desc("stage"), F.desc("balance"), "id")
-    # Spark keeps only each task's own top rows for the shuffle, so a huge area stays cheap.
-    queue = checkpointed(
-        latest_states(snapshots)
-        .where(F.col("stage").isin(*OVERDUE))
-        .join(relieved, "id", "left_anti")
-        .select("zip_code", F.row_number().over(urgency).alias("queue_position"), "id", "stage", "balance")
-        .where(F.col("queue_position") <= per_area)
-    )
-    arrears = (
-        loan_histories(snapshots, only=queue.select("id"))
-        .where(F.col("stage").isin(*OVERDUE))
-        .groupBy("id")
-        .agg(F.count("*").alias("overdue_months"))
-    )
-    return queue.join(arrears, "id").select(
-        "zip_code",
-        "queue_position",
-        "id",
-        bucket_label("stage").alias("delinquency_bucket"),
-        "balance",
-        "overdue_months",
-    )

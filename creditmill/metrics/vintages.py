@@ -4,6 +4,7 @@ The book has no charge-off date, so there a loan's age is the time from issue to
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,9 @@ from creditmill.operators.snapshots import (
 AGE = "months_on_book"
 AGE_BAND_MONTHS = 6
 
+# Months from a loan's last payment until its charge-off shows in the book.
+CHARGE_OFF_DELAY = 5
+
 
 def _with_age(loans: DataFrame) -> DataFrame:
     age = F.greatest(months_from("issue_d_parsed", "last_pymnt_d_parsed"), F.lit(0))
@@ -85,6 +89,37 @@ def vintage_loss_curve(loans: DataFrame) -> DataFrame:
     )
 
 
+def vintage_loss_projection(loans: DataFrame, reporting_month: date) -> DataFrame:
+    """Principal lost so far per vintage year and term, plus what is to come at the ages not yet observed.
+
+    This is the additive chain-ladder method: at each such age a cohort loses the same share of what it was
+    lent as all cohorts of its term did that have been observed at that age. Ages beyond the term count as
+    its last month, or a few loans with mistyped years would set the rates of those ages for everyone.
+    """
+    pool, age = ["vintage_year", "term_months"], F.col(AGE)
+    observed = months_from("issue_d_parsed", F.lit(reporting_month)) - CHARGE_OFF_DELAY
+    known_until = F.least(F.greatest(observed, F.lit(-1)), "term_months")
+    # An amount lent is entered at its cohort's last observed age, and a loss at the age when it happened.
+    entries = F.stack(F.lit(2), "known_until", "lent", F.lit(0.0), F.least(age, "known_until"), F.lit(0.0), "lost")
+    oldest_first = Window.partitionBy("term_months").orderBy(age.desc())
+    rate_to_come = F.sum("rate").over(oldest_first.rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        _with_age(loans)
+        .groupBy(F.year("issue_d_parsed").alias("vintage_year"), "term_months", known_until.alias("known_until"), age)
+        .agg(total("funded_amnt").alias("lent"), total(exposure(), is_charged_off()).alias("lost"))
+        .select(*pool, entries.alias(AGE, "lent", "lost"))
+        .withColumn("rate", ratio("lost", F.sum("lent").over(oldest_first)))
+        .withColumn("to_come", F.col("lent") * F.zeroifnull(rate_to_come))
+        .groupBy(*pool)
+        .agg(
+            F.sum("lent").alias("funded"),
+            F.sum("lost").alias("loss_to_date"),
+            F.sum(F.col("lost") + F.col("to_come")).alias("projected_loss"),
+        )
+        .withColumn("projected_loss_rate", ratio("projected_loss", "funded"))
+    )
+
+
 def early_default_rate(loans: DataFrame, months: int = 6, by: Sequence[str] = ("verification_status",)) -> DataFrame:
     """Per vintage year, the loans that stopped paying for good in their first months: a sign of fraud.
 

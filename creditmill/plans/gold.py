@@ -1,6 +1,5 @@
 """Publishing the dashboard's tables from stored silver."""
 
-import logging
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,6 @@ from creditmill.schemas import SILVER
 from creditmill.sources.layers import read_layer
 from creditmill.sources.stored import StoredTable
 
-log = logging.getLogger(__name__)
-
 GOLD_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "portfolio_summary": portfolio.portfolio_summary,
     "portfolio_cube": portfolio.portfolio_cube,
@@ -42,4 +39,3 @@ def publish_gold(
     silver = read_layer(spark, source, SILVER, table_format=source_format)
     for name in tables:
         StoredTable(spark, f"{target}/{name}").replace(GOLD_TABLES[name](silver))
-        log.info("Published %s/%s.", target, name)

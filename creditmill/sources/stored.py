@@ -12,6 +12,7 @@ A table is meant to have one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -26,6 +27,8 @@ from creditmill.functions.parsing import UNKNOWN_YEAR
 from creditmill.session import with_defaults
 from creditmill.sources.filesystem import Folder, literal_path
 
+log = logging.getLogger(__name__)
+
 _VERSIONS = "_versions"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -95,12 +98,12 @@ class StoredTable:
         if not self.exists:
             raise FileNotFoundError(f"No table has been published at {self.path}.")
         schema = StructType.fromJson(self._version.schema)
-        return self._scan(self.spark.read.schema(schema), partitions).selectExpr(*map(quoted, schema.names))
+        return self._scan(schema, partitions, "parquet").selectExpr(*map(quoted, schema.names))
 
     def files(self) -> DataFrame:
         """One row per data file with its `path`, `length` and partition value. No file is opened."""
         schema = f"{_FILE_COLUMNS}, {self.partition_by} string" if self.partition_by else _FILE_COLUMNS
-        return self._scan(self.spark.read.schema(schema), None, "binaryFile").drop("content")
+        return self._scan(schema, None, "binaryFile").drop("content")
 
     def create(self, schema: StructType) -> None:
         """Publish an empty table unless there is one, so that readers need not wait for the first rows."""
@@ -145,6 +148,7 @@ class StoredTable:
         except FileExistsError as clash:
             raise ConcurrentWriteError(f"{self.path} was changed by another job.") from clash
         self._version = version
+        log.info("Published version %d of %s.", version.number, self.path)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced data and stopped writes. They can go once no job has the table open."""
@@ -155,14 +159,14 @@ class StoredTable:
             folders += [f"{load}/{name}" for name in self._root.names(load)]
         return sorted(f"{self.path}/{folder}" for folder in folders if folder not in used)
 
-    def _scan(self, reader, partitions: Collection[str] | None, file_format: str = "parquet") -> DataFrame:
+    def _scan(self, schema: StructType | str, partitions: Collection[str] | None, file_format: str) -> DataFrame:
         paths = [
             literal_path(f"{self.path}/{folder}")
             for folder in self._version.folders
             if partitions is None or _partition_of(folder) in partitions
         ]
         # Without this option Spark refuses partition folders that lie under different parents.
-        reader = reader.option("ignoreInvalidPartitionPaths", True)
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
         rows = reader.load(paths, file_format, basePath=self.path) if paths else reader.parquet()
         return self._respell(rows, _NUL_IN_PATHS, _NUL) if self.partition_by else rows
 

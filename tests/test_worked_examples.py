@@ -9,6 +9,7 @@ from creditmill.metrics import (
     cash_flows,
     collecting,
     forecasts,
+    hardship,
     portfolio,
     recoveries,
     roll_rates,
@@ -18,6 +19,8 @@ from creditmill.metrics import (
 )
 from creditmill.operators.cleaning import clean_loans
 from creditmill.profiling.missing import explore
+from creditmill.profiling.relevance import information_value
+from creditmill.schemas import HARDSHIP_PLANS
 from tests.support import book, frame, snapshots, tuples
 
 STATUSES = {
@@ -61,6 +64,38 @@ def test_a_vintage_curve_has_no_gaps_and_ends_with_its_oldest_loan(spark):
     assert tuples(curve, "months_on_book", "cumulative_rate") == [(0, 0.25), (1, 0.5), (2, 0.5), (3, 0.5)]
 
 
+def projected_losses(spark, *loans: tuple) -> dict[int, float]:
+    columns = ("issue_d", "last_pymnt_d", "loan_status", "funded_amnt")
+    rows = [dict(zip(columns, loan)) | {"term": " 36 months"} for loan in loans]
+    projection = vintages.vintage_loss_projection(clean_loans(book(spark, *rows)), date(2018, 12, 1))
+    return dict(tuples(projection, "vintage_year", "projected_loss"))
+
+
+def test_a_young_vintage_is_completed_with_the_later_losses_of_an_old_one(spark):
+    assert projected_losses(
+        spark,
+        ("Jan-2016", "Mar-2016", "Charged Off", 50),
+        ("Jan-2016", "Sep-2017", "Charged Off", 100),
+        ("Jan-2016", "Dec-2018", "Fully Paid", 850),
+        ("Jan-2018", "Dec-2018", "Current", 2000),
+    ) == {2016: 150, 2018: 200}
+
+
+def test_a_loss_with_a_mistyped_issue_year_is_shared_by_all_matured_loans(spark):
+    assert projected_losses(
+        spark,
+        ("Jan-1916", "Mar-2016", "Charged Off", 10),
+        ("Jan-2012", "Jan-2015", "Fully Paid", 990),
+        ("Jan-2018", "Dec-2018", "Current", 2000),
+    ) == {1916: 10, 2012: 0, 2018: 20}
+
+
+def test_a_relief_plan_is_compared_with_loans_that_were_as_overdue(spark):
+    plans = frame(spark, HARDSHIP_PLANS, [{"hardship_id": 1, "id": "0", "hardship_start_date": "Jan-2018"}] * 2)
+    effect = hardship.hardship_effect(plans, histories(spark, "dc", "dx", "dd", "ex"), months=1)
+    assert tuples(effect, "delinquency_bucket", "plans", "charge_off_rate", "peer_rate") == [("default", 1, 0, 0.5)]
+
+
 def test_roll_rates_are_shares_of_the_opening_bucket(spark):
     matrix = roll_rates.roll_rate_matrix(histories(spark, "cc", "cp", "ce", "c?", "e e"))
     assert tuples(matrix, "to_bucket", "loan_rate") == [("current", 0.5), ("late_early", 0.25), ("unknown", 0.25)]
@@ -150,3 +185,13 @@ def test_a_column_gets_the_narrowest_type_that_fits_all_its_values(spark):
         (2, "boolean_cased", 50),
         (3, "int_edges", 0),
     ]
+
+
+def test_information_value_finds_the_column_that_gives_the_outcome_away(spark):
+    rows = [(STATUSES["xp"[n % 2]], "xp"[n % 2], str(n // 2 % 10), f"page {n}") for n in range(200)]
+    loans = frame(spark, dict.fromkeys(["loan_status", "leak", "unrelated", "unique"], "string"), rows)
+    assert tuples(information_value(loans, loans.columns[1:])) == [
+        ("leak", 2, pytest.approx(2 * 100 / 101 * math.log(201))),
+        ("unique", 1, 0),
+        ("unrelated", 10, 0),
+    ]
