@@ -89,6 +89,9 @@ LINKING_WORDS = ("of", "for", "at", "in", "de")
 _SPELLING_LENGTHS = (2, 40)
 _DOMINANCE = 5
 
+# One slip befalls at most this many loans plus this share of the word's. A commoner neighbour is a real word.
+_SLIP_LOANS, _SLIP_SHARE = 5, 0.03
+
 # A head needs this many loans, and this share of the book, to be an occupation of its own.
 MIN_LOANS, MIN_SHARE = 3, 0.0001
 
@@ -121,7 +124,8 @@ def occupations_of_heads(heads: DataFrame) -> DataFrame:
     """The `occupation` of each `head`, given the number of `loans` per head."""
     heads = checkpointed(heads)
     commonest = F.max(F.struct("loans", "head")).over(Window.partitionBy("key"))
-    is_misspelt = F.col("neighbour.loans") >= F.col("loans") * _DOMINANCE
+    rival = F.col("neighbour.loans")
+    is_misspelt = F.col("loans") <= F.least(rival / _DOMINANCE, _SLIP_LOANS + rival * _SLIP_SHARE)
     spelled = (
         heads.withColumn("key", F.explode(_spelling_keys(F.col("head"))))
         .withColumn("neighbour", commonest)

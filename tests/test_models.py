@@ -142,8 +142,8 @@ def test_job_titles_are_grouped_despite_typos_ranks_and_abbreviations(spark):
     # The titles and the firm are made up.
     groups = {
         "manager": ["Manager"] * 10 + ["Sr. Mgr", " MANAGER  II", "Manger", "Mnaager", "manager of sales", "Manage r"],
-        "baker": ["Baker"] * 6,
-        "banker": ["Banker"] * 4,
+        "baker": ["Baker"] * 200 + ["Bakre"] * 6,
+        "banker": ["Banker"] * 30,
         "(employer name)": ["Quillby Haulage, Ltd"],
         "(not given)": [None, "", "n/a", "null", "123"],
         "(other)": ["Falconer"],

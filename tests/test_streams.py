@@ -110,10 +110,9 @@ def test_live_risk_follows_each_loans_newest_snapshot(spark, deliver, target, st
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     feed = export_feed(spark, f"{tmp_path}/landing", list(schemas.DECLARED))
+    write_csv(tmp_path / "landing/a.csv", [{"id": "1"}])
     query = start_bronze_ingest(feed, f"{tmp_path}/bronze", f"{tmp_path}/rejects", f"{tmp_path}/checkpoint", "1 second")
     try:
-        write_csv(tmp_path / "landing/_upload.csv", [{"id": "1"}])
-        (tmp_path / "landing/_upload.csv").rename(tmp_path / "landing/a.csv")
         query.processAllAvailable()
         assert query.isActive
         assert tuples(read_table(spark, f"{tmp_path}/bronze"), "id") == [("1",)]
