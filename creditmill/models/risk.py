@@ -181,6 +181,7 @@ def recovery_model(loans: DataFrame, target: str) -> DataFrame:
     ).withColumn("data_role", _data_role("recovered_share", _is_fifth_id()))
     # Waiting counts from the newest charge-offs. Unlike a maximum, a percentile ignores a few mistyped years.
     newest = troubled.where(F.col("data_role") == "train").select(F.percentile("last_paid", 0.99)).scalar()
+    # For overdue loans the wait is null, which `least` skips: they stand at the end of every bend.
     examples = (
         troubled.withColumn("waited", newest - F.col("last_paid"))
         .withColumns({f"waited_up_to_{bend}": F.least("waited", F.lit(bend)) for bend in _RECOVERY_BENDS})

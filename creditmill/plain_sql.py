@@ -28,7 +28,10 @@ def with_shared_parts(statement: str) -> str:
     return f"WITH {parts}\nSELECT * FROM (\n{statement}\n)" if parts else statement
 
 
-def plain_sql(report: Callable) -> str | None:
-    """The self-contained statement for a report function, or None if SQL cannot state its result."""
-    file = Path(inspect.getfile(report)).parent / "sql" / f"{report.__name__}.sql"
+def plain_sql(report: Callable, name: str | None = None) -> str | None:
+    """The self-contained statement for a report function, or None if SQL cannot state its result.
+
+    `name` picks another statement from the same folder, such as one for the exact part of an estimate.
+    """
+    file = Path(inspect.getfile(report)).parent / "sql" / f"{name or report.__name__}.sql"
     return with_shared_parts(file.read_text()) if file.exists() else None

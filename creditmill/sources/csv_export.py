@@ -21,8 +21,8 @@ def read_export(
 ) -> DataFrame:
     """Read a file, folder or glob of files that share one header. Empty fields are null.
 
-    `multi_line` keeps quoted line breaks inside their record. It costs nothing for gzip, which is read
-    one file per task anyway; turn it off to let several tasks share a large uncompressed file.
+    `multi_line` keeps quoted line breaks inside their record. If the export has none, turn it off:
+    unused columns are then skipped while parsing, and several tasks can share a large uncompressed file.
     Columns are text unless `infer_types` is set, which takes one more pass over the files.
     """
     return spark.read.options(**READ_OPTIONS).csv(path, multiLine=multi_line, inferSchema=infer_types)

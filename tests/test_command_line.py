@@ -39,6 +39,11 @@ def test_help_lists_every_report(capsys):
     assert set(reports()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_report_dictionary_defines_every_report():
+    dictionary = (Path(__file__).parents[1] / "docs/reports.md").read_text()
+    assert [name for name in reports() if f"`{name}`" not in dictionary] == []
+
+
 def test_a_report_is_printed_or_written(spark, command, sample_dir, tmp_path):
     assert "late_early" in command(f"report bucket_flow {sample_dir}")
     command(f"report bucket_flow {sample_dir} --output @flow --output-format csv")

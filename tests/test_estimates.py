@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from creditmill.plain_sql import with_shared_parts
+from creditmill.plain_sql import plain_sql, with_shared_parts
 from creditmill.profiling import queries as profiling
 from creditmill.profiling import sketches
 from creditmill.quality.queries import stratified_audit_sample
@@ -83,14 +83,8 @@ def test_frequent_job_titles_among_more_titles_than_the_sketch_holds(spark):
 
 
 def test_rolling_loan_counts(spark, data_dir):
-    windows = """
-        SELECT m.addr_state, m.month, count(DISTINCT id) AS loans,
-            count(DISTINCT id) FILTER (loan_status IN ('Late (16-30 days)', 'Late (31-120 days)', 'Default')) AS late
-        FROM (SELECT DISTINCT addr_state, date_trunc('month', snapshot_date)::DATE AS month FROM loan_snapshots) AS m
-        JOIN loan_snapshots AS s ON s.addr_state IS NOT DISTINCT FROM m.addr_state
-            AND date_diff('month', s.snapshot_date, m.month) BETWEEN 0 AND 11
-        GROUP BY ALL"""
-    expected = {row[:2]: tuple(map(about, row[2:])) for row in exact(windows, data_dir)}
+    windows = run_sql(plain_sql(profiling.approx_rolling_delinquent_loans, "exact_rolling_delinquent_loans"), data_dir)
+    expected = {row[:2]: tuple(map(about, row[2:])) for row in zip(*windows.to_pydict().values())}
     found = profiling.approx_rolling_delinquent_loans(spark, data_dir).collect()
     assert {row[:2]: row[2:] for row in found} == expected
 

@@ -15,29 +15,16 @@ from creditmill.models.risk import charge_off_model, score_applications
 from creditmill.models.scorecard import Scorecard, fit_scorecard
 from creditmill.models.segments import TRAITS, borrower_clusters
 from creditmill.operators.cleaning import clean_loans
-from creditmill.plain_sql import with_shared_parts
+from creditmill.plain_sql import plain_sql, with_shared_parts
 from creditmill.schemas import DECLARED
 from creditmill.sources.stored import StoredTable, read_table
 from tests.support import assert_same_table, book, frame, run_sql, tuples
 
-# Per model, its rows without the estimate, which is the last column.
-MODEL_ROWS = {
-    models.charge_off_model: """
-        SELECT id, if(charged_off IS NULL, 'score', if(right(id, 1) IN ('0', '5'), 'test', 'train')) AS data_role,
-            charged_off
-        FROM (SELECT id, CASE WHEN loan_status LIKE '%Charged Off' THEN true
-            WHEN loan_status LIKE '%Fully Paid' THEN false END AS charged_off FROM exported_loans)""",
-    models.recovery_model: """
-        SELECT id, if(is_lost, if(right(id, 1) IN ('0', '5'), 'test', 'train'), 'score') AS data_role,
-            lent - repaid AS exposure, if(is_lost, least(greatest(regained / exposure, 0), 1), NULL) AS recovered_share
-        FROM book_loans WHERE delinquency_bucket NOT IN ('current', 'unknown') AND exposure > 0""",
-    models.cure_model: """
-        SELECT a.id, a.month AS report_month,
-            if(b.severity IS NULL, 'score',
-                if(a.month + INTERVAL 3 MONTH >= (SELECT max(month) FROM month_ends), 'test', 'train')) AS data_role,
-            b.severity = 1 AS cured
-        FROM month_ends AS a LEFT JOIN month_ends AS b ON b.id = a.id AND b.month = a.month + INTERVAL 1 MONTH
-        WHERE a.is_overdue""",
+# Per model, the statement for its rows without the estimate, which is the last column.
+OUTCOMES = {
+    models.charge_off_model: "charge_off_outcomes",
+    models.recovery_model: "recovery_outcomes",
+    models.cure_model: "cure_outcomes",
 }
 
 
@@ -51,11 +38,11 @@ def auc(outcomes: pd.Series, scores: pd.Series) -> float:
 
 
 @pytest.mark.parametrize("data_dir", ["messy", "empty"], indirect=True)
-@pytest.mark.parametrize("model", MODEL_ROWS, ids=lambda model: model.__name__)
+@pytest.mark.parametrize("model", OUTCOMES, ids=lambda model: model.__name__)
 def test_every_row_gets_its_role_and_an_estimate(spark, data_dir, model):
     scores = model(spark, data_dir)
     estimate = scores.columns[-1]
-    assert_same_table(scores.drop(estimate), run_sql(with_shared_parts(MODEL_ROWS[model]), data_dir))
+    assert_same_table(scores.drop(estimate), run_sql(plain_sql(model, OUTCOMES[model]), data_dir))
     assert all(0 <= value <= 1 for (value,) in tuples(scores, estimate))
 
 
@@ -127,10 +114,10 @@ def test_borrower_segments_are_compact(spark, sample_dir, tmp_path):
 
 @pytest.mark.parametrize("data_dir", ["messy", "empty"], indirect=True)
 def test_exactly_the_plausible_borrowers_get_a_segment(spark, data_dir):
-    plausible = " AND ".join(f"{name} BETWEEN {low} AND {high}" for name, (low, high) in TRAITS.items())
-    expected = f"SELECT id, coalesce({plausible}, false) AS usable, usable AS placed FROM book_loans"
-    found = models.borrower_clusters(spark, data_dir).selectExpr("id", "usable", "segment_no IS NOT NULL AS placed")
-    assert_same_table(found, run_sql(with_shared_parts(expected), data_dir))
+    found = models.borrower_clusters(spark, data_dir)
+    expected = run_sql(plain_sql(models.borrower_clusters, "usable_borrowers"), data_dir)
+    assert_same_table(found.drop("segment_no"), expected)
+    assert found.where("usable != isnotnull(segment_no)").isEmpty()
 
 
 def test_identical_borrowers_share_a_segment(spark, tmp_path):
