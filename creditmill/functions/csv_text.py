@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from creditmill.functions.columns import ColumnOrName, as_column
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
 _LINE_FIELD = rf',((?:"{_QUOTED_TEXT})?+[^,]*+)'
 _RECORD_FIELD = r',((?:[^,"]++|"[^"]*+"?+)*+)'
 
@@ -33,9 +34,13 @@ def split_record(record: ColumnOrName) -> Column:
 
 
 def field_value(raw_field: ColumnOrName) -> Column:
-    """A raw field without its enclosing quotes and with doubled ones made single; null if it is empty."""
+    """A raw field without its enclosing quotes and with doubled ones made single; null if it is empty.
+
+    Any text after the closing quote stays as it is.
+    """
     raw = as_column(raw_field)
-    unquoted = F.replace(F.regexp_replace(raw, f'^"({_QUOTED_TEXT})"?', "$1"), F.lit('""'), F.lit('"'))
+    inside, after = (F.regexp_extract(raw, _QUOTED_FIELD, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.when(raw.isin("", '"', '""'), None).when(raw.startswith('"'), unquoted).otherwise(raw)
 
 

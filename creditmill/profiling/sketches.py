@@ -3,39 +3,50 @@
 import math
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmill.functions.columns import quoted
 from creditmill.functions.money import amount
 from creditmill.functions.months import month_number, month_start
 from creditmill.functions.status import OVERDUE, status_in
-from creditmill.operators.shaping import column_name
+from creditmill.operators.shaping import column_name, per_column
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
 
 # Quantiles lie within 1 / this of the wanted rank.
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 500
 
 # Counts of frequent items are off by less than 0.03% of the rows with this many counters.
 _TRACKED_ITEMS = 10_000
 
+_MERGE_GROUPS = 512
+
+
+def _merge_group() -> Column:
+    """Group by this first, or the sketches of all tasks would meet in one: gigabytes for a large table."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
+
 
 def approx_distinct_profile(table: DataFrame) -> DataFrame:
     """Per column, its exact number of filled rows and about how many different values it has, null included."""
-    names = [quoted(name) for name in table.columns]
     # The sketch skips null and empty text, but not their hashes.
-    per_column = ", ".join(
-        f"struct(count({name}) AS non_null_count,"
-        f" hll_sketch_estimate(hll_sketch_agg(xxhash64({name}), {_REGISTER_BITS})) AS distinct_estimate)"
-        for name in names
+    sketches = ", ".join(
+        f"struct(count({name}) AS filled, hll_sketch_agg(xxhash64({name}), {_REGISTER_BITS}) AS sketch)"
+        for name in map(quoted, table.columns)
     )
-    return (
-        table.selectExpr(f"array({per_column}) AS counts")
-        .select(F.posexplode("counts").alias("position", "counts"))
-        .select(column_name(table.columns), "counts.*")
+    parts = (
+        table.groupBy(_merge_group())
+        .agg(F.expr(f"array({sketches}) AS parts"))
+        .select(F.posexplode("parts").alias("position", "part"))
     )
+    return per_column(
+        parts,
+        table.columns,
+        F.zeroifnull(F.sum("part.filled")).alias("non_null_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("part.sketch")).alias("distinct_estimate"),
+    ).select(column_name(table.columns), "non_null_count", "distinct_estimate")
 
 
 def approx_balance_quantiles(snapshots: DataFrame, area: str = "zip_code") -> DataFrame:
@@ -57,14 +68,20 @@ def approx_balance_quantiles(snapshots: DataFrame, area: str = "zip_code") -> Da
 def approx_frequent_job_titles(loans: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The job titles, without regard to ASCII case and spacing, that about `min_share` of titled loans have."""
     title = F.trim(F.regexp_replace(F.translate("emp_title", ascii_uppercase, ascii_lowercase), r"\s+", " "))
-    frequent = F.call_function(
-        "approx_top_k", F.col("job_title"), F.lit(math.ceil(1 / min_share) + 1), F.lit(_TRACKED_ITEMS)
-    )
+    sketch = F.expr(f"approx_top_k_accumulate(job_title, {_TRACKED_ITEMS})")
+    candidates = math.ceil(1 / min_share) + 1
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_ITEMS}), {candidates})")
     # Empty titles are left out afterwards: a filter up front would make Spark tidy every title twice.
-    return (
+    parts = (
         loans.where(F.isnotnull("emp_title"))
         .select(title.alias("job_title"))
-        .agg(F.count_if(F.col("job_title") != "").alias("titled"), frequent.alias("frequent"))
+        .groupBy(_merge_group())
+        .agg(F.count_if(F.col("job_title") != "").alias("titled"), sketch.alias("sketch"))
+    )
+    # Without a grouping key, combining these sketches fails in any task that has none.
+    return (
+        parts.groupBy(F.lit("all"))
+        .agg(F.sum("titled").alias("titled"), frequent.alias("frequent"))
         .select("titled", F.inline("frequent").alias("job_title", "loans_estimate"))
         .where((F.col("job_title") != "") & (F.col("loans_estimate") >= F.col("titled") * min_share))
         .drop("titled")

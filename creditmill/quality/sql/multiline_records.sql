@@ -6,7 +6,9 @@ WITH body AS (
 ), records AS (
     SELECT file_name, first_line_no, names, count(*) AS line_count, list_transform(
         regexp_extract_all(',' || string_agg(line_text, chr(10) ORDER BY line_no), ',((?:[^,"]|"[^"]*"?)*)', 1),
-        lambda f: nullif(if(f LIKE '"%', replace(regexp_replace(f, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'), f), '')
+        lambda f: nullif(if(f LIKE '"%',
+            replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(f, '^"(?:[^"]|"")*"?', ''),
+            f), '')
     ) AS parts
     FROM (SELECT *, max(line_no) FILTER (starts) OVER (PARTITION BY file_name ORDER BY line_no) AS first_line_no
         FROM body)

@@ -2,7 +2,9 @@
 WITH split AS (
     SELECT *, list_transform(
         regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*[^,]*|[^,]*)', 1),
-        lambda f: nullif(if(f LIKE '"%', replace(regexp_replace(f, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'), f), '')
+        lambda f: nullif(if(f LIKE '"%',
+            replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(f, '^"(?:[^"]|"")*"?', ''),
+            f), '')
     ) AS fields
     FROM export_lines
 )
