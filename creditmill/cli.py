@@ -6,10 +6,12 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from creditmill import commands
 from creditmill.catalog import public_functions, reports
+from creditmill.errors import JobError
 from creditmill.session import build_session
 from creditmill.sources.csv_export import write_export
 
@@ -23,6 +25,9 @@ _ARGUMENT_FORMS = {
     list[str] | None: {"nargs": "+"},
 }
 
+# Wrong paths, arguments or data, for which the message says enough. Any other error shows its stack.
+_EXPLAINED_ERRORS = (AnalysisException, FileNotFoundError, JobError, ValueError)
+
 
 def _add_command(subcommands, name: str, function: Callable) -> None:
     """Parameters without a default become positional arguments, and the others options."""
@@ -84,4 +89,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     with build_session(f"creditmill {arguments.function.__name__}", dict(arguments.conf)) as spark:
-        run(spark, arguments)
+        try:
+            run(spark, arguments)
+        except _EXPLAINED_ERRORS as error:
+            raise SystemExit(f"creditmill: {error}") from error

@@ -133,7 +133,8 @@ def fit_scorecard(train: DataFrame, outcome: str, numbers: Sequence[str], catego
         strengths |= _number_terms(train, numbers, label - positive / rows, rows)
     if varies and categories:
         strengths |= _level_terms(train, categories, label - positive / rows, rows)
-    terms = heapq.nlargest(MAX_TERMS, strengths, key=strengths.get)
+    # Rounded, equal strengths stay equal whatever order the rows were added in, and the earlier column wins.
+    terms = heapq.nlargest(MAX_TERMS, strengths, key=lambda term: round(strengths[term], 9))
     if not terms:
         return Scorecard((Term("intercept", weight=math.log((positive + 1) / (rows - positive + 1))),))
     features = array_to_vector(F.expr(f"array({', '.join(term.sql() for term in terms)})"))

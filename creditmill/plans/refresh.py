@@ -6,6 +6,7 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from creditmill.errors import RowCountMismatch
 from creditmill.metrics.portfolio import portfolio_summary
 from creditmill.operators.ingestion import Batch
 from creditmill.plans.bronze import ingest_export
@@ -20,17 +21,13 @@ log = logging.getLogger(__name__)
 LAYERS = ("bronze", "silver", "gold")
 
 
-class RowCountMismatch(RuntimeError):
-    """The layers do not hold the same number of loans, so gold was not published."""
-
-
 def _publish_gold(spark: SparkSession, lake: str, built_from: str) -> None:
     bronze, silver, gold = (StoredTable(spark, f"{lake}/{layer}") for layer in LAYERS)
     summary = checkpointed(portfolio_summary(silver.read()))
     rows, loans = summary.agg(F.count("*"), F.zeroifnull(F.sum("loans"))).first()
     counts = {"bronze": bronze.notes["written_rows"], "silver": silver.notes["written_rows"], "gold": loans}
     if len(set(counts.values())) > 1:
-        raise RowCountMismatch(f"Loans per layer: {counts}")
+        raise RowCountMismatch(f"Gold was not published, because the layers hold different numbers of loans: {counts}")
     report = LoadReport(Batch().id, rows)
     gold.replace(summary, **asdict(report), built_from=built_from)
     report.logged(gold.path)

@@ -5,16 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditmill.errors import RequiredRulesBroken
 from creditmill.operators.ingestion import Batch
 from creditmill.operators.versions import without_copies
 from creditmill.quality.rules import check, gate, silver_rules, update_rules
 from creditmill.sources.stored import StoredTable, store
 
 
-class RequiredRulesBroken(RuntimeError):
-    """The table breaks rules that later jobs rely on."""
-
-
 def check_silver(loans: DataFrame, history: str, required: Collection[str] = ()) -> DataFrame:
     """Count the loans that break each rule, add that report to the table at `history`, and return it.
 
@@ -29,7 +26,7 @@ def check_silver(loans: DataFrame, history: str, required: Collection[str] = ())
         if unknown := set(required) - set(failed_rows):
             raise ValueError(f"Unknown rules {sorted(unknown)}; choose from {', '.join(sorted(failed_rows))}.")
         if broken := {name: failed_rows[name] for name in required if failed_rows[name]}:
-            raise RequiredRulesBroken(f"Failing rows per rule: {broken}")
+            raise RequiredRulesBroken(f"Rows that break required rules: {broken}")
     return report
 
 

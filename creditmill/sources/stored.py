@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditmill.errors import ConcurrentWriteError
 from creditmill.functions.columns import quoted
 from creditmill.functions.parsing import UNKNOWN_YEAR
 from creditmill.session import with_defaults
@@ -45,10 +46,6 @@ _REGULAR_PARTITION = f"^([0-9]+|{UNKNOWN_YEAR})$"
 _REWRITE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table after this one opened it. Nothing was published; run the job again."""
-
-
 @dataclass(frozen=True)
 class _Version:
     number: int = 0

@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 
 from creditmill import schemas
+from creditmill.errors import RowCountMismatch
 from creditmill.operators.ingestion import Batch
 from creditmill.plans.bronze import append_deliveries, ingest_export
 from creditmill.plans.gold import GOLD_TABLES, publish_gold
-from creditmill.plans.refresh import RowCountMismatch, refresh_lakehouse
+from creditmill.plans.refresh import refresh_lakehouse
 from creditmill.plans.silver import backfill_years, build_silver, cleaning_summary
 from creditmill.sources.stored import StoredTable, read_table
 from tests.support import tuples, write_csv

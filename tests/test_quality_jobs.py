@@ -5,11 +5,12 @@ import gzip
 import pytest
 
 from creditmill import schemas
+from creditmill.errors import RequiredRulesBroken
 from creditmill.operators.cleaning import clean_loans
 from creditmill.plain_sql import plain_sql
 from creditmill.quality import queries, rules
 from creditmill.quality.deliveries import multiline_records
-from creditmill.quality.gates import RequiredRulesBroken, check_silver, gate_updates
+from creditmill.quality.gates import check_silver, gate_updates
 from creditmill.sources.filesystem import Folder
 from creditmill.sources.inputs import export_lines, loan_updates
 from creditmill.sources.landing import read_lines

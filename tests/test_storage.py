@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from creditmill.errors import ConcurrentWriteError
 from creditmill.plans.compaction import compact
 from creditmill.sources.csv_export import read_export, write_export
-from creditmill.sources.stored import ConcurrentWriteError, StoredTable, clustered, read_table
+from creditmill.sources.stored import StoredTable, clustered, read_table
 from creditmill.sources.upserts import replace_rows
 from creditmill.workspace import checkpointed, shared_folder
 from tests.support import frame, tuples, write_csv
