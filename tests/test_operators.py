@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from creditmill.operators.ingestion import select_declared
-from creditmill.operators.joins import lookup, narrow_to_ids, salted_join
+from creditmill.operators.joins import lookup, narrow_by_join, narrow_to_ids, salted_join
 from creditmill.operators.ordering import with_previous, with_running_total
 from creditmill.operators.quantiles import histogram, percentile_position, values_at
 from creditmill.operators.shaping import fill_steps, with_grand_total
@@ -65,6 +65,11 @@ def test_narrowing_drops_rows_only_while_the_ids_can_be_broadcast(request, spark
     assert narrow_to_ids(rows, wanted) is rows
 
 
+def test_narrowing_by_a_shuffled_join_lets_only_crowded_loans_pass_unchecked(spark, as_if_large):
+    rows, wanted = frame(spark, {"id": "string"}, zip("aab" + "c" * 50)), frame(spark, {"id": "string"}, zip("a"))
+    assert Counter(row.id for row in narrow_by_join(rows, wanted).collect()) == {"a": 2, "c": 50}
+
+
 def test_running_totals_and_predecessors_carry_over_slices(as_if_large, skewed):
     whole = Window.partitionBy("key").orderBy("number")
     expected = skewed.withColumns({"sum": F.sum("number").over(whole), "before": F.lag("number").over(whole)})

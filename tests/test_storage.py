@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from creditmill.errors import ConcurrentWriteError
 from creditmill.plans.compaction import compact
+from creditmill.session import with_defaults
 from creditmill.sources.csv_export import read_export, write_export
 from creditmill.sources.stored import StoredTable, clustered, read_table
 from creditmill.sources.upserts import replace_rows
@@ -136,6 +137,13 @@ def test_files_with_another_column_order_stop_the_read(spark, tmp_path):
         read_export(spark, str(tmp_path)).collect()
 
 
+def test_a_jobs_defaults_yield_to_the_callers_settings_and_leave_no_trace(spark):
+    chosen, unchosen = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
+    with with_defaults(spark, {chosen: "3", unchosen: "1k"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unchosen)) == ("8", "1k")
+    assert (spark.conf.get(chosen), spark.conf.get(unchosen, None)) == ("8", None)
+
+
 def session_stub(master: str, settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
