@@ -4,10 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmill.llm import tables
+from creditmill.llm.co_training import co_train
+from creditmill.llm.decontamination import flag_contaminated
+from creditmill.llm.jaccard_join import near_duplicate_components
+from creditmill.llm.mixing import plan_mixture
 from creditmill.llm.personal_data import BASE_KINDS, find_personal_data
 from creditmill.llm.quality_rules import apply_quality_rules
 from creditmill.llm.tag_paths import extract_main_text
 
+# The share of the training tokens that each language should have.
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its checked entities counted and digested, and all spans as `kind:start:end`."""
@@ -32,6 +39,30 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(tables.pages(spark, data_dir))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group under a Jaccard similarity of 0.75 on five-word shingles."""
+    return near_duplicate_components(tables.documents(spark, data_dir)).drop("text_hash")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds a test item, and where the closest copy lies."""
+    flagged = flag_contaminated(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
+    return flagged.select("doc_id", "contaminated", "n_leaks", "leak.*").fillna(0, ["score", "similarity"])
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its likeliest language and how often to use it so that the languages meet their weights."""
+    planned = plan_mixture(tables.documents(spark, data_dir), tables.language_examples(spark, data_dir), LANGUAGE_WEIGHTS)
+    posterior = F.array_max(F.map_values("posteriors")).alias("posterior")
+    return planned.select("doc_id", "source", "n_tokens", "domain", posterior, "rate", "copies")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the co-trained probability that it is good, and that of each view alone."""
+    docs = tables.documents(spark, data_dir)
+    return co_train(docs, tables.labels(spark, data_dir)).classify(docs)
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its word and repetition counts and whether the cutoffs certified for its language keep it."""
     ruled = apply_quality_rules(tables.documents(spark, data_dir), tables.labels(spark, data_dir))

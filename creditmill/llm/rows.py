@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditmill.operators.joins import fits_broadcast
 from creditmill.session import with_defaults
-from creditmill.workspace import checkpointed
+from creditmill.workspace import checkpointed, run_folder
 
 # An id alone does not name a row: it may be null, or be used for two texts.
 ROW_KEY = ("doc_id", "text_hash")
@@ -37,6 +37,13 @@ def stored(rows: DataFrame) -> DataFrame:
         return checkpointed(rows.select("*"))
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared folder, for loops: a checkpoint would compound Spark's size estimates."""
+    path = run_folder(rows.sparkSession, "iteration")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def annotate(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of `findings`, which has at most one row per row key, replacing any of the same name.
 

@@ -13,6 +13,12 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def language_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`doc_id` and language, as `domain`, of the documents that were judged and found good."""
+    good = labels(spark, data_dir).where("quality = 1")
+    return documents(spark, data_dir).selectExpr("doc_id", "lang AS domain").join(good, "doc_id", "left_semi")
+
+
 def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test items that must stay out of the training data: `item_id` and `text`."""
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
