@@ -7,7 +7,7 @@ once per block.
 """
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,8 @@ BUCKET_KEYS = 2**21
 _ROW_BYTES = 64
 
 
-class Keys(NamedTuple):
+@dataclass(frozen=True)
+class Keys:
     """The keys of a block: well-mixed 64-bit `hashes`, the `rows` they come from, and optional 32-bit `labels`."""
 
     hashes: np.ndarray
@@ -28,7 +29,8 @@ class Keys(NamedTuple):
     labels: np.ndarray | None = None
 
 
-class Totals(NamedTuple):
+@dataclass(frozen=True)
+class Totals:
     """For each key, its occurrences in the corpus (1 if all are in one row) and the smallest of their labels.
 
     Keys are shortened on the way, so about one in 2,000 is counted together with another. Equal keys always get

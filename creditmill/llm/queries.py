@@ -10,7 +10,10 @@ from creditmill.llm.jaccard_join import near_duplicate_components
 from creditmill.llm.mixing import plan_mixture
 from creditmill.llm.personal_data import BASE_KINDS, find_personal_data
 from creditmill.llm.quality_rules import apply_quality_rules
+from creditmill.llm.repeated_spans import remove_repeated_spans
+from creditmill.llm.rows import whole_text
 from creditmill.llm.tag_paths import extract_main_text
+from creditmill.llm.toxicity import fit_toxicity
 
 # The share of the training tokens that each language should have.
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
@@ -50,6 +53,22 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "n_leaks", "leak.*").fillna(0, ["score", "similarity"])
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic. A fifth of the labels is held out, to measure the model on."""
+    docs = tables.documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    scored = fit_toxicity(docs, tables.labels(spark, data_dir).where(~held_out)).score(docs)
+    spans = F.transform("passages", lambda passage: F.concat_ws(":", passage["start"], passage["end"]))
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+        F.array_join(spans, ",").alias("passages"),
+    )
+
+
 def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its likeliest language and how often to use it so that the languages meet their weights."""
     planned = plan_mixture(tables.documents(spark, data_dir), tables.language_examples(spark, data_dir), LANGUAGE_WEIGHTS)
@@ -57,6 +76,18 @@ def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "source", "n_tokens", "domain", posterior, "rate", "copies")
 
 
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return remove_repeated_spans(tables.documents(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the co-trained probability that it is good, and that of each view alone."""
     docs = tables.documents(spark, data_dir)
