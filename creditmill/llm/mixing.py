@@ -94,7 +94,7 @@ def fit_rates(
 
     def descend(rate: Column, gradient: Column) -> Column:
         slope = F.aggregate(F.zip_with("posterior", gradient, operator.mul), F.lit(0.0), operator.add)
-        return F.least(F.greatest(rate - slope, F.lit(0.0)), F.lit(float(max_rate)))
+        return F.least(F.greatest(rate - F.signum("n_tokens") * slope, F.lit(0.0)), F.lit(float(max_rate)))
 
     def close(totals: Sequence[float], others: Sequence[float]) -> bool:
         return all(abs(total - other) <= tolerance * sum(targets) for total, other in zip(totals, others))
