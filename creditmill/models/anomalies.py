@@ -5,15 +5,14 @@ borrower's occupation and for the size of the loan. Each check measures one such
 with the median and spread among the loan's peers, which the errors themselves hardly move.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditmill.functions.columns import pick
 from creditmill.functions.money import finite, ratio
 from creditmill.models.occupations import with_occupation
+from creditmill.operators.joins import lookup
 from creditmill.operators.versions import without_copies
+from creditmill.workspace import checkpointed
 
 ALERT_SCORE = 5.0
 
@@ -27,8 +26,8 @@ PEERS = {
     "credit_use_for_grade": "grade",
 }
 
-# Smaller peer groups are compared with the whole book instead, so a check has 1,000 groups at most.
-MIN_PEERS, MIN_PEER_SHARE = 30, 0.001
+# Smaller peer groups are compared with the whole book instead, however large that is.
+MIN_PEERS = 30
 
 # Measures are logarithms, counted in steps of 1%. Even where nearly all peers agree, a spread of 5% is allowed.
 _STEPS_PER_UNIT = 100
@@ -63,10 +62,10 @@ def _measured(loans: DataFrame) -> DataFrame:
     }
     steps = [F.floor(measure * _STEPS_PER_UNIT).alias(check) for check, measure in measures.items()]
     figures = without_copies(loans, "id").withColumn("annuity", annuity)
-    return with_occupation(figures.select("id", "emp_title", "purpose", "term", "grade", *_SHOWN, *steps), "id")
+    return with_occupation(figures.select("id", "emp_title", "purpose", "term", "grade", *_SHOWN, *steps))
 
 
-def _baselines(measured: DataFrame) -> list[Row]:
+def _baselines(measured: DataFrame, min_peers: int) -> DataFrame:
     """The `usual` measure and its `spread` per check: in the whole book, and in each large peer group.
 
     The quartiles are exact and come from counts per step, of which a check has a few thousand at most.
@@ -74,7 +73,6 @@ def _baselines(measured: DataFrame) -> list[Row]:
     long_form = F.stack(F.lit(len(PEERS)), *[part for check in PEERS for part in (F.lit(check), PEERS[check], check)])
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
     spread = F.greatest((upper - lower) / _QUARTILE_DISTANCE, F.lit(_MIN_SPREAD))
-    enough = F.greatest(F.max("loans").over(Window.partitionBy("check")) * MIN_PEER_SHARE, F.lit(MIN_PEERS))
     return (
         measured.select(long_form.alias("check", "peers", "measure"))
         .dropna(subset="measure")
@@ -86,23 +84,24 @@ def _baselines(measured: DataFrame) -> list[Row]:
             F.sum("count").alias("loans"),
             F.percentile("measure", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"),
         )
-        .withColumn("is_large", F.isnotnull("peers") & (F.col("loans") >= enough))
+        .withColumn("is_large", F.isnotnull("peers") & (F.col("loans") >= min_peers))
         .where("is_book OR is_large")
-        .select("check", "peers", "is_book", median.alias("usual"), spread.alias("spread"))
-        .collect()
+        .select("check", "peers", "is_book", F.struct(median.alias("usual"), spread.alias("spread")).alias("norm"))
     )
 
 
-def _deviation(check: str, baselines: Sequence[Row]) -> Column:
-    """How many spreads a loan's measure lies from the usual one of its peers, or else of the book."""
-    own = sorted((row for row in baselines if row.check == check), key=lambda row: not row.is_book)
-    if not own:
-        return F.lit(None).cast("double")
-    # The book comes first, so it is picked for peers that are not listed.
-    listed = F.lit([row.peers for row in own[1:]]).cast("array<string>")
-    position = F.zeroifnull(F.array_position(listed, F.col(PEERS[check]))).cast("int")
-    usual, spread = (pick([row[name] for row in own], position) for name in ("usual", "spread"))
-    return (F.col(check) - usual) / spread
+def _as_deviations(measured: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Turn each measure into how many spreads it lies from the usual one of the loan's peers, or else of the book."""
+    norms = F.map_from_entries(F.collect_list(F.struct("check", "norm")))
+    rows = measured.withColumn("book_norms", baselines.where("is_book").select(norms).scalar())
+    for column in dict.fromkeys(PEERS.values()):
+        checks = [check for check, peers in PEERS.items() if peers == column]
+        groups = baselines.where(~F.col("is_book") & F.col("check").isin(checks)).groupBy(F.col("peers").alias(column))
+        rows = lookup(rows, groups.agg(norms.alias(f"{column}_norms")), [column], spread_by="id")
+    applied = {
+        check: F.coalesce(F.col(f"{peers}_norms")[check], F.col("book_norms")[check]) for check, peers in PEERS.items()
+    }
+    return rows.withColumns({check: (F.col(check) - norm["usual"]) / norm["spread"] for check, norm in applied.items()})
 
 
 def _finding(check: str) -> Column:
@@ -110,16 +109,16 @@ def _finding(check: str) -> Column:
     return F.when(F.isnotnull(check), finding)
 
 
-def application_anomalies(loans: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
+def application_anomalies(loans: DataFrame, alert_score: float = ALERT_SCORE, min_peers: int = MIN_PEERS) -> DataFrame:
     """Each loan's `anomaly_score`, the check that adds most to it, and the figures to look at.
 
     The score is the root of the summed squared deviations from the peers, in standard deviations; ordinary
     loans score about 2. `deviation` is the one of `main_reason`, negative where the measure is too low.
     """
     measured = _measured(loans)
-    baselines = _baselines(measured)
+    deviations = _as_deviations(measured, checkpointed(_baselines(measured, min_peers)))
     score, worst = F.sqrt(sum(F.zeroifnull(check) ** 2 for check in PEERS)), F.greatest(*map(_finding, PEERS))
-    return measured.withColumns({check: _deviation(check, baselines) for check in PEERS}).select(
+    return deviations.select(
         "id",
         score.alias("anomaly_score"),
         (score >= alert_score).alias("is_anomaly"),

@@ -1,8 +1,9 @@
 """Occupations from free-text job titles, learned from the titles themselves.
 
-A title's occupation is its head noun: `Sr. Fleet Clerk II` and `payroll clerk` are both clerks. A rare head
-that is one slip of the keyboard away from a much commoner one is taken for a misspelling of it. All of this
-works on the vocabulary of heads, which is far smaller than the book, and never compares words in pairs.
+A title's occupation is its head noun: `Sr. Fleet Clerk II` and `Clerk, Payroll` are both clerks. That is the last
+word of its first phrase, unless the book never shows that word as a title by itself and does show another of its
+words so. A rare word that is one slip of the keyboard away from a much commoner one is taken for a misspelling of it.
+All of this works on distinct titles and words, and never compares them in pairs.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,27 +20,11 @@ NOT_GIVEN, EMPLOYER_NAME, OTHER = "(not given)", "(employer name)", "(other)"
 # What people type instead of leaving the field empty.
 PLACEHOLDERS = ("null", "none", "n a", "na", "unknown")
 
-# Ranks and terms of employment, which say nothing about the kind of work.
-RANKS = (
-    "acting",
-    "apprentice",
-    "chief",
-    "deputy",
-    "head",
-    "i",
-    "ii",
-    "iii",
-    "iv",
-    "interim",
-    "jr",
-    "junior",
-    "lead",
-    "relief",
-    "senior",
-    "sr",
-    "temp",
-    "trainee",
-)
+# Grades and terms of employment, which say nothing about the kind of work wherever they stand.
+GRADES = ("acting", "ii", "iii", "iv", "interim", "jr", "junior", "relief", "senior", "sr", "temp")
+
+# Ranks, which say nothing before a noun but can be the noun themselves.
+RANKS = ("apprentice", "chief", "deputy", "head", "lead", "trainee")
 
 ABBREVIATIONS = {
     "acct": "accountant",
@@ -63,97 +48,99 @@ ABBREVIATIONS = {
     "tech": "technician",
 }
 
-# Last words that mark the name of a firm, which many borrowers give in place of their job.
-FIRM_WORDS = (
-    "associates",
-    "bank",
-    "co",
-    "company",
-    "corp",
-    "corporation",
-    "foods",
-    "group",
-    "inc",
-    "industries",
-    "llc",
-    "llp",
-    "ltd",
-    "partners",
-    "works",
-)
-
-# In `director of sales` the head stands before the linking word.
-LINKING_WORDS = ("of", "for", "at", "in", "de")
-
-# Words of these lengths can be misspellings, of a word that is this many times as common.
-_SPELLING_LENGTHS = (2, 40)
+# Last words of the name of a firm, which many borrowers give in place of their job. A legal form always marks one;
+# the other words do so only in a title that names no occupation.
+LEGAL_FORMS = ("co", "company", "corp", "corporation", "inc", "llc", "llp", "ltd")
+FIRM_WORDS = ("associates", "bank", "foods", "group", "industries", "partners", "works")
+
+# What ends a title's first phrase: punctuation, a dash beside a space, or a linking word as in `director of sales`.
+PHRASE_END = r"[,;:/(|]|\s[-–—]|[-–—]\s|\s(?:of|for|at|in|de)\s"
+
+# A word can be a misspelling of one that is this many times as common.
 _DOMINANCE = 5
 
 # One slip befalls at most this many loans plus this share of the word's. A commoner neighbour is a real word.
 _SLIP_LOANS, _SLIP_SHARE = 5, 0.03
 
-# A head needs this many loans, and this share of the book, to be an occupation of its own.
-MIN_LOANS, MIN_SHARE = 3, 0.0001
+# A word needs this many loans to be an occupation, however large the book is.
+MIN_LOANS = 3
 
 
-def with_title_head(rows: DataFrame) -> DataFrame:
-    """Add the `head` noun of `emp_title`, in small letters and written out; null if it has no words."""
-    words = F.col("_words")
-    link = F.array_position(F.transform(words, lambda word, at: word.isin(*LINKING_WORDS) & (at > 0)), True)
-    phrase = F.when(link > 0, F.slice(words, 1, (link - 1).cast("int"))).otherwise(words)
-    nouns = F.filter(phrase, lambda word: ~word.isin(*RANKS) & (F.length(word) > 1))
-    last = F.coalesce(F.try_element_at(nouns, F.lit(-1)), F.try_element_at(phrase, F.lit(-1)))
+def _words(text: Column) -> Column:
+    """The telling words of lower-case text, with abbreviations written out; all its words if none is telling."""
     long_forms = F.map_from_arrays(F.lit(list(ABBREVIATIONS)), F.lit(list(ABBREVIATIONS.values())))
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
+    telling = F.filter(words, lambda word: ~word.isin(*GRADES) & (F.length(word) > 1))
+    return F.transform(
+        F.when(F.size(telling) > 0, telling).otherwise(words), lambda word: F.coalesce(long_forms[word], word)
+    )
+
+
+def _parsed(titles: DataFrame) -> DataFrame:
+    """Add each title's `words`, its `head` by position (null if it has no words), and whether that stands `alone`."""
+    title, words, head = F.lower("emp_title"), F.col("words"), F.col("head")
+    first_phrase = F.get(F.filter(F.split(title, PHRASE_END), lambda phrase: phrase.rlike(r"\p{L}{2}")), 0)
+    last = F.try_element_at(words, F.lit(-1))
+    by_position = F.when(last.isin(*LEGAL_FORMS), last).otherwise(F.try_element_at(_words(first_phrase), F.lit(-1)))
     return (
-        rows.withColumn("_words", F.regexp_extract_all(F.lower("emp_title"), F.lit(r"[\p{L}\p{M}]+"), 0))
-        .withColumn("head", F.when(~F.array_join(words, " ").isin(*PLACEHOLDERS), last))
-        .withColumn("head", F.coalesce(long_forms[F.col("head")], "head"))
-        .drop("_words")
+        titles.withColumn("words", _words(title))
+        .withColumn("head", F.when(~F.array_join(words, " ").isin(*PLACEHOLDERS), F.coalesce(by_position, last)))
+        .withColumn("alone", F.array_except(words, F.lit(list(RANKS))) == F.array(head))
     )
 
 
 def _spelling_keys(word: Column) -> Column:
-    """The word, and the word without each one letter. A dropped, added, wrong or swapped letter shares one."""
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(word)), lambda at: F.overlay(word, F.lit(""), at, F.lit(1))
-    )
-    return F.when(F.length(word).between(*_SPELLING_LENGTHS), F.array_append(shortened, word)).otherwise(F.array(word))
+    """Hashes of the word, and of it without each one letter. A dropped, added, wrong or swapped letter shares one."""
+    places = F.sequence(F.lit(1), F.length(word))
+    shortened = F.transform(places, lambda at: F.xxhash64(F.overlay(word, F.lit(""), at, F.lit(1))))
+    return F.array_append(F.when(F.length(word) > 1, shortened).otherwise(F.array()), F.xxhash64(word))
 
 
-def occupations_of_heads(heads: DataFrame) -> DataFrame:
-    """The `occupation` of each `head`, given the number of `loans` per head."""
-    heads = checkpointed(heads)
-    commonest = F.max(F.struct("loans", "head")).over(Window.partitionBy("key"))
+def _vocabulary(titles: DataFrame) -> DataFrame:
+    """Each `head` with the `word` that it spells or misspells, and the loans with that word alone as their title."""
+    heads = titles.where(F.isnotnull("head")).groupBy("head")
+    heads = heads.agg(F.sum("loans").alias("loans"), F.sum(F.col("loans") * F.col("alone").cast("int")).alias("solo"))
     rival = F.col("neighbour.loans")
     is_misspelt = F.col("loans") <= F.least(rival / _DOMINANCE, _SLIP_LOANS + rival * _SLIP_SHARE)
-    spelled = (
+    return (
         heads.withColumn("key", F.explode(_spelling_keys(F.col("head"))))
-        .withColumn("neighbour", commonest)
-        .groupBy("head", "loans")
+        .withColumn("neighbour", F.max(F.struct("loans", "head")).over(Window.partitionBy("key")))
+        .groupBy("head", "loans", "solo")
         .agg(F.max("neighbour").alias("neighbour"))
         .withColumn("word", F.when(is_misspelt, F.col("neighbour.head")).otherwise(F.col("head")))
-        .withColumn("word_loans", F.sum("loans").over(Window.partitionBy("word")))
+        .select("head", "word", F.sum("solo").over(Window.partitionBy("word")).alias("solo"))
     )
-    enough = F.greatest(heads.select(F.sum("loans") * MIN_SHARE).scalar(), F.lit(MIN_LOANS))
-    word = F.col("word")
+
+
+def occupations_of_titles(titles: DataFrame, min_loans: int = MIN_LOANS) -> DataFrame:
+    """Add the `occupation` to a table with one row per `emp_title` and its number of `loans`."""
+    parsed, word = checkpointed(_parsed(titles)), F.col("word")
+    candidates = F.posexplode(F.array_prepend(F.coalesce("words", F.array()), F.col("head"))).alias("at", "head")
+    spelled = lookup(parsed.select(*titles.columns, candidates), _vocabulary(parsed), ["head"], spread_by="emp_title")
+    by_position, stands_alone = F.col("at") == 0, (F.col("solo") >= min_loans).eqNullSafe(True)
+    is_sure = by_position & (stands_alone | word.isNull() | word.isin(*LEGAL_FORMS))
+    chosen = spelled.where(by_position | stands_alone).groupBy(*titles.columns)
+    chosen = checkpointed(chosen.agg(F.max(F.struct(is_sure, "solo", word))["word"].alias("word")))
+    common = chosen.groupBy("word").agg((F.sum("loans") >= min_loans).alias("is_common")).where("is_common")
     occupation = (
         F.when(word.isNull(), NOT_GIVEN)
-        .when(word.isin(*FIRM_WORDS), EMPLOYER_NAME)
-        .when(F.col("word_loans") >= enough, word)
+        .when(word.isin(*LEGAL_FORMS, *FIRM_WORDS), EMPLOYER_NAME)
+        .when(F.col("is_common"), word)
         .otherwise(OTHER)
     )
-    return spelled.select("head", occupation.alias("occupation"))
+    return lookup(chosen, common, ["word"], spread_by="emp_title").select(
+        occupation.alias("occupation"), *titles.columns
+    )
 
 
-def with_occupation(rows: DataFrame, spread_by: str, loans_per_row: Column | None = None) -> DataFrame:
-    """Add the `occupation` of each row's `emp_title`. `spread_by` names a column that tells rows apart."""
-    headed = checkpointed(with_title_head(rows))
-    heads = headed.groupBy("head").agg(F.sum(F.lit(1) if loans_per_row is None else loans_per_row).alias("loans"))
-    named = occupations_of_heads(heads).where(F.col("occupation") != OTHER)
-    return lookup(headed, named, ["head"], spread_by).fillna({"occupation": OTHER}).drop("head")
+def with_occupation(loans: DataFrame) -> DataFrame:
+    """Add the `occupation` of each loan's `emp_title`."""
+    loans = checkpointed(loans)
+    titles = occupations_of_titles(loans.groupBy("emp_title").agg(loan_count())).drop("loans")
+    return lookup(loans, titles, ["emp_title"], spread_by="id")
 
 
-def occupation_titles(loans: DataFrame) -> DataFrame:
+def occupation_titles(loans: DataFrame, min_loans: int = MIN_LOANS) -> DataFrame:
     """Every job title as written, with its occupation and its loans: all, closed and charged off."""
     titles = (
         loans.dropDuplicates(["id"])
@@ -164,14 +151,14 @@ def occupation_titles(loans: DataFrame) -> DataFrame:
             F.count_if(is_charged_off()).alias("charged_off_loans"),
         )
     )
-    return with_occupation(titles, "emp_title", F.col("loans")).select("occupation", *titles.columns)
+    return occupations_of_titles(titles, min_loans)
 
 
-def occupation_groups(loans: DataFrame) -> DataFrame:
+def occupation_groups(loans: DataFrame, min_loans: int = MIN_LOANS) -> DataFrame:
     """Per occupation its spellings, loans and charge-off rate, over all loans and over closed ones only."""
     counts = ["loans", "closed_loans", "charged_off_loans"]
     return (
-        occupation_titles(loans)
+        occupation_titles(loans, min_loans)
         .groupBy("occupation")
         .agg(
             F.count("emp_title").alias("titles"),

@@ -1,18 +1,17 @@
 """Logistic scorecards: fitted by MLlib, stored as a table of weights, applied as one column expression.
 
-Fitting takes a handful of passes over the training rows, each reduced to a small matrix. Scoring needs no
+A pass of the fit costs as much per row as there are terms, so every input takes part. Scoring needs no
 model runtime, and it gives every row an estimate whatever its inputs lack.
 """
 
-import heapq
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +20,8 @@ from creditmill.functions.money import is_finite
 from creditmill.operators.shaping import cells
 from creditmill.sources.stored import StoredTable
 
-# A category value, or the absence of a number, gets a weight only if this share of the rows has it.
-# That also bounds the terms, and what is collected to choose them, at 100 per column.
-MIN_SHARE = 0.01
-
-# Each pass of the fit costs the square of this per row, however wide the table is.
-MAX_TERMS = 50
+# A category value, or the absence of a number, gets a weight from this many rows on, however large the table is.
+MIN_LEVEL_ROWS = 20
 
 # Weights are pulled towards 0 as if this many more rows had shown no effect.
 PRIOR_ROWS = 100
@@ -70,8 +65,8 @@ class Scorecard:
 
     def estimate(self) -> Column:
         """The estimated chance or share, from 0 to 1."""
-        log_odds = " + ".join(f"{term.weight!r}D * {term.sql()}" for term in self.terms)
-        return F.expr(f"1 / (1 + exp(-({log_odds})))")
+        points = ", ".join(f"{term.weight!r}D * {term.sql()}" for term in self.terms)
+        return F.expr(f"1 / (1 + exp(-aggregate(array({points}), 0D, (total, part) -> total + part)))")
 
     def save(self, spark: SparkSession, path: str, **notes) -> None:
         """Replace the table at `path` with one row per term."""
@@ -84,67 +79,52 @@ class Scorecard:
         return cls(tuple(Term(**row.asDict()) for row in StoredTable(spark, path).read().collect()))
 
 
-def _flag_strength(share: float, lift: float) -> float:
-    """Strength of a yes-or-no term that holds for `share` of the rows, whose mean outcome is `lift` above all."""
-    return abs(lift) * math.sqrt(share / (1 - share))
+def _number_terms(train: DataFrame, columns: Sequence[str], rows: int, min_rows: int) -> list[Term]:
+    known = cells(train, columns).where(is_finite("value")).groupBy("position")
+    terms = []
+    for position, count, center, scale in sorted(
+        known.agg(F.count("*"), F.avg("value"), F.stddev_pop("value")).collect()
+    ):
+        if 0 < scale < math.inf:
+            terms.append(Term("number", columns[position], center=center, scale=scale))
+        if rows - count >= min_rows:
+            terms.append(Term("missing", columns[position]))
+    return terms
 
 
-def _number_terms(train: DataFrame, columns: Sequence[str], lift: Column, rows: int) -> dict[Term, float]:
-    spreads = (
-        cells(train, columns, lift.alias("lift"))
-        .where(is_finite("value"))
-        .groupBy("position")
-        .agg(F.count("*") / rows, F.avg("value"), F.stddev_pop("value"), F.covar_pop("value", "lift"), F.avg("lift"))
-    )
-    strengths = {}
-    for position, known_share, center, scale, covariance, known_lift in sorted(spreads.collect()):
-        if 0 < scale < math.inf:
-            term = Term("number", columns[position], center=center, scale=scale)
-            strengths[term] = abs(covariance) / scale * math.sqrt(known_share)
-        if known_share <= 1 - MIN_SHARE:
-            strengths[Term("missing", columns[position])] = _flag_strength(known_share, known_lift)
-    return strengths
-
-
-def _level_terms(train: DataFrame, columns: Sequence[str], lift: Column, rows: int) -> dict[Term, float]:
-    levels = (
-        cells(train, columns, lift.alias("lift"))
-        .dropna()
-        .groupBy("position", "value")
-        .agg((F.count("*") / rows).alias("share"), F.avg("lift"))
-        .where((F.col("share") >= MIN_SHARE) & (F.col("share") < 1))
-    )
-    return {
-        Term("level", columns[position], level): _flag_strength(share, level_lift)
-        for position, level, share, level_lift in sorted(levels.collect())
-    }
+def _level_terms(train: DataFrame, columns: Sequence[str], rows: int, min_rows: int) -> list[Term]:
+    levels = cells(train, columns).dropna().groupBy("position", "value").count()
+    attested = levels.where(F.col("count").between(min_rows, rows - 1))
+    return [Term("level", columns[position], level) for position, level, _ in sorted(attested.collect())]
 
 
-def fit_scorecard(train: DataFrame, outcome: str, numbers: Sequence[str], categories: Sequence[str]) -> Scorecard:
+def fit_scorecard(
+    train: DataFrame,
+    outcome: str,
+    numbers: Sequence[str],
+    categories: Sequence[str],
+    min_level_rows: int = MIN_LEVEL_ROWS,
+) -> Scorecard:
     """Learn an `outcome`, true or false or a share from 0 to 1, from numeric and text columns.
 
-    A term's strength is how far one standard deviation of it moves the outcome, taken alone. The strongest
-    terms are then fitted together. With nothing to learn from, every row gets the smoothed mean outcome.
+    A share is learned as a yes and a no, weighted by it and by its remainder. With nothing to learn from, every
+    row gets the smoothed mean outcome.
     """
-    label = F.col(outcome).cast("double")
-    rows, positive, varies = train.agg(F.count("*"), F.zeroifnull(F.sum(label)), F.min(label) < F.max(label)).first()
-    strengths = {}
-    if varies and numbers:
-        strengths |= _number_terms(train, numbers, label - positive / rows, rows)
-    if varies and categories:
-        strengths |= _level_terms(train, categories, label - positive / rows, rows)
-    # Rounded, equal strengths stay equal whatever order the rows were added in, and the earlier column wins.
-    terms = heapq.nlargest(MAX_TERMS, strengths, key=lambda term: round(strengths[term], 9))
+    share = F.col(outcome).cast("double")
+    rows, positive, varies = train.agg(F.count("*"), F.zeroifnull(F.sum(share)), F.min(share) < F.max(share)).first()
+    terms = _number_terms(train, numbers, rows, min_level_rows) if varies and numbers else []
+    terms += _level_terms(train, categories, rows, min_level_rows) if varies and categories else []
     if not terms:
         return Scorecard((Term("intercept", weight=math.log((positive + 1) / (rows - positive + 1))),))
     features = array_to_vector(F.expr(f"array({', '.join(term.sql() for term in terms)})"))
-    examples = train.select(features.alias("features"), label.alias("label")).persist()
-    try:
-        penalty = max(PRIOR_ROWS / rows, _MIN_PENALTY)
-        model = GeneralizedLinearRegression(family="binomial", regParam=penalty, maxIter=15, tol=0.01).fit(examples)
-    finally:
-        examples.unpersist()
-    weighted = [replace(term, weight=float(weight)) for term, weight in zip(terms, model.coefficients)]
+    answers = F.posexplode(F.array(1 - share, share)).alias("label", "weight")
+    examples = train.select(features.alias("features"), answers).where("weight > 0")
+    penalty = max(PRIOR_ROWS / rows, _MIN_PENALTY)
+    model = (
+        LogisticRegression(family="binomial", weightCol="weight", regParam=penalty, standardization=False, tol=1e-4)
+        .fit(examples)
+    )
+    weighted = [replace(term, weight=float(weight)) for term, weight in zip(terms, model.coefficients.toArray())]
     return Scorecard((Term("intercept", weight=model.intercept), *weighted))
 
 

@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from creditmill.functions.divergence import divergence
 from creditmill.functions.money import finite
-from creditmill.functions.parsing import parse_double
+from creditmill.functions.months import month_number
+from creditmill.functions.parsing import parse_double, parse_month
 from creditmill.functions.status import CLOSED, Stage, status_in
 from creditmill.operators.shaping import cells, column_name
 
-# Numbers fall into this many bins of about equal size. A text gets a bin if one loan in this many has it.
-NUMBER_BINS, TEXT_ONE_IN = 10, 100
+# Numbers and months fall into this many bins of about equal size.
+NUMBER_BINS = 10
 
-# Numbers are first counted in steps of about 0.4%, and a bin is a run of whole steps.
+# A text gets a bin of its own from this many loans on, however large the book is.
+MIN_TEXT_LOANS = 50
+
+# Numbers are first counted in steps of about 0.4% and months in months, and a bin is a run of whole steps.
 _STEPS_PER_LOG_UNIT = 256
 
 
-def information_value(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
+def information_value(loans: DataFrame, columns: Sequence[str], min_text_loans: int = MIN_TEXT_LOANS) -> DataFrame:
     """Per text column, how differently charged-off and repaid loans are spread over its values.
 
     Null is a bin of its own, and all rare texts share one. By custom, a value below 0.02 means useless
@@ -27,14 +31,14 @@ def information_value(loans: DataFrame, columns: Sequence[str]) -> DataFrame:
     closed = loans.where(status_in(*CLOSED))
     sums = [F.sum(name).alias(name) for name in ("loans", "lost")]
     number, step, count = F.col("number"), F.col("step"), F.col("loans")
-    is_common = count * TEXT_ONE_IN >= closed.select(F.count("*")).scalar()
+    number_step = F.floor(F.signum(number) * F.log(1 + F.abs(number)) * _STEPS_PER_LOG_UNIT)
     steps = (
         cells(closed, columns, status_in(Stage.CHARGED_OFF).alias("is_lost"))
         .groupBy("position", "value")
         .agg(F.count("*").alias("loans"), F.count_if("is_lost").alias("lost"))
         .withColumn("number", finite(parse_double("value")))
-        .withColumn("step", F.floor(F.signum(number) * F.log(1 + F.abs(number)) * _STEPS_PER_LOG_UNIT))
-        .withColumn("text", F.when(number.isNull() & is_common, F.col("value")))
+        .withColumn("step", F.coalesce(number_step, month_number(parse_month("value"))))
+        .withColumn("text", F.when(step.isNull() & (count >= min_text_loans), F.col("value")))
         .groupBy("position", F.isnull("value").alias("is_null"), "text", step)
         .agg(*sums)
     )

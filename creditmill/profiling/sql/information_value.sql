@@ -6,15 +6,16 @@ WITH closed AS (
     SELECT *,
         CASE WHEN regexp_full_match(value, '(?i)[\s\v]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?[\s\v]*')
         THEN TRY_CAST(regexp_replace(value, '(?i)^[\s\v]+|[df]?[\s\v]*$', '', 'g') AS DOUBLE) END AS number,
-        if(isfinite(number), floor(sign(number) * ln(1 + abs(number)) * 256), NULL) AS step
+        CASE WHEN regexp_full_match(value, '[A-Za-z]{3}-[0-9]{4}') AND right(value, 4) <> '0000'
+            THEN date_diff('month', DATE '1970-01-01', try_strptime(value, '%b-%Y')::DATE) END AS months,
+        if(isfinite(number), floor(sign(number) * ln(1 + abs(number)) * 256), months) AS step
     FROM closed UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (is_lost))))
 ), binned AS (
     SELECT column_name, is_lost, CASE
         WHEN value IS NULL THEN 'null'
         WHEN step IS NOT NULL THEN 'number ' || (rank() OVER (PARTITION BY column_name ORDER BY step NULLS LAST) - 1)
             * 10 // count(step) OVER (PARTITION BY column_name)
-        WHEN count(*) OVER (PARTITION BY column_name, value) * 100 >= count(*) OVER (PARTITION BY column_name)
-            THEN 'text ' || value
+        WHEN count(*) OVER (PARTITION BY column_name, value) >= 50 THEN 'text ' || value
         ELSE 'rare' END AS bin
     FROM parsed
 ), shares AS (

@@ -98,6 +98,18 @@ def test_a_scorecard_finds_known_odds_and_survives_storage(spark, tmp_path):
     assert train.agg(F.max(miss)).first()[0] < 0.02
 
 
+def test_every_useful_input_and_every_attested_level_gets_a_weight(spark):
+    inputs = [f"x{number}" for number in range(60)]
+    train = spark.range(6000).select(*[F.randn(seed).alias(name) for seed, name in enumerate(inputs)], "id")
+    train = train.selectExpr(
+        "*", "if(id < 30, 'rare', 'usual') AS kind", f"id < 30 OR {' + '.join(inputs)} > 0 AS outcome"
+    )
+    weights = {
+        term.level or term.column: term.weight for term in fit_scorecard(train, "outcome", inputs, ["kind"]).terms
+    }
+    assert min(weights[name] for name in [*inputs, "rare"]) > 0.05
+
+
 def test_borrower_segments_are_compact(spark, sample_dir, tmp_path):
     assigned = models.borrower_clusters(spark, sample_dir, str(tmp_path)).where("usable").toPandas()
     loans = assigned.merge(table("SELECT * FROM book_loans", sample_dir))
@@ -145,6 +157,32 @@ def test_job_titles_are_grouped_despite_typos_ranks_and_abbreviations(spark):
     assert (managers.loans, managers.charge_off_rate, managers.closed_charge_off_rate) == (16, 0.125, 0.5)
 
 
+def test_the_occupation_is_the_word_that_people_use_as_a_title(spark):
+    expected = {
+        "Manager, Sales": "manager",
+        "Sales Manager": "manager",
+        "Nurse - ICU": "nurse",
+        "Nurse Lead": "nurse",
+        "Fire Chief": "chief",
+        "Team Lead": "lead",
+        "Director Public Works": "director",
+        "Nurse Finders Inc": "(employer name)",
+    }
+    written = [*expected, "Manager", "Nurse", "Director", "Sales", "Sales"] * 3
+    loans = book(spark, *[{"id": str(n), "emp_title": title} for n, title in enumerate(written)])
+    assert expected.items() <= set(tuples(occupation_titles(loans), "emp_title", "occupation"))
+
+
+def test_a_small_occupation_keeps_its_name_and_its_peers_in_a_large_book(spark):
+    blank = book(spark, {}).drop("id", "emp_title", "annual_inc")
+    jobs = spark.range(320_000).selectExpr(
+        "string(id) AS id", "if(id < 30, 'Falconer', 'Clerk') AS emp_title", "if(id < 30, 9e5, 3e4) AS annual_inc"
+    )
+    loans = jobs.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in blank.dtypes])
+    falconers = application_anomalies(clean_loans(loans)).where("annual_inc > 5e5")
+    assert tuples(falconers, "occupation", "is_anomaly") == [("falconer", False)] * 30
+
+
 def test_typing_errors_below_the_income_limit_score_highest(spark):
     rng = random.Random(4)
     incomes = {"Cashier": 25_000, "Surgeon": 250_000}
