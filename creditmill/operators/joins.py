@@ -18,11 +18,11 @@ SALTS = 4096
 _BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 8
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Measure whether a table is small enough to broadcast. Checkpoint it first, or it is computed twice."""
     as_text = F.concat_ws("", *[F.col(name).cast("string") for name in table.columns])
     row_bytes = F.octet_length(as_text) + _BYTES_PER_FIELD * len(table.columns) + _BYTES_PER_ROW
-    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= BROADCAST_LIMIT_BYTES
+    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= min(limit_bytes, BROADCAST_LIMIT_BYTES)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,22 +51,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
 
 
 def narrow_to_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop rows whose `id` is not in `wanted` before they are shuffled, if that list can be broadcast.
+    """The rows whose `id` is in `wanted`, which is read twice and should be a stored or checkpointed table.
 
-    This is only a shortcut. With a longer list all rows stay, so callers must not depend on the filter.
-    `wanted` is read twice and should be a stored or checkpointed table.
-    """
-    ids = wanted.select("id")
-    return rows.join(F.broadcast(ids), "id", "left_semi") if fits_broadcast(ids) else rows
-
-
-def narrow_by_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Like `narrow_to_ids`, for callers whose next steps cost more than a shuffle of all rows.
-
-    A list too long to broadcast is joined by a shuffle. Only the rows of crowded loans then stay unchecked.
+    A short list is broadcast, so no row is shuffled. A long one is joined by a shuffle, in which the rows of
+    crowded loans are joined apart from the others, to their own few ids.
     """
     ids = wanted.select("id")
     if fits_broadcast(ids):
         return rows.join(F.broadcast(ids), "id", "left_semi")
     crowded = is_crowded(rows)
-    return rows.where(~crowded).join(ids, "id", "left_semi").unionByName(rows.where(crowded))
+    crowded_ids = ids.where(crowded).distinct()
+    crowded_ids = F.broadcast(crowded_ids) if fits_broadcast(crowded_ids) else crowded_ids
+    ordinary = rows.where(~crowded).join(ids, "id", "left_semi")
+    return ordinary.unionByName(rows.where(crowded).join(crowded_ids, "id", "left_semi"))

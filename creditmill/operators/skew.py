@@ -10,6 +10,10 @@ SAMPLE_SHARE, CROWDED_SAMPLE_ROWS = 0.001, 20
 MAX_LISTED_LOANS = 1000
 
 
+def _is_among(ids: list[str]) -> Column:
+    return F.col("id").isin(ids) if len(ids) <= MAX_LISTED_LOANS else F.lit(True)
+
+
 def is_crowded(rows: DataFrame) -> Column:
     """Whether a row's `id`, which is never null, is crowded. This runs a job that reads only that column.
 
@@ -17,4 +21,16 @@ def is_crowded(rows: DataFrame) -> Column:
     """
     hits = rows.select("id").sample(SAMPLE_SHARE, seed=0).groupBy("id").count()
     crowded = hits.where(F.col("count") >= CROWDED_SAMPLE_ROWS).orderBy("id").take(MAX_LISTED_LOANS + 1)
-    return F.col("id").isin([row.id for row in crowded]) if len(crowded) <= MAX_LISTED_LOANS else F.lit(True)
+    return _is_among([row.id for row in crowded])
+
+
+def crowding_and_range(rows: DataFrame, value: Column) -> tuple[Column, object, object]:
+    """`is_crowded` and, from the same pass, the exact least and greatest `value` of all rows."""
+    sampled_id = F.when(F.rand(0) < SAMPLE_SHARE, F.col("id")).alias("id")
+    groups = rows.select(sampled_id, value.alias("value")).groupBy("id")
+    hits = groups.agg(F.count("*").alias("hits"), F.min("value").alias("least"), F.max("value").alias("greatest"))
+    crowded_id = F.when(F.col("hits") >= CROWDED_SAMPLE_ROWS, F.col("id")).alias("id")
+    summary = hits.select(crowded_id, "least", "greatest").rollup("id")
+    summary = summary.agg(F.grouping("id").alias("is_total"), F.min("least"), F.max("greatest"))
+    listed = summary.where("is_total = 1 OR id IS NOT NULL").orderBy("id").take(MAX_LISTED_LOANS + 2)
+    return _is_among([row.id for row in listed[1:]]), *(listed[0][2:] if listed else (None, None))

@@ -7,7 +7,7 @@ from creditmill.functions.money import amount
 from creditmill.functions.months import month_number
 from creditmill.functions.status import Stage, stage_of, status_in
 from creditmill.operators.joins import fits_broadcast
-from creditmill.operators.skew import is_crowded
+from creditmill.operators.skew import crowding_and_range, is_crowded
 from creditmill.workspace import checkpointed
 
 
@@ -37,14 +37,14 @@ def loans_ever_in(snapshots: DataFrame, *stages: Stage) -> DataFrame:
     return loan_ids(snapshots.where(status_in(*stages)))
 
 
-def loan_histories(snapshots: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def loan_histories(snapshots: DataFrame, only: DataFrame | None = None, crowded: Column | None = None) -> DataFrame:
     """The `month_end_states` of all loans, or `only` of some `loan_ids`, partitioned and sorted by loan.
 
     The feed is the largest table. This shuffles it once, and windows and joins on `id` need no further
     shuffle. The rare loans that are swamped with repeats or corrections would overload their task, so all
-    tasks together first cut those down to one row per month.
+    tasks together first cut those down to one row per month. Pass `crowded` if a `feed_outline` has found them.
     """
-    rows, crowded = _classified(snapshots), is_crowded(snapshots)
+    rows, crowded = _classified(snapshots), is_crowded(snapshots) if crowded is None else crowded
     rows = rows.where(~crowded).unionByName(_one_per_month(rows.where(crowded)))
     if only is not None:
         rows = rows.join(F.broadcast(only) if fits_broadcast(only) else only, "id")
@@ -96,6 +96,12 @@ def monthly_moves(snapshots: DataFrame, *followed: str, only: DataFrame | None =
     )
 
 
+def feed_outline(snapshots: DataFrame) -> tuple[Column, Column, Column]:
+    """From one pass over the feed: the numbers of its first and last month, and whether a row's loan is crowded."""
+    crowded, first, last = crowding_and_range(snapshots, F.col("snapshot_date"))
+    return month_number(F.lit(first).cast("date")), month_number(F.lit(last).cast("date")), crowded
+
+
 def first_month(snapshots: DataFrame) -> Column:
     """Number of the feed's first month, as a scalar subquery."""
     return snapshots.select(month_number(F.min("snapshot_date"))).scalar()

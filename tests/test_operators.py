@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from creditmill.operators.ingestion import select_declared
-from creditmill.operators.joins import lookup, narrow_by_join, narrow_to_ids, salted_join
+from creditmill.operators.joins import lookup, narrow_to_ids, salted_join
 from creditmill.operators.ordering import with_previous, with_running_total
 from creditmill.operators.quantiles import histogram, percentile_position, values_at
 from creditmill.operators.shaping import fill_steps, with_grand_total
@@ -58,16 +58,12 @@ def test_salting_spreads_a_hot_key_over_all_tasks(as_if_large, skewed, names):
     assert max(per_task.values()) < 2 * min(per_task.values())
 
 
-def test_narrowing_drops_rows_only_while_the_ids_can_be_broadcast(request, spark):
-    rows, wanted = frame(spark, {"id": "string"}, zip("aabc")), frame(spark, {"id": "string"}, zip("aa"))
-    assert tuples(narrow_to_ids(rows, wanted)) == [("a",), ("a",)]
-    request.getfixturevalue("as_if_large")
-    assert narrow_to_ids(rows, wanted) is rows
-
-
-def test_narrowing_by_a_shuffled_join_lets_only_crowded_loans_pass_unchecked(spark, as_if_large):
-    rows, wanted = frame(spark, {"id": "string"}, zip("aab" + "c" * 50)), frame(spark, {"id": "string"}, zip("a"))
-    assert Counter(row.id for row in narrow_by_join(rows, wanted).collect()) == {"a": 2, "c": 50}
+@pytest.mark.parametrize("large", [False, True])
+def test_narrowing_keeps_exactly_the_wanted_loans_crowded_or_not(request, spark, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    rows, wanted = (frame(spark, {"id": "string"}, zip(ids)) for ids in ("aab" + "cd" * 50, "aad"))
+    assert Counter(row.id for row in narrow_to_ids(rows, wanted).collect()) == {"a": 2, "d": 50}
 
 
 def test_running_totals_and_predecessors_carry_over_slices(as_if_large, skewed):
