@@ -10,6 +10,7 @@ from creditmill.metrics import (
     collecting,
     forecasts,
     hardship,
+    lifecycle,
     origination,
     portfolio,
     recoveries,
@@ -206,6 +207,12 @@ def status_history(spark: SparkSession, data_dir: str, target: str | None = None
     return store(periods, target or run_folder(spark, "status-history"))
 
 
+def loan_lifecycle(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The fact table that follows each loan from issue through delinquency and relief to closing and recovery."""
+    tables = [read(spark, data_dir) for read in (_silver, loan_snapshots, hardship_plans, settlements)]
+    return store(lifecycle.loan_lifecycle(*tables), target or run_folder(spark, "loan-lifecycle"))
+
+
 def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell of delinquency, with its depth and its ending."""
     return servicing.delinquency_episodes(loan_snapshots(spark, data_dir))

@@ -12,12 +12,12 @@ from creditmill.functions.status import OPEN, Stage
 from creditmill.metrics.measures import is_charged_off, loan_count
 from creditmill.operators.shaping import with_grand_total
 from creditmill.operators.snapshots import (
+    earlier_months,
     last_month,
     loan_attributes,
     loan_histories,
     loans_ever_in,
     month_by_month,
-    monthly_moves,
 )
 from creditmill.operators.versions import latest
 
@@ -59,15 +59,24 @@ def recovery_curve(snapshots: DataFrame, months: int = 12) -> DataFrame:
 
 
 def net_charge_off_rate(snapshots: DataFrame) -> DataFrame:
-    """Each month's charge-offs, before and after its recoveries, as yearly rates of the opening balance."""
-    was_open, is_lost = F.col("stage").isin(*OPEN), F.col("next_stage") == Stage.CHARGED_OFF
+    """Each month's charge-offs, before and after its recoveries, as yearly rates of the opening balance.
+
+    A loan opens a month in its last known state. What happened over missing months, or months with an unknown
+    status, thus counts in the month that first shows it.
+    """
+    previous = {name: F.lag(name).over(month_by_month()) for name in ("stage", "balance")}
+    previous["recoveries"] = F.last(finite("recoveries"), ignorenulls=True).over(earlier_months())
+    was_open, is_lost = F.col("last_stage").isin(*OPEN), F.col("stage") == Stage.CHARGED_OFF
     return (
-        monthly_moves(snapshots, "recoveries")
-        .groupBy(month_start("next_month").alias("report_month"))
+        loan_histories(snapshots)
+        .where(F.col("stage") != Stage.UNKNOWN)
+        .withColumns({f"last_{name}": value for name, value in previous.items()})
+        .where(F.isnotnull("last_stage"))
+        .groupBy(month_start("month").alias("report_month"))
         .agg(
-            total("balance", was_open).alias("opening_balance"),
-            total("balance", was_open & is_lost).alias("charged_off"),
-            total(finite("next_recoveries") - finite("recoveries"), is_lost).alias("recovered"),
+            total("last_balance", was_open).alias("opening_balance"),
+            total("last_balance", was_open & is_lost).alias("charged_off"),
+            total(finite("recoveries") - F.col("last_recoveries"), is_lost).alias("recovered"),
         )
         .withColumn("gross_rate", 12 * ratio("charged_off", "opening_balance"))
         .withColumn("net_rate", 12 * ratio(F.col("charged_off") - F.col("recovered"), "opening_balance"))

@@ -15,14 +15,7 @@ from creditmill.functions.months import month_number, month_start, months_from
 from creditmill.functions.status import KNOWN, OVERDUE_31, TROUBLED, Stage, status_in
 from creditmill.metrics.measures import is_charged_off, loan_count
 from creditmill.operators.shaping import fill_steps
-from creditmill.operators.snapshots import (
-    first_month,
-    last_month,
-    loan_attributes,
-    loan_histories,
-    loans_ever_in,
-    monthly_moves,
-)
+from creditmill.operators.snapshots import feed_outline, loan_attributes, loan_histories, monthly_moves
 
 AGE = "months_on_book"
 AGE_BAND_MONTHS = 6
@@ -123,9 +116,11 @@ def vintage_loss_projection(loans: DataFrame, reporting_month: date) -> DataFram
 def early_default_rate(loans: DataFrame, months: int = 6, by: Sequence[str] = ("verification_status",)) -> DataFrame:
     """Per vintage year, the loans that stopped paying for good in their first months: a sign of fraud.
 
-    A charge-off takes some months to be declared, so the newest year understates its rate.
+    A charge-off takes some months to be declared, so the newest year understates its rate. Charge-offs whose
+    last payment is unreadable or precedes the issue cannot be judged, and are counted apart.
     """
-    is_early = is_charged_off() & (F.col(AGE) < months)
+    is_dated = F.isnull("last_pymnt_d") | (F.col("last_pymnt_d_parsed") >= F.col("issue_d_parsed")).eqNullSafe(True)
+    is_early = is_charged_off() & is_dated & (F.col(AGE) < months)
     return (
         _with_age(loans)
         .groupBy(F.year("issue_d_parsed").alias("vintage_year"), *by)
@@ -133,6 +128,7 @@ def early_default_rate(loans: DataFrame, months: int = 6, by: Sequence[str] = ("
             loan_count(),
             F.count_if(is_early).alias("early_defaults"),
             F.count_if(is_charged_off() & F.isnull("last_pymnt_d")).alias("never_paid"),
+            F.count_if(is_charged_off() & ~is_dated).alias("undated_charge_offs"),
             total(exposure(), is_early).alias("early_loss"),
         )
         .withColumn("early_default_rate", ratio("early_defaults", "loans"))
@@ -161,11 +157,10 @@ def charge_off_survival(loans: DataFrame) -> DataFrame:
 
 def vintage_delinquency_curve(loans: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Share of each cohort that has ever been 31 or more days overdue, for cohorts observed from issue."""
-    cohorts = loan_attributes(loans, month_number("issue_d_parsed").alias("issued")).where(
-        F.col("issued").between(first_month(snapshots), last_month(snapshots))
-    )
-    bad = (*OVERDUE_31, Stage.CHARGED_OFF)
-    bad_months = loan_histories(snapshots, only=loans_ever_in(snapshots, *bad)).where(F.col("stage").isin(*bad))
+    first, last, crowded = feed_outline(snapshots)
+    cohorts = loan_attributes(loans, month_number("issue_d_parsed").alias("issued"))
+    cohorts = cohorts.where(F.col("issued").between(first, last))
+    bad_months = loan_histories(snapshots, crowded=crowded).where(F.col("stage").isin(*OVERDUE_31, Stage.CHARGED_OFF))
     age = F.col("month") - F.col("issued")
     by_age = (
         cohorts.join(bad_months.select("id", "month"), "id", "left")
@@ -175,7 +170,7 @@ def vintage_delinquency_curve(loans: DataFrame, snapshots: DataFrame) -> DataFra
         .agg(loan_count(), F.count("age_when_bad").alias("turned_bad"))
     )
     return (
-        fill_steps(by_age, ["issued"], AGE, first=F.lit(0), last=last_month(snapshots) - F.col("issued"))
+        fill_steps(by_age, ["issued"], AGE, first=F.lit(0), last=last - F.col("issued"))
         .select(
             month_start("issued").alias("issue_month"),
             AGE,

@@ -1,7 +1,7 @@
 """Metrics and profiles on a few rows whose results can be worked out by hand."""
 
 import math
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -20,6 +20,7 @@ from creditmill.metrics import (
 from creditmill.operators.cleaning import clean_loans
 from creditmill.profiling.missing import explore
 from creditmill.profiling.relevance import information_value
+from creditmill.quality.histories import par_restatement, snapshot_history_audit
 from creditmill.schemas import HARDSHIP_PLANS
 from tests.support import book, frame, snapshots, tuples
 
@@ -195,3 +196,128 @@ def test_information_value_finds_the_column_that_gives_the_outcome_away(spark):
         ("unique", 1, 0),
         ("unrelated", 10, 0),
     ]
+
+
+def test_information_value_bins_months_by_their_order(spark):
+    rows = [(STATUSES["xp"[n < 100]], f"{date(1990 + n // 12, n % 12 + 1, 1):%b-%Y}") for n in range(200)]
+    loans = frame(spark, {"loan_status": "string", "opened": "string"}, rows)
+    assert tuples(information_value(loans, ["opened"])) == [("opened", 10, pytest.approx(2 * 20 / 21 * math.log(41)))]
+
+
+def test_a_text_keeps_its_bin_among_many_other_loans(spark):
+    loans = spark.range(20_000).selectExpr(
+        "if(id < 50, 'Charged Off', 'Fully Paid') loan_status", "string(id < 50) flag"
+    )
+    assert tuples(information_value(loans, ["flag"]), "bins") == [(2,)]
+
+
+def test_a_charge_off_after_a_gap_counts_in_the_month_that_shows_it(spark):
+    months = recoveries.net_charge_off_rate(histories(spark, "d x", "d?xx", "cx", "ccc"))
+    assert tuples(months, "report_month", "opening_balance", "charged_off") == [
+        (date(2018, 2, 1), 200, 100),
+        (date(2018, 3, 1), 300, 200),
+        (date(2018, 4, 1), 0, 0),
+    ]
+
+
+def recovering_loan(spark):
+    """A loan of 200 that is charged off in February and has got 50 back by May. March is missing."""
+    states = [(1, "Default", 200, 0), (2, "Charged Off", 0, 10), (4, "Charged Off", 0, 30), (5, "Charged Off", 0, 50)]
+    return snapshots(
+        spark, *[dict(zip(("month", "loan_status", "out_prncp", "recoveries"), row), id="1") for row in states]
+    )
+
+
+def test_monthly_recoveries_add_up_over_gaps(spark):
+    months = recoveries.net_charge_off_rate(recovering_loan(spark))
+    assert [recovered for _, recovered in tuples(months, "report_month", "recovered")] == [10, 20, 20]
+
+
+def test_a_recovery_curve_holds_its_level_over_a_missing_month(spark):
+    curve = recoveries.recovery_curve(recovering_loan(spark))
+    assert tuples(curve, "months_since", "recovery_rate") == [(0, 0.05), (1, 0.05), (2, 0.15), (3, 0.25)]
+
+
+def test_an_unreadable_or_impossible_last_payment_is_no_early_default(spark):
+    lost = {"issue_d": "Jan-2012", "loan_status": "Charged Off", "funded_amnt": 1000, "total_rec_prncp": 900}
+    loans = book(
+        spark, *[lost | {"last_pymnt_d": paid} for paid in ("Mar-16", "Jan-2011", "Jun-2012", "Jul-2012", None)]
+    )
+    assert tuples(vintages.early_default_rate(clean_loans(loans))) == [(2012, None, 5, 2, 1, 2, 200, 0.4)]
+
+
+def closed_loans(spark):
+    """Of three loans of 1,000, one is repaid, one loses 600 and gets 150 back, and one loses 400 for good."""
+    outcomes = [
+        ("Fully Paid", 1000, 300, 0),
+        ("Charged Off", 400, 100, 150),
+        ("Charged Off", 600, 25, None),
+        ("Current", 5, 9, 7),
+    ]
+    columns = ("loan_status", "total_rec_prncp", "total_rec_int", "recoveries")
+    return clean_loans(
+        book(
+            spark,
+            *[dict(zip(columns, row), id=str(n), funded_amnt=1000, out_prncp=800) for n, row in enumerate(outcomes)],
+        )
+    )
+
+
+def test_the_recovery_rate_is_taken_on_the_principal_that_was_lost(spark):
+    overall = recoveries.recovery_rate(closed_loans(spark)).where("is_total")
+    assert tuples(overall, "loans", "loans_with_recovery", "exposure", "recovery_rate") == [(2, 1, 1000, 0.15)]
+
+
+def test_interest_that_covers_half_of_the_losses_leaves_a_negative_margin(spark):
+    priced = cash_flows.pricing_adequacy(closed_loans(spark))
+    assert tuples(priced, "loans", "income", "net_loss", "margin", "loss_cover") == [(3, 425, 850, -425 / 3000, 0.5)]
+
+
+def test_expected_loss_is_balance_times_chance_times_loss_share(spark):
+    losses = forecasts.expected_loss(closed_loans(spark), histories(spark, "ccp", "cdx", "cld", "ccc"), horizon=2)
+    assert tuples(losses) == [(None, "current", 800, 4, 0.25, 0.85, 170)]
+
+
+def test_paying_off_at_the_end_of_the_term_is_no_prepayment(spark):
+    issued = ["Jan-2017", "Feb-2015", "Jan-2017", "Jan-2017"]
+    loans = clean_loans(
+        book(spark, *[{"id": str(n), "issue_d": month, "term": " 36 months"} for n, month in enumerate(issued)])
+    )
+    speeds = cash_flows.prepayment_speed(loans, histories(spark, "cp", "cp", "cc", "cx"))
+    assert tuples(speeds, "exposed_loans", "prepaid_loans", "annual_rate") == [(4, 1, pytest.approx(1 - 0.75**12))]
+
+
+def test_the_fit_spreads_entries_by_the_totals_of_vintage_and_month(spark):
+    issued = ["Jan-2016"] * 4 + ["Jan-2017"] * 4
+    loans = clean_loans(book(spark, *[{"id": str(n), "issue_d": month} for n, month in enumerate(issued)]))
+    fit = vintages.vintage_age_period_fit(loans, histories(spark, "ce", "ce", " ce", " cc", "cc", "cc", " ce", " cc"))
+    cells = [row[2:] for row in tuples(fit, "vintage_year", "report_month", "entries", "fitted_entries")]
+    assert cells == [pytest.approx(cell) for cell in [(2, 1.5), (1, 1.5), (0, 0.5), (1, 0.5)]]
+
+
+def test_the_history_audit_counts_each_impossible_step_in_its_month(spark):
+    audit = snapshot_history_audit(histories(spark, "c?c", "c d", "cd", "pc"))
+    assert tuples(
+        audit, "report_month", "unknown_status", "after_gap", "reopened", "skipped_buckets", "balance_rose"
+    ) == [
+        (date(2018, 1, 1), 0, 0, 0, 0, 0),
+        (date(2018, 2, 1), 1, 0, 1, 1, 1),
+        (date(2018, 3, 1), 0, 1, 0, 0, 0),
+    ]
+
+
+def test_a_late_loan_and_a_correction_restate_a_reported_month(spark):
+    arrivals = [
+        ("a", "Current", 10), ("b", "Current", 10), ("b", "Default", 11), ("c", "Current", 11), ("d", "Current", 20)
+    ]
+    rows = [
+        {
+            "id": loan,
+            "month": 1,
+            "loan_status": status,
+            "out_prncp": 100,
+            "_ingested_at": datetime(2018, 2, day, tzinfo=UTC),
+        }
+        for loan, status, day in arrivals
+    ]
+    assert tuples(par_restatement(snapshots(spark, *rows))) == [(date(2018, 1, 1), 4, 2, 1, 200, 400, 0, 0.25)]
