@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditmill.functions.parsing import issue_year
 from creditmill.operators.ingestion import keep_loans
-from creditmill.profiling import missing, numbers, relevance, sketches, values
+from creditmill.profiling import correlations, missing, numbers, relevance, sketches, values
 from creditmill.schemas import DECLARED, MONTH_COLUMNS
 from creditmill.sources.inputs import loan_book, loan_export, loan_snapshots
 
@@ -57,6 +57,12 @@ def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return relevance.information_value(loans, [name for name in loans.columns if name != "id"])
 
 
+def bureau_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each two credit bureau columns of the export move together."""
+    loans = _exported_loans(spark, data_dir)
+    return correlations.pairwise_correlations(loans, correlations.bureau_columns(loans.columns))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, different values, stray symbols and the commonest value of each declared column."""
     return values.column_profile(loan_export(spark, data_dir))

@@ -83,7 +83,7 @@ def value_frequency(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         column_name(columns),
         F.col("value").alias("column_value"),
         F.col("rows").alias("row_count"),
-        ratio("rows", table.select(F.count("*")).scalar()).alias("row_share"),
+        ratio("rows", ranked.where("position = 0").select(F.sum("rows")).scalar()).alias("row_share"),
         "value_rank",
     )
 

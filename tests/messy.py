@@ -24,7 +24,8 @@ EXTRA_COLUMNS = (
     "annual_inc_joint",
     "sec_app_open_acc",
 )
-EXPORT = dict.fromkeys([*schemas.DECLARED, *EXTRA_COLUMNS], "string")
+BUREAU_COLUMNS = ("delinq_2yrs", "tot_cur_bal", "pub_rec", "num_tl_disputed")
+EXPORT = dict.fromkeys([*schemas.DECLARED, *EXTRA_COLUMNS, *BUREAU_COLUMNS], "string")
 TABLES = {
     "loan_export": EXPORT,
     "export_lines": schemas.EXPORT_LINES,
@@ -82,7 +83,8 @@ def _exported(rng: random.Random) -> dict:
     for name in schemas.NUMERIC_COLUMNS:
         row[name] = rng.choice(ODD_NUMBER_TEXTS) if rng.random() < 0.15 else row[name] and str(row[name]) or None
     rare = {name: rng.choice(["", "12", "80000.5", *[None] * 40]) for name in EXTRA_COLUMNS[5:]}
-    return row | rare | {
+    bureau = dict(zip(BUREAU_COLUMNS, (row["dti"], row["int_rate"], "0.1", rare[EXTRA_COLUMNS[-1]])))
+    return row | rare | bureau | {
         "loan_desc": rng.choice([*FREE_TEXTS, 'first, "line"\n\n  \nlast,\n']),
         "autopay": rng.choice(["true", "FALSE", None]),
         "open_acc": rng.choice(["3", "-2", "+7", None]),
