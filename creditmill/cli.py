@@ -3,7 +3,7 @@
 import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -56,18 +56,26 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
-    """Read a command line, by default the process's own. On a mistake or `--help`, print the usage and exit."""
-    parser = ArgumentParser(prog="creditmill", description="Loan-portfolio jobs and reports on Apache Spark.")
+def parser_for(
+    prog: str, description: str, jobs: Mapping[str, Callable], named_reports: Mapping[str, Callable]
+) -> ArgumentParser:
+    """A command line with a subcommand for each job, and one under `report` for each report."""
+    parser = ArgumentParser(prog=prog, description=description)
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in public_functions(commands).items():
+    for name, function in jobs.items():
         _add_command(subcommands, name.replace("_", "-"), function)
     report = subcommands.add_parser("report", help="Run a metric, profile, audit or model over a data folder.")
     report_names = report.add_subparsers(required=True, metavar="NAME")
-    for name, function in reports().items():
+    for name, function in named_reports.items():
         _add_command(report_names, name, function)
-    return parser.parse_args(argv)
+    return parser
+
+
+def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
+    """Read a command line, by default the process's own. On a mistake or `--help`, print the usage and exit."""
+    description = "Loan-portfolio jobs and reports on Apache Spark."
+    return parser_for("creditmill", description, public_functions(commands), reports()).parse_args(argv)
 
 
 def run(spark: SparkSession, arguments: Namespace) -> None:
@@ -83,9 +91,8 @@ def run(spark: SparkSession, arguments: Namespace) -> None:
         result.write.save(arguments.output, format=arguments.output_format)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command in a Spark session of its own."""
-    arguments = parse_arguments(argv)
+def run_in_own_session(arguments: Namespace) -> None:
+    """Carry out a parsed command, and end the program with a plain message if it cannot be done."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     with build_session(f"creditmill {arguments.function.__name__}", dict(arguments.conf)) as spark:
@@ -93,3 +100,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             run(spark, arguments)
         except _EXPLAINED_ERRORS as error:
             raise SystemExit(f"creditmill: {error}") from error
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in a Spark session of its own."""
+    run_in_own_session(parse_arguments(argv))

@@ -1,24 +1,30 @@
 """What the `creditmill` command can do. Each function is a subcommand, and its parameters are the arguments."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditmill import schemas
 from creditmill.models.risk import score_applications
 from creditmill.operators.cleaning import INCOME_LIMIT
+from creditmill.operators.ingestion import keep_loans
 from creditmill.plans import compaction
 from creditmill.plans.bronze import append_deliveries, ingest_export
 from creditmill.plans.gold import GOLD_TABLES, publish_gold
 from creditmill.plans.merge import merge_and_report, roll_back_delivery, start_merged_table
+from creditmill.plans.migration import layer_census, migrate_layer
+from creditmill.plans.month_end import load_month, publish_roll_rates
 from creditmill.plans.refresh import refresh_lakehouse
 from creditmill.plans.silver import backfill_years, build_silver, cleaning_summary
 from creditmill.profiling import missing, values
+from creditmill.profiling.analysis import analyze_export
 from creditmill.quality.gates import check_silver
 from creditmill.sources.csv_export import read_export
 from creditmill.sources.filesystem import Folder
 from creditmill.sources.landing import read_lines
 from creditmill.sources.stored import StoredTable, read_table
 from creditmill.streaming.alerts import start_bucket_alerts
-from creditmill.streaming.ingestion import export_feed, start_bronze_ingest, start_merge
+from creditmill.streaming.ingestion import export_feed, first_header, start_bronze_ingest, start_merge
 from creditmill.streaming.monitors import start_feed_monitor, start_portfolio_at_risk
 from creditmill.streaming.runner import parquet_feed
 
@@ -33,6 +39,18 @@ def profile(spark: SparkSession, source: str) -> DataFrame:
     return values.column_profile(read_export(spark, source))
 
 
+def analyze(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Store the column analysis of a CSV export and its rejected rows."""
+    return analyze_export(spark, source, target).orderBy("section", "column_name", "column_value")
+
+
+def frequencies(spark: SparkSession, source: str, columns: list[str], top: int = 0) -> DataFrame:
+    """List the values of some columns of a CSV export's loans, or only the most frequent ones."""
+    loans = keep_loans(read_export(spark, source))
+    ranked = values.top_values(loans, columns, top) if top else values.value_frequency(loans, columns)
+    return ranked.orderBy("column_name", "value_rank")
+
+
 def bronze(
     spark: SparkSession, source: str, target: str, single_line: bool = False, table_format: str | None = None
 ) -> None:
@@ -55,13 +73,10 @@ def silver(
     source: str,
     target: str,
     income_limit: float = INCOME_LIMIT,
-    source_format: str = "parquet",
     table_format: str | None = None,
 ) -> None:
     """Replace silver with all of bronze, cleaned."""
-    build_silver(
-        spark, source, target, income_limit=income_limit, source_format=source_format, table_format=table_format
-    )
+    build_silver(spark, source, target, income_limit=income_limit, table_format=table_format)
 
 
 def backfill(
@@ -78,15 +93,38 @@ def check(spark: SparkSession, table: str, history: str, required: list[str] | N
 
 
 def gold(
-    spark: SparkSession, source: str, target: str, tables: list[str] | None = None, source_format: str = "parquet"
+    spark: SparkSession, source: str, target: str, tables: list[str] | None = None, table_format: str | None = None
 ) -> None:
     """Publish the dashboard's tables, or some of them, from silver."""
-    publish_gold(spark, source, target, tables or GOLD_TABLES, source_format)
+    publish_gold(spark, source, target, tables or GOLD_TABLES, table_format)
 
 
-def refresh(spark: SparkSession, source: str, lake: str, through: str = "gold", force: bool = False) -> None:
+def refresh(
+    spark: SparkSession,
+    source: str,
+    lake: str,
+    through: str = "gold",
+    force: bool = False,
+    single_line: bool = False,
+    table_format: str | None = None,
+) -> None:
     """Take a CSV export through bronze and silver to the gold summary, skipping layers that are up to date."""
-    refresh_lakehouse(spark, source, lake, through=through, force=force)
+    options = {"through": through, "force": force, "multi_line": not single_line, "table_format": table_format}
+    refresh_lakehouse(spark, source, lake, **options)
+
+
+def close_month(spark: SparkSession, source: str, month: date, lake: str, table_format: str | None = None) -> DataFrame:
+    """Add a month's CSV export to the lake's snapshots, and publish the roll rates between all its months."""
+    load_month(spark, source, month, f"{lake}/snapshots", table_format)
+    return publish_roll_rates(spark, f"{lake}/snapshots", f"{lake}/roll_rate_matrix", table_format)
+
+
+def migrate(
+    spark: SparkSession, source: str, target: str, table_format: str, source_format: str | None = None
+) -> DataFrame:
+    """Copy bronze or silver into another file format, verify the copy, and show what it holds."""
+    migrate_layer(spark, source, target, table_format, source_format)
+    return layer_census(read_table(spark, target))
 
 
 def merge_start(spark: SparkSession, book: str, target: str, layer: str = "bronze") -> None:
@@ -116,7 +154,7 @@ def unused(spark: SparkSession, table: str) -> None:
 
 
 def show(spark: SparkSession, table: str) -> DataFrame:
-    """Show a stored table, or copy it to plain files for other tools."""
+    """Show a Parquet, ORC or Delta table, or copy it into another format."""
     return read_table(spark, table)
 
 
@@ -126,10 +164,22 @@ def score(spark: SparkSession, source: str, model: str) -> DataFrame:
 
 
 def stream_bronze(
-    spark: SparkSession, landing: str, target: str, rejects: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    rejects: str,
+    checkpoint: str,
+    interval: str | None = None,
+    columns: list[str] | None = None,
 ) -> None:
-    """Send the loans of arriving CSV files to bronze and their other rows to a reject table."""
-    start_bronze_ingest(export_feed(spark, landing), target, rejects, checkpoint, interval).awaitTermination()
+    """Send the loans of arriving CSV files to bronze and their other rows to a reject table.
+
+    Without `columns`, the first file gives the header. A stream with an interval waits for that file.
+    """
+    if header := columns or first_header(spark, landing, wait=bool(interval)):
+        start_bronze_ingest(
+            export_feed(spark, landing, header), target, rejects, checkpoint, interval
+        ).awaitTermination()
 
 
 def stream_merge(spark: SparkSession, updates: str, target: str, checkpoint: str, interval: str | None = None) -> None:

@@ -5,8 +5,12 @@ class JobError(RuntimeError):
     """Any such reason."""
 
 
-class ConcurrentWriteError(JobError):
-    """Another job changed the table after this one opened it. Nothing was published; run the job again."""
+class AmbiguousKeys(JobError):
+    """A key would lead to more than one row of its dimension, so the load was not published."""
+
+
+class CopyDiffers(JobError):
+    """A table does not read back the same from its new format, so the copy was not published."""
 
 
 class RowCountMismatch(JobError):

@@ -13,8 +13,9 @@ from creditmill.plans.loads import CountedLoad, LoadReport
 from creditmill.schemas import BRONZE, DECLARED, ddl
 from creditmill.sources.csv_export import read_export
 from creditmill.sources.filesystem import Folder
-from creditmill.sources.landing import read_deliveries
+from creditmill.sources.landing import list_deliveries, read_deliveries
 from creditmill.sources.layers import clustered_by_year, open_layer, write_layer
+from creditmill.workspace import checkpointed
 
 
 def _loans_among(text_rows: DataFrame, batch: Batch) -> CountedLoad:
@@ -22,6 +23,14 @@ def _loans_among(text_rows: DataFrame, batch: Batch) -> CountedLoad:
     return CountedLoad(clustered_by_year(with_issue_year(text_rows)), batch, keep=is_digits("id"))
 
 
+def read_as_bronze(
+    spark: SparkSession, source: str, batch: Batch, multi_line: bool = True
+) -> tuple[DataFrame, CountedLoad]:
+    """The loans of a CSV export in bronze form, and the load that counts them while they are written."""
+    load = _loans_among(require_declared(read_export(spark, source, multi_line)).select(*DECLARED), batch)
+    return to_bronze(load.rows, PurePosixPath(source).name, batch), load
+
+
 def ingest_export(
     spark: SparkSession,
     source: str,
@@ -35,9 +44,7 @@ def ingest_export(
 
     `built_from` is kept in the table's notes, beside the report, to say what state of the source this was.
     """
-    batch = Batch()
-    load = _loans_among(require_declared(read_export(spark, source, multi_line)).select(*DECLARED), batch)
-    loans = to_bronze(load.rows, PurePosixPath(source).name, batch)
+    loans, load = read_as_bronze(spark, source, Batch(), multi_line)
     write_layer(loans, target, lambda: asdict(load.report()) | {"built_from": built_from}, table_format)
     return load.report().logged(target)
 
@@ -45,17 +52,17 @@ def ingest_export(
 def append_deliveries(spark: SparkSession, landing: str, target: str) -> LoadReport:
     """Add the loans of every delivery in a landing folder that bronze does not have yet, one per line.
 
-    The list of loaded deliveries is published in the same step as their rows, so a stop at any point
+    The names of the deliveries are published in the same step as their rows, so a stop at any point
     neither loses nor doubles one, and a delivery without loans is not read again either.
     """
     batch, folder, bronze = Batch(), Folder(spark, landing), open_layer(spark, target)
-    loaded = bronze.notes.get("deliveries", [])
-    fresh = sorted(set(folder.names()) - set(loaded))
+    waiting = checkpointed(list_deliveries(spark, folder).join(bronze.loaded_sources(), "name", "left_anti"))
+    fresh = sorted(row.name for row in waiting.collect())
     if not fresh:
         bronze.create(StructType.fromDDL(ddl(BRONZE)))
         return LoadReport(batch.id, 0).logged(target)
     lines, header_lines = read_deliveries(spark, folder, fresh, list(DECLARED))
     load = _loans_among(lines, batch)
-    bronze.append(to_bronze(load.rows, F.col("file_name"), batch), deliveries=loaded + fresh)
+    bronze.append(to_bronze(load.rows, F.col("file_name"), batch), sources=waiting)
     report = load.report()
     return replace(report, discarded_rows=report.discarded_rows - header_lines).logged(target)

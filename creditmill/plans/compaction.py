@@ -1,20 +1,32 @@
 """Rewriting the many small files that appends leave behind as few large ones."""
 
-import math
-from itertools import accumulate
+from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditmill.functions.columns import pick
 from creditmill.operators.shaping import summed_together
 from creditmill.sources.stored import StoredTable
+from creditmill.workspace import checkpointed
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
+def _small_files(files: DataFrame, key: str, target_bytes: int) -> list[Row]:
+    """Per partition that would gain, the `addresses` of its small files and how many `new_files` they make.
+
+    A file is small below half the target size, or if its whole partition is below the target.
+    """
+    is_small = (F.col("length") < target_bytes / 2) | (F.sum("length").over(Window.partitionBy(key)) < target_bytes)
+    new_files = F.greatest(F.round(F.sum("length") / target_bytes), F.lit(1)).cast("int")
+    small = files.withColumn("is_small", is_small).where("is_small").groupBy(key)
+    listed = small.agg(F.collect_list("address").alias("addresses"), new_files.alias("new_files"))
+    return listed.where(F.size("addresses") > F.col("new_files")).collect()
+
+
 def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Compact the partitions of a stored table that have more files than their size calls for.
+    """Fold each partition's small files into files of about the target size. Larger files are not touched.
 
     Rows stay as they are, and readers see the old files until all new ones are written. Returns each
     partition's `files_before` and `files_after`.
@@ -23,22 +35,22 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTE
     key = table.partition_by
     if not key:
         raise ValueError(f"There is no partitioned table at {path}.")
-    before = table.files().groupBy(key).agg(F.count("*").alias("files_before"), F.sum("length").alias("bytes"))
-    wanted = {
-        partition: math.ceil(size / target_bytes)
-        for partition, files, size in before.collect()
-        if files > math.ceil(size / target_bytes)
-    }
-    if wanted:
-        # Each new file gets one task. Rows are dealt out by where they are stored and not by what they
+    before = checkpointed(table.files())
+    if partitions := _small_files(before, key, target_bytes):
+        names, addresses, new_files = zip(*partitions)
+        entries = [table.entry_of(address) for address in chain(*addresses)]
+        # Each new file gets one task. Rows are dealt out by where they are read and not by what they
         # hold, which spreads even exact copies and gives a retried task the same rows again.
-        position = F.array_position(F.lit(list(wanted)), F.col(key)).cast("int") - 1
-        first_task = pick(list(accumulate(wanted.values(), initial=0)), position)
-        turn = F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), pick(list(wanted.values()), position))
-        rows = table.read(wanted).withColumn("_task", first_task + turn)
-        table.replace_partitions(rows.repartitionById(sum(wanted.values()), "_task").drop("_task"), wanted)
-    after = table.files().groupBy(key).agg(F.count("*").alias("files_after"))
-    return summed_together([before.drop("bytes"), after], [key])
+        position = F.array_position(F.lit(list(names)), F.col(key)).cast("int") - 1
+        first_task = pick(list(accumulate(new_files, initial=0)), position)
+        turn = F.pmod(F.hash(F.monotonically_increasing_id()), pick(new_files, position))
+        rows = table.read_entries(entries).withColumn("_task", first_task + turn)
+        table.replace_entries(rows.repartitionById(sum(new_files), "_task").drop("_task"), entries)
+    counts = [
+        files.select(key, F.lit(1).alias(name))
+        for name, files in (("files_before", before), ("files_after", table.files()))
+    ]
+    return summed_together(counts, [key])
 
 
 def compact_update_archive(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

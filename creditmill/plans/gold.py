@@ -5,9 +5,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from creditmill.metrics import borrowers, cash_flows, origination, portfolio, recoveries, vintages
-from creditmill.schemas import SILVER
-from creditmill.sources.layers import read_layer
-from creditmill.sources.stored import StoredTable
+from creditmill.sources.stored import StoredTable, read_table
 
 GOLD_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "portfolio_summary": portfolio.portfolio_summary,
@@ -31,11 +29,11 @@ def publish_gold(
     source: str,
     target: str,
     tables: Collection[str] = tuple(GOLD_TABLES),
-    source_format: str = "parquet",
+    table_format: str | None = None,
 ) -> None:
     """Replace the named `GOLD_TABLES` under `target`. All of them describe the same version of silver."""
     if unknown := set(tables) - set(GOLD_TABLES):
         raise ValueError(f"Unknown gold tables {sorted(unknown)}; choose from {', '.join(GOLD_TABLES)}.")
-    silver = read_layer(spark, source, SILVER, table_format=source_format)
+    silver = read_table(spark, source)
     for name in tables:
-        StoredTable(spark, f"{target}/{name}").replace(GOLD_TABLES[name](silver))
+        StoredTable(spark, f"{target}/{name}", table_format=table_format).replace(GOLD_TABLES[name](silver))

@@ -1,27 +1,32 @@
 """Tables that hold the newest version of each loan, in bronze or in silver form.
 
 Such a table keeps `exported_at` and `update_id` of every loan, and a merge applies only what is newer.
-Loads may therefore come in any order and any number of times.
+Loads may therefore come in any order and any number of times. Repaid loans get files of their own, so a merge
+rewrites only files of loans that can still change, and of those only the ones in which it replaces a row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditmill.functions.status import bucket_label, stage_of
+from creditmill.functions.status import Stage, bucket_label, stage_of, status_in
 from creditmill.operators.cleaning import to_silver
 from creditmill.operators.ingestion import Batch, with_issue_year
 from creditmill.operators.joins import narrow_to_ids
 from creditmill.operators.shaping import summed_together
 from creditmill.operators.versions import all_versions, latest_versions
 from creditmill.schemas import LOAN_BOOK, VERSION
-from creditmill.sources.layers import clustered_by_year, open_layer
+from creditmill.sources.layers import PARTITION, open_layer
 from creditmill.sources.stored import StoredTable
-from creditmill.sources.upserts import replace_rows, upsert_newer
+from creditmill.sources.upserts import apply_newer, arranged, newer_rows, place_of, replace_rows
 from creditmill.workspace import checkpointed
 
 MERGED_LAYERS = ("bronze", "silver")
 
 
+def _is_repaid() -> Column:
+    return status_in(Stage.PAID_OFF)
+
+
 def _in_form(versions: DataFrame, layer: str) -> DataFrame:
     rows = versions.selectExpr(*LOAN_BOOK, *VERSION)
     return to_silver(rows, Batch()) if layer == "silver" else with_issue_year(rows)
@@ -38,30 +43,34 @@ def start_merged_table(book: DataFrame, target: str, layer: str = "bronze", upda
     """Replace the table at `target` with the newest version of each loan in the book and any `updates`."""
     if layer not in MERGED_LAYERS:
         raise ValueError(f"A merged table is {' or '.join(MERGED_LAYERS)}, not {layer}.")
-    loans = _in_form(latest_versions(all_versions(book, updates)), layer)
-    open_layer(book.sparkSession, target).replace(clustered_by_year(loans), merged_layer=layer, withdrawn=[])
+    loans = arranged(_in_form(latest_versions(all_versions(book, updates)), layer), PARTITION, ["id"], _is_repaid())
+    open_layer(book.sparkSession, target).replace(loans, merged_layer=layer, withdrawn=[])
 
 
 def merge_updates(updates: DataFrame, target: str) -> DataFrame:
-    """Merge loan versions into the table, rewriting only the years in which a loan is replaced.
+    """Merge loan versions into the table, rewriting only the files in which a loan is replaced.
 
     In a silver table the versions are cleaned first and carry a new silver batch. Returns the rows that
     were applied, with the `previous` year and status of known loans.
     """
     table = _open(updates.sparkSession, target)
     offered = latest_versions(updates.where(~F.col("_source_file").isin(table.notes["withdrawn"])))
-    return upsert_newer(table, _in_form(offered, table.notes["merged_layer"]), list(VERSION), "loan_status")
+    offered = _in_form(offered, table.notes["merged_layer"])
+    applied = newer_rows(table, offered, list(VERSION), PARTITION, "loan_status", settled=_is_repaid())
+    apply_newer(table, applied, _is_repaid())
+    return applied
 
 
 def merge_and_report(updates: DataFrame, target: str) -> DataFrame:
     """Merge loan versions into the table and say, per issue year, what that did to it."""
-    before = _open(updates.sparkSession, target).read()
+    years = _open(updates.sparkSession, target).read().groupBy("issue_year")
+    before = checkpointed(years.agg(F.count("*").alias("rows_before")))
     applied = merge_updates(updates, target)
     after = _open(updates.sparkSession, target).read()
     known, stays = F.isnotnull("previous"), F.col("previous.issue_year") == F.col("issue_year")
     rebucketed = bucket_label(stage_of()) != bucket_label(stage_of("previous.loan_status"))
     tallies = [
-        before.groupBy("issue_year").agg(F.count("*").alias("rows_before")),
+        before,
         applied.groupBy("issue_year").agg(
             F.count_if(~known).alias("inserted"),
             F.count_if(stays).alias("updated"),
@@ -87,16 +96,17 @@ def roll_back_delivery(book: DataFrame, updates: DataFrame, target: str, source_
     table.annotate(withdrawn=withdrawn)
     affected = checkpointed(
         table.read()
+        .withColumn("place", place_of(_is_repaid()))
         .where(F.isnotnull("update_id") & (F.col("_source_file") == source_file))
-        .selectExpr("id", "issue_year", "update_id AS withdrawn_update_id", "loan_status AS withdrawn_status")
+        .selectExpr("id", "place", "update_id AS withdrawn_update_id", "loan_status AS withdrawn_status")
     )
     remaining = all_versions(book, updates.where(~F.col("_source_file").isin(withdrawn)))
-    restored = checkpointed(latest_versions(narrow_to_ids(remaining, affected)).join(affected, "id", "left_semi"))
-    replace_rows(table, affected, _in_form(restored, table.notes["merged_layer"]), ["id"])
+    restored = checkpointed(latest_versions(narrow_to_ids(remaining, affected)))
+    replace_rows(table, affected, _in_form(restored, table.notes["merged_layer"]), ["id"], _is_repaid())
     now_shown = restored.select(
         "id",
         F.when(F.isnull("update_id"), "book").otherwise("earlier_update").alias("outcome"),
         F.col("update_id").alias("restored_update_id"),
         F.col("loan_status").alias("restored_status"),
     )
-    return affected.drop("issue_year").join(now_shown, "id", "left").fillna({"outcome": "removed"})
+    return affected.drop("place").join(now_shown, "id", "left").fillna({"outcome": "removed"})

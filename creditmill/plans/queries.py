@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditmill.operators.versions import all_versions
 from creditmill.plans.merge import merge_and_report, roll_back_delivery, start_merged_table
 from creditmill.plans.side_tables import listed_values, write_side_tables
+from creditmill.plans.star_schema import load_star_schema, read_star_schema
 from creditmill.sources.inputs import loan_book, loan_export, loan_updates
 from creditmill.workspace import run_folder
 
@@ -20,6 +22,14 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str, target: str | N
     return merge_and_report(loan_updates(spark, data_dir), silver)
 
 
+def gold_star_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the warehouse model from the book and then the updates, and list its facts with their dimensions."""
+    model = target or run_folder(spark, "star-schema")
+    for versions in (all_versions(loan_book(spark, data_dir)), loan_updates(spark, data_dir)):
+        load_star_schema(versions, model)
+    return read_star_schema(spark, model)
+
+
 def batch_rollback(
     spark: SparkSession, data_dir: str, delivery: str = "changes_2019_w21.csv.gz", target: str | None = None
 ) -> DataFrame:

@@ -12,8 +12,8 @@ from creditmill.operators.ingestion import Batch
 from creditmill.plans.bronze import ingest_export
 from creditmill.plans.loads import LoadReport
 from creditmill.plans.silver import build_silver
-from creditmill.sources.csv_export import export_fingerprint
-from creditmill.sources.stored import StoredTable
+from creditmill.sources.filesystem import fingerprint, literal_path
+from creditmill.sources.stored import StoredTable, read_table
 from creditmill.workspace import checkpointed
 
 log = logging.getLogger(__name__)
@@ -21,41 +21,47 @@ log = logging.getLogger(__name__)
 LAYERS = ("bronze", "silver", "gold")
 
 
-def _publish_gold(spark: SparkSession, lake: str, built_from: str) -> None:
-    bronze, silver, gold = (StoredTable(spark, f"{lake}/{layer}") for layer in LAYERS)
-    summary = checkpointed(portfolio_summary(silver.read()))
-    rows, loans = summary.agg(F.count("*"), F.zeroifnull(F.sum("loans"))).first()
-    counts = {"bronze": bronze.notes["written_rows"], "silver": silver.notes["written_rows"], "gold": loans}
-    if len(set(counts.values())) > 1:
-        raise RowCountMismatch(f"Gold was not published, because the layers hold different numbers of loans: {counts}")
-    report = LoadReport(Batch().id, rows)
+def _publish_gold(spark: SparkSession, lake: str, table_format: str | None, built_from: str) -> None:
+    summary = checkpointed(portfolio_summary(read_table(spark, f"{lake}/silver")))
+    rows, in_silver = summary.agg(F.count("*"), F.zeroifnull(F.sum("loans"))).first()
+    if (in_bronze := read_table(spark, f"{lake}/bronze").count()) != in_silver:
+        raise RowCountMismatch(f"Gold was not published: bronze holds {in_bronze} loans and silver {in_silver}.")
+    report, gold = LoadReport(Batch().id, rows), StoredTable(spark, f"{lake}/gold", table_format=table_format)
     gold.replace(summary, **asdict(report), built_from=built_from)
     report.logged(gold.path)
 
 
 def refresh_lakehouse(
-    spark: SparkSession, source: str, lake: str, *, through: str = "gold", force: bool = False
+    spark: SparkSession,
+    source: str,
+    lake: str,
+    *,
+    through: str = "gold",
+    force: bool = False,
+    multi_line: bool = True,
+    table_format: str | None = None,
 ) -> dict[str, dict]:
     """Bring the layers under `lake` up to date with the export, and return each one's record.
 
-    A layer records what it was built from: bronze the export's files, the others the batch before them.
-    It is finished while that still holds, so a refresh that was stopped resumes where it was, and one
-    over an unchanged export does nothing. `through` names the last layer to build; `force` rebuilds all.
+    A layer records the files that it was built from, and is finished while they are still the same. So a refresh
+    that was stopped resumes where it was, one over an unchanged export does nothing, and loans that were appended
+    to bronze reach silver and gold. `through` names the last layer to build; `force` rebuilds all.
     """
     if through not in LAYERS:
         raise ValueError(f"The layers are {', '.join(LAYERS)}; there is no {through}.")
     steps = {
-        "bronze": lambda origin: ingest_export(spark, source, f"{lake}/bronze", built_from=origin),
-        "silver": lambda origin: build_silver(spark, f"{lake}/bronze", f"{lake}/silver", built_from=origin),
-        "gold": lambda origin: _publish_gold(spark, lake, built_from=origin),
+        "bronze": lambda **options: ingest_export(spark, source, f"{lake}/bronze", multi_line=multi_line, **options),
+        "silver": lambda **options: build_silver(spark, f"{lake}/bronze", f"{lake}/silver", **options),
+        "gold": lambda **options: _publish_gold(spark, lake, **options),
     }
-    records = {}
-    origin = export_fingerprint(spark, source)
+    records, table = {}, None
     for layer in LAYERS[: LAYERS.index(through) + 1]:
-        if force or StoredTable(spark, f"{lake}/{layer}").notes.get("built_from") != origin:
-            steps[layer](origin)
+        origin = fingerprint(spark, literal_path(table.path) if table else source)
+        table = StoredTable(spark, f"{lake}/{layer}", table_format=table_format)
+        if force or table.notes.get("built_from") != origin:
+            steps[layer](table_format=table_format, built_from=origin)
+            table = StoredTable(spark, table.path)
         else:
             log.info("The %s layer of %s is up to date.", layer, lake)
-        records[layer] = StoredTable(spark, f"{lake}/{layer}").notes
-        origin = records[layer]["batch_id"]
+        records[layer] = table.notes
     return records

@@ -1,7 +1,6 @@
 """The lender's wide CSV export: a header, commas, doubled quotes, and usually gzip."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -36,10 +35,3 @@ def write_export(rows: DataFrame, path: str, append: bool = False, rows_per_file
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-
-
-def export_fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when a file of the export is added, removed or rewritten. No file is opened."""
-    files = spark.read.format("binaryFile").load(path)
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{count}:{digest}"

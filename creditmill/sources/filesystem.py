@@ -1,9 +1,10 @@
-"""Small metadata files and folder listings, on whichever file system Spark is set up to reach."""
+"""Small metadata files, folder listings and renames, on whichever file system Spark is set up to reach."""
 
 import re
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def literal_path(path: str) -> str:
@@ -11,6 +12,13 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Text that changes when a file under the path or glob is added, removed or rewritten. No file is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}:{digest}"
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system: local disk, HDFS or an object store."""
 
@@ -23,14 +31,15 @@ class Folder:
     def _resolve(self, relative: str):
         return self._hadoop_path(f"{self.path}/{relative}")
 
+    @property
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a single file."""
+        return self._fs.isFile(self._resolve(""))
+
     def has(self, relative: str) -> bool:
         """Whether there is a file or subfolder of that name."""
         return self._fs.exists(self._resolve(relative))
 
-    def make(self, subfolder: str) -> None:
-        """Create a subfolder unless it is there."""
-        self._fs.mkdirs(self._resolve(subfolder))
-
     def names(self, subfolder: str = "") -> list[str]:
         """Sorted entries of the folder or a subfolder, without those that Spark treats as hidden."""
         if not self.has(subfolder):
@@ -58,3 +67,11 @@ class Folder:
         if self.has(relative) or not self._fs.rename(draft, target):
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{relative}")
+
+    def move_once(self, source: str, destination: str) -> None:
+        """Rename a file or subfolder, unless the destination shows that this was done. Nothing is overwritten."""
+        target = self._resolve(destination)
+        if not self._fs.exists(target):
+            self._fs.mkdirs(target.getParent())
+            if not self._fs.rename(self._resolve(source), target):
+                raise OSError(f"Could not move {source} to {destination} in {self.path}.")

@@ -42,7 +42,7 @@ def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.rtrim("value", F.lit("\r")).alias("line"),
+        F.expr("if(endswith(value, '\\r'), left(value, length(value) - 1), value)").alias("line"),
     )
 
 
@@ -50,6 +50,14 @@ def _with_read_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("read_order", F.monotonically_increasing_id())
 
 
+def list_deliveries(spark: SparkSession, landing: Folder) -> DataFrame:
+    """The `name` of each entry of the landing folder that holds any data. No file is opened."""
+    if not landing.has(""):
+        return spark.range(0).select(F.lit("").alias("name"))
+    files = spark.read.load(literal_path(landing.path), "binaryFile", recursiveFileLookup=True)
+    return files.select(F.substring_index(_path_below(landing, "_metadata.file_path"), "/", 1).alias("name")).distinct()
+
+
 def read_deliveries(
     spark: SparkSession, landing: Folder, entries: Sequence[str], columns: Sequence[str]
 ) -> tuple[DataFrame, int]:

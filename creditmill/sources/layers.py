@@ -1,22 +1,17 @@
 """Bronze and silver on storage, partitioned by issue year."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from creditmill.schemas import ddl
 from creditmill.sources.stored import StoredTable, clustered
 
 PARTITION = "issue_year"
 
-# Formats that keep their own schema, and whose overwrite is a transaction that deletes no file.
-_TRANSACTIONAL_FORMATS = ("delta",)
 
-
-def open_layer(spark: SparkSession, path: str) -> StoredTable:
+def open_layer(spark: SparkSession, path: str, table_format: str | None = None) -> StoredTable:
     """The bronze or silver table at `path`, which need not exist yet."""
-    return StoredTable(spark, path, partition_by=PARTITION)
+    return StoredTable(spark, path, PARTITION, table_format)
 
 
 def clustered_by_year(loans: DataFrame) -> DataFrame:
@@ -24,33 +19,15 @@ def clustered_by_year(loans: DataFrame) -> DataFrame:
     return clustered(loans, PARTITION, ["id"])
 
 
-def read_layer(
-    spark: SparkSession,
-    path: str,
-    schema: Mapping[str, str],
-    years: Collection[str] | None = None,
-    table_format: str = "parquet",
-) -> DataFrame:
-    """A layer's loans, or some years of them, from a stored table or else a folder in `table_format`."""
-    table = open_layer(spark, path)
-    if table.is_begun:
-        return table.read(years)
-    # Without a schema, Spark would read the years as numbers until the first `unknown` turned up.
-    reader = spark.read if table_format in _TRANSACTIONAL_FORMATS else spark.read.schema(ddl(schema))
-    loans = reader.load(path, table_format)
-    return loans if years is None else loans.where(F.col(PARTITION).isin(list(years)))
-
-
 def write_layer(loans: DataFrame, path: str, notes: Callable[[], dict], table_format: str | None = None) -> None:
     """Make `loans` the whole layer at `path`. `notes` is called after the write, when its counts are known.
 
-    With a `table_format`, Spark's writer for that format is used in place of a stored table. Delta then
-    replaces its own table; plain formats such as `parquet` or `orc` need a path that does not exist yet.
+    Without a `table_format`, a layer keeps the one it has and a new one is Parquet. `delta`, where the session
+    has it, replaces its own table in a transaction and takes no notes.
     """
-    if table_format is None:
-        table = open_layer(loans.sparkSession, path)
-        folders = table.stage(loans)
-        table.publish(folders, loans.schema, notes())
+    if table_format == "delta":
+        loans.write.save(path, format=table_format, mode="overwrite", partitionBy=PARTITION)
     else:
-        mode = "overwrite" if table_format in _TRANSACTIONAL_FORMATS else "errorifexists"
-        loans.write.save(path, format=table_format, mode=mode, partitionBy=PARTITION)
+        table = open_layer(loans.sparkSession, path, table_format)
+        change = table.stage(loans)
+        table.publish(change, loans.schema, notes())

@@ -1,58 +1,50 @@
-"""Parquet tables that a job changes completely or not at all.
+"""Plain Parquet or ORC folders that a job changes by a staged write and a short switch-over.
 
-Spark's own overwrite deletes the old files first, so a job that stops midway leaves half a table. Here
-every write goes to a new folder, and one small file then names the folders that make up the table:
+Spark's own overwrite deletes the old files first, so a job that stops midway leaves half a table. Here new files are
+written under a name that readers skip, and are renamed into place when all of them are whole:
 
-    loans/load-5f0c.../issue_year=2015/part-....parquet
-    loans/load-9b71.../issue_year=2016/part-....parquet
-    loans/_versions/0000000002.json
+    loans/issue_year=2016/part-....parquet     the table, for any tool that reads the path
+    loans/_table.json                          its schema and what jobs have noted about it
+    loans/_staged/, loans/_replaced/           files on their way in, and those that they replaced
 
-Nothing is ever deleted; `StoredTable.unused_folders` tells a retention job what it may remove.
-A table is meant to have one writer at a time.
+The renames are written down first, so whoever opens the table after a stop among them completes them. Replaced
+files are kept, and `StoredTable.unused_folders` lists them. A table takes one writer at a time.
 """
 
 import json
-import logging
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from creditmill.errors import ConcurrentWriteError
+from creditmill.errors import JobError
 from creditmill.functions.columns import quoted
-from creditmill.functions.parsing import UNKNOWN_YEAR
 from creditmill.session import with_defaults
 from creditmill.sources.filesystem import Folder, literal_path
 
-log = logging.getLogger(__name__)
-
-_VERSIONS = "_versions"
+_ABOUT, _SWITCH, _STAGED, _REPLACED = "_table.json", "_switch.json", "_staged", "_replaced"
+_LOADED = "_loaded"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_FORMATS = ("parquet", "orc")
 
 # Spark escapes every character that a folder name cannot hold, except for this one.
 _NUL, _NUL_IN_PATHS = "\0", "<NUL>"
 
-# Before a write, each year or month is spread over this many shuffle keys. The many stray partitions that
-# malformed dates make are not, since each of those would then be written as several tiny files.
+# Before a write, each partition is spread over this many shuffle keys. The many stray four-letter partitions
+# that malformed dates make are not, since each of those would then be written as several tiny files.
 _WRITE_SALTS = 16
-_REGULAR_PARTITION = f"^([0-9]+|{UNKNOWN_YEAR})$"
-
-# Rewriting a megabyte takes far longer than opening a file. With Spark's default of 4 MB for that, a task
-# would get about as many of the largest files as another gets of the smallest.
-_REWRITE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
-
+_REGULAR_PARTITION = "^([0-9]+|.{5,})$"
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict | None = None
-    partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
-    notes: dict = field(default_factory=dict)
+_REWRITE_SETTINGS = {
+    # Rewriting a megabyte takes far longer than opening a file. With Spark's default of 4 MB for that, a task
+    # would get about as many of the largest files as another gets of the smallest.
+    "spark.sql.files.openCostInBytes": "128k",
+    # Rows that were shuffled by their file need no second shuffle to be joined by file and id.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
 
 
 def _partition_of(folder: str) -> str:
@@ -60,121 +52,170 @@ def _partition_of(folder: str) -> str:
 
 
 class StoredTable:
-    """The table at `path`, as it stood when opened and as this object has changed it since.
+    """The table at `path`, whichever tool wrote it, or the place for a new one.
 
-    `partition_by` names a text column without nulls; an existing table remembers its own. Keyword
-    arguments of the writing methods become `notes`, which are published together with the rows.
+    `partition_by` names a text column without nulls. An existing table knows that and its format by itself; a given
+    `table_format` is the one in which it is replaced. Keyword arguments of the writing methods become `notes`, which
+    are published together with the rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, table_format: str | None = None
+    ):
+        if table_format not in (None, *FILE_FORMATS):
+            raise ValueError(f"This job takes a table in {' or '.join(FILE_FORMATS)}, not in {table_format}.")
         self.spark = spark
         self._root = Folder(spark, path)
         self.path = self._root.path
-        self._version = _Version()
-        if published := self._root.names(_VERSIONS):
-            self._version = _Version(**json.loads(self._root.read_text(f"{_VERSIONS}/{published[-1]}")))
-        self.partition_by = self._version.partition_by if self.exists else partition_by
+        if self._root.has(_SWITCH):
+            self._switch(json.loads(self._root.read_text(_SWITCH)))
+        self._about = json.loads(self._root.read_text(_ABOUT)) if self._root.has(_ABOUT) else self._adopt()
+        self.partition_by = self._about.get("partition_by", partition_by)
+        self.table_format = table_format or self._about.get("format", "parquet")
+        if partition_by not in (None, self.partition_by):
+            raise ValueError(f"The table at {self.path} is not partitioned by {partition_by}.")
 
     @property
     def exists(self) -> bool:
-        """Whether a version of the table has been published."""
-        return self._version.number > 0
-
-    @property
-    def is_begun(self) -> bool:
-        """Whether a job has written here, finished or not. If so, the folder is no plain Parquet folder."""
-        return self._root.has(_VERSIONS)
+        """Whether there is a table, be it an empty one."""
+        return bool(self._about)
 
     @property
     def notes(self) -> dict:
         """What jobs have recorded about the table since it was last replaced."""
-        return self._version.notes
+        return self._about.get("notes", {})
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions, whose files alone are then listed."""
+        return self.read_entries([""] if partitions is None else self._entries(partitions))
+
+    def read_entries(self, entries: Collection[str]) -> DataFrame:
+        """The rows of some files or partition folders, named by their paths within the table."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been published at {self.path}.")
-        schema = StructType.fromJson(self._version.schema)
-        return self._scan(schema, partitions, "parquet").selectExpr(*map(quoted, schema.names))
+        schema = StructType.fromJson(self._about["schema"])
+        return self._scan(schema, entries, self._about["format"]).selectExpr(*map(quoted, schema.names))
+
+    def entry_of(self, address: str) -> str:
+        """The path within the table of the file with this `_metadata.file_path`."""
+        return "/".join(map(unquote, address.split("/")[-2 if self.partition_by else -1 :]))
 
     def files(self) -> DataFrame:
-        """One row per data file with its `path`, `length` and partition value. No file is opened."""
-        schema = f"{_FILE_COLUMNS}, {self.partition_by} string" if self.partition_by else _FILE_COLUMNS
-        return self._scan(schema, None, "binaryFile").drop("content")
+        """One row per data file with its `address`, `length` and partition value. No file is opened."""
+        files = self._scan(f"{_FILE_COLUMNS}, {self.partition_by} string", [""], "binaryFile")
+        return files.select(F.col("_metadata.file_path").alias("address"), "length", self.partition_by)
+
+    def loaded_sources(self) -> DataFrame:
+        """The `name` of every source that was given to `append` since the table was last replaced."""
+        folders = [literal_path(f"{self.path}/{_LOADED}") + "/*"] if self._root.has(_LOADED) else []
+        return self.spark.read.schema("name string").parquet(*folders)
 
     def create(self, schema: StructType) -> None:
         """Publish an empty table unless there is one, so that readers need not wait for the first rows."""
         if not self.exists:
-            self.publish([], schema, {})
+            self.publish(uuid.uuid4().hex, schema, {})
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make `rows` the whole table."""
         self.publish(self.stage(rows), rows.schema, notes)
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add `rows` to the table, creating it if need be."""
-        self.replace_partitions(rows, (), **notes)
+    def append(self, rows: DataFrame, sources: DataFrame | None = None, **notes) -> None:
+        """Add `rows` to the table, creating it if need be, and in the same step the names of their `sources`."""
+        self._check_fit(rows)
+        change = self.stage(rows)
+        if sources is not None:
+            sources.write.parquet(f"{self.staging_path(change)}/{_LOADED}")
+        self.publish(change, rows.schema, self.notes | notes, outgoing=())
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes) -> None:
         """Drop some partitions and add `rows`, which may belong to these partitions or to others."""
-        self._check_columns(rows)
-        kept = [folder for folder in self._version.folders if _partition_of(folder) not in partitions]
-        self.publish(kept + self.stage(rows), rows.schema, self.notes | notes)
+        self.replace_entries(rows, self._entries(partitions), **notes)
+
+    def replace_entries(self, rows: DataFrame, entries: Collection[str], **notes) -> None:
+        """Drop some files or partition folders and add `rows`."""
+        self._check_fit(rows)
+        self.publish(self.stage(rows), rows.schema, self.notes | notes, entries)
 
     def annotate(self, **notes) -> None:
         """Change notes without changing rows."""
         if self.notes | notes != self.notes:
-            self.publish(self._version.folders, StructType.fromJson(self._version.schema), self.notes | notes)
+            self.publish(uuid.uuid4().hex, StructType.fromJson(self._about["schema"]), self.notes | notes, outgoing=())
+
+    def staging_path(self, change: str) -> str:
+        """The folder that holds the files of a staged change."""
+        return f"{self.path}/{_STAGED}/{change}"
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        """Write rows where no reader of the table sees them yet, and return their folders."""
-        self._root.make(_VERSIONS)
-        load = f"load-{uuid.uuid4().hex}"
-        writer = rows.write
+    def stage(self, rows: DataFrame) -> str:
+        """Write rows where no reader of the table sees them yet, and return the name of this change."""
+        change, writer = uuid.uuid4().hex, rows.write
         if self.partition_by:
             writer = self._respell(rows, _NUL, _NUL_IN_PATHS).write.partitionBy(self.partition_by)
         with with_defaults(rows.sparkSession, _REWRITE_SETTINGS):
-            writer.parquet(f"{self.path}/{load}")
-        return [f"{load}/{name}" for name in self._root.names(load)] if self.partition_by else [load]
-
-    def publish(self, folders: list[str], schema: StructType, notes: dict) -> None:
-        """Make `folders` the whole table, in one step."""
-        version = _Version(self._version.number + 1, schema.jsonValue(), self.partition_by, folders, notes)
-        try:
-            self._root.create_text(f"{_VERSIONS}/{version.number:010d}.json", json.dumps(asdict(version)))
-        except FileExistsError as clash:
-            raise ConcurrentWriteError(f"{self.path} was changed by another job.") from clash
-        self._version = version
-        log.info("Published version %d of %s.", version.number, self.path)
+            writer.save(self.staging_path(change), self.table_format)
+        return change
+
+    def publish(self, change: str, schema: StructType, notes: dict, outgoing: Collection[str] | None = None) -> None:
+        """Switch a staged change in, and the `outgoing` files and folders, by default all, out."""
+        staged, replaced = f"{_STAGED}/{change}", f"{_REPLACED}/{change}"
+        if outgoing is None:
+            outgoing = [*self._root.names(), *filter(self._root.has, [_LOADED])]
+        elif not all(map(self._root.has, outgoing)):
+            raise JobError(f"{self.path} was changed by another job. Nothing was published; run this one again.")
+        staying, incoming = {*self._root.names(), _LOADED} - set(outgoing), []
+        for name in [*self._root.names(staged), _LOADED]:
+            incoming += [
+                f"{name}/{file}" for file in self._root.names(f"{staged}/{name}")
+            ] if name in staying else [name]
+        about = {
+            "format": self.table_format, "partition_by": self.partition_by, "schema": schema.jsonValue(), "notes": notes
+        }
+        self._root.create_text(f"{staged}/{_ABOUT}", json.dumps(about))
+        moves = [(entry, f"{replaced}/{entry}") for entry in (*outgoing, *filter(self._root.has, [_ABOUT]))]
+        moves += [(f"{staged}/{entry}", entry) for entry in (*incoming, _ABOUT)]
+        moves += [(staged, f"{replaced}/{_STAGED}"), (_SWITCH, f"{replaced}/{_SWITCH}")]
+        self._root.create_text(_SWITCH, json.dumps(moves))
+        self._switch(moves)
+        self._about = about
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced data and stopped writes. They can go once no job has the table open."""
-        folders = [name for name in self._root.names() if name.startswith("load-")]
-        used = set(self._version.folders)
-        for load in {folder.partition("/")[0] for folder in used} - used:
-            folders.remove(load)
-            folders += [f"{load}/{name}" for name in self._root.names(load)]
-        return sorted(f"{self.path}/{folder}" for folder in folders if folder not in used)
-
-    def _scan(self, schema: StructType | str, partitions: Collection[str] | None, file_format: str) -> DataFrame:
-        paths = [
-            literal_path(f"{self.path}/{folder}")
-            for folder in self._version.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        # Without this option Spark refuses partition folders that lie under different parents.
-        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        """Folders of replaced data and stopped writes, for a retention job. No writer may be running meanwhile."""
+        return [f"{self.path}/{parent}/{name}" for parent in (_REPLACED, _STAGED) for name in self._root.names(parent)]
+
+    def _switch(self, moves: Sequence[Sequence[str]]) -> None:
+        for source, destination in moves:
+            self._root.move_once(source, destination)
+
+    def _adopt(self) -> dict:
+        """Describe the files that another tool has left here. A folder that holds anything else is refused."""
+        names = self._root.names()
+        if not names:
+            return {}
+        column = names[0].partition("=")[0] if "=" in names[0] else None
+        files = (f"{name}/{file}" for name in names for file in self._root.names(name)) if column else iter(names)
+        sample = next(files, "")
+        file_format = sample.rpartition(".")[2]
+        alike = all(name.startswith(f"{column}=") if column else name.endswith(f".{file_format}") for name in names)
+        if not alike or file_format not in FILE_FORMATS or self._root.has("_delta_log"):
+            raise ValueError(f"{self.path} holds something other than one plain Parquet or ORC table.")
+        schema = self.spark.read.load(literal_path(f"{self.path}/{sample}"), file_format).schema
+        schema = schema.add(column, StringType()) if column else schema
+        return {"format": file_format, "partition_by": column, "schema": schema.jsonValue()}
+
+    def _entries(self, partitions: Collection[str]) -> list[str]:
+        return [name for name in self._root.names() if _partition_of(name) in partitions]
+
+    def _scan(self, schema: StructType | str, entries: Collection[str], file_format: str) -> DataFrame:
+        paths, reader = [literal_path(f"{self.path}/{entry}") for entry in entries], self.spark.read.schema(schema)
         rows = reader.load(paths, file_format, basePath=self.path) if paths else reader.parquet()
         return self._respell(rows, _NUL_IN_PATHS, _NUL) if self.partition_by else rows
 
     def _respell(self, rows: DataFrame, old: str, new: str) -> DataFrame:
         return rows.withColumn(self.partition_by, F.replace(self.partition_by, F.lit(old), F.lit(new)))
 
-    def _check_columns(self, rows: DataFrame) -> None:
+    def _check_fit(self, rows: DataFrame) -> None:
         if self.exists:
-            fields = StructType.fromJson(self._version.schema)
-            differing = {(item.name, item.dataType.simpleString()) for item in fields} ^ set(rows.dtypes)
-            if differing:
+            columns = {(item.name, item.dataType.simpleString()) for item in StructType.fromJson(self._about["schema"])}
+            if differing := columns ^ set(rows.dtypes) or {self._about["format"]} ^ {self.table_format}:
                 raise ValueError(f"The rows do not fit the table at {self.path}: {sorted(differing)}")
 
 
@@ -189,14 +230,16 @@ def clustered(rows: DataFrame, partition_by: str, spread_by: Sequence[str]) -> D
     return salted.hint("rebalance", partition_by, "_salt").drop("_salt")
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, table_format: str | None = None) -> DataFrame:
     """Replace the table at `path` with the rows, and read them back from it."""
-    table = StoredTable(rows.sparkSession, path)
+    table = StoredTable(rows.sparkSession, path, table_format=table_format)
     table.replace(rows)
     return table.read()
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the stored table at `path` or, if there is none, of the plain Parquet files there."""
-    table = StoredTable(spark, path)
-    return table.read() if table.is_begun else spark.read.parquet(path)
+    """The rows of the Parquet, ORC or Delta table at `path`, or of a single Parquet file."""
+    folder = Folder(spark, path)
+    if folder.has("_delta_log"):
+        return spark.read.load(path, "delta")
+    return spark.read.parquet(path) if folder.is_file else StoredTable(spark, path).read()

@@ -1,47 +1,75 @@
-"""Replacing single rows of a partitioned table by rewriting as little of it as Parquet allows."""
+"""Replacing single rows of a partitioned table by rewriting only the files that hold them.
+
+A `settled` condition marks rows that hardly ever change again. They get files of their own, which merges then
+leave alone.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditmill.operators.joins import fits_broadcast, join_null_safe, narrow_to_ids
+from creditmill.operators.joins import fits_broadcast, narrow_to_ids
 from creditmill.sources.stored import StoredTable, clustered
 from creditmill.workspace import checkpointed
 
 
-def replace_rows(table: StoredTable, outgoing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> None:
-    """In one step, take out the rows that `outgoing` names by `keys` and partition, and put `incoming` in.
+def place_of(settled: Column | None = None) -> Column:
+    """Where a row that is read straight from a table lies: its `file`, and whether it is `settled`."""
+    is_settled = F.lit(False) if settled is None else settled.eqNullSafe(True)
+    return F.struct(F.col("_metadata.file_path").alias("file"), is_settled.alias("settled")).alias("place")
 
-    Only partitions that lose a row are rewritten; the others just gain files. If the outgoing keys can be
-    broadcast, the rows that stay are copied without a shuffle. `outgoing` should be checkpointed.
-    """
-    column = table.partition_by
-    losing = {row[column] for row in outgoing.select(column).distinct().collect()} if table.exists else set()
-    unwanted = outgoing.select(*keys)
-    if not losing:
-        rows = clustered(incoming, column, keys)
-    elif fits_broadcast(unwanted):
-        staying = join_null_safe(table.read(losing), F.broadcast(unwanted), keys, "left_anti")
-        rows = staying.unionByName(clustered(incoming, column, keys))
+
+def arranged(rows: DataFrame, partition_by: str, keys: Sequence[str], settled: Column | None = None) -> DataFrame:
+    """The rows `clustered` for a write, the settled ones in other tasks and thus in other files than the rest."""
+    kinds = [rows] if settled is None else [rows.where(settled), rows.where(~settled.eqNullSafe(True))]
+    return reduce(DataFrame.union, [clustered(kind, partition_by, keys) for kind in kinds])
+
+
+def _staying(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], is_small: bool) -> DataFrame:
+    """The rows of some files without the unwanted ones. A file's rows stay together, after one shuffle at most."""
+    rows = rows.withColumn("_file", F.col("_metadata.file_path"))
+    if is_small:
+        unwanted = F.broadcast(unwanted)
     else:
-        staying = join_null_safe(table.read(losing), unwanted, keys, "left_anti")
-        rows = clustered(staying.unionByName(incoming), column, keys)
-    table.replace_partitions(rows, losing)
+        rows, unwanted = rows.repartition("_file"), unwanted.repartition("_file")
+    same_row = [rows["_file"] == unwanted["_file"], *[rows[key].eqNullSafe(unwanted[key]) for key in keys]]
+    return rows.join(unwanted, same_row, "left_anti").drop("_file")
 
 
-def upsert_newer(table: StoredTable, offered: DataFrame, version: Sequence[str], *recalled: str) -> DataFrame:
-    """In a table with one row per `id`, apply the offered rows that are new or greater in `version`.
+def replace_rows(
+    table: StoredTable, outgoing: DataFrame, incoming: DataFrame, keys: Sequence[str], settled: Column | None = None
+) -> None:
+    """In one step, take out the rows that `outgoing` names by `keys` and `place_of`, and put `incoming` in.
 
-    `offered` has one row per `id` too. Returns those that were applied. For a known id, the struct
-    `previous` holds the partition, `version` and `recalled` columns of the row that was replaced.
+    Both should be checkpointed, since they are read more than once.
+    """
+    places = outgoing.select("place.*").groupBy("file").agg(F.min("settled").alias("settled")).collect()
+    unwanted = outgoing.select(*keys, F.col("place.file").alias("_file"))
+    is_small = bool(places) and fits_broadcast(unwanted)
+    rows = arranged(incoming, table.partition_by, keys, settled)
+    for kind in {place.settled for place in places}:
+        files = [table.entry_of(place.file) for place in places if place.settled == kind]
+        rows = rows.unionByName(_staying(table.read_entries(files), unwanted, keys, is_small))
+    table.replace_entries(rows, [table.entry_of(place.file) for place in places])
+
+
+def newer_rows(
+    table: StoredTable, offered: DataFrame, version: Sequence[str], *recalled: str, settled: Column | None = None
+) -> DataFrame:
+    """Of rows offered to a table, both with one row per `id`, those that are new or greater in `version`.
+
+    For a known id, the struct `previous` holds the `place`, `version` and `recalled` columns of the standing row.
     """
     offered = checkpointed(offered)
-    table.create(offered.schema)
-    previous = F.struct(table.partition_by, F.struct(*version).alias("version"), *recalled)
-    standing = narrow_to_ids(table.read(), offered).select("id", previous.alias("previous"))
+    previous = F.struct(place_of(settled), F.struct(*version).alias("version"), *recalled)
+    standing = narrow_to_ids(table.read().select("id", previous.alias("previous")), offered)
     is_newer = F.isnull("previous") | (F.struct(*version) > F.col("previous.version"))
-    applied = checkpointed(offered.join(standing, "id", "left").where(is_newer))
-    replaced = applied.where(F.isnotnull("previous")).select("id", f"previous.{table.partition_by}")
-    replace_rows(table, replaced, applied.drop("previous"), ["id"])
-    return applied
+    return checkpointed(offered.join(standing, "id", "left").where(is_newer))
+
+
+def apply_newer(table: StoredTable, newer: DataFrame, settled: Column | None = None) -> None:
+    """Put `newer_rows` in the place of their previous ones."""
+    replaced = newer.where(F.isnotnull("previous")).select("id", "previous.place")
+    replace_rows(table, replaced, newer.drop("previous"), ["id"], settled)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditmill.functions.status import TROUBLED, status_in
 from creditmill.metrics.roll_rates import worsened_buckets
+from creditmill.sources.stored import clustered
 from creditmill.streaming.runner import start
 from creditmill.streaming.sinks import PERIOD, append_once, monthly_table, period_of
 from creditmill.workspace import checkpointed
@@ -31,7 +32,7 @@ def start_bucket_alerts(
 
     def revise(arrivals: DataFrame, number: int) -> None:
         history, alerts = (monthly_table(arrivals.sparkSession, f"{target}/{name}") for name in ("history", "alerts"))
-        append_once(history, arrivals.withColumn(PERIOD, period_of("snapshot_date")), number)
+        append_once(history, clustered(arrivals.withColumn(PERIOD, period_of("snapshot_date")), PERIOD, ["id"]), number)
         revised, needed = _periods_around(arrivals)
         ever_troubled = history.read(revised).where(status_in(*TROUBLED))
         suspects = checkpointed(ever_troubled.select("id").distinct().join(arrivals.select("id").distinct(), "id"))

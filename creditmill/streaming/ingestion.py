@@ -1,5 +1,6 @@
 """Keeping bronze and silver current as files arrive."""
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +14,33 @@ from creditmill.operators.ingestion import Batch, select_declared, to_bronze, wi
 from creditmill.plans.merge import merge_updates
 from creditmill.schemas import DECLARED, LINEAGE
 from creditmill.sources.csv_export import READ_OPTIONS, read_export
+from creditmill.sources.filesystem import Folder
+from creditmill.sources.landing import list_deliveries
 from creditmill.sources.layers import clustered_by_year, open_layer
 from creditmill.sources.stored import StoredTable
 from creditmill.streaming.runner import file_stream, start
 from creditmill.streaming.sinks import append_once
 
+_POLL_SECONDS = 2
+
+
+def first_header(spark: SparkSession, folder: str, wait: bool) -> list[str] | None:
+    """The columns of the files in a folder. While it has none, `wait` for one, or else return None."""
+    while list_deliveries(spark, Folder(spark, folder)).isEmpty():
+        if not wait:
+            return None
+        time.sleep(_POLL_SECONDS)
+    return read_export(spark, folder).columns
+
 
 def export_feed(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The text rows of export files as they arrive in a folder, each with the name of its `_source_file`.
 
-    All files share one header: `columns`, or else that of the files already there. Another one stops the
-    stream rather than mix up columns.
+    All files share one header: `columns`, or else that of the files already there, or else the declared
+    columns. Another one stops the stream rather than mix up columns.
     """
-    schema = StructType([StructField(name, StringType()) for name in columns or read_export(spark, folder).columns])
+    header = columns or first_header(spark, folder, wait=False) or DECLARED
+    schema = StructType([StructField(name, StringType()) for name in header])
     rows = file_stream(spark).options(**READ_OPTIONS).csv(folder, schema, multiLine=True)
     return rows.withColumn("_source_file", F.col("_metadata.file_name"))
 

@@ -6,15 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditmill.functions.money import amount, total
 from creditmill.functions.months import utc_date
-from creditmill.functions.status import OVERDUE, Stage, stage_of, status_in
+from creditmill.functions.status import OPEN, OVERDUE, Stage, stage_label, stage_of, status_in
 from creditmill.metrics.portfolio import open_risk
 from creditmill.operators.joins import narrow_to_ids
 from creditmill.operators.snapshots import loan_attributes
 from creditmill.operators.versions import latest
 from creditmill.sources.stored import StoredTable
-from creditmill.sources.upserts import upsert_newer
+from creditmill.sources.upserts import apply_newer, newer_rows
 from creditmill.streaming.runner import start
-from creditmill.streaming.sinks import PERIOD, monthly_table, period_of, upsert_by_month
+from creditmill.streaming.sinks import upsert_by_month
+from creditmill.workspace import checkpointed
 
 WINDOW_DAYS = 7
 
@@ -47,24 +48,41 @@ def start_feed_monitor(
     return start(windows, revise, checkpoint, interval)
 
 
+def _graded(moved: DataFrame, book: DataFrame) -> DataFrame:
+    """Give positions the grade of those that they replace. The book is read only if there are new loans."""
+    known = moved.where(F.isnotnull("previous")).withColumn("grade", F.col("previous.grade"))
+    new = moved.where(F.isnull("previous"))
+    if new.isEmpty():
+        return known
+    grades = loan_attributes(narrow_to_ids(book, new), "grade")
+    return checkpointed(known.unionByName(new.drop("grade").join(grades, "id", "left")))
+
+
 def start_portfolio_at_risk(
     snapshots: DataFrame, book: DataFrame, target: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep portfolio at risk per postal area and grade in the table `risk` under `target`.
 
-    The table `positions` beside it holds each loan's newest snapshot in one narrow row, under that
-    snapshot's month, so loans that closed long ago are never moved or rewritten. The figures are summed
-    anew from the open positions, which takes only a scan and keeps rounding errors from piling up.
+    The table `positions` beside it holds each loan's grade and newest snapshot in one narrow row, partitioned by
+    stage. Files of repaid loans are thus never rewritten, and the figures are summed from the open stages alone.
+    Summing them anew keeps rounding errors from piling up.
     """
     newest = ["snapshot_date", "record_id"]
 
     def revise(states: DataFrame, _: int) -> None:
         spark = states.sparkSession
-        grades = loan_attributes(narrow_to_ids(book, states), "grade")
-        offered = latest(states, "id", newest).join(grades, "id", "left")
-        positions = monthly_table(spark, f"{target}/positions")
-        upsert_newer(positions, offered.withColumn(PERIOD, period_of("snapshot_date")), newest)
-        StoredTable(spark, f"{target}/risk").replace(open_risk(positions.read(), ["zip_code", "grade"]))
+        positions = StoredTable(spark, f"{target}/positions", partition_by="stage_name")
+        positions.create(states.schema)
+        apply_newer(positions, _graded(newer_rows(positions, latest(states, "id", newest), newest, "grade"), book))
+        still_open = positions.read([stage.label for stage in OPEN])
+        StoredTable(spark, f"{target}/risk").replace(open_risk(still_open, ["zip_code", "grade"]))
 
-    standing = [stage_of().alias("stage"), amount("out_prncp").alias("balance")]
-    return start(snapshots.select("id", *newest, "zip_code", *standing), revise, checkpoint, interval)
+    standing = {
+        "stage": stage_of(),
+        "stage_name": stage_label(stage_of()),
+        "balance": amount("out_prncp"),
+        "grade": F.lit(None).cast("string"),
+    }
+    return start(
+        snapshots.withColumns(standing).select("id", *newest, "zip_code", *standing), revise, checkpoint, interval
+    )

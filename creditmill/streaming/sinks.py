@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditmill.functions.columns import ColumnOrName
+from creditmill.operators.joins import join_null_safe
 from creditmill.sources.stored import StoredTable
-from creditmill.sources.upserts import replace_rows
+from creditmill.sources.upserts import place_of, replace_rows
 from creditmill.workspace import checkpointed
 
 PERIOD = "period"
@@ -39,4 +40,9 @@ def read_monthly(spark: SparkSession, path: str) -> DataFrame:
 def upsert_by_month(changes: DataFrame, path: str, keys: Sequence[str], date: str) -> None:
     """Insert or replace rows by `keys` in a `monthly_table`, whose months are those of the key `date`."""
     changes = checkpointed(changes.withColumn(PERIOD, period_of(date)))
-    replace_rows(monthly_table(changes.sparkSession, path), changes, changes, keys)
+    table = monthly_table(changes.sparkSession, path)
+    table.create(changes.schema)
+    standing = (
+        table.read({row[PERIOD] for row in changes.select(PERIOD).distinct().collect()}).select(*keys, place_of())
+    )
+    replace_rows(table, checkpointed(join_null_safe(standing, changes.select(*keys), keys, "left_semi")), changes, keys)

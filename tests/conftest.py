@@ -52,10 +52,10 @@ def stop_publishing(monkeypatch):
     def stopping(table_name: str, error: type[Exception] = SuddenStop) -> Iterator[None]:
         publish = StoredTable.publish
 
-        def publish_or_stop(table: StoredTable, *version) -> None:
+        def publish_or_stop(table: StoredTable, *change, **options) -> None:
             if table.path.endswith(f"/{table_name}"):
                 raise SuddenStop("stopped on purpose")
-            publish(table, *version)
+            publish(table, *change, **options)
 
         with monkeypatch.context() as patches, pytest.raises(error, match="stopped on purpose"):
             patches.setattr(StoredTable, "publish", publish_or_stop)

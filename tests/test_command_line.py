@@ -4,13 +4,16 @@ import subprocess
 import sys
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from creditmill.catalog import reports
 from creditmill.cli import parse_arguments, run
+from creditmill.schemas import DECLARED
 from creditmill.sources.csv_export import read_export
 from creditmill.sources.stored import read_table
+from creditmill.streaming.ingestion import first_header
 from tests.support import book, snapshots, tuples, updates, write_csv
 
 LOAN = {"id": "1", "issue_d": "Dec-2018", "loan_status": "Default"}
@@ -55,13 +58,30 @@ def test_from_an_export_to_the_dashboard(spark, command, tmp_path):
     assert "inferred_type" in command("explore @in")
     assert "top_value" in command("profile @in")
     command("bronze @in @bronze")
-    command("silver @bronze @silver")
+    assert "Subtotal" in command("analyze @in @analysis")
+    assert "Subtotal" in command("show @analysis/rejected_rows")
+    assert "Default" in command("frequencies @in loan_status grade --top 1")
+    command("silver @bronze @silver --table-format orc")
+    assert "2018" in command("migrate @silver @copy parquet")
     command("backfill @bronze @silver 2018 --income-limit 100")
     assert "income_plausible" in command("check @silver @checks --required id_unique")
     command("gold @silver @gold --tables portfolio_summary")
     command("show @gold/portfolio_summary --output @plain")
     assert tuples(spark.read.parquet(f"{tmp_path}/plain"), "loans", "income_outliers") == [(1, 1)]
-    assert len(command("unused @silver").splitlines()) == 1
+    assert "_replaced" in command("unused @silver")
+    command("close-month @in 2019-01-01 @lake")
+    assert "2019-02-01" in command("close-month @in 2019-02-01 @lake")
+
+
+def test_a_stream_starts_on_an_empty_folder_and_loads_the_first_file(spark, command, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    command("stream-bronze @in @bronze @rejects @checkpoint")
+    header = ["extra", *DECLARED]
+    clock = SimpleNamespace(sleep=lambda _: write_csv(tmp_path / "in/first.csv", [LOAN], header))
+    monkeypatch.setattr("creditmill.streaming.ingestion.time", clock)
+    assert first_header(spark, f"{tmp_path}/in", wait=True) == header
+    command("stream-bronze @in @bronze @rejects @checkpoint")
+    assert tuples(read_table(spark, f"{tmp_path}/bronze"), "id") == [("1",)]
 
 
 def test_appending_and_compacting(spark, command, tmp_path):

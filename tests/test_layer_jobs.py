@@ -1,19 +1,24 @@
 """Bronze, silver and gold from files on disk, also when a job is stopped or run again. The files are made up."""
 
+import time
 import uuid
 from datetime import date
 
 import pytest
 
 from creditmill import schemas
-from creditmill.errors import RowCountMismatch
+from creditmill.errors import CopyDiffers, RowCountMismatch
 from creditmill.operators.ingestion import Batch
+from creditmill.operators.queries import ingest_metadata, silver_metadata
+from creditmill.plain_sql import with_shared_parts
 from creditmill.plans.bronze import append_deliveries, ingest_export
 from creditmill.plans.gold import GOLD_TABLES, publish_gold
+from creditmill.plans.migration import migrate_layer
+from creditmill.plans.month_end import load_month, publish_roll_rates
 from creditmill.plans.refresh import refresh_lakehouse
 from creditmill.plans.silver import backfill_years, build_silver, cleaning_summary
 from creditmill.sources.stored import StoredTable, read_table
-from tests.support import tuples, write_csv
+from tests.support import assert_same_table, run_sql, tuples, write_csv
 
 HEADER = ["loan_desc", *reversed(schemas.DECLARED)]
 LOAN = {"term": " 36 months", "funded_amnt": "1000", "annual_inc": "3e5", "loan_status": "Current", "out_prncp": "400"}
@@ -48,6 +53,7 @@ def test_bronze_types_columns_by_name_and_a_rerun_replaces_it(spark, export, bro
     loans = read_table(spark, bronze)
     assert (report.written_rows, report.discarded_rows) == (3, 2)
     assert loans.dtypes == list(schemas.BRONZE.items())
+    assert tuples(spark.read.parquet(bronze)) == tuples(loans)
     assert tuples(loans, "id", "funded_amnt", "issue_year") == [
         ("1", 1000, "2018"),
         ("2", None, "2015"),
@@ -73,7 +79,7 @@ def test_layers_can_be_plain_partitioned_folders(spark, export, tmp_path):
     ingest_export(spark, export, f"{tmp_path}/bronze", table_format="parquet")
     assert build_silver(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver", table_format="orc").written_rows == 3
     assert tuples(spark.read.orc(f"{tmp_path}/silver/issue_year=2015"), "delinquency_bucket") == [("default",)]
-    publish_gold(spark, f"{tmp_path}/silver", f"{tmp_path}/gold", ["portfolio_summary"], source_format="orc")
+    publish_gold(spark, f"{tmp_path}/silver", f"{tmp_path}/gold", ["portfolio_summary"])
     assert tuples(read_table(spark, f"{tmp_path}/gold/portfolio_summary"), "loans") == [(1,)] * 3
 
 
@@ -101,7 +107,7 @@ def test_rows_that_were_never_published_are_not_cleaned(spark, export, tmp_path,
 
 
 def test_a_backfill_reads_and_replaces_only_the_chosen_years(spark, bronze, silver, tmp_path):
-    for file in tmp_path.glob("bronze/*/issue_year=2018/*.parquet"):
+    for file in tmp_path.glob("bronze/issue_year=2018/*.parquet"):
         file.write_text("Damaged on purpose: reading this year would fail.")
     for _ in range(2):
         backfill_years(spark, bronze, silver, ["2015", "1999"], income_limit=250_000, batch=Batch("backfill"))
@@ -144,6 +150,42 @@ def test_a_refresh_after_a_backfill_rebuilds_gold_alone(spark, export, tmp_path)
     assert read_table(spark, f"{lake}/gold").where("issue_year = '2015'").first().income_outliers == 1
 
 
+def test_loans_appended_to_bronze_reach_every_layer_with_the_next_refresh(spark, export, tmp_path):
+    lake = f"{tmp_path}/lake"
+    refresh_lakehouse(spark, export, lake, table_format="orc")
+    write_csv(tmp_path / "landing/late.csv", [LOAN | {"id": "8"}, LOAN | {"id": "9"}])
+    append_deliveries(spark, f"{tmp_path}/landing", f"{lake}/bronze")
+    refresh_lakehouse(spark, export, lake)
+    bronze, silver, gold = (spark.read.orc(f"{lake}/{layer}") for layer in ("bronze", "silver", "gold"))
+    assert bronze.count() == silver.count() == sum(row.loans for row in gold.collect()) == 5
+
+
+def test_two_monthly_exports_give_a_roll_rate_matrix(spark, tmp_path):
+    def load(month: int, *statuses: str) -> None:
+        loans = [LOAN | {"id": str(number), "loan_status": status} for number, status in enumerate(statuses)]
+        source = write_csv(tmp_path / "export.csv", [*loans, *loans[:1], {"id": "Subtotal"}])
+        load_month(spark, source, date(2019, month, 1), f"{tmp_path}/snapshots", "orc")
+
+    load(2, "Default", "Default", "Default")
+    load(1, "Current", "Current", "Default")
+    load(2, "Current", "Late (16-30 days)", "Charged Off", "Current")
+    matrix = publish_roll_rates(spark, f"{tmp_path}/snapshots", f"{tmp_path}/gold")
+    assert tuples(matrix) == [
+        (date(2019, 2, 1), "current", "current", 1, 400, 0.5, 0.5),
+        (date(2019, 2, 1), "current", "late_early", 1, 400, 0.5, 0.5),
+        (date(2019, 2, 1), "default", "charged_off", 1, 400, 1, 1),
+    ]
+
+
+def test_a_migration_publishes_only_an_exact_copy(spark, silver, tmp_path, monkeypatch):
+    target, stage = f"{tmp_path}/copy", StoredTable.stage
+    migrate_layer(spark, silver, target, "orc")
+    monkeypatch.setattr(StoredTable, "stage", lambda table, rows: stage(table, rows.fillna("", ["grade"])))
+    with pytest.raises(CopyDiffers):
+        migrate_layer(spark, silver, target, "orc")
+    assert tuples(spark.read.orc(target), *schemas.SILVER) == tuples(read_table(spark, silver))
+
+
 def test_gold_is_withheld_when_silver_has_lost_rows(spark, export, tmp_path):
     lake = f"{tmp_path}/lake"
     refresh_lakehouse(spark, export, lake, through="silver")
@@ -176,9 +218,37 @@ def test_each_delivery_is_loaded_once_by_its_own_header(spark, tmp_path, stop_pu
     ]
 
 
+def test_only_the_carriage_return_of_a_line_end_is_dropped(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/a.csv").write_bytes(b"id,grade\r\n1,A\r\r\n")
+    append_deliveries(spark, f"{tmp_path}/landing", f"{tmp_path}/bronze")
+    assert tuples(read_table(spark, f"{tmp_path}/bronze"), "grade") == [("A\r",)]
+
+
 def test_a_delivery_that_many_tasks_share_keeps_its_header(spark, tmp_path, configure, as_if_large):
     configure("spark.sql.files.maxPartitionBytes", "1000")
     write_csv(tmp_path / "landing/long.csv", [{"id": n, "dti": n} for n in range(1000)], ["dti", "id"])
     report = append_deliveries(spark, f"{tmp_path}/landing", f"{tmp_path}/bronze")
     assert (report.written_rows, report.discarded_rows) == (1000, 0)
     assert read_table(spark, f"{tmp_path}/bronze").where("double(id) = dti").count() == 1000
+
+
+@pytest.mark.parametrize(
+    "report, instant, batch_id, rest",
+    [
+        (
+            ingest_metadata,
+            "_ingested_at",
+            "_batch_id",
+            "SELECT id, 'loan_export.parquet' AS _source_file FROM exported_loans",
+        ),
+        (silver_metadata, "_silver_processed_at", "_silver_batch_id", "SELECT id, COLUMNS('^_') FROM loan_book"),
+    ],
+    ids=["ingest_metadata", "silver_metadata"],
+)
+def test_every_loan_gets_the_same_new_batch(spark, sample_dir, report, instant, batch_id, rest):
+    started, trail = time.time(), report(spark, sample_dir)
+    assert_same_table(trail.drop(instant, batch_id), run_sql(with_shared_parts(rest), sample_dir))
+    [(seconds, batch)] = trail.selectExpr(f"double({instant})", batch_id).distinct().collect()
+    assert started - 1 < seconds < time.time() and uuid.UUID(batch).version == 4
+    assert report(spark, sample_dir).first()[batch_id] != batch

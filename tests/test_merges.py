@@ -1,10 +1,16 @@
 """Merging loan versions into a stored table, and taking a delivery back out."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from creditmill.errors import AmbiguousKeys
+from creditmill.operators.versions import all_versions
+from creditmill.plain_sql import plain_sql
 from creditmill.plans.merge import merge_and_report, merge_updates, roll_back_delivery, start_merged_table
+from creditmill.plans.queries import gold_star_schema
+from creditmill.plans.star_schema import DIMENSIONS, load_star_schema
 from creditmill.sources.stored import StoredTable, read_table
-from tests.support import book, tuples, updates
+from tests.support import assert_same_table, book, run_sql, tuples, updates
 
 BOOK = [
     {"id": "1", "issue_d": "Jan-2015", "loan_status": "Current"},
@@ -73,6 +79,14 @@ def test_a_merge_leaves_other_years_and_rows_as_they_were(spark, table):
     assert tuples(merged.read().where(f"_silver_batch_id = '{first_batch}'"), "id") == [("3",), ("4",)]
 
 
+def test_repaid_loans_stay_in_their_files_when_their_year_is_merged_into(spark, table):
+    merge_updates(updates(spark, *NEWER), table)
+    files = dict(read_table(spark, table).select("id", "_metadata.file_path").collect())
+    merge_updates(updates(spark, BOOK[3] | {"update_id": 50, "loan_status": "Default"}), table)
+    remaining = {path for (path,) in read_table(spark, table).select("_metadata.file_path").collect()}
+    assert [loan for loan, path in files.items() if path not in remaining] == ["3"]
+
+
 def test_a_rolled_back_delivery_stays_out(spark, table):
     loans, feed = book(spark, *BOOK), updates(spark, *OLDER, *NEWER)
     merge_updates(feed, table)
@@ -90,3 +104,20 @@ def test_a_rolled_back_delivery_stays_out(spark, table):
 def test_only_a_started_table_takes_merges(spark, tmp_path):
     with pytest.raises(ValueError, match="not a merged table"):
         merge_updates(updates(spark), str(tmp_path))
+
+
+def test_the_star_schema_gives_each_combination_one_key(spark, data_dir):
+    facts = gold_star_schema(spark, data_dir).cache()
+    values = run_sql(plain_sql(gold_star_schema, "gold_star_schema_values"), data_dir)
+    assert_same_table(facts.drop(*[f"{name}_key" for name in DIMENSIONS]), values)
+    for name, columns in DIMENSIONS.items():
+        pairs = {(key, tuple(combination)) for key, *combination in facts.select(f"{name}_key", *columns).collect()}
+        assert len(pairs) == len(dict(pairs)) == len({combination for _, combination in pairs})
+
+
+def test_a_key_for_two_combinations_stops_the_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("creditmill.plans.star_schema._key", lambda _: F.lit(7))
+    load_star_schema(all_versions(book(spark, {"id": "1", "grade": "A"})), str(tmp_path))
+    with pytest.raises(AmbiguousKeys, match="product"):
+        load_star_schema(updates(spark, {"update_id": 1, "id": "2", "grade": "B"}), str(tmp_path))
+    assert [read_table(spark, f"{tmp_path}/{name}").count() for name in ("loans", "product")] == [1, 1]

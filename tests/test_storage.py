@@ -6,12 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from creditmill.errors import ConcurrentWriteError
+from creditmill.errors import JobError
 from creditmill.plans.compaction import compact
 from creditmill.session import with_defaults
 from creditmill.sources.csv_export import read_export, write_export
+from creditmill.sources.filesystem import Folder
 from creditmill.sources.stored import StoredTable, clustered, read_table
-from creditmill.sources.upserts import replace_rows
+from creditmill.sources.upserts import place_of, replace_rows
 from creditmill.workspace import checkpointed, shared_folder
 from tests.support import frame, tuples, write_csv
 
@@ -34,6 +35,9 @@ def test_any_text_survives_as_a_partition_value(spark, table):
     table.replace(frame(spark, SCHEMA, rows))
     assert tuples(read_table(spark, table.path)) == rows
     assert tuples(table.read([year for _, year in rows[1:]])) == rows[1:]
+    table.append(table.read())
+    assert tuples(compact(spark, table.path), "files_before", "files_after") == [(2, 1)] * len(rows)
+    assert tuples(table.read()) == sorted(rows * 2)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -43,18 +47,55 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert (reopened.read().count(), reopened.notes) == (3, {"source": "first"})
 
 
-def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, table):
-    earlier = table.read()
+def test_the_path_always_shows_the_current_rows_to_other_tools(spark, table):
+    table.replace(frame(spark, SCHEMA, [("4", "2016"), ("5", "2017")]))
+    table.append(frame(spark, SCHEMA, [("6", "2016")]))
+    for recursive in (False, True):
+        assert tuples(spark.read.parquet(table.path, recursiveFileLookup=recursive), "id") == list(zip("456"))
     table.replace(frame(spark, SCHEMA, []))
-    assert (earlier.count(), table.read().count(), table.read().columns) == (3, 0, ["id", "year"])
+    assert (table.read().count(), table.read().columns) == (0, ["id", "year"])
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_a_table_that_another_tool_wrote_is_adopted(spark, tmp_path, stop_publishing, table_format):
+    path = f"{tmp_path}/plain"
+    frame(spark, SCHEMA, [("1", "0018"), ("2", "2016")]).write.save(path, table_format, partitionBy="year")
+    with stop_publishing("plain"):
+        StoredTable(spark, path).replace(frame(spark, SCHEMA, [("9", "2016")]))
+    assert spark.read.load(path, table_format).count() == 2
+    StoredTable(spark, path).append(frame(spark, SCHEMA, [("3", "2016")]))
+    assert tuples(read_table(spark, path)) == [("1", "0018"), ("2", "2016"), ("3", "2016")]
+    assert spark.read.load(path, table_format).count() == 3
+
+
+def test_a_folder_with_other_things_in_it_is_refused(spark, tmp_path):
+    (tmp_path / "minutes.txt").write_text("Not a table.")
+    with pytest.raises(ValueError, match="something other than"):
+        StoredTable(spark, str(tmp_path))
+
 
+@pytest.mark.parametrize("completed_moves", range(7))
+def test_a_switch_that_was_stopped_is_completed_on_opening(spark, table, monkeypatch, completed_moves):
+    move, allowed = Folder.move_once, iter(range(completed_moves))
 
-def test_the_slower_of_two_writers_is_refused(spark, table):
-    slower = StoredTable(spark, table.path)
-    table.append(frame(spark, SCHEMA, [("4", "2017")]))
-    with pytest.raises(ConcurrentWriteError):
-        slower.append(frame(spark, SCHEMA, [("5", "2017")]))
-    assert tuples(StoredTable(spark, table.path).read(["2017"])) == [("4", "2017")]
+    def move_or_stop(*arguments) -> None:
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
+
+    with monkeypatch.context() as patches, pytest.raises(InterruptedError):
+        patches.setattr(Folder, "move_once", move_or_stop)
+        table.replace(frame(spark, SCHEMA, [("4", "2016")]), source="second")
+    reopened = StoredTable(spark, table.path)
+    assert (tuples(reopened.read()), reopened.notes) == ([("4", "2016")], {"source": "second"})
+
+
+def test_files_that_another_job_has_replaced_are_not_replaced_again(spark, table):
+    seen = [table.entry_of(address) for address in files_of(table, "2015")]
+    StoredTable(spark, table.path).replace_partitions(frame(spark, SCHEMA, [("4", "2015")]), ["2015"])
+    with pytest.raises(JobError, match="another job"):
+        table.replace_entries(frame(spark, SCHEMA, [("5", "2015")]), seen)
+    assert tuples(table.read(["2015"])) == [("4", "2015")]
 
 
 def test_rows_of_another_shape_are_refused(spark, table):
@@ -62,21 +103,22 @@ def test_rows_of_another_shape_are_refused(spark, table):
         table.append(frame(spark, {"id": "int", "year": "string"}, [(4, "2017")]))
 
 
-def test_only_replaced_folders_are_listed_as_unused(spark, table):
-    assert table.unused_folders() == []
+def test_replaced_files_are_kept_and_listed_as_unused(spark, table):
     table.replace_partitions(frame(spark, SCHEMA, [("9", "2017")]), ["2015"])
-    assert [Path(folder).name for folder in table.unused_folders()] == ["year=2015"]
+    kept = [file for folder in table.unused_folders() for file in Path(folder.removeprefix("file:")).rglob("*.parquet")]
+    assert [file.parent.name for file in kept] == ["year=2015"]
 
 
 @pytest.mark.parametrize("large", [False, True])
-def test_replacing_rows_rewrites_only_partitions_that_lose_one(request, spark, table, large):
+def test_replacing_rows_rewrites_only_the_files_that_lose_one(request, spark, table, large):
     if large:
         request.getfixturevalue("as_if_large")
-    gaining, losing = files_of(table, "2015"), files_of(table, "2016")
-    replace_rows(table, frame(spark, SCHEMA, [("2", "2016")]), frame(spark, SCHEMA, [("2", "2015")]), ["id"])
-    assert tuples(table.read()) == [("1", "2015"), ("2", "2015"), ("3", "2016")]
-    assert gaining < files_of(table, "2015")
-    assert not losing & files_of(table, "2016")
+    untouched = set(table.read().inputFiles())
+    table.append(frame(spark, SCHEMA, [("4", "2016"), (None, "2016"), ("6", "2016")]).coalesce(1))
+    outgoing = checkpointed(table.read().select("id", place_of()).where("id = '4' OR id IS NULL"))
+    replace_rows(table, outgoing, frame(spark, SCHEMA, [("4", "2015")]), ["id"])
+    assert tuples(table.read()) == [("1", "2015"), ("2", "2016"), ("3", "2016"), ("4", "2015"), ("6", "2016")]
+    assert untouched < set(table.read().inputFiles())
 
 
 def test_copies_of_one_row_are_written_by_several_tasks(spark, as_if_large):
@@ -108,6 +150,17 @@ def test_compaction_keeps_every_row_and_meets_the_target_size(spark, table):
     assert compacted.notes == {"source": "first"}
 
 
+def test_compaction_leaves_full_files_alone_and_a_second_run_does_nothing(spark, table):
+    table.replace(spark.range(0, 5000, numPartitions=1).selectExpr("md5(string(id)) AS id", "'2018' AS year"))
+    full_file, size = files_of(table, "2018"), table.files().first().length
+    for loan in "ab":
+        table.append(frame(spark, SCHEMA, [(loan, "2018")]))
+    assert tuples(compact(spark, table.path, target_bytes=size)) == [("2018", 3, 2)]
+    compacted = files_of(table, "2018")
+    compact(spark, table.path, target_bytes=size)
+    assert full_file < compacted == files_of(table, "2018")
+
+
 def test_a_stopped_compaction_neither_loses_nor_doubles_rows(spark, table, stop_publishing):
     table.append(table.read())
     with stop_publishing("loans"):
