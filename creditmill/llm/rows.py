@@ -13,6 +13,9 @@ from creditmill.workspace import checkpointed, run_folder
 # An id alone does not name a row: it may be null, or be used for two texts.
 ROW_KEY = ("doc_id", "text_hash")
 
+# Findings grow with the corpus, so only those of a small one, or very sparse ones, are worth a broadcast.
+BROADCAST_FINDINGS_BYTES = 4 * 2**20
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -54,8 +57,9 @@ def annotate(docs: DataFrame, findings: DataFrame) -> DataFrame:
     findings = stored(findings.withColumnsRenamed({"doc_id": found_id, "text_hash": found_hash}))
     rows = docs.drop(*added).withColumn(own_hash, F.xxhash64(whole_text()))
     same_row = F.col("doc_id").cast("long").eqNullSafe(F.col(found_id)) & (F.col(own_hash) == F.col(found_hash))
-    joined = rows.join(F.broadcast(findings) if fits_broadcast(findings) else findings, same_row, "left")
-    return joined.drop(own_hash, found_id, found_hash)
+    if fits_broadcast(findings, BROADCAST_FINDINGS_BYTES):
+        findings = F.broadcast(findings)
+    return rows.join(findings, same_row, "left").drop(own_hash, found_id, found_hash)
 
 
 def label_sample(labels: DataFrame, column: str, limit: int) -> DataFrame:
