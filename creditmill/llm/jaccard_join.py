@@ -1,8 +1,8 @@
 """An exact Jaccard self-join with adaptive prefixes (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
 
 Two sets that need an overlap of o share at least m shingles among their first size - o + m, in any common order.
-Each set picks its own m by estimated cost (`shingle_sets`), and a pair is verified only if its prefixes have the
-smaller m of the two in common.
+Candidates come from joining the shortest prefixes (m = 1). Each set then lengthens its prefix to the m that it picked
+by estimated cost (`shingle_sets`), and a pair is verified only if it has the smaller m of the two in common there.
 
 A large group of near copies has quadratically many links, nearly all of which change no component. So each set is
 first compared with one anchor, which joins such a group in linear time. The full prefix join then runs only between
@@ -24,87 +24,88 @@ def _ceil_div(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend + divisor - 1, F.lit(divisor))
 
 
+def _overlap_needed(size: Column, other_size: Column, percent: int) -> Column:
+    return _ceil_div((size + other_size) * percent, 100 + percent)
+
+
+def _prefix(matches: Column, percent: int) -> Column:
+    """The shared shingles among which any partner of the set has at least this many."""
+    return F.slice("shared", 1, (F.size("shared") - _ceil_div(F.col("size") * percent, 100) + matches).cast("int"))
+
+
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """A row per shingle of each prefix. `reach` is the overlap that its set could attain from that shingle on."""
-    size, n_shared = F.col("size"), F.size("shared")
-    prefix = F.slice("shared", 1, (n_shared - _ceil_div(size * percent, 100) + F.col("required")).cast("int"))
-    rows = sets.select("node", "size", "required", n_shared.alias("n_shared"), F.posexplode(prefix).alias("at", "shingle"))
-    return rows.select("shingle", "node", "size", "required", (F.col("n_shared") - F.col("at")).alias("reach"))
-
-
-def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
-    """Per pair of the holders `one` and `other`, their prefix `matches` and how many are `required`."""
-    one, other = F.col("one"), F.col("other")
-    overlap = _ceil_div((one["size"] + other["size"]) * percent, 100 + percent)
-    required = F.least(one["required"], other["required"])
-    in_reach = F.least(one["reach"], other["reach"]) + required > overlap
-    return (
-        meetings.where(in_reach & (F.least(one["size"], other["size"]) >= overlap))
-        .groupBy(one["node"].alias("node"), other["node"].alias("partner"), required.alias("required"))
-        .agg(F.count("*").alias("matches"))
-    )
+    """A row per shingle of each shortest prefix. `reach` is the overlap that its set could attain from there on."""
+    shingles = F.posexplode(_prefix(F.lit(1), percent)).alias("at", "shingle")
+    rows = sets.select("node", "size", "centrality", F.size("shared").alias("reach"), shingles)
+    return rows.withColumn("reach", F.col("reach") - F.col("at")).drop("at")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are similar enough. A shingle that only one set has cannot be in an intersection."""
-    own = sets.select("node", "size", "shared")
-    theirs = own.toDF("partner", "partner_size", "partner_shared")
-    common = F.size(F.array_intersect("shared", "partner_shared")).cast("long")
-    similar = common * (100 + percent) >= (F.col("size") + F.col("partner_size")) * percent
-    return pairs.join(theirs, "partner").join(own, "node").where(similar).select("node", "partner")
+def _within_reach(percent: int) -> Column:
+    """Whether the holders `one` and `other` could link if this were the first shingle that they share."""
+    return F.least("one.reach", "other.reach") >= _overlap_needed(F.col("one.size"), F.col("other.size"), percent)
+
 
+def _with_both_sides(pairs: DataFrame, sets: DataFrame, *columns: Column | str) -> DataFrame:
+    sides = sets.select("node", F.struct(*columns))
+    return pairs.select("node", "partner").join(sides.toDF("partner", "other"), "partner").join(sides.toDF("node", "one"), "node")
 
-def _holder() -> Column:
-    return F.struct("node", "size", "required", "reach")
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are similar enough. Whole sets are fetched only for those with enough prefix matches."""
+    common = F.size(F.array_intersect("one.shared", "other.shared"))
+    prefixed = _with_both_sides(pairs, sets, "required", _prefix(F.col("required"), percent).alias("shared"))
+    whole = _with_both_sides(prefixed.where(common >= F.least("one.required", "other.required")), sets, "size", "shared")
+    return whole.where(common >= _overlap_needed(F.col("one.size"), F.col("other.size"), percent)).select("node", "partner")
 
 
 def _anchor_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
-    """For each set, the one anchor that it matches best.
+    """For each set, the most central anchor within its reach.
 
-    A shingle's anchor is the holder in which it comes earliest. That set has the least text of its own, so it lies
-    near the middle of its group.
+    A shingle's anchor is the holder whose shingles are commonest on the whole. Among edited copies, that is the one
+    closest to their original.
     """
-    rank = F.struct(F.col("reach") / F.col("size"), -F.col("node"))
-    anchors = prefixes.groupBy("shingle").agg(F.max_by(_holder(), rank).alias("other"), F.count("*").alias("holders"))
-    meetings = prefixes.select("shingle", _holder().alias("one")).join(anchors.where("holders > 1"), "shingle")
-    candidates = _candidates(meetings.where("one.node != other.node"), percent)
-    return candidates.groupBy("node").agg(F.max_by("partner", F.struct("matches", -F.col("partner"))).alias("partner"))
+    holder = F.struct("centrality", "node", "size", "reach")
+    anchors = prefixes.groupBy("shingle").agg(F.max(holder).alias("other"), F.count("*").alias("holders"))
+    meetings = prefixes.select("shingle", holder.alias("one")).join(anchors.where("holders > 1"), "shingle")
+    meetings = meetings.where((F.col("one.node") != F.col("other.node")) & _within_reach(percent))
+    return meetings.groupBy(F.col("one.node").alias("node")).agg(F.max("other")["node"].alias("partner"))
 
 
 def _crossing_pairs(prefixes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Every pair from different components that passes the prefix test.
+    """Every pair from different components that shares a prefix shingle within reach.
 
-    For each shingle, the holders in its largest component never meet each other. The smaller set of a pair needs a
-    larger share of itself in common, so it takes part with a shorter prefix.
+    For each shingle, the holders in its largest component never meet each other, and one that could not even reach
+    the smallest holder meets nobody. The smaller set of a pair needs a larger share of itself in common, so it takes
+    part with a shorter prefix.
     """
     placed = prefixes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     contested = (
         placed.groupBy("shingle", "component")
-        .count()
+        .agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
         .groupBy("shingle")
         .agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            _ceil_div(F.sum("count"), SLICE_HOLDERS).alias("slices"),
+            F.max(F.struct("holders", "component"))["component"].alias("largest"),
+            F.min("smallest").alias("smallest"),
+            _ceil_div(F.sum("holders"), SLICE_HOLDERS).alias("slices"),
             F.count("*").alias("components"),
         )
         .where("components > 1")
     )
-    holders = stored(placed.join(contested, "shingle"))
-    outside = F.col("component") != F.col("largest")
-    leading = F.col("reach") + F.col("required") > _ceil_div(F.col("size") * 2 * percent, 100 + percent)
+    size, reach = F.col("size"), F.col("reach")
+    holders = stored(placed.join(contested, "shingle").where(reach >= _overlap_needed(size, F.col("smallest"), percent)))
+    outside, leading = F.col("component") != F.col("largest"), reach >= _overlap_needed(size, size, percent)
     own_slice = F.pmod(F.xxhash64("node"), F.col("slices"))
     every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
 
     def side(name: str, condition: Column, in_slice: Column) -> DataFrame:
-        holder = _holder().withField("component", F.col("component"))
+        holder = F.struct("size", "node", "reach", "component")
         return holders.where(condition).select("shingle", in_slice.alias("slice"), holder.alias(name))
 
     place = ["shingle", "slice"]
     from_outside = side("one", leading & outside, every_slice).join(side("other", F.lit(True), own_slice), place)
     from_inside = side("one", leading & ~outside, own_slice).join(side("other", outside, every_slice), place)
-    ordered = F.array("one.size", "one.node") < F.array("other.size", "other.node")
-    meetings = from_outside.union(from_inside).where(ordered & (F.col("one.component") != F.col("other.component")))
-    return _candidates(meetings, percent).where("matches >= required").select("node", "partner")
+    meetings = from_outside.union(from_inside).where("one < other AND one.component != other.component")
+    return meetings.where(_within_reach(percent)).selectExpr("one.node", "other.node AS partner").distinct()
 
 
 def _components(sets: DataFrame, percent: int) -> DataFrame:
@@ -125,8 +126,9 @@ def near_duplicate_components(docs: DataFrame, shingling: Shingling = Shingling(
     if not 0 < shingling.min_percent <= 100 or min(shingling.words, shingling.max_required) < 1:
         raise ValueError(f"{shingling} needs positive values and a similarity of at most 100 percent.")
     rows = stored(shingling.sets(docs))
-    equal_sets = rows.where(F.col("set_key").isNotNull()).groupBy("set_key", "size", "required")
-    sets = equal_sets.agg(F.first("shared").alias("shared"), F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies"))
+    equal_sets = rows.where(F.col("set_key").isNotNull()).groupBy("set_key")
+    alike = [F.first(name).alias(name) for name in ("size", "required", "centrality", "shared")]
+    sets = equal_sets.agg(*alike, F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies"))
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
     placed = sets.drop("shared").join(_components(sets, shingling.min_percent), "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))

@@ -15,22 +15,23 @@ from creditmill.llm.words import ngram_hashes, run_starts, split_words
 BLOCK_BYTES = 4 * 2**20
 _BYTES_PER_WORD = 6
 
-# The cost of comparing one shingle during verification, in rows of the candidate join.
-VERIFICATION_COST = 0.05
-
-_SCHEMA = "doc_id long, text_hash long, copies long, size long, set_key binary, required int, shared array<long>"
+_SCHEMA = (
+    "doc_id long, text_hash long, copies long, size long, set_key binary, required int, centrality double, "
+    "shared array<long>"
+)
 
 
 def choose_required_matches(frequencies: np.ndarray, overlap: int, limit: int) -> int:
     """How many prefix shingles a partner should have to share, for a set with these sorted corpus frequencies.
 
-    Asking for one more lengthens the prefix by one shingle, whose other holders all enter the join, but cuts the
-    partners to verify: m matches each take m of the joined rows. The choice minimises the sum of both costs.
+    Asking for one more lengthens the prefix that every candidate is compared with, but leaves fewer to verify in
+    full: each survivor takes m of the other occurrences of the prefix's shingles. The cheapest m is chosen.
     """
-    size = len(frequencies)
-    options = np.arange(1, min(limit, overlap) + 1)
-    joined_rows = np.cumsum(frequencies.astype(np.int64) - 1)[size - overlap + options - 1]
-    return int(options[np.argmin(joined_rows * (1 + VERIFICATION_COST * size / options))])
+    size, options = len(frequencies), np.arange(1, min(limit, overlap) + 1)
+    lengths = size - overlap + options
+    occurrences = np.cumsum(frequencies.astype(np.int64) - 1)[lengths - 1]
+    candidates = occurrences[0]
+    return int(options[np.argmin(candidates * lengths + np.minimum(candidates, occurrences / options) * size)])
 
 
 @dataclass(frozen=True)
@@ -75,12 +76,13 @@ class Shingling:
                 "size": sizes,
                 "set_key": pa.array(set_keys, pa.binary()),
                 "required": pa.array(required, pa.int32()),
+                "centrality": np.bincount(keys.rows, np.log(totals.counts), block.num_rows) / np.maximum(sizes, 1),
                 "shared": pa.array(shared, pa.list_(pa.int64())),
             }
         )
 
     def sets(self, docs: DataFrame) -> DataFrame:
-        """Per row: its row key, its `copies` among the rows and the `size` of its set.
+        """Per row: its row key, its `copies`, the `size` of its set and, as `centrality`, their mean log frequency.
 
         A set with enough shingles that others have too may have a partner. Only such a set gets a `set_key` that
         equal sets share, its `required` matches, and those `shared` shingles as 64-bit hashes, rarest first. The
