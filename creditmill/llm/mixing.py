@@ -153,4 +153,4 @@ def mix(docs: DataFrame, examples: DataFrame, weights: Mapping[str, float], scal
     """The mixture itself: every row of `docs` as often as `plan_mixture` says, numbered by `copy` from 1."""
     planned = plan_mixture(docs.select("doc_id", "text", F.struct("*").alias("row")), examples, weights, scale)
     copies = planned.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return copies.select(F.inline(F.array(F.col("row").withField("copy", F.col("copy")))))
+    return copies.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")

@@ -210,4 +210,4 @@ def redact_personal_data(docs: DataFrame, known: DataFrame | None = None) -> Dat
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(F.size("spans") > 0, length).otherwise(F.col("row.n_chars")))
-    return found.select(F.inline(F.array(row)))
+    return found.select(row.alias("row")).select("row.*")
