@@ -28,6 +28,8 @@ _IMPLIED_ENDS = {
     "tbody": {"td", "th", "tr", "thead", "tbody"},
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A class such as `has-sidebar` or `tag-cookies` says something about an element, not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -49,6 +51,11 @@ class Block:
     link_chars: int
 
 
+def _names(attributes: dict[str, str]) -> frozenset[str]:
+    written = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    return frozenset(map(str.lower, _NAME_PART.findall(_QUALIFIER.sub("", written))))
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -76,8 +83,7 @@ class _BlockReader(HTMLParser):
         given = {name: value or "" for name, value in attrs}
         _, element, unseen, linked = self._open[-1]
         if tag in BLOCK_TAGS:
-            names = _NAME_PART.findall(" ".join(given.get(name, "") for name in ("class", "id", "role"))) if given else ()
-            self.elements.append(Element(element, tag, frozenset(map(str.lower, names))))
+            self.elements.append(Element(element, tag, _names(given) if given else frozenset()))
             element = len(self.elements) - 1
         hidden = "hidden" in given or "style" in given and bool(_HIDING_STYLE.search(given["style"]))
         self._open.append((tag, element, unseen or hidden or tag in UNSEEN_TAGS, linked or "href" in given))

@@ -26,13 +26,14 @@ FURNITURE_NAMES = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 
 # The share of a ratio that passes between a path and its parent: much for parts of prose, little for layout boxes.
 _LAYOUT_TAGS = frozenset("article center div form main".split())
 _PROSE_COUPLING, _LAYOUT_COUPLING = 0.95, 0.3
 
 # The weight of a path outside the page's `article` or `main` element, and of one away from its title.
-_OUTSIDE_ARTICLE, _AWAY_FROM_TITLE = 0.05, 0.4
+_OUTSIDE_ARTICLE, _AWAY_FROM_TITLE = 0.05, 0.2
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 
@@ -46,22 +47,14 @@ class _Path:
     chars: int = 0
     link_chars: int = 0
     marks: float = 0.0
-    containers: set[int] = field(default_factory=set)
+    boxes: set[int] = field(default_factory=set)
 
     def ratio(self, amount: float) -> float:
-        """The geometric mean of an amount per text node and per enclosing element.
+        """An amount relative to the path's text nodes and, more strongly, to the boxes that they are spread over.
 
-        An article's paragraphs share one parent, while every comment or teaser has a box of its own.
+        An article's paragraphs share one box, while every comment or teaser has a box of its own.
         """
-        return self.weight * amount / math.sqrt(self.nodes * len(self.containers)) if self.nodes else 0.0
-
-
-def _totals(elements: list[Element], own: list[int]) -> list[int]:
-    """For each element, the sum of a value over it and everything inside it."""
-    totals = list(own)
-    for number in range(len(elements) - 1, 0, -1):
-        totals[elements[number].parent] += totals[number]
-    return totals
+        return self.weight * amount / self.nodes**0.5 / len(self.boxes) ** 0.75 if self.nodes else 0.0
 
 
 def _inside(elements: list[Element], marked: list[bool]) -> list[bool]:
@@ -76,24 +69,39 @@ def _is_article(element: Element) -> bool:
     return element.tag in ("article", "main")
 
 
-def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks that the page does not declare to be menus, adverts, comments and the like.
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or "header" in element.names
 
-    A form or named box that wraps the title and most of the text is the page's frame, and is not furniture.
-    Nor is the title in an article's own header.
+
+def _declared_furniture(elements: list[Element], blocks: list[Block]) -> list[bool]:
+    """For each element, whether its tag or name marks it as furniture.
+
+    A form or named box is the page's frame instead if it holds the title and more prose than lies outside all
+    furniture.
     """
-    own_chars = [0] * len(elements)
+    declared = [element.tag in FURNITURE_TAGS or bool(element.names & FURNITURE_NAMES) for element in elements]
+    prose, titled = [0] * len(elements), [element.tag in ("h1", "main") for element in elements]
     for block in blocks:
-        own_chars[block.element] += len(block.text) - block.link_chars
-    chars = _totals(elements, own_chars)
-    titles = _totals(elements, [element.tag in ("h1", "main") for element in elements])
-    in_article = _inside(elements, [_is_article(element) for element in elements])
+        if elements[block.element].tag not in HEADINGS:
+            prose[block.element] += len(block.text) - block.link_chars
+    free = sum(chars for chars, covered in zip(prose, _inside(elements, declared)) if not covered)
+    for number in range(len(elements) - 1, 0, -1):
+        element = elements[number]
+        may_frame = element.tag == "form" or element.tag not in FURNITURE_TAGS and not _is_header(element)
+        if may_frame and titled[number] and prose[number] > free:
+            declared[number] = False
+        if not declared[number]:
+            prose[element.parent] += prose[number]
+        titled[element.parent] |= titled[number]
+    return declared
+
+
+def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """The blocks outside menus, adverts, comments and the like, and the headings in an article's own header."""
+    in_article = _inside(elements, [_is_article(element) or bool(element.names & _ARTICLE_NAMES) for element in elements])
     furniture, article_headers = [], []
-    for number, element in enumerate(elements):
-        by_tag = element.tag in FURNITURE_TAGS
-        is_frame = titles[number] and 2 * chars[number] > chars[0] and (element.tag == "form" or not by_tag)
-        declared = (by_tag or bool(element.names & FURNITURE_NAMES)) and not is_frame
-        article_headers.append(declared and in_article[number] and "header" in (element.tag, *element.names))
+    for element, declared, is_inside in zip(elements, _declared_furniture(elements, blocks), in_article):
+        article_headers.append(is_inside and _is_header(element))
         furniture.append(declared and not article_headers[-1])
     dropped, headed = _inside(elements, furniture), _inside(elements, article_headers)
     return [
@@ -107,6 +115,7 @@ def _weights(elements: list[Element], blocks: list[Block]) -> list[float]:
     """How far each element's ratios count, given where the page puts its article and its title."""
     weights = [1.0] * len(elements)
     titled = {elements[block.element].parent for block in blocks if elements[block.element].tag == "h1"}
+    titled |= {elements[number].parent for number in titled if _is_header(elements[number])}
     for marked, elsewhere in (
         ([_is_article(element) for element in elements], _OUTSIDE_ARTICLE),
         ([number in titled for number in range(len(elements))], _AWAY_FROM_TITLE),
@@ -117,14 +126,15 @@ def _weights(elements: list[Element], blocks: list[Block]) -> list[float]:
 
 def _measure_paths(elements: list[Element], blocks: list[Block]) -> tuple[list[_Path], list[int]]:
     """The page's tag paths, parents first, with their text and punctuation; and the path of each element."""
-    paths, path_of, numbers = [_Path(0, 0.0)], [0], {}
+    paths, path_of, box_of, numbers = [_Path(0, 0.0)], [0], [0], {}
     parents = {element.parent for element in elements}
     for number, element in enumerate(elements[1:], 1):
         is_layout_cell = element.tag == "td" and number in parents
         step = (path_of[element.parent], element.tag, element.names, number if is_layout_cell else 0)
+        is_layout = is_layout_cell or element.tag in _LAYOUT_TAGS
+        box_of.append(number if is_layout or element.tag == "li" else box_of[element.parent])
         if step not in numbers:
             numbers[step] = len(paths)
-            is_layout = is_layout_cell or element.tag in _LAYOUT_TAGS
             paths.append(_Path(step[0], _LAYOUT_COUPLING if is_layout else _PROSE_COUPLING))
         path_of.append(numbers[step])
     weights = _weights(elements, blocks)
@@ -135,7 +145,7 @@ def _measure_paths(elements: list[Element], blocks: list[Block]) -> tuple[list[_
         path.chars += len(block.text) - block.link_chars
         path.link_chars += block.link_chars
         path.marks += (len(_PUNCTUATION.findall(block.text)) + 1) * (1 - block.link_chars / len(block.text))
-        path.containers.add(elements[block.element].parent)
+        path.boxes.add(box_of[elements[block.element].parent])
     return paths, path_of
 
 
@@ -151,7 +161,10 @@ def _smooth(paths: list[_Path], ratios: list[float]) -> list[float]:
 
 
 def main_text(html: str, threshold: float = 0.4) -> str:
-    """The blocks of the paths that score at least `threshold` times the best one, and the headings above them."""
+    """The blocks of the paths that score at least `threshold` times the best one.
+
+    A heading goes with the block below it, except that a title may also stand alone.
+    """
     elements, blocks = read_blocks(html)
     blocks = _without_furniture(elements, blocks)
     paths, path_of = _measure_paths(elements, blocks)
@@ -164,7 +177,8 @@ def main_text(html: str, threshold: float = 0.4) -> str:
     cutoff = threshold * max(scores)
     content, kept = [], False
     for block in reversed(blocks):
-        kept = 0 < cutoff <= scores[path_of[block.element]] or kept and elements[block.element].tag in HEADINGS
+        tag, passes = elements[block.element].tag, 0 < cutoff <= scores[path_of[block.element]]
+        kept = (kept or passes and (tag == "h1" or block is blocks[0])) if tag in HEADINGS else passes
         if kept:
             content.append(block.text)
     return "\n".join(reversed(content))

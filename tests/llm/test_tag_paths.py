@@ -19,7 +19,12 @@ LAYOUTS = {
         <section id="comments"><article><p>{RANT}</p></article></section></main><form>{RANT}</form>""",
     "class names": f"""<div class="page has-sidebar"><div id="cookieNotice">{RANT}</div><div class="post"><h1>Title</h1>
         <div class="body">{STORY}<div class="ad-slot">{RANT}</div></div></div>
-        <div class="post">{"<p> </p>" * 50}</div></div>""".replace(RANT, RANT[:99]),
+        <div class="comment-list"><h3>Replies</h3><p>{RANT}</p></div></div>""",
+    "misleading frame": f"""<div id="header"><h1>Site</h1>News, daily.</div><div class="sidebar-left"><div class="post">
+        <div class="post-header"><h1>Title</h1>May 1</div>{STORY}<h3>Read on</h3>{LINKS}</div>
+        <div class="comments">{RANT * 3}</div></div>""",
+    "long unmarked comments": f"""<div class="p"><h1>Title</h1>{STORY}</div>
+        <div class="q">{f"<div><div>someone</div><p>{RANT}</p></div>" * 6}</div><div class="r"><p>{RANT[:250]}</div>""",
     "bare boxes": f"""<div class="a">{LINKS}</div><div class="b"><h1>Title</h1>{STORY}<div>Buy now!</div></div>
         <div class="c"><h3>Opinions</h3>{"<div><p>Nice one, thanks for writing it up. I agree.</p></div>" * 12}</div>
         <div class="d">All rights reserved, 2020.</div>""",
