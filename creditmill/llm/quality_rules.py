@@ -115,21 +115,23 @@ def tolerated_rejections(strata: DataFrame, rate: float) -> DataFrame:
     A stratum for which even 0 is too many has no row. The sum leaves out only terms more than 12 standard
     deviations and 50 counts from the mean, which a double could not register.
     """
-    n, k = F.col("n_good"), F.col("k")
+    n = F.col("n_good")
     reach = 12 * F.sqrt(n * rate * (1 - rate)) + 50
-    counts = F.sequence(F.greatest(F.floor(n * rate - reach), F.lit(0)), F.least(F.ceil(n * rate + reach), n))
-    stratum = Window.partitionBy("stratum")
-    so_far = stratum.orderBy("k")
-    log_step = F.when(k > 0, F.log((n - k + 1) / k * rate / (1 - rate))).otherwise(0.0)
-    return (
-        strata.withColumn("k", F.explode(counts))
-        .withColumn("log_mass", F.sum(log_step).over(so_far))
-        .withColumn("mass", F.exp(F.col("log_mass") - F.max("log_mass").over(stratum)))
-        .withColumn("tail", F.sum("mass").over(so_far) / F.sum("mass").over(stratum))
-        .where(F.col("tail") <= F.col("error"))
-        .groupBy("stratum")
-        .agg(F.max("k").alias("tolerated"))
-    )
+    lowest = F.greatest(F.floor(n * rate - reach), F.lit(0))
+    counts = F.sequence(lowest, F.least(F.ceil(n * rate + reach), n))
+
+    def add_terms(limit: Column) -> Column:
+        """The `total` of the terms, in units of the first, and how many partial sums stay `within` the limit."""
+
+        def add(state: Column, k: Column) -> Column:
+            total, next_term = state.total + state.term, state.term * (n - k) / (k + 1) * rate / (1 - rate)
+            within = state.within + (total <= limit).cast("int")
+            return F.struct(next_term.alias("term"), total.alias("total"), within.alias("within"))
+
+        return F.aggregate(counts, F.expr("struct(1D AS term, 0D AS total, 0 AS within)"), add)
+
+    within = let(add_terms(F.lit(0)).total * F.col("error"), add_terms).within
+    return strata.withColumn("within", within).where("within > 0").select("stratum", (lowest + F.col("within") - 1).alias("tolerated"))
 
 
 def certify_cutoffs(
@@ -145,8 +147,8 @@ def certify_cutoffs(
     good documents that pass the base rules. Of the certified levels with the fewest mistakes on the holdout, the
     middle one is taken. A repeated row counts once; a document labelled both ways counts as good.
     """
-    if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
-        raise ValueError("max_false_rejection and confidence must lie between 0 and 1.")
+    if not (0 < max_false_rejection <= 0.5 and 0 < confidence < 1):
+        raise ValueError("max_false_rejection must lie between 0 and 0.5, and confidence between 0 and 1.")
     judged = holdout.groupBy("doc_id").agg((F.max("quality") == 1).alias("good")).dropna()
     labelled = measured.where(~F.col("base_failed")).distinct().join(judged, "doc_id")
     good, rejected = F.col("good"), _failed_rules(_cutoffs_at(F.col("level"), ranges), ranges) != ""
