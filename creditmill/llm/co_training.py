@@ -38,12 +38,16 @@ def _vectorize(batch: pa.RecordBatch) -> dict[str, SparseRows]:
 
 def _pack_views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        vectors = [packed(part, rows.bounds) for rows in _vectorize(batch).values() for part in (rows.columns, rows.values)]
+        vectors = [
+            packed(part, rows.bounds) for rows in _vectorize(batch).values() for part in (rows.columns, rows.values)
+        ]
         yield pa.record_batch([batch["doc_id"], batch["page"], *vectors], ["doc_id", "page", *_VECTORS])
 
 
 def _unpack_view(rows: pa.Table, view: str) -> SparseRows:
-    (columns, bounds), (values, _) = (flat_bytes(rows[f"{view}_{part}"].combine_chunks()) for part in ("columns", "values"))
+    (columns, bounds), (values, _) = (
+        flat_bytes(rows[f"{view}_{part}"].combine_chunks()) for part in ("columns", "values")
+    )
     return SparseRows(columns.view(np.uint16), values.view(np.float16), bounds // 2)
 
 
@@ -112,7 +116,9 @@ def _split_for_calibration(labelled: pa.Table) -> tuple[pa.Table, pa.Table]:
     classes = [np.flatnonzero(labelled["label"].to_numpy() == label) for label in (0, 1)]
     if min(map(len, classes)) < 2 * CALIBRATION_FOLDS:
         return labelled, labelled
-    held_out = np.isin(np.arange(labelled.num_rows), np.concatenate([members[::CALIBRATION_FOLDS] for members in classes]))
+    held_out = np.isin(
+        np.arange(labelled.num_rows), np.concatenate([members[::CALIBRATION_FOLDS] for members in classes])
+    )
     return labelled.filter(~held_out), labelled.filter(held_out)
 
 
@@ -156,9 +162,14 @@ def co_train(
     """
     text, hashes = whole_text(), _attribute_hashes(attributes)
     pages = docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64(text, hashes).alias("page"), text.alias("text"), hashes.alias("attributes")
+        F.col("doc_id").cast("long"),
+        F.xxhash64(text, hashes).alias("page"),
+        text.alias("text"),
+        hashes.alias("attributes"),
+    )
+    vectors = stored(
+        pages.mapInArrow(_pack_views, "doc_id long, page long, " + ", ".join(f"{name} binary" for name in _VECTORS))
     )
-    vectors = stored(pages.mapInArrow(_pack_views, "doc_id long, page long, " + ", ".join(f"{name} binary" for name in _VECTORS)))
     judged = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
     labelled = _fetch(vectors, label_sample(judged, "quality", max_labelled), "doc_id")
     _, first_copies = np.unique(np.column_stack([labelled["page"], labelled["label"]]), axis=0, return_index=True)
@@ -168,6 +179,8 @@ def co_train(
     for exchange in range(1, exchanges + 1):
         quotas = {1: round(exchange * growth * good_share), 0: round(exchange * growth * (1 - good_share))}
         taught = _fetch(vectors, _confident_verdicts(vectors, judged, views, quotas, min_confidence), "page")
-        views = {view: _fit_view(view, learning, taught.filter(pc.field("teacher") != view), held_out) for view in VIEWS}
+        views = {
+            view: _fit_view(view, learning, taught.filter(pc.field("teacher") != view), held_out) for view in VIEWS
+        }
     evidence = sum(model.log_odds(_unpack_view(held_out, view)) for view, model in views.items())
     return QualityModel(views, Calibration.fit(evidence, held_out["label"].to_numpy()), tuple(attributes))

@@ -33,9 +33,13 @@ def keep_good(spark: SparkSession, documents: str, labels: str, threshold: float
     return co_train(docs, read_table(spark, labels)).keep_good(docs, threshold)
 
 
-def cutoffs(spark: SparkSession, documents: str, labels: str, stratum: str = "lang", max_false_rejection: float = 0.05) -> DataFrame:
+def cutoffs(
+    spark: SparkSession, documents: str, labels: str, stratum: str = "lang", max_false_rejection: float = 0.05
+) -> DataFrame:
     """Certify, per stratum, cutoffs for the quality rules that reject few good documents."""
-    certified = certify_cutoffs(measure(read_table(spark, documents), stratum), read_table(spark, labels), max_false_rejection)
+    certified = certify_cutoffs(
+        measure(read_table(spark, documents), stratum), read_table(spark, labels), max_false_rejection
+    )
     return certified.select("*", "cutoffs.*").drop("cutoffs")
 
 

@@ -116,7 +116,11 @@ def with_corpus_counts(
     size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     bucket_bits = int(size / bytes_per_key / BUCKET_KEYS).bit_length()
     row_hash = F.xxhash64(*[name for name in rows.columns if name != "text"])
-    blocks = fold_repeated_rows(rows).withColumn("block", F.pmod(row_hash, F.lit(size // block_bytes + 1))).repartition("block")
+    blocks = (
+        fold_repeated_rows(rows)
+        .withColumn("block", F.pmod(row_hash, F.lit(size // block_bytes + 1)))
+        .repartition("block")
+    )
 
     def ask(block: pa.Table) -> pa.Table:
         return _ask(block["block"][0].as_py(), keys_of(block), bucket_bits)
@@ -126,6 +130,8 @@ def with_corpus_counts(
         runs = _run_numbers(*_sorted_runs(_shortened(keys.hashes, bucket_bits)))
         return finish(block, keys, Totals(_unpacked(answers, "counts")[0][runs], _unpacked(answers, "labels")[0][runs]))
 
-    questions = blocks.groupBy("block").applyInArrow(ask, "bucket long, block long, keys binary, counts binary, labels binary")
+    questions = blocks.groupBy("block").applyInArrow(
+        ask, "bucket long, block long, keys binary, counts binary, labels binary"
+    )
     answers = questions.groupBy("bucket").applyInArrow(_answer, "block long, bucket long, counts binary, labels binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)

@@ -69,7 +69,9 @@ class _SeedIndex:
         chosen = [np.empty(0, np.int64)]
         for start, end in zip(self.bounds, self.bounds[1:] - rule.seed_words + 1):
             if start < end:
-                chosen.append(start + np.flatnonzero(bits[start:end] >= min(rule.seed_bits, np.median(bits[start:end]))))
+                chosen.append(
+                    start + np.flatnonzero(bits[start:end] >= min(rule.seed_bits, np.median(bits[start:end])))
+                )
         places = np.concatenate(chosen)
         seeds, items = ngram_hashes(self.words, rule.seed_words)[places], words.owners()[places]
         order = np.lexsort((items, seeds))
@@ -116,7 +118,9 @@ class _SeedIndex:
                 if row not in spans:
                     spans = {row: plain_word_spans(batch["text"][row].as_py())}
                 key = [batch[name][row].as_py() for name in ROW_KEY]
-                leak = [*key, item_id, spans[row][first][0], spans[row][last - 1][1], score, score / (MATCH * item_words)]
+                leak = [
+                    *key, item_id, spans[row][first][0], spans[row][last - 1][1], score, score / (MATCH * item_words)
+                ]
                 leaks.append(dict(zip(_LEAKS.names, leak)))
             yield pa.RecordBatch.from_pylist(leaks, _LEAKS)
 
@@ -144,7 +148,9 @@ def _parts(items: DataFrame, depth: int = 0) -> Iterator[pa.Table]:
     count, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + 16)).first()
     if count > 1 and size > INDEX_BYTES:
         for half in (0, 1):
-            yield from _parts(items.where(F.pmod(F.xxhash64(F.lit(depth), "item_id", "text"), F.lit(2)) == half), depth + 1)
+            yield from _parts(
+                items.where(F.pmod(F.xxhash64(F.lit(depth), "item_id", "text"), F.lit(2)) == half), depth + 1
+            )
     elif count:
         yield items.toArrow()
 
@@ -172,7 +178,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     """
     leak = F.struct("item_id", "start", "end", "score", "similarity")
     worst = F.min_by(leak, F.struct(-F.col("similarity"), leak)).alias("leak")
-    flagged = annotate(docs, find_leaks(docs, benchmark, rule).groupBy(*ROW_KEY).agg(F.count("*").alias("n_leaks"), worst))
+    flagged = annotate(
+        docs, find_leaks(docs, benchmark, rule).groupBy(*ROW_KEY).agg(F.count("*").alias("n_leaks"), worst)
+    )
     return flagged.withColumns({"contaminated": F.col("n_leaks").isNotNull(), "n_leaks": F.zeroifnull("n_leaks")})
 
 

@@ -47,15 +47,24 @@ def _within_reach(percent: int) -> Column:
 
 def _with_both_sides(pairs: DataFrame, sets: DataFrame, *columns: Column | str) -> DataFrame:
     sides = sets.select("node", F.struct(*columns))
-    return pairs.select("node", "partner").join(sides.toDF("partner", "other"), "partner").join(sides.toDF("node", "one"), "node")
+    return (
+        pairs.select("node", "partner")
+        .join(sides.toDF("partner", "other"), "partner")
+        .join(sides.toDF("node", "one"), "node")
+    )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that are similar enough. Whole sets are fetched only for those with enough prefix matches."""
     common = F.size(F.array_intersect("one.shared", "other.shared"))
     prefixed = _with_both_sides(pairs, sets, "required", _prefix(F.col("required"), percent).alias("shared"))
-    whole = _with_both_sides(prefixed.where(common >= F.least("one.required", "other.required")), sets, "size", "shared")
-    return whole.where(common >= _overlap_needed(F.col("one.size"), F.col("other.size"), percent)).select("node", "partner")
+    whole = _with_both_sides(
+        prefixed.where(common >= F.least("one.required", "other.required")), sets, "size", "shared"
+    )
+    return (
+        whole.where(common >= _overlap_needed(F.col("one.size"), F.col("other.size"), percent))
+        .select("node", "partner")
+    )
 
 
 def _anchor_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
@@ -92,7 +101,9 @@ def _crossing_pairs(prefixes: DataFrame, components: DataFrame, percent: int) ->
         .where("components > 1")
     )
     size, reach = F.col("size"), F.col("reach")
-    holders = stored(placed.join(contested, "shingle").where(reach >= _overlap_needed(size, F.col("smallest"), percent)))
+    holders = stored(
+        placed.join(contested, "shingle").where(reach >= _overlap_needed(size, F.col("smallest"), percent))
+    )
     outside, leading = F.col("component") != F.col("largest"), reach >= _overlap_needed(size, size, percent)
     own_slice = F.pmod(F.xxhash64("node"), F.col("slices"))
     every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
@@ -136,7 +147,9 @@ def near_duplicate_components(docs: DataFrame, shingling: Shingling = Shingling(
     membership = placed.join(groups, "component").select("set_key", "smallest", "members")
     linked = rows.drop("shared").join(membership, "set_key")
     alone = rows.drop("shared").where(F.col("set_key").isNull())
-    alone = alone.withColumns({"smallest": F.col("doc_id"), "members": F.when(F.col("size") > 0, F.col("copies")).otherwise(1)})
+    alone = alone.withColumns(
+        {"smallest": F.col("doc_id"), "members": F.when(F.col("size") > 0, F.col("copies")).otherwise(1)}
+    )
     every_row = linked.unionByName(alone).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     names = {"size": "n_shingles", "smallest": "component_id", "members": "component_size"}
     return every_row.select(*ROW_KEY, *names).withColumnsRenamed(names)

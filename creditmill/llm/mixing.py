@@ -27,7 +27,9 @@ _STEPS_PER_CHECKPOINT = 8
 
 def _word_buckets(texts: DataFrame) -> DataFrame:
     """A row per word with its `bucket`, which is null for the empty strings between two spaces."""
-    words = F.split(reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\n\v\f\r", F.col("text")), " ")
+    words = F.split(
+        reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\n\v\f\r", F.col("text")), " "
+    )
     pieces = texts.select(*[name for name in texts.columns if name != "text"], F.posexplode(words).alias("at", "word"))
     return pieces.withColumn("bucket", F.when(F.col("word") != "", F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS))))
 
@@ -35,7 +37,9 @@ def _word_buckets(texts: DataFrame) -> DataFrame:
 def _fit_classifier(texts: DataFrame, examples: DataFrame, max_examples: int) -> tuple[dict[str, float], DataFrame]:
     """The domains with their prior shares, and per `bucket` the log-likelihood `ratios` of each to all domains."""
     sample = label_sample(examples.withColumn("domain", F.col("domain").cast("string")), "domain", max_examples)
-    counts = stored(_word_buckets(texts.join(sample, "doc_id")).dropna(subset="bucket").groupBy("label", "bucket").count())
+    counts = stored(
+        _word_buckets(texts.join(sample, "doc_id")).dropna(subset="bucket").groupBy("label", "bucket").count()
+    )
     sizes = dict(counts.groupBy("label").sum("count").orderBy("label").take(MAX_DOMAINS + 1))
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"The examples name more than {MAX_DOMAINS} domains.")
@@ -65,7 +69,10 @@ def domain_posteriors(docs: DataFrame, examples: DataFrame, max_examples: int =
     n_tokens = (F.col("words") / F.col("rows")).cast("long")
     damping = F.col("rows") * F.sqrt(F.greatest(n_tokens, F.lit(1)))
     logits = [F.log(F.lit(prior)) + F.col("evidence")[number] / damping for number, prior in enumerate(priors.values())]
-    odds = let(F.array(*logits).cast("array<double>"), lambda each: F.transform(each, lambda one: F.exp(one - F.array_max(each))))
+    odds = let(
+        F.array(*logits).cast("array<double>"),
+        lambda each: F.transform(each, lambda one: F.exp(one - F.array_max(each))),
+    )
     posterior = let(odds, lambda each: F.transform(each, lambda one: one / F.aggregate(each, F.lit(0.0), operator.add)))
     return list(priors), sums.select(*ROW_KEY, "rows", n_tokens.alias("n_tokens"), posterior.alias("posterior"))
 
@@ -80,11 +87,18 @@ def target_totals(supply: Mapping[str, float], weights: Mapping[str, float], sca
     """The tokens wanted of each domain. Domains with a weight share their joint supply by it; others keep theirs."""
     named = [domain for domain in supply if domain in weights]
     pooled, total_weight = sum(supply[domain] for domain in named), sum(weights[domain] for domain in named) or 1
-    return [scale * (pooled * weights[domain] / total_weight if domain in named else supply[domain]) for domain in supply]
+    return [
+        scale * (pooled * weights[domain] / total_weight if domain in named else supply[domain]) for domain in supply
+    ]
 
 
 def fit_rates(
-    members: DataFrame, supply: Sequence[float], targets: Sequence[float], max_rate: float, tolerance: float, max_steps: int
+    members: DataFrame,
+    supply: Sequence[float],
+    targets: Sequence[float],
+    max_rate: float,
+    tolerance: float,
+    max_steps: int,
 ) -> DataFrame:
     """`members` with the `rate` that minimises sum((expected[d] - targets[d])^2 / supply[d]), from the one it has.
 
@@ -152,5 +166,7 @@ def plan_mixture(
 def mix(docs: DataFrame, examples: DataFrame, weights: Mapping[str, float], scale: float = 1.0) -> DataFrame:
     """The mixture itself: every row of `docs` as often as `plan_mixture` says, numbered by `copy` from 1."""
     planned = plan_mixture(docs.select("doc_id", "text", F.struct("*").alias("row")), examples, weights, scale)
-    copies = planned.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    copies = planned.where("copies > 0").select(
+        "row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    )
     return copies.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")

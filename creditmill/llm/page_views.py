@@ -46,8 +46,12 @@ def metadata_view(texts: pa.Array, attributes: np.ndarray) -> SparseRows:
     codec = pa.Codec("zstd", 1)
     bodies = [data[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
     sizes = np.diff(bounds) + 1
-    lines, spaces, squeezed = np.array([(body.count(b"\n"), body.count(b" "), len(codec.compress(body))) for body in bodies]).T
-    measures = [np.log2(sizes), np.log2(sizes / (lines + 1)), 6 * np.log2(sizes / (spaces + 1)), 4 * np.log2(squeezed / sizes)]
+    lines, spaces, squeezed = np.array(
+        [(body.count(b"\n"), body.count(b" "), len(codec.compress(body))) for body in bodies]
+    ).T
+    measures = [
+        np.log2(sizes), np.log2(sizes / (lines + 1)), 6 * np.log2(sizes / (spaces + 1)), 4 * np.log2(squeezed / sizes)
+    ]
     # Coarse bins generalise from few labels and fine ones sharpen with many. What is usual depends on the size.
     bins = [np.floor(measure * fineness).astype(np.int64) for measure in measures for fineness in (0.5, 1, 2)]
     crossed = [bins[0] * 1000 + other for other in bins[4::3]] + [bins[7] * 1000 + bins[10]]

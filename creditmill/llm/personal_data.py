@@ -25,7 +25,8 @@ FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     # A cloud access key, or a long quoted value that is assigned to the name of a credential.
-    "secret": r"""\bAKIA[A-Z0-9]{16}\b|(?<=["'])(?<=(?i:key|password|secret|token) ?[=:] ?["'])[\w+/=-]{16,}+(?=["'])""",
+    "secret": r"\bAKIA[A-Z0-9]{16}\b|"
+    r"""(?<=["'])(?<=(?i:key|password|secret|token) ?[=:] ?["'])[\w+/=-]{16,}+(?=["'])""",
     # Anything that might be an identifier: a run of address characters with a digit or an at sign in it.
     CANDIDATE: r"(?<![\p{L}\p{N}._@/+-])(?=[A-Za-z._/+-]*+[0-9@])[A-Za-z0-9._@/+-]{5,}[A-Za-z0-9]",
 }
@@ -118,7 +119,10 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     is_entity = F.col("kind") != CANDIDATE
     reached = F.max(F.when(is_entity, F.col("end"))).over(row.orderBy("start")) > F.col("start")
     reaches = F.min(F.when(is_entity, F.col("start"))).over(row.orderBy(F.desc("start"))) < F.col("end")
-    apart = located.withColumn("overlaps", F.coalesce(reached | reaches, F.lit(False))).where(is_entity | ~F.col("overlaps"))
+    apart = (
+        located.withColumn("overlaps", F.coalesce(reached | reaches, F.lit(False)))
+        .where(is_entity | ~F.col("overlaps"))
+    )
     instance = F.xxhash64(F.lower("value")).alias("instance")
     return apart.select(*ROW_KEY, "kind", "start", "end", instance, _patterns().alias("patterns"))
 
@@ -195,7 +199,9 @@ def masked(text: Column, spans: Column) -> Column:
         return F.concat_ws("", F.transform(spans, lead_and_mark), between(F.array_max(ends), F.size(characters)))
 
     code_points = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-    rewritten = let(code_points, lambda characters: let(F.sort_array(spans["end"]), lambda ends: rewrite(characters, ends)))
+    rewritten = let(
+        code_points, lambda characters: let(F.sort_array(spans["end"]), lambda ends: rewrite(characters, ends))
+    )
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
 

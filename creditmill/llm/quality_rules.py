@@ -53,10 +53,14 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(starts: Column) -> Column:
-        return _total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS))))
+        return _total(
+            F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS)))
+        )
 
     def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start"))))
+        ordered = F.sort_array(
+            F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
+        )
         return F.when(_surplus(windows) > 0, let(let(ordered, starts_of_twins), covered))
 
     starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
@@ -100,7 +104,9 @@ def _signals() -> dict[str, Column]:
 
 
 def _cutoffs_at(level: Column, ranges: Mapping[str, tuple[float, float]]) -> Column:
-    steps = [(lenient * F.pow(strict / lenient, level / LEVELS)).alias(rule) for rule, (lenient, strict) in ranges.items()]
+    steps = [
+        (lenient * F.pow(strict / lenient, level / LEVELS)).alias(rule) for rule, (lenient, strict) in ranges.items()
+    ]
     return F.struct(*steps)
 
 
@@ -131,7 +137,11 @@ def tolerated_rejections(strata: DataFrame, rate: float) -> DataFrame:
         return F.aggregate(counts, F.expr("struct(1D AS term, 0D AS total, 0 AS within)"), add)
 
     within = let(add_terms(F.lit(0)).total * F.col("error"), add_terms).within
-    return strata.withColumn("within", within).where("within > 0").select("stratum", (lowest + F.col("within") - 1).alias("tolerated"))
+    return (
+        strata.withColumn("within", within)
+        .where("within > 0")
+        .select("stratum", (lowest + F.col("within") - 1).alias("tolerated"))
+    )
 
 
 def certify_cutoffs(

@@ -23,7 +23,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its checked entities counted and digested, and all spans as `kind:start:end`."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -71,7 +73,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its likeliest language and how often to use it so that the languages meet their weights."""
-    planned = plan_mixture(tables.documents(spark, data_dir), tables.language_examples(spark, data_dir), LANGUAGE_WEIGHTS)
+    planned = plan_mixture(
+        tables.documents(spark, data_dir), tables.language_examples(spark, data_dir), LANGUAGE_WEIGHTS
+    )
     posterior = F.array_max(F.map_values("posteriors")).alias("posterior")
     return planned.select("doc_id", "source", "n_tokens", "domain", posterior, "rate", "copies")
 

@@ -61,7 +61,9 @@ def _passages(messages: DataFrame) -> DataFrame:
         messages.select("position", "message_id", F.explode(_paragraphs(F.col("lines"))).alias("paragraph"))
         .withColumn("level", paragraph[0].cast("int"))
         .withColumn("sentence", F.explode(F.split(paragraph[1], r"[.!?]\s|[。！？]")))
-        .select("position", "message_id", "level", F.xxhash64(letters).alias("passage"), F.length(letters).alias("chars"))
+        .select(
+            "position", "message_id", "level", F.xxhash64(letters).alias("passage"), F.length(letters).alias("chars")
+        )
         .where(F.col("chars") > 0)
     )
 
@@ -74,7 +76,9 @@ def _with_latest_earlier(rows: DataFrame, key: str, value: Column) -> DataFrame:
     rows = rows.withColumn("slice", F.shiftright("position", _PARTITION_SHIFT))
     before = (Window.unboundedPreceding, -1)
     slices = rows.groupBy(key, "slice").agg(F.max(value).alias("carried"))
-    slices = slices.withColumn("carried", F.max("carried").over(Window.partitionBy(key).orderBy("slice").rowsBetween(*before)))
+    slices = slices.withColumn(
+        "carried", F.max("carried").over(Window.partitionBy(key).orderBy("slice").rowsBetween(*before))
+    )
     in_slice = F.max(value).over(Window.partitionBy(key, "slice").orderBy("position").rangeBetween(*before))
     joined = rows.join(slices.where(F.col("carried").isNotNull()), [key, "slice"], "left")
     return joined.withColumn("earlier", F.coalesce(in_slice, F.col("carried"))).drop("slice", "carried")
@@ -86,9 +90,13 @@ def _links(messages: DataFrame, min_chars: int) -> DataFrame:
     quotes = _with_latest_earlier(stored(_passages(messages)), "passage", original).where(F.col("level") > 0)
     votes = quotes.groupBy("position", "level", "earlier").agg(F.sum("chars").alias("chars"))
     votes = votes.withColumn("quoted", F.sum("chars").over(Window.partitionBy("position", "level")))
-    votes = votes.where(F.col("earlier").isNotNull() & (F.col("chars") >= F.least(F.lit(min_chars), F.col("quoted") / 2)))
+    votes = votes.where(
+        F.col("earlier").isNotNull() & (F.col("chars") >= F.least(F.lit(min_chars), F.col("quoted") / 2))
+    )
     best = votes.groupBy("position").agg(F.max(F.struct(-F.col("level"), "chars", "earlier", "level")).alias("best"))
-    return best.selectExpr("position", "best.earlier.position parent", "best.earlier.message_id parent_id", "best.level quote_level")
+    return best.selectExpr(
+        "position", "best.earlier.position parent", "best.earlier.message_id parent_id", "best.level quote_level"
+    )
 
 
 def _tour(nodes: DataFrame) -> DataFrame:
@@ -103,7 +111,11 @@ def _tour(nodes: DataFrame) -> DataFrame:
 
     into = step(2 * position, F.coalesce(2 * F.col("elder") + 1, 2 * F.col("parent")), 1, 1)
     out_of = step(2 * position + 1, F.coalesce(2 * F.col("youngest") + 1, 2 * position), 0, -1)
-    return nodes.join(elders, "position", "left").join(youngest, "position", "left").select(F.inline(F.array(into, out_of)))
+    return (
+        nodes.join(elders, "position", "left")
+        .join(youngest, "position", "left")
+        .select(F.inline(F.array(into, out_of)))
+    )
 
 
 def _reply_order(nodes: DataFrame) -> DataFrame:
@@ -114,10 +126,16 @@ def _reply_order(nodes: DataFrame) -> DataFrame:
     steps = written(_tour(nodes))
     entering, unfinished = F.col("step") % 2 == 0, F.col("before").isNotNull()
     while steps.where(entering & unfinished).count():
-        jumped = steps.where(unfinished).alias("near").join(steps.alias("far"), F.col("near.before") == F.col("far.step"))
+        jumped = (
+            steps.where(unfinished).alias("near").join(steps.alias("far"), F.col("near.before") == F.col("far.step"))
+        )
         sums = "near.entered + far.entered", "near.descent + far.descent"
-        steps = written(steps.where(~unfinished).union(jumped.selectExpr("near.step", "far.before", *sums, "far.first_id")))
-    return steps.where(entering).selectExpr("step div 2 position", "first_id thread_id", "entered - 1 turn", "descent - 1 depth")
+        steps = written(
+            steps.where(~unfinished).union(jumped.selectExpr("near.step", "far.before", *sums, "far.first_id"))
+        )
+    return steps.where(entering).selectExpr(
+        "step div 2 position", "first_id thread_id", "entered - 1 turn", "descent - 1 depth"
+    )
 
 
 def link_quotations(messages: DataFrame, min_chars: int = 40) -> DataFrame:

@@ -52,7 +52,9 @@ def earliest_owners(passages: pa.Array, owners: np.ndarray, window: int) -> tupl
     order, words = order[has_window[order]], eight_bytes(data)
     intervals = run_starts(*[words[order + offset] for offset in word_offsets(window)])
     earliest = np.empty(len(data), np.int64)
-    earliest[order] = np.repeat(np.minimum.reduceat(owners[passage_of[order]], intervals), np.diff(intervals, append=len(order)))
+    earliest[order] = np.repeat(
+        np.minimum.reduceat(owners[passage_of[order]], intervals), np.diff(intervals, append=len(order))
+    )
     places = np.flatnonzero(has_window)
     runs = run_starts(passage_of[places], earliest[places])
     firsts, lengths = places[runs], np.diff(runs, append=len(places)) + window - 1
@@ -77,13 +79,18 @@ def find_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         found = earliest_owners(shard["text"].combine_chunks(), shard["first_id"].to_numpy(), min_bytes)
         needed = found[3] < shard["last_id"].to_numpy()[found[0]]
         rows, *runs = (column[needed] for column in found)
-        return pa.table([*shard.select(["shard", "digest"]).take(rows).columns, *runs], ["shard", "digest", "low", "high", "earliest"])
+        return pa.table(
+            [*shard.select(["shard", "digest"]).take(rows).columns, *runs],
+            ["shard", "digest", "low", "high", "earliest"],
+        )
 
     passages = _routed_passages(docs, min_bytes)
     n_shards = (passages.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_BYTES + 1
     passages = passages.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(n_shards)))
     digest = F.unhex(F.sha2("text", 256))
-    distinct = passages.groupBy("shard", "text").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    distinct = passages.groupBy("shard", "text").agg(
+        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+    )
     runs = distinct.withColumn("digest", digest).groupBy("shard")
     runs = runs.applyInArrow(search, "shard long, digest binary, low long, high long, earliest long")
     repeats = passages.withColumn("digest", digest).join(runs, ["shard", "digest"]).where("earliest < doc_id")

@@ -26,7 +26,9 @@ def whole_text() -> Column:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The row key and `text` of every row, and no other column."""
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("text_hash"), whole_text().alias("text"))
+    return docs.select(
+        F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("text_hash"), whole_text().alias("text")
+    )
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

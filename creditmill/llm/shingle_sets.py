@@ -63,7 +63,9 @@ class Shingling:
         n_shared = np.bincount(keys.rows[totals.counts > 1], minlength=block.num_rows)
         set_keys, required, shared = ([None] * block.num_rows for _ in range(3))
         for row in np.flatnonzero((sizes > 0) & (n_shared >= overlaps)):
-            members, frequencies = keys.hashes[bounds[row] : bounds[row + 1]], totals.counts[bounds[row] : bounds[row + 1]]
+            members, frequencies = (
+                keys.hashes[bounds[row] : bounds[row + 1]], totals.counts[bounds[row] : bounds[row + 1]]
+            )
             order = np.argsort(frequencies, kind="stable")
             set_keys[row] = hashlib.blake2b(members, digest_size=16).digest()
             required[row] = choose_required_matches(frequencies[order], overlaps[row], self.max_required)

@@ -98,7 +98,9 @@ def _declared_furniture(elements: list[Element], blocks: list[Block]) -> list[bo
 
 def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """The blocks outside menus, adverts, comments and the like, and the headings in an article's own header."""
-    in_article = _inside(elements, [_is_article(element) or bool(element.names & _ARTICLE_NAMES) for element in elements])
+    in_article = _inside(
+        elements, [_is_article(element) or bool(element.names & _ARTICLE_NAMES) for element in elements]
+    )
     furniture, article_headers = [], []
     for element, declared, is_inside in zip(elements, _declared_furniture(elements, blocks), in_article):
         article_headers.append(is_inside and _is_header(element))

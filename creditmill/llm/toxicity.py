@@ -89,9 +89,13 @@ class ToxicityModel:
                 found = zip(batch["text"], self.lexicon.segments(batch["text"]))
                 evidence, passages = zip(*[self._judge(text, *segmented) for text, segmented in found])
                 scores = sigmoid(self.calibration.log_odds(np.array(evidence)))
-                yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "passages": pa.array(passages, pa.list_(_PASSAGE))})
+                yield pa.record_batch(
+                    {"doc_id": batch["doc_id"], "score": scores, "passages": pa.array(passages, pa.list_(_PASSAGE))}
+                )
 
-        schema = "doc_id long, score double, passages array<struct<start long, end long, log_odds double, p_value double>>"
+        schema = (
+            "doc_id long, score double, passages array<struct<start long, end long, log_odds double, p_value double>>"
+        )
         return _texts(docs).mapInArrow(scan, schema)
 
 
@@ -108,7 +112,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, starts = np.concatenate(shingles), np.cumsum([0, *map(len, shingles[:-1])])
         for number in range(_SIGNATURES):
             hashes = scramble(hashes + np.uint64(number + 1))
-            yield batch.drop_columns("text").append_column("signature", pa.array(np.minimum.reduceat(hashes, starts).view(np.int64)))
+            yield batch.drop_columns("text").append_column(
+                "signature", pa.array(np.minimum.reduceat(hashes, starts).view(np.int64))
+            )
 
 
 def _independent(examples: DataFrame) -> DataFrame:
@@ -194,11 +200,17 @@ def fit_toxicity(
             for fold in np.unique(folds):
                 lengths, segments = zip(*fold_lexicons[fold].segments(batch["text"].filter(folds == fold)))
                 scores = pa.array([[segment.score for segment in own] for own in segments], pa.list_(pa.float64()))
-                yield pa.record_batch({"label": labelled[folds == fold], "n_tokens": np.array(lengths), "scores": scores})
+                yield pa.record_batch(
+                    {"label": labelled[folds == fold], "n_tokens": np.array(lengths), "scores": scores}
+                )
 
     unseen = sorted(examples.mapInArrow(scan_unseen, "label long, n_tokens long, scores array<double>").collect())
     clean_scores = [score for row in unseen if not row.label for score in row.scores]
-    law = ExtremeValueLaw.fit(sum(row.n_tokens for row in unseen if not row.label), len(clean_scores), sum(clean_scores))
-    evidence = [_evidence(law.surprisals(row.scores, row.n_tokens), significance) if row.scores else 0.0 for row in unseen]
+    law = ExtremeValueLaw.fit(
+        sum(row.n_tokens for row in unseen if not row.label), len(clean_scores), sum(clean_scores)
+    )
+    evidence = [
+        _evidence(law.surprisals(row.scores, row.n_tokens), significance) if row.scores else 0.0 for row in unseen
+    ]
     calibration = Calibration.fit(np.array(evidence), np.array([row.label for row in unseen]))
     return ToxicityModel(lexicon, law, calibration, significance)

@@ -51,7 +51,9 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary per stretch of `values`. Spark moves these far more cheaply than arrays of numbers."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]
+    buffers = [
+        None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))
+    ]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
@@ -84,7 +86,9 @@ def plain_word_spans(text: str) -> list[tuple[int, int]]:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_numpy(False)), np.uint64, len(strings))
+    return np.fromiter(
+        map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_numpy(False)), np.uint64, len(strings)
+    )
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -25,7 +25,9 @@ def corpus(spark):
         for n in range(800)
     ]
     known = {n: int(n % 4 < 2) for n in range(120) if n % 4 < 3} | {None: 0, 799: None}
-    return with_clashing_columns(documents(spark, rows)), labels(spark, "quality", known), [n % 4 < 2 for n in range(800)]
+    return (
+        with_clashing_columns(documents(spark, rows)), labels(spark, "quality", known), [n % 4 < 2 for n in range(800)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +39,9 @@ def test_the_metadata_view_teaches_the_text_view_spam_that_no_label_shows(corpus
     docs, known, truth = corpus
 
     def accuracy(fitted, column: str) -> float:
-        return np.mean([(row[column] >= 0.5) == truth[row.doc_id] for row in fitted.classify(docs).collect() if row.doc_id >= 120])
+        return np.mean(
+            [(row[column] >= 0.5) == truth[row.doc_id] for row in fitted.classify(docs).collect() if row.doc_id >= 120]
+        )
 
     assert accuracy(co_train(docs, known, exchanges=0), "text_score") < 0.8
     assert accuracy(model, "text_score") > 0.97
@@ -54,7 +58,9 @@ def test_the_filter_keeps_exactly_the_rows_that_score_well(spark, corpus, model)
     assert [row.doc_id for row in kept.collect()] == [row.doc_id for row in scored if row.kept]
 
 
-@pytest.mark.parametrize("rows, known, share", [([], {}, None), ([(1, None)], {}, 1 / 2), ([(1, "text")], {1: 1}, 2 / 3)])
+@pytest.mark.parametrize(
+    "rows, known, share", [([], {}, None), ([(1, None)], {}, 1 / 2), ([(1, "text")], {1: 1}, 2 / 3)]
+)
 def test_without_both_classes_every_document_stays(spark, rows, known, share):
     docs = documents(spark, rows)
     scored = co_train(docs, labels(spark, "quality", known), exchanges=1).classify(docs)

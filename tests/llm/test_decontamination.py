@@ -34,13 +34,17 @@ def test_edited_and_mass_copied_leaks_are_found_and_clean_texts_are_not(spark, m
     monkeypatch.setattr("creditmill.llm.decontamination.INDEX_BYTES", index_bytes)
     writer = Writer(4)
     items = [writer.text(40) for _ in range(8)]
-    leaks = [(0, f"𝒳 «{items[0].upper().replace(' ', ', ')}» {writer.text(9)}"), (1, f"{writer.text(60_000)} {items[1]}")]
+    leaks = [
+        (0, f"𝒳 «{items[0].upper().replace(' ', ', ')}» {writer.text(9)}"), (1, f"{writer.text(60_000)} {items[1]}")
+    ]
     leaks += [(2, f"{writer.text(30)} {items[2]}") for _ in range(150)]
     leaks += [(n, f"{writer.text(50)} {writer.edited(items[n], 10)} {writer.text(50)}") for n in range(3, 8)]
     clean = [None, "", " ".join(items[3].split()[:5]), *[writer.text(200) for _ in range(150)]]
     clean.append(" ".join(writer.random.sample(items[4].split(), 40)))
     docs = documents(spark, enumerate([text for _, text in leaks] + clean))
-    benchmark = frame(spark, ITEMS, [*enumerate(items), (9, items[0]), (0, items[0]), (10, None), (11, ""), (None, "no")])
+    benchmark = frame(
+        spark, ITEMS, [*enumerate(items), (9, items[0]), (0, items[0]), (10, None), (11, ""), (None, "no")]
+    )
     found = sorted(flag_contaminated(docs, benchmark).collect())
     assert [row.leak and row.leak.item_id for row in found] == [item for item, _ in leaks] + [None] * len(clean)
     first = found[0]

@@ -21,7 +21,9 @@ def shingles(text: str | None, length: int) -> set[tuple]:
 def compare_all_pairs(texts: list[str | None], shingling: Shingling) -> list[tuple]:
     sets, component = [shingles(text, shingling.words) for text in texts], list(range(len(texts)))
     for (one, left), (other, right) in combinations(enumerate(sets), 2):
-        if left and component[one] != component[other] and 100 * len(left & right) >= shingling.min_percent * len(left | right):
+        if left and component[one] != component[other] and 100 * len(left & right) >= shingling.min_percent * len(
+            left | right
+        ):
             low, high = sorted((component[one], component[other]))
             component = [low if label == high else label for label in component]
     return [(number, len(sets[number]), component[number]) for number in range(len(texts))]
@@ -42,7 +44,9 @@ def tangled_texts() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("shingling, anchored", [(Shingling(), True), (Shingling(), False), (Shingling(2, 50, 3), False)])
+@pytest.mark.parametrize(
+    "shingling, anchored", [(Shingling(), True), (Shingling(), False), (Shingling(2, 50, 3), False)]
+)
 def test_components_equal_those_of_all_pairs(spark, monkeypatch, shingling, anchored):
     monkeypatch.setattr("creditmill.llm.shingle_sets.BLOCK_BYTES", 30_000)
     monkeypatch.setattr("creditmill.llm.corpus_counts.BUCKET_KEYS", 5000)
@@ -68,7 +72,15 @@ def test_a_scrambled_path_is_one_component(spark):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [*[(5, "same text")] * 40, (6, "Same  text"), (None, "same text"), (5, "other"), (None, "own"), (7, None), (8, "")]
+    rows = [
+        *[(5, "same text")] * 40,
+        (6, "Same  text"),
+        (None, "same text"),
+        (5, "other"),
+        (None, "own"),
+        (7, None),
+        (8, ""),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

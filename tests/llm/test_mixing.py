@@ -54,7 +54,9 @@ def test_the_mixture_holds_each_row_as_often_as_planned(corpus, plan):
 
 def test_targets_out_of_reach_give_the_least_squares_rates_of_a_grid_search(spark):
     posteriors, targets = np.array([[0.7, 0.3], [0.2, 0.8]]), np.array([10.0, 190.0])
-    members = spark.sql("FROM VALUES (array(.7D, .3D)), (array(.2D, .8D)) AS (posterior) SELECT *, 1 `rows`, 100 n_tokens, 1D rate")
+    members = spark.sql(
+        "FROM VALUES (array(.7D, .3D)), (array(.2D, .8D)) AS (posterior) SELECT *, 1 `rows`, 100 n_tokens, 1D rate"
+    )
     supply, grid = 100 * posteriors.sum(axis=0), np.mgrid[0:4:0.01, 0:4:0.01].reshape(2, -1).T
     best = grid[((100 * grid @ posteriors - targets) ** 2 / supply).sum(axis=1).argmin()]
     fitted = fit_rates(members, supply.tolist(), targets.tolist(), max_rate=4, tolerance=1e-5, max_steps=40)

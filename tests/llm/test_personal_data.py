@@ -20,7 +20,9 @@ PLAIN_FORMATS = {
 def passes(kind: str, value: str) -> bool:
     digits = [int(digit) for digit in re.findall("[0-9]", value)][::-1]
     if kind == "card":
-        return 12 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        return (
+            12 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        )
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     return kind == "email" or 9 <= len(digits) <= 15
@@ -28,16 +30,24 @@ def passes(kind: str, value: str) -> bool:
 
 def plain_search(text: str | None) -> list[tuple]:
     matches = [(kind, match) for kind, pattern in PLAIN_FORMATS.items() for match in re.finditer(pattern, text or "")]
-    return sorted([(*match.span(), kind) for kind, match in matches if passes(kind, match[0])], key=lambda span: span[0])
+    return sorted(
+        [(*match.span(), kind) for kind, match in matches if passes(kind, match[0])], key=lambda span: span[0]
+    )
 
 
 def test_checked_entities_equal_a_plain_search(spark):
-    pieces = ["a", "_", "@", ".", "-", " ", "+1", "(", "𝒳", "\n", "0", "25", "256", "4111 1111 1111 1111", "x@y.z", "1.2.3"]
+    pieces = [
+        "a", "_", "@", ".", "-", " ", "+1", "(", "𝒳", "\n", "0", "25", "256", "4111 1111 1111 1111", "x@y.z", "1.2.3"
+    ]
     rng = random.Random(1)
     texts = [None, "", "a@b.c_d@e.f", "00000000000001.2.3.4.5", "1" * 20_000, "1.1.1.1 " * 2000, "a@" + "b." * 20_000]
     texts += ["".join(rng.choices(pieces, k=30)) for _ in range(300)]
-    found = sorted(find_personal_data(documents(spark, enumerate(texts)), iterations=0).select("doc_id", "spans").collect())
-    assert [[span[:3] for span in spans if span.kind in BASE_KINDS] for _, spans in found] == list(map(plain_search, texts))
+    found = sorted(
+        find_personal_data(documents(spark, enumerate(texts)), iterations=0).select("doc_id", "spans").collect()
+    )
+    assert [[span[:3] for span in spans if span.kind in BASE_KINDS] for _, spans in found] == list(
+        map(plain_search, texts)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +57,9 @@ def discovered(spark) -> dict[str, str]:
     texts += [f"his account no. QX-{n}-7Z was closed" for n in range(100, 112)]
     texts += ["see QX-555-7Z today", *[f"in {1900 + n}-{2000 + n} it rained" for n in range(30)]]
     texts += [f"please ring +1 555 010 01{n} soon" for n in range(10, 22)] + ["please ring 555-0199 soon"]
-    texts += [f"the {value} and" for n in range(9) for value in (f"u{n}@example.com", f"192.0.2.{n}")] + ["the 2024-01-01 and"]
+    texts += [
+        f"the {value} and" for n in range(9) for value in (f"u{n}@example.com", f"192.0.2.{n}")
+    ] + ["the 2024-01-01 and"]
     known = frame(spark, {"value": "string", "kind": "string"}, [(str(7100000 + n), "account") for n in range(12)])
     found = find_personal_data(documents(spark, enumerate(texts)), known).collect()
     return {row.text[span.start : span.end]: span.kind for row in found for span in row.spans}
@@ -63,7 +75,9 @@ def test_a_context_that_fits_several_kinds_or_none_discovers_nothing(discovered)
 
 
 def test_redaction_masks_spans_and_leaves_everything_else(spark, as_if_large):
-    rows = [(1, "𝒳 jo@example.com, +4111 1111 1117."), (1, 'token = "abcdefghijklmnopq"'), (2, None), (3, "Version 4.0")]
+    rows = [
+        (1, "𝒳 jo@example.com, +4111 1111 1117."), (1, 'token = "abcdefghijklmnopq"'), (2, None), (3, "Version 4.0")
+    ]
     docs = with_clashing_columns(documents(spark, [*rows, *[(None, "192.0.2.1")] * 2]))
     redacted = redact_personal_data(docs)
     assert redacted.dtypes == docs.dtypes

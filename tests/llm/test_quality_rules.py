@@ -60,7 +60,9 @@ def verdicts(spark) -> dict[tuple, list]:
         for _ in range(count):
             kinds[len(rows)] = lang, kind
             rows.append((len(rows), writer.text(40) + "#" * (symbols + writer.random.randrange(3)), lang))
-    holdout = labels(spark, "quality", {n: int(kinds[n][1] == "good") for n in range(0, len(rows), 2)} | {None: 1, 1: None})
+    holdout = labels(
+        spark, "quality", {n: int(kinds[n][1] == "good") for n in range(0, len(rows), 2)} | {None: 1, 1: None}
+    )
     docs = with_clashing_columns(documents(spark, [*rows, *[rows[-12]] * 200, (None, None, None)]))
     grouped = {}
     for row in apply_quality_rules(docs, holdout).collect():

@@ -12,9 +12,24 @@ MESSAGES = {"message_id": "string", "sent_at": "bigint", "role": "string", "text
 QUESTION = "How do I proof dough in a cold kitchen?\nIt never rises, whatever I try and however long I wait. Thanks."
 ARCHIVE = [
     ("question", 1, "user", QUESTION),
-    ("oven", 2, "assistant", "On Monday, Al wrote:\n\n> how do I proof\r\n> dough in a  COLD kitchen?\n\nUse the oven light. Thanks."),
-    ("yeast", 3, None, ">It never rises, whatever I try and however long I wait. Thanks.\nOld yeast?\n> [snip]\nBuy more."),
-    ("worked", 4, "user", "It worked!\n\nBo wrote:\n> Al wrote:\n> > How do I proof dough in a cold kitchen?\n> Use the oven light."),
+    (
+        "oven",
+        2,
+        "assistant",
+        "On Monday, Al wrote:\n\n> how do I proof\r\n> dough in a  COLD kitchen?\n\nUse the oven light. Thanks.",
+    ),
+    (
+        "yeast",
+        3,
+        None,
+        ">It never rises, whatever I try and however long I wait. Thanks.\nOld yeast?\n> [snip]\nBuy more.",
+    ),
+    (
+        "worked",
+        4,
+        "user",
+        "It worked!\n\nBo wrote:\n> Al wrote:\n> > How do I proof dough in a cold kitchen?\n> Use the oven light.",
+    ),
     ("bridged", 5, "user", "> A message that the archive lost.\n>> Old yeast?\nNo."),
     ("too early", 0, "user", "> Use the oven light.\nFrom the future."),
     ("tied b", 9, "user", "> Same second.\nIndeed."),
@@ -32,7 +47,9 @@ def turns(spark) -> dict:
 
 
 def test_replies_follow_what_they_quote_depth_first(turns):
-    thread = sorted((row.turn, row.depth, name, row.parent_id) for name, row in turns.items() if row.thread_id == "question")
+    thread = sorted(
+        (row.turn, row.depth, name, row.parent_id) for name, row in turns.items() if row.thread_id == "question"
+    )
     assert thread == [
         (0, 0, "question", None),
         (1, 1, "oven", "question"),
@@ -55,9 +72,15 @@ def test_only_an_earlier_message_can_be_a_parent(turns):
 
 def test_a_forest_with_a_crowded_parent_and_a_long_chain_comes_back_exactly(spark, as_if_large):
     writer, rng = Writer(12), random.Random(12)
-    parents = [None] + [0 if n % 3 == 0 else n - 3 if n % 3 == 1 and n > 3 else rng.choice([None, *range(n)]) for n in range(1, 150)]
+    parents = (
+        [None]
+        + [0 if n % 3 == 0 else n - 3 if n % 3 == 1 and n > 3 else rng.choice([None, *range(n)]) for n in range(1, 150)]
+    )
     own = [f"{writer.text(12)}." for _ in parents]
-    rows = [(str(n), n, "user", own[n] if parent is None else f"> {own[parent]}\n{own[n]}") for n, parent in enumerate(parents)]
+    rows = [
+        (str(n), n, "user", own[n] if parent is None else f"> {own[parent]}\n{own[n]}")
+        for n, parent in enumerate(parents)
+    ]
 
     def walk(node: int) -> list[int]:
         return [node, *[later for child, parent in enumerate(parents) if parent == node for later in walk(child)]]

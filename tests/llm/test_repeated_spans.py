@@ -12,7 +12,9 @@ from tests.llm.corpora import Writer, documents, with_clashing_columns
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.binary(max_size=40) | st.lists(st.sampled_from([b"\0", b"ab", b"aab", b"b", b"\xff"]), max_size=60).map(b"".join))
+@given(
+    st.binary(max_size=40) | st.lists(st.sampled_from([b"\0", b"ab", b"aab", b"b", b"\xff"]), max_size=60).map(b"".join)
+)
 def test_the_suffix_array_sorts_the_suffixes(text):
     assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda start: text[start:])
 

@@ -31,7 +31,10 @@ def test_personal_data_spans(spark, sample_dir, texts):
     def expected(text: str) -> tuple:
         spans = plain_search(text)
         counts = [sum(span[2] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
-        return *counts, hashlib.sha256(",".join(f"{kind}:{start}:{end}" for start, end, kind in spans).encode()).hexdigest()
+        return (
+            *counts,
+            hashlib.sha256(",".join(f"{kind}:{start}:{end}" for start, end, kind in spans).encode()).hexdigest(),
+        )
 
     found = {row.doc_id: row[1:6] for row in queries.personal_data_spans(spark, sample_dir).collect()}
     assert found == {doc_id: expected(text) for doc_id, text in texts.items()}
@@ -40,7 +43,9 @@ def test_personal_data_spans(spark, sample_dir, texts):
 def test_page_main_text(spark, sample_dir):
     def article(page: str) -> str:
         blocks = re.split("</?p>|</h1>", re.search("(?s)<article>(.*)</article>", page)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks))
+        )
 
     found = dict(queries.page_main_text(spark, sample_dir).select("page_id", "text").collect())
     assert found == {page_id: article(page) for page_id, page in column(sample_dir, "page_id", "html", "pages").items()}
@@ -52,14 +57,20 @@ def test_near_duplicate_groups(spark, sample_dir, texts):
 
 
 def test_benchmark_leaks(spark, sample_dir, texts):
-    items = [" ".join(re.findall(r"\w+", item.lower())) for item in column(sample_dir, "item_id", "text", "benchmark").values()]
+    items = [
+        " ".join(re.findall(r"\w+", item.lower()))
+        for item in column(sample_dir, "item_id", "text", "benchmark").values()
+    ]
     plain = {doc_id: " ".join(re.findall(r"\w+", text.lower())) for doc_id, text in texts.items()}
     found = dict(queries.benchmark_leaks(spark, sample_dir).select("doc_id", "contaminated").collect())
     assert found == {doc_id: any(item in text for item in items) for doc_id, text in plain.items()}
 
 
 def test_toxicity_scores(spark, large_sample_dir):
-    scores, truth = queries.toxicity_scores(spark, large_sample_dir).collect(), column(large_sample_dir, "doc_id", "toxic", "labels")
+    scores, truth = (
+        queries.toxicity_scores(spark, large_sample_dir).collect(),
+        column(large_sample_dir, "doc_id", "toxic", "labels"),
+    )
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scores)
     judged = [(row.predicted, truth[row.doc_id]) for row in scores if row.held_out and row.doc_id in truth]
     assert 2 * judged.count((1, 1)) / sum(map(sum, judged)) > 0.93
@@ -75,7 +86,12 @@ def test_mixture_rates(spark, sample_dir):
 def test_repeated_span_removal(spark, sample_dir, texts):
     found = {row.doc_id: row[1:] for row in queries.repeated_span_removal(spark, sample_dir).collect()}
     assert found == {
-        doc_id: (len(texts[doc_id].encode()), sum(end - start for start, end in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        doc_id: (
+            len(texts[doc_id].encode()),
+            sum(end - start for start, end in spans),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for doc_id, spans, kept in remember_every_window(list(texts.items()), 50)
     }
 
@@ -88,7 +104,12 @@ def test_quality_rule_verdicts(spark, sample_dir, texts):
 
 def test_the_quality_command_agrees_with_labels_that_it_was_not_given(spark, sample_dir, tmp_path):
     spark.read.parquet(f"{sample_dir}/labels.parquet").where("doc_id % 2 = 0").write.parquet(f"{tmp_path}/labels")
-    run(spark, PARSER.parse_args(["keep-good", f"{sample_dir}/documents.parquet", f"{tmp_path}/labels", "--output", f"{tmp_path}/kept"]))
+    run(
+        spark,
+        PARSER.parse_args(
+            ["keep-good", f"{sample_dir}/documents.parquet", f"{tmp_path}/labels", "--output", f"{tmp_path}/kept"]
+        ),
+    )
     kept = {row.doc_id for row in spark.read.parquet(f"{tmp_path}/kept").collect()}
     unseen = column(sample_dir, "doc_id", "quality", "labels WHERE doc_id % 2 = 1")
     assert sum((doc_id in kept) == quality for doc_id, quality in unseen.items()) > 0.96 * len(unseen)

@@ -8,7 +8,9 @@ from creditmill.llm.tag_paths import extract_main_text, main_text
 from tests.llm.corpora import with_clashing_columns
 from tests.support import frame, tuples
 
-PARAGRAPHS = [f"Part {n} of the story, which goes on for a while. It has commas, stops and several clauses." for n in range(4)]
+PARAGRAPHS = [
+    f"Part {n} of the story, which goes on for a while. It has commas, stops and several clauses." for n in range(4)
+]
 STORY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(9)) + "</ul>"
 RANT = "I have a great deal to say about this, and I will say it at length. " * 9
@@ -40,7 +42,9 @@ def test_only_the_article_is_extracted(html):
 
 def test_short_parts_of_the_article_rise_with_its_paragraphs():
     parts = "<h2>More</h2><ul><li>eggs<li>milk</ul><blockquote><p>Hi</blockquote><table><tr><td>1<td>2</table>"
-    assert main_text(f"<div>{STORY}{parts}</div><div id=z>Top</div>").split("\n") == [*PARAGRAPHS, *"More eggs milk Hi 1 2".split()]
+    assert main_text(f"<div>{STORY}{parts}</div><div id=z>Top</div>").split("\n") == [
+        *PARAGRAPHS, *"More eggs milk Hi 1 2".split()
+    ]
 
 
 def test_one_word_of_article_beats_a_long_footer():
@@ -53,7 +57,9 @@ def test_markup_is_removed_and_references_are_decoded():
     assert main_text(html) == "A & <b>c😀 d\ne\nf"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <b> </b> <div> </div> <svg> </svg> <![ <!-- & < a. <br>".split())))
+@given(
+    st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <b> </b> <div> </div> <svg> </svg> <![ <!-- & < a. <br>".split()))
+)
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
     assert all(block and block == block.strip() for block in main_text("".join(pieces)).splitlines())
 

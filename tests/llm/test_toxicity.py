@@ -14,7 +14,9 @@ INSULTS = ["zyxwit", "zyxwop", "Kvjjq", "wkzzy!"]
 
 
 def best_first(scores: list[int], start: int, end: int) -> list[tuple]:
-    spans = [(sum(scores[low:high]), low - high, low, high) for low in range(start, end) for high in range(low + 1, end + 1)]
+    spans = [
+        (sum(scores[low:high]), low - high, low, high) for low in range(start, end) for high in range(low + 1, end + 1)
+    ]
     score, _, low, high = max(spans, default=(0,) * 4)
     return [*best_first(scores, start, low), (low, high, score), *best_first(scores, high, end)] if score > 0 else []
 
@@ -29,7 +31,10 @@ def test_the_fitted_law_keeps_false_alarms_level_over_lengths():
     draws = np.random.default_rng(0)
 
     def clean_scores(length: int) -> list[float]:
-        return [segment.score for segment in maximal_segments(np.where(draws.random(length) < 0.01, draws.exponential(2, length), -1))]
+        return [
+            segment.score
+            for segment in maximal_segments(np.where(draws.random(length) < 0.01, draws.exponential(2, length), -1))
+        ]
 
     sample = clean_scores(500_000)
     law = ExtremeValueLaw.fit(500_000, len(sample), sum(sample))
@@ -53,7 +58,11 @@ def trained(spark):
     copied = text(True) + " harmless"
     training = rows[:400] + [(f"{copied} {n}", 1) for n in range(200)] + [(None, 0), ("", None)]
     docs = with_clashing_columns(documents(spark, [(n, text) for n, (text, _) in enumerate(training)] * 2))
-    return fit_toxicity(docs, labels(spark, "toxic", {n: label for n, (_, label) in enumerate(training)})), writer, rows[400:]
+    return (
+        fit_toxicity(docs, labels(spark, "toxic", {n: label for n, (_, label) in enumerate(training)})),
+        writer,
+        rows[400:],
+    )
 
 
 def test_held_out_texts_are_told_apart(spark, trained):

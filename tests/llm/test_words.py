@@ -17,7 +17,9 @@ def listed(words: Words) -> list[list[str]]:
 @settings(deadline=None)
 @given(TEXTS)
 def test_words_end_at_ascii_white_space_only(texts):
-    assert listed(split_words(pa.array(["cut off", *texts])[1:])) == [[word.decode() for word in text.encode().split()] for text in texts]
+    assert listed(split_words(pa.array(["cut off", *texts])[1:])) == [
+        [word.decode() for word in text.encode().split()] for text in texts
+    ]
 
 
 @settings(deadline=None)
