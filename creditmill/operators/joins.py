@@ -5,7 +5,7 @@ A side is broadcast only after it has been stored and measured; each function ha
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmill.operators.skew import is_crowded
@@ -18,11 +18,21 @@ SALTS = 4096
 _BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 8
 
 
+def broadcast_bytes(columns: Sequence[str]) -> Column:
+    """Aggregate: about how large a broadcast of these columns would be."""
+    as_text = F.concat_ws("", *[F.col(name).cast("string") for name in columns])
+    return F.zeroifnull(F.sum(F.octet_length(as_text) + _BYTES_PER_FIELD * len(columns) + _BYTES_PER_ROW))
+
+
+def is_broadcastable(size: int) -> bool:
+    """Whether a table of this many `broadcast_bytes` may be broadcast."""
+    return size <= BROADCAST_LIMIT_BYTES
+
+
 def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Measure whether a table is small enough to broadcast. Checkpoint it first, or it is computed twice."""
-    as_text = F.concat_ws("", *[F.col(name).cast("string") for name in table.columns])
-    row_bytes = F.octet_length(as_text) + _BYTES_PER_FIELD * len(table.columns) + _BYTES_PER_ROW
-    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= min(limit_bytes, BROADCAST_LIMIT_BYTES)
+    size = table.agg(broadcast_bytes(table.columns)).first()[0]
+    return size <= limit_bytes and is_broadcastable(size)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

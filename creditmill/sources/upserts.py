@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditmill.operators.joins import fits_broadcast, narrow_to_ids
+from creditmill.operators.joins import broadcast_bytes, is_broadcastable, join_null_safe, narrow_to_ids
 from creditmill.sources.stored import StoredTable, clustered
 from creditmill.workspace import checkpointed
 
@@ -29,13 +29,12 @@ def arranged(rows: DataFrame, partition_by: str, keys: Sequence[str], settled: C
 
 def _staying(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], is_small: bool) -> DataFrame:
     """The rows of some files without the unwanted ones. A file's rows stay together, after one shuffle at most."""
-    rows = rows.withColumn("_file", F.col("_metadata.file_path"))
     if is_small:
-        unwanted = F.broadcast(unwanted)
-    else:
-        rows, unwanted = rows.repartition("_file"), unwanted.repartition("_file")
-    same_row = [rows["_file"] == unwanted["_file"], *[rows[key].eqNullSafe(unwanted[key]) for key in keys]]
-    return rows.join(unwanted, same_row, "left_anti").drop("_file")
+        return join_null_safe(rows, F.broadcast(unwanted.select(*keys)), keys, "left_anti")
+    by_file = rows.withColumn("_file", F.col("_metadata.file_path")).repartition("_file")
+    unwanted = unwanted.repartition("_file")
+    same_row = [by_file["_file"] == unwanted["_file"], *[by_file[key].eqNullSafe(unwanted[key]) for key in keys]]
+    return by_file.join(unwanted, same_row, "left_anti").drop("_file")
 
 
 def replace_rows(
@@ -45,9 +44,10 @@ def replace_rows(
 
     Both should be checkpointed, since they are read more than once.
     """
-    places = outgoing.select("place.*").groupBy("file").agg(F.min("settled").alias("settled")).collect()
+    by_file = outgoing.select("place.*", *keys).groupBy("file")
+    places = by_file.agg(F.min("settled").alias("settled"), broadcast_bytes(keys).alias("bytes")).collect()
     unwanted = outgoing.select(*keys, F.col("place.file").alias("_file"))
-    is_small = bool(places) and fits_broadcast(unwanted)
+    is_small = is_broadcastable(sum(place.bytes for place in places))
     rows = arranged(incoming, table.partition_by, keys, settled)
     for kind in {place.settled for place in places}:
         files = [table.entry_of(place.file) for place in places if place.settled == kind]
