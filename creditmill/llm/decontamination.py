@@ -65,7 +65,10 @@ class _SeedIndex:
     def __init__(self, item_ids: list[int | None], words: Words, word_bits: np.ndarray, rule: LeakRule):
         self.item_ids, self.rule, self.words, self.bounds = item_ids, rule, words.hashes(), words.bounds
         running = np.concatenate([[0], np.cumsum(word_bits)])
-        bits = running[rule.seed_words :] - running[: -rule.seed_words]
+        grams = ngram_hashes(self.words, rule.seed_words)
+        _, gram_numbers, uses = np.unique(grams, return_inverse=True, return_counts=True)
+        # A phrase that many items share, such as that of a question template, is commoner than its words suggest.
+        bits = running[rule.seed_words :] - running[: -rule.seed_words] - 2 * np.log2(uses[gram_numbers])
         chosen = [np.empty(0, np.int64)]
         for start, end in zip(self.bounds, self.bounds[1:] - rule.seed_words + 1):
             if start < end:
@@ -73,7 +76,7 @@ class _SeedIndex:
                     start + np.flatnonzero(bits[start:end] >= min(rule.seed_bits, np.median(bits[start:end])))
                 )
         places = np.concatenate(chosen)
-        seeds, items = ngram_hashes(self.words, rule.seed_words)[places], words.owners()[places]
+        seeds, items = grams[places], words.owners()[places]
         order = np.lexsort((items, seeds))
         order = order[run_starts(seeds[order], items[order])]
         self.seeds, self.seed_items = seeds[order], items[order]
