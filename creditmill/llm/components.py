@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmill.llm.rows import written
+from creditmill.llm.rows import with_totals, written
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
     smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
-    return edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    return with_totals(edges, smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    around = edges.join(edges.groupBy("high").agg(F.min("low").alias("smallest")), "high")
+    around = with_totals(edges, edges.groupBy("high").agg(F.min("low").alias("smallest")), "high")
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return around.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmill.llm.components import connected_components
-from creditmill.llm.rows import ROW_KEY, annotate, stored
+from creditmill.llm.rows import ROW_KEY, annotate, stored, with_totals
 from creditmill.llm.shingle_sets import Shingling
 
 # A shingle's holders meet in slices of about this many, so that a common one spreads over many tasks.
@@ -58,13 +58,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that are similar enough. Whole sets are fetched only for those with enough prefix matches."""
     common = F.size(F.array_intersect("one.shared", "other.shared"))
     prefixed = _with_both_sides(pairs, sets, "required", _prefix(F.col("required"), percent).alias("shared"))
-    whole = _with_both_sides(
-        prefixed.where(common >= F.least("one.required", "other.required")), sets, "size", "shared"
-    )
-    return (
-        whole.where(common >= _overlap_needed(F.col("one.size"), F.col("other.size"), percent))
-        .select("node", "partner")
+    promising = prefixed.where(common >= F.least("one.required", "other.required"))
+    sizes = F.col("one.size"), F.col("other.size")
+    links = _with_both_sides(promising, sets, "doc_id", "size", "shared").where(
+        common >= _overlap_needed(*sizes, percent)
     )
+    ids, jaccard = F.sort_array(F.array("one.doc_id", "other.doc_id")), common / (sum(sizes) - common)
+    return links.select("node", "partner", ids.alias("ids"), jaccard.alias("jaccard"))
 
 
 def _anchor_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
@@ -75,7 +75,7 @@ def _anchor_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
     """
     holder = F.struct("centrality", "node", "size", "reach")
     anchors = prefixes.groupBy("shingle").agg(F.max(holder).alias("other"), F.count("*").alias("holders"))
-    meetings = prefixes.select("shingle", holder.alias("one")).join(anchors.where("holders > 1"), "shingle")
+    meetings = with_totals(prefixes.select("shingle", holder.alias("one")), anchors.where("holders > 1"), "shingle")
     meetings = meetings.where((F.col("one.node") != F.col("other.node")) & _within_reach(percent))
     return meetings.groupBy(F.col("one.node").alias("node")).agg(F.max("other")["node"].alias("partner"))
 
@@ -102,7 +102,7 @@ def _crossing_pairs(prefixes: DataFrame, components: DataFrame, percent: int) ->
     )
     size, reach = F.col("size"), F.col("reach")
     holders = stored(
-        placed.join(contested, "shingle").where(reach >= _overlap_needed(size, F.col("smallest"), percent))
+        with_totals(placed, contested, "shingle").where(reach >= _overlap_needed(size, F.col("smallest"), percent))
     )
     outside, leading = F.col("component") != F.col("largest"), reach >= _overlap_needed(size, size, percent)
     own_slice = F.pmod(F.xxhash64("node"), F.col("slices"))
@@ -120,10 +120,34 @@ def _crossing_pairs(prefixes: DataFrame, components: DataFrame, percent: int) ->
 
 
 def _components(sets: DataFrame, percent: int) -> DataFrame:
+    def links(pairs: DataFrame) -> DataFrame:
+        return _verified(pairs, sets, percent).select("node", "partner")
+
     prefixes = _prefixes(sets, percent)
-    anchored = connected_components(_verified(_anchor_pairs(prefixes, percent), sets, percent))
-    crossing = _verified(_crossing_pairs(prefixes, anchored, percent), sets, percent)
-    return connected_components(anchored.union(crossing))
+    anchored = connected_components(links(_anchor_pairs(prefixes, percent)))
+    return connected_components(anchored.union(links(_crossing_pairs(prefixes, anchored, percent))))
+
+
+def _rows_and_sets(docs: DataFrame, shingling: Shingling) -> tuple[DataFrame, DataFrame]:
+    """All rows, and each distinct set that may have a partner as a `node` with its smallest `doc_id`."""
+    if not 0 < shingling.min_percent <= 100 or min(shingling.words, shingling.max_required) < 1:
+        raise ValueError(f"{shingling} needs positive values and a similarity of at most 100 percent.")
+    rows = stored(shingling.sets(docs))
+    equal_sets = rows.where(F.col("set_key").isNotNull()).groupBy("set_key")
+    alike = [F.first(name).alias(name) for name in ("size", "required", "centrality", "shared")]
+    sets = equal_sets.agg(*alike, F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies"))
+    return rows, stored(sets.withColumn("node", F.monotonically_increasing_id()))
+
+
+def similar_pairs(docs: DataFrame, shingling: Shingling = Shingling()) -> DataFrame:
+    """Every link between two different sets, each named by its smallest id: `doc_id`, `other_id` and `jaccard`.
+
+    The result grows with the square of a group of near copies; `near_duplicate_components` does not.
+    """
+    _, sets = _rows_and_sets(docs, shingling)
+    apart, percent = sets.selectExpr("node", "node AS component"), shingling.min_percent
+    links = _verified(_crossing_pairs(_prefixes(sets, percent), apart, percent), sets, percent)
+    return links.select(F.col("ids")[0].alias("doc_id"), F.col("ids")[1].alias("other_id"), "jaccard")
 
 
 def near_duplicate_components(docs: DataFrame, shingling: Shingling = Shingling()) -> DataFrame:
@@ -134,17 +158,11 @@ def near_duplicate_components(docs: DataFrame, shingling: Shingling = Shingling(
     to, and is null only if all of those are. Repeated rows are copies like any others, and so are rows that share
     an id only if their texts link. Other columns are not read.
     """
-    if not 0 < shingling.min_percent <= 100 or min(shingling.words, shingling.max_required) < 1:
-        raise ValueError(f"{shingling} needs positive values and a similarity of at most 100 percent.")
-    rows = stored(shingling.sets(docs))
-    equal_sets = rows.where(F.col("set_key").isNotNull()).groupBy("set_key")
-    alike = [F.first(name).alias(name) for name in ("size", "required", "centrality", "shared")]
-    sets = equal_sets.agg(*alike, F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies"))
-    sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
+    rows, sets = _rows_and_sets(docs, shingling)
     placed = sets.drop("shared").join(_components(sets, shingling.min_percent), "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     groups = placed.groupBy("component").agg(F.min("doc_id").alias("smallest"), F.sum("copies").alias("members"))
-    membership = placed.join(groups, "component").select("set_key", "smallest", "members")
+    membership = with_totals(placed, groups, "component").select("set_key", "smallest", "members")
     linked = rows.drop("shared").join(membership, "set_key")
     alone = rows.drop("shared").where(F.col("set_key").isNull())
     alone = alone.withColumns(
@@ -158,7 +176,8 @@ def near_duplicate_components(docs: DataFrame, shingling: Shingling = Shingling(
 def drop_near_duplicates(docs: DataFrame, shingling: Shingling = Shingling()) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, with all its columns.
 
-    Of repeated rows one stays. Null and blank texts belong to no group, so all of them stay.
+    Of repeated rows one stays; different texts that tie for the smallest id all do. Null and blank texts belong to no
+    group, so they all stay too.
     """
     firsts = near_duplicate_components(docs, shingling).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     firsts = firsts.groupBy(*ROW_KEY).agg((F.count_if(F.col("n_shingles") > 0) > 1).alias("repeated"))

@@ -49,6 +49,15 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def with_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same key, such that a key with a large share of the rows is split over tasks.
+
+    Adaptive execution does that only if both sides come straight from a shuffle, so the aggregate is made to give up
+    the partitioning that it has.
+    """
+    return rows.join(totals.hint("rebalance"), key, how)
+
+
 def annotate(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of `findings`, which has at most one row per row key, replacing any of the same name.
 

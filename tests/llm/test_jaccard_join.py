@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 
 from creditmill.llm.components import connected_components
-from creditmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_components
+from creditmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_components, similar_pairs
+from creditmill.llm.rows import with_totals
 from creditmill.llm.shingle_sets import Shingling, choose_required_matches
 from tests.llm.corpora import Writer, documents, with_clashing_columns
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, tuples
 
 
 def shingles(text: str | None, length: int) -> set[tuple]:
@@ -59,6 +60,26 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, shingling, anch
     assert sorted(found.select("doc_id", "n_shingles", "component_id").collect()) == compare_all_pairs(texts, shingling)
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    texts = tangled_texts()
+    first_ids = {frozenset(shingles(text, 5)): doc_id for doc_id, text in reversed(list(enumerate(texts)))}
+    pairs = [(*sorted((first_ids[a], first_ids[b])), len(a & b) / len(a | b)) for a, b in combinations(first_ids, 2)]
+    assert sorted(similar_pairs(documents(spark, enumerate(texts))).collect()) == sorted(
+        p for p in pairs if p[2] >= 0.75
+    )
+
+
+def test_the_join_to_a_total_splits_a_crowded_key(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        configure(f"spark.sql.adaptive.{size}", "10k")
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 9 = 0, id, 0) AS key", "id")
+    joined = with_totals(rows, rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_a_prefix_grows_until_the_next_shingle_is_too_common():
     assert choose_required_matches(np.array([2] * 100), overlap=75, limit=8) == 8
     assert choose_required_matches(np.array([2] * 28 + [9000] * 72), overlap=75, limit=8) == 3
