@@ -13,6 +13,10 @@ class CopyDiffers(JobError):
     """A table does not read back the same from its new format, so the copy was not published."""
 
 
+class NotATable(JobError):
+    """The folder holds files that are no table of ours or of Spark's making, so it is not written to."""
+
+
 class RowCountMismatch(JobError):
     """The layers do not hold the same number of loans, so gold was not published."""
 

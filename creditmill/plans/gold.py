@@ -5,7 +5,9 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from creditmill.metrics import borrowers, cash_flows, origination, portfolio, recoveries, vintages
-from creditmill.sources.stored import StoredTable, read_table
+from creditmill.schemas import SILVER
+from creditmill.sources.layers import read_layer
+from creditmill.sources.stored import StoredTable
 
 GOLD_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "portfolio_summary": portfolio.portfolio_summary,
@@ -34,6 +36,6 @@ def publish_gold(
     """Replace the named `GOLD_TABLES` under `target`. All of them describe the same version of silver."""
     if unknown := set(tables) - set(GOLD_TABLES):
         raise ValueError(f"Unknown gold tables {sorted(unknown)}; choose from {', '.join(GOLD_TABLES)}.")
-    silver = read_table(spark, source)
+    silver = read_layer(spark, source, SILVER)
     for name in tables:
         StoredTable(spark, f"{target}/{name}", table_format=table_format).replace(GOLD_TABLES[name](silver))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from creditmill.errors import CopyDiffers
 from creditmill.functions.columns import quoted
 from creditmill.functions.money import total
-from creditmill.sources.layers import PARTITION, open_layer
+from creditmill.schemas import BRONZE
+from creditmill.sources.layers import PARTITION, open_layer, read_layer
 
 
 def _differences(original: DataFrame, copy: DataFrame) -> int:
@@ -27,10 +28,9 @@ def migrate_layer(
     layer, copy = open_layer(spark, source), open_layer(spark, target, target_format)
     if source_format not in (None, layer.table_format):
         raise ValueError(f"The table at {source} is in {layer.table_format}, not in {source_format}.")
-    rows = layer.read()
+    rows = read_layer(spark, source, BRONZE)
     change = copy.stage(rows)
-    staged = open_layer(spark, copy.staging_path(change))
-    written = staged.read() if staged.exists else rows.limit(0)
+    written = read_layer(spark, copy.staging_path(change), dict(rows.dtypes))
     if set(written.dtypes) != set(rows.dtypes) or _differences(rows, written):
         raise CopyDiffers(f"{source} does not read back the same from {target_format}, so {target} was left as it is.")
     copy.publish(change, rows.schema, layer.notes)

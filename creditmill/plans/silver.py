@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from creditmill.operators.cleaning import INCOME_LIMIT, to_silver
 from creditmill.operators.ingestion import Batch
 from creditmill.plans.loads import CountedLoad, LoadReport
-from creditmill.sources.layers import open_layer, write_layer
-from creditmill.sources.stored import read_table
+from creditmill.schemas import BRONZE
+from creditmill.sources.layers import open_layer, read_layer, write_layer
 
 
 def build_silver(
@@ -25,7 +25,7 @@ def build_silver(
 ) -> LoadReport:
     """Replace silver with all of bronze, cleaned. Readers keep the previous table until this one is whole."""
     batch = batch or Batch()
-    bronze = read_table(spark, source)
+    bronze = read_layer(spark, source, BRONZE)
     load = CountedLoad(to_silver(bronze, batch, income_limit), batch)
     write_layer(load.rows, target, lambda: asdict(load.report()) | {"built_from": built_from}, table_format)
     return load.report().logged(target)
@@ -44,7 +44,7 @@ def backfill_years(
     batch, silver = batch or Batch(), open_layer(spark, target)
     if not silver.exists:
         raise FileNotFoundError(f"There is no stored silver table at {target} to backfill.")
-    load = CountedLoad(to_silver(open_layer(spark, source).read(years), batch, income_limit), batch)
+    load = CountedLoad(to_silver(read_layer(spark, source, BRONZE, years), batch, income_limit), batch)
     silver.replace_partitions(load.rows, years, batch_id=batch.id)
     return load.report().logged(target)
 

@@ -32,9 +32,9 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{relative}")
 
     @property
-    def is_file(self) -> bool:
-        """Whether the path turns out to name a single file."""
-        return self._fs.isFile(self._resolve(""))
+    def exists(self) -> bool:
+        """Whether the path names a folder, and not a single file, a pattern or nothing."""
+        return self._fs.isDirectory(self._resolve(""))
 
     def has(self, relative: str) -> bool:
         """Whether there is a file or subfolder of that name."""

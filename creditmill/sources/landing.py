@@ -52,7 +52,7 @@ def _with_read_order(lines: DataFrame) -> DataFrame:
 
 def list_deliveries(spark: SparkSession, landing: Folder) -> DataFrame:
     """The `name` of each entry of the landing folder that holds any data. No file is opened."""
-    if not landing.has(""):
+    if not landing.exists:
         return spark.range(0).select(F.lit("").alias("name"))
     files = spark.read.load(literal_path(landing.path), "binaryFile", recursiveFileLookup=True)
     return files.select(F.substring_index(_path_below(landing, "_metadata.file_path"), "/", 1).alias("name")).distinct()

@@ -1,10 +1,13 @@
 """Bronze and silver on storage, partitioned by issue year."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditmill.sources.stored import StoredTable, clustered
+from creditmill.schemas import ddl
+from creditmill.sources.filesystem import Folder
+from creditmill.sources.stored import StoredTable, clustered, read_table
 
 PARTITION = "issue_year"
 
@@ -19,6 +22,20 @@ def clustered_by_year(loans: DataFrame) -> DataFrame:
     return clustered(loans, PARTITION, ["id"])
 
 
+def read_layer(
+    spark: SparkSession, path: str, schema: Mapping[str, str], years: Collection[str] | None = None
+) -> DataFrame:
+    """A layer's loans, or some years of them, in any format.
+
+    A partitioned write of no rows leaves only its mark of success, and then `schema` says what the columns are.
+    """
+    folder = Folder(spark, path)
+    if folder.has("_SUCCESS") and not folder.names() and not open_layer(spark, path).exists:
+        return spark.read.schema(ddl(schema)).parquet()
+    loans = read_table(spark, path)
+    return loans if years is None else loans.where(F.col(PARTITION).isin(list(years)))
+
+
 def write_layer(loans: DataFrame, path: str, notes: Callable[[], dict], table_format: str | None = None) -> None:
     """Make `loans` the whole layer at `path`. `notes` is called after the write, when its counts are known.
 

@@ -14,13 +14,14 @@ files are kept, and `StoredTable.unused_folders` lists them. A table takes one w
 import json
 import uuid
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from creditmill.errors import JobError
+from creditmill.errors import JobError, NotATable
 from creditmill.functions.columns import quoted
 from creditmill.session import with_defaults
 from creditmill.sources.filesystem import Folder, literal_path
@@ -102,7 +103,7 @@ class StoredTable:
 
     def files(self) -> DataFrame:
         """One row per data file with its `address`, `length` and partition value. No file is opened."""
-        files = self._scan(f"{_FILE_COLUMNS}, {self.partition_by} string", [""], "binaryFile")
+        files = self._scan(f"{_FILE_COLUMNS}, {self.partition_by} string", self._root.names(), "binaryFile")
         return files.select(F.col("_metadata.file_path").alias("address"), "length", self.partition_by)
 
     def loaded_sources(self) -> DataFrame:
@@ -196,7 +197,7 @@ class StoredTable:
         file_format = sample.rpartition(".")[2]
         alike = all(name.startswith(f"{column}=") if column else name.endswith(f".{file_format}") for name in names)
         if not alike or file_format not in FILE_FORMATS or self._root.has("_delta_log"):
-            raise ValueError(f"{self.path} holds something other than one plain Parquet or ORC table.")
+            raise NotATable(f"{self.path} holds something other than one plain Parquet or ORC table.")
         schema = self.spark.read.load(literal_path(f"{self.path}/{sample}"), file_format).schema
         schema = schema.add(column, StringType()) if column else schema
         return {"format": file_format, "partition_by": column, "schema": schema.jsonValue()}
@@ -238,8 +239,11 @@ def store(rows: DataFrame, path: str, table_format: str | None = None) -> DataFr
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the Parquet, ORC or Delta table at `path`, or of a single Parquet file."""
+    """The rows of the Parquet, ORC or Delta table at `path`, or else of the Parquet files that it names."""
     folder = Folder(spark, path)
     if folder.has("_delta_log"):
         return spark.read.load(path, "delta")
-    return spark.read.parquet(path) if folder.is_file else StoredTable(spark, path).read()
+    if folder.exists:
+        with suppress(NotATable):
+            return StoredTable(spark, path).read()
+    return spark.read.parquet(path)

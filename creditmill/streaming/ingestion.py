@@ -14,8 +14,6 @@ from creditmill.operators.ingestion import Batch, select_declared, to_bronze, wi
 from creditmill.plans.merge import merge_updates
 from creditmill.schemas import DECLARED, LINEAGE
 from creditmill.sources.csv_export import READ_OPTIONS, read_export
-from creditmill.sources.filesystem import Folder
-from creditmill.sources.landing import list_deliveries
 from creditmill.sources.layers import clustered_by_year, open_layer
 from creditmill.sources.stored import StoredTable
 from creditmill.streaming.runner import file_stream, start
@@ -26,7 +24,7 @@ _POLL_SECONDS = 2
 
 def first_header(spark: SparkSession, folder: str, wait: bool) -> list[str] | None:
     """The columns of the files in a folder. While it has none, `wait` for one, or else return None."""
-    while list_deliveries(spark, Folder(spark, folder)).isEmpty():
+    while spark.read.load(folder, "binaryFile").where("length > 0").isEmpty():
         if not wait:
             return None
         time.sleep(_POLL_SECONDS)

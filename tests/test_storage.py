@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from creditmill.errors import JobError
+from creditmill.errors import JobError, NotATable
 from creditmill.plans.compaction import compact
 from creditmill.session import with_defaults
 from creditmill.sources.csv_export import read_export, write_export
@@ -70,7 +70,7 @@ def test_a_table_that_another_tool_wrote_is_adopted(spark, tmp_path, stop_publis
 
 def test_a_folder_with_other_things_in_it_is_refused(spark, tmp_path):
     (tmp_path / "minutes.txt").write_text("Not a table.")
-    with pytest.raises(ValueError, match="something other than"):
+    with pytest.raises(NotATable):
         StoredTable(spark, str(tmp_path))
 
 
