@@ -13,6 +13,12 @@ _SHAPES = np.array([97 if byte > 127 or 97 <= byte <= 122 else byte for byte in
 _SHAPES[65:91], _SHAPES[48:58] = 65, 48
 _STUTTER = 1
 
+# Every text is padded with this many tokens of one column, so that a word or two cannot be taken for a pattern.
+_PADDING_TOKENS = 16
+
+# Likewise, every page is measured with one more ordinary line: its bytes, line breaks, spaces and compressed bytes.
+_PADDING_LINE = (128, 1, 20, 80)
+
 
 def _bag(rows: np.ndarray, columns: np.ndarray, n_rows: int) -> SparseRows:
     """Each row's columns with the square roots of their shares, which gives every text the same length."""
@@ -34,7 +40,9 @@ def text_view(texts: pa.Array) -> SparseRows:
     changes = run_starts(owners, words.codes)
     forms[changes] = shapes.astype(np.uint16)[words.codes[changes]]
     spelled = hash_strings(words.vocabulary).astype(np.uint16)[words.codes]
-    return _bag(np.tile(owners, 2), np.concatenate([spelled, forms]), len(texts))
+    padded = np.repeat(np.arange(len(texts)), _PADDING_TOKENS)
+    columns = np.concatenate([spelled, forms, np.zeros(len(padded), np.uint16)])
+    return _bag(np.concatenate([owners, owners, padded]), columns, len(texts))
 
 
 def metadata_view(texts: pa.Array, attributes: np.ndarray) -> SparseRows:
@@ -45,13 +53,9 @@ def metadata_view(texts: pa.Array, attributes: np.ndarray) -> SparseRows:
     data, bounds = flat_bytes(texts)
     codec = pa.Codec("zstd", 1)
     bodies = [data[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
-    sizes = np.diff(bounds) + 1
-    lines, spaces, squeezed = np.array(
-        [(body.count(b"\n"), body.count(b" "), len(codec.compress(body))) for body in bodies]
-    ).T
-    measures = [
-        np.log2(sizes), np.log2(sizes / (lines + 1)), 6 * np.log2(sizes / (spaces + 1)), 4 * np.log2(squeezed / sizes)
-    ]
+    counts = [(len(body), body.count(b"\n"), body.count(b" "), len(codec.compress(body))) for body in bodies]
+    size, lines, spaces, squeezed = np.log2(np.array(counts) + _PADDING_LINE).T
+    measures = [size, size - lines, 6 * (size - spaces), 4 * (squeezed - size)]
     # Coarse bins generalise from few labels and fine ones sharpen with many. What is usual depends on the size.
     bins = [np.floor(measure * fineness).astype(np.int64) for measure in measures for fineness in (0.5, 1, 2)]
     crossed = [bins[0] * 1000 + other for other in bins[4::3]] + [bins[7] * 1000 + bins[10]]
