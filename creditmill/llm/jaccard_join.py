@@ -5,8 +5,9 @@ Candidates come from joining the shortest prefixes (m = 1). Each set then length
 by estimated cost (`shingle_sets`), and a pair is verified only if it has the smaller m of the two in common there.
 
 A large group of near copies has quadratically many links, nearly all of which change no component. So each set is
-first compared with one anchor, which joins such a group in linear time. The full prefix join then runs only between
-sets that are still in different components. It alone is what makes the result exact.
+first compared with one anchor, which joins such a group in linear time. Sets that the anchor misses try a
+growing part of the group, until they have a link into it. The full prefix join then runs only between sets that are
+still in different components. It alone is what makes the result exact.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from creditmill.llm.shingle_sets import Shingling
 
 # A shingle's holders meet in slices of about this many, so that a common one spreads over many tasks.
 SLICE_HOLDERS = 256
+_PROBE_GROWTH = 4
 
 
 def _ceil_div(dividend: Column, divisor: int) -> Column:
@@ -80,12 +82,10 @@ def _anchor_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
     return meetings.groupBy(F.col("one.node").alias("node")).agg(F.max("other")["node"].alias("partner"))
 
 
-def _crossing_pairs(prefixes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Every pair from different components that shares a prefix shingle within reach.
+def _contested_holders(prefixes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """The holders of shingles that several components have, and whether each is `outside` the largest of those.
 
-    For each shingle, the holders in its largest component never meet each other, and one that could not even reach
-    the smallest holder meets nobody. The smaller set of a pair needs a larger share of itself in common, so it takes
-    part with a shorter prefix.
+    A holder that could not even reach the smallest of the others is left out.
     """
     placed = prefixes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     contested = (
@@ -100,13 +100,22 @@ def _crossing_pairs(prefixes: DataFrame, components: DataFrame, percent: int) ->
         )
         .where("components > 1")
     )
-    size, reach = F.col("size"), F.col("reach")
-    holders = stored(
-        with_totals(placed, contested, "shingle").where(reach >= _overlap_needed(size, F.col("smallest"), percent))
+    in_reach = F.col("reach") >= _overlap_needed(F.col("size"), F.col("smallest"), percent)
+    holders = with_totals(placed, contested, "shingle").where(in_reach)
+    return stored(
+        holders.selectExpr("shingle", "slices", "size", "node", "reach", "component", "component != largest AS outside")
     )
-    outside, leading = F.col("component") != F.col("largest"), reach >= _overlap_needed(size, size, percent)
+
+
+def _crossing_pairs(holders: DataFrame, n_slices: Column, percent: int) -> DataFrame:
+    """Pairs from different components that share a prefix shingle within reach: all, if all `slices` are searched.
+
+    The holders in a shingle's largest component never meet each other. The smaller set of a pair needs a larger
+    share of itself in common, so it takes part with a shorter prefix.
+    """
+    outside, leading = F.col("outside"), F.col("reach") >= _overlap_needed(F.col("size"), F.col("size"), percent)
     own_slice = F.pmod(F.xxhash64("node"), F.col("slices"))
-    every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
+    every_slice = F.explode(F.sequence(F.lit(0).cast("long"), n_slices - 1))
 
     def side(name: str, condition: Column, in_slice: Column) -> DataFrame:
         holder = F.struct("size", "node", "reach", "component")
@@ -120,12 +129,21 @@ def _crossing_pairs(prefixes: DataFrame, components: DataFrame, percent: int) ->
 
 
 def _components(sets: DataFrame, percent: int) -> DataFrame:
+    """The components of all links. A pass over a part of the slices runs while it costs far less than the last one."""
+
     def links(pairs: DataFrame) -> DataFrame:
         return _verified(pairs, sets, percent).select("node", "partner")
 
-    prefixes = _prefixes(sets, percent)
-    anchored = connected_components(links(_anchor_pairs(prefixes, percent)))
-    return connected_components(anchored.union(links(_crossing_pairs(prefixes, anchored, percent))))
+    prefixes, probed = _prefixes(sets, percent), 1
+    components = connected_components(links(_anchor_pairs(prefixes, percent)))
+    while True:
+        holders = _contested_holders(prefixes, components, percent)
+        every, some = F.col("slices"), F.least("slices", F.lit(probed))
+        is_last = not holders.where("outside").agg(F.sum(every) > _PROBE_GROWTH * F.sum(some)).first()[0]
+        found = links(_crossing_pairs(holders, every if is_last else some, percent))
+        components, probed = connected_components(components.union(found)), probed * _PROBE_GROWTH
+        if is_last:
+            return components
 
 
 def _rows_and_sets(docs: DataFrame, shingling: Shingling) -> tuple[DataFrame, DataFrame]:
@@ -146,7 +164,8 @@ def similar_pairs(docs: DataFrame, shingling: Shingling = Shingling()) -> DataFr
     """
     _, sets = _rows_and_sets(docs, shingling)
     apart, percent = sets.selectExpr("node", "node AS component"), shingling.min_percent
-    links = _verified(_crossing_pairs(_prefixes(sets, percent), apart, percent), sets, percent)
+    holders = _contested_holders(_prefixes(sets, percent), apart, percent)
+    links = _verified(_crossing_pairs(holders, F.col("slices"), percent), sets, percent)
     return links.select(F.col("ids")[0].alias("doc_id"), F.col("ids")[1].alias("other_id"), "jaccard")
 
 

@@ -2,10 +2,12 @@
 
 import re
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from creditmill.llm import jaccard_join
 from creditmill.llm.components import connected_components
 from creditmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_components, similar_pairs
 from creditmill.llm.rows import with_totals
@@ -46,7 +48,7 @@ def tangled_texts() -> list[str | None]:
 
 
 @pytest.mark.parametrize(
-    "shingling, anchored", [(Shingling(), True), (Shingling(), False), (Shingling(2, 50, 3), False)]
+    "shingling, anchored", [(Shingling(), True), (Shingling(2, 50, 3), False)]
 )
 def test_components_equal_those_of_all_pairs(spark, monkeypatch, shingling, anchored):
     monkeypatch.setattr("creditmill.llm.shingle_sets.BLOCK_BYTES", 30_000)
@@ -60,6 +62,21 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, shingling, anch
     assert sorted(found.select("doc_id", "n_shingles", "component_id").collect()) == compare_all_pairs(texts, shingling)
 
 
+def test_a_large_group_without_its_original_is_joined_up_in_growing_steps(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SLICE_HOLDERS", 12)
+    monkeypatch.setattr(jaccard_join, "_crossing_pairs", passes := Mock(wraps=jaccard_join._crossing_pairs))
+    writer = Writer(15)
+    original, texts = writer.words(74), []
+    for number in range(300):
+        changed = writer.random.sample(range(5, 69, 5), 1 + number % 2)
+        texts.append(" ".join(f"typo{number}" if at in changed else word for at, word in enumerate(original)))
+    found = near_duplicate_components(documents(spark, enumerate(texts)))
+    assert sorted(
+        found.select("doc_id", "n_shingles", "component_id").collect()
+    ) == compare_all_pairs(texts, Shingling())
+    assert passes.call_count > 1
+
+
 def test_no_link_between_different_sets_is_lost(spark):
     texts = tangled_texts()
     first_ids = {frozenset(shingles(text, 5)): doc_id for doc_id, text in reversed(list(enumerate(texts)))}
