@@ -16,7 +16,9 @@ from creditmill.llm.suffix_array import suffix_array
 from creditmill.llm.words import flat_bytes, run_starts
 
 FRAGMENT_WINDOWS = 2**16
-SHARD_BYTES = 2**17
+
+# Sorting is fastest while the pointers of a shard fit the processor's cache.
+SHARD_BYTES = 2**15
 
 
 def _fragments(docs: DataFrame, window: int) -> DataFrame:
