@@ -98,13 +98,15 @@ class QualityModel:
 
 
 def _fetch(vectors: DataFrame, wanted: DataFrame, key: str) -> pa.Table:
-    """A bounded table of wanted rows with their vectors, one per row, in an order that depends only on content."""
+    """A bounded table of wanted rows with their vectors, one per row."""
     found = vectors.join(F.broadcast(wanted), key).groupBy(*wanted.columns)
     found = found.agg(F.min(F.struct("page", *_VECTORS)).alias("first"))
-    return found.select(*[name for name in wanted.columns if name != key], "first.*").toArrow().sort_by("page")
+    return found.select(*[name for name in wanted.columns if name != key], "first.*").toArrow()
 
 
 def _fit_view(view: str, learning: pa.Table, taught: pa.Table, held_out: pa.Table) -> ViewModel:
+    # Arrow would otherwise hold on to the memory of every earlier copy of the sample.
+    pa.default_memory_pool().release_unused()
     rows = pa.concat_tables([learning, taught.select(learning.column_names).cast(learning.schema)])
     weights = fit_weights(_unpack_view(rows, view), rows["label"].to_numpy(), WIDTH)
     calibration = Calibration.fit(_unpack_view(held_out, view).margins(weights), held_out["label"].to_numpy())
@@ -112,14 +114,13 @@ def _fit_view(view: str, learning: pa.Table, taught: pa.Table, held_out: pa.Tabl
 
 
 def _split_for_calibration(labelled: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """Rows to learn from, and every fourth of each class to calibrate on. Very few labels serve for both."""
-    classes = [np.flatnonzero(labelled["label"].to_numpy() == label) for label in (0, 1)]
+    """Distinct pages to learn from, and every fourth of each class to calibrate on. Very few serve for both."""
+    pages, rows = np.unique(np.column_stack([labelled["page"], labelled["label"]]), axis=0, return_index=True)
+    classes = [rows[pages[:, 1] == label] for label in (0, 1)]
     if min(map(len, classes)) < 2 * CALIBRATION_FOLDS:
-        return labelled, labelled
-    held_out = np.isin(
-        np.arange(labelled.num_rows), np.concatenate([members[::CALIBRATION_FOLDS] for members in classes])
-    )
-    return labelled.filter(~held_out), labelled.filter(held_out)
+        return labelled.take(rows), labelled.take(rows)
+    held_out = np.isin(rows, np.concatenate([members[::CALIBRATION_FOLDS] for members in classes]))
+    return labelled.take(rows[~held_out]), labelled.take(rows[held_out])
 
 
 def _confident_verdicts(
@@ -171,14 +172,15 @@ def co_train(
         pages.mapInArrow(_pack_views, "doc_id long, page long, " + ", ".join(f"{name} binary" for name in _VECTORS))
     )
     judged = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
-    labelled = _fetch(vectors, label_sample(judged, "quality", max_labelled), "doc_id")
-    _, first_copies = np.unique(np.column_stack([labelled["page"], labelled["label"]]), axis=0, return_index=True)
-    learning, held_out = _split_for_calibration(labelled.take(first_copies))
+    sample = label_sample(judged, "quality", max_labelled)
+    learning, held_out = _split_for_calibration(_fetch(vectors, sample, "doc_id"))
     good_share = (learning["label"].to_numpy().sum() + 1) / (learning.num_rows + 2)
     views = {view: _fit_view(view, learning, learning.slice(0, 0), held_out) for view in VIEWS}
     for exchange in range(1, exchanges + 1):
         quotas = {1: round(exchange * growth * good_share), 0: round(exchange * growth * (1 - good_share))}
-        taught = _fetch(vectors, _confident_verdicts(vectors, judged, views, quotas, min_confidence), "page")
+        taught = (
+            _fetch(vectors, _confident_verdicts(vectors, judged, views, quotas, min_confidence), "page").sort_by("page")
+        )
         views = {
             view: _fit_view(view, learning, taught.filter(pc.field("teacher") != view), held_out) for view in VIEWS
         }

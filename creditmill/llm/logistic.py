@@ -48,7 +48,7 @@ class Calibration:
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Feature vectors end to end. Row `i` has the entries from `bounds[i]` up to `bounds[i + 1]`."""
+    """Feature vectors end to end. Row `i` has the entries from `bounds[i]` up to `bounds[i + 1]`, at least one."""
 
     columns: np.ndarray
     values: np.ndarray
@@ -66,8 +66,9 @@ class SparseRows:
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """Each row's dot product with the weights, whose last entry is the bias."""
-        owners = np.repeat(np.arange(len(self)), np.diff(self.bounds))
-        return np.bincount(owners, weights[self.columns] * self.values, len(self)) + weights[-1]
+        products = weights[self.columns]
+        products *= self.values
+        return np.add.reduceat(products, self.bounds[:-1]) + weights[-1]
 
 
 def fit_weights(rows: SparseRows, labels: np.ndarray, width: int, steps: int = 300, batch: int = 128) -> np.ndarray:
