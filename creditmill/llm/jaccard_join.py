@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmill.llm.components import connected_components
-from creditmill.llm.rows import ROW_KEY, annotate, stored, with_totals
+from creditmill.llm.rows import ROW_KEY, row_key, stored, with_totals
 from creditmill.llm.shingle_sets import Shingling
+from creditmill.operators.versions import without_copies
 
 # A shingle's holders meet in slices of about this many, so that a common one spreads over many tasks.
 SLICE_HOLDERS = 256
@@ -195,11 +196,10 @@ def near_duplicate_components(docs: DataFrame, shingling: Shingling = Shingling(
 def drop_near_duplicates(docs: DataFrame, shingling: Shingling = Shingling()) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, with all its columns.
 
-    Of repeated rows one stays; different texts that tie for the smallest id all do. Null and blank texts belong to no
-    group, so they all stay too.
+    Of rows with the same id and text one stays; different texts that tie for the smallest id all do. Null and blank
+    texts belong to no group, so none of them displaces another id.
     """
     firsts = near_duplicate_components(docs, shingling).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    firsts = firsts.groupBy(*ROW_KEY).agg((F.count_if(F.col("n_shingles") > 0) > 1).alias("repeated"))
-    marked = annotate(docs.select("doc_id", "text", F.struct("*").alias("row")), firsts)
-    once = marked.where("repeated").dropDuplicates(["doc_id", "text"])
-    return marked.where(~F.col("repeated")).union(once).select("row.*")
+    wanted = stored(firsts.select(F.concat_ws(":", *ROW_KEY).alias("key"))).distinct()
+    keyed = docs.select(F.concat_ws(":", *row_key()).alias("key"), F.struct("*").alias("row"))
+    return without_copies(keyed, "key").join(wanted.hint("merge"), "key").select("row.*")

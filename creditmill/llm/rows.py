@@ -6,16 +6,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditmill.operators.joins import fits_broadcast
 from creditmill.session import with_defaults
 from creditmill.workspace import checkpointed, run_folder
 
 # An id alone does not name a row: it may be null, or be used for two texts.
 ROW_KEY = ("doc_id", "text_hash")
 
-# Findings grow with the corpus, so only those of a small one, or very sparse ones, are worth a broadcast.
-BROADCAST_FINDINGS_BYTES = 4 * 2**20
-
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -24,11 +20,14 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def row_key() -> list[Column]:
+    """The columns of `ROW_KEY` for a table of documents."""
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The row key and `text` of every row, and no other column."""
-    return docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("text_hash"), whole_text().alias("text")
-    )
+    return docs.select(*row_key(), whole_text().alias("text"))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -45,7 +44,8 @@ def stored(rows: DataFrame) -> DataFrame:
 def written(rows: DataFrame) -> DataFrame:
     """The rows as a table in the shared folder, for loops: a checkpoint would compound Spark's size estimates."""
     path = run_folder(rows.sparkSession, "iteration")
-    rows.write.parquet(path)
+    with with_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -61,16 +61,14 @@ def with_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
 def annotate(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of `findings`, which has at most one row per row key, replacing any of the same name.
 
-    Findings that measure small are broadcast, so the texts stay where they are; larger ones take a shuffle.
+    Findings grow with the corpus, so this is a shuffle at every size. It moves texts only if they are used later.
     """
     added = [name for name in findings.columns if name not in ROW_KEY]
     own_hash, found_id, found_hash = (f"_{uuid.uuid4().hex}" for _ in range(3))
     findings = stored(findings.withColumnsRenamed({"doc_id": found_id, "text_hash": found_hash}))
     rows = docs.drop(*added).withColumn(own_hash, F.xxhash64(whole_text()))
     same_row = F.col("doc_id").cast("long").eqNullSafe(F.col(found_id)) & (F.col(own_hash) == F.col(found_hash))
-    if fits_broadcast(findings, BROADCAST_FINDINGS_BYTES):
-        findings = F.broadcast(findings)
-    return rows.join(findings, same_row, "left").drop(own_hash, found_id, found_hash)
+    return rows.join(findings.hint("merge"), same_row, "left").drop(own_hash, found_id, found_hash)
 
 
 def label_sample(labels: DataFrame, column: str, limit: int) -> DataFrame:

@@ -122,6 +122,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
+    assert plan_of(kept).count("hashpartitioning") == 2
     assert tuples(kept, "doc_id", "text") == [(None, "own"), (5, "other"), (5, "same text"), (7, None), (8, "")]
 
 
