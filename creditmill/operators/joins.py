@@ -29,10 +29,9 @@ def is_broadcastable(size: int) -> bool:
     return size <= BROADCAST_LIMIT_BYTES
 
 
-def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to broadcast. Checkpoint it first, or it is computed twice."""
-    size = table.agg(broadcast_bytes(table.columns)).first()[0]
-    return size <= limit_bytes and is_broadcastable(size)
+    return is_broadcastable(table.agg(broadcast_bytes(table.columns)).first()[0])
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
