@@ -13,7 +13,7 @@ files are kept, and `StoredTable.unused_folders` lists them. A table takes one w
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import suppress
 from urllib.parse import unquote
 
@@ -162,17 +162,16 @@ class StoredTable:
             outgoing = [*self._root.names(), *filter(self._root.has, [_LOADED])]
         elif not all(map(self._root.has, outgoing)):
             raise JobError(f"{self.path} was changed by another job. Nothing was published; run this one again.")
-        staying, incoming = {*self._root.names(), _LOADED} - set(outgoing), []
-        for name in [*self._root.names(staged), _LOADED]:
-            incoming += [
-                f"{name}/{file}" for file in self._root.names(f"{staged}/{name}")
-            ] if name in staying else [name]
         about = {
-            "format": self.table_format, "partition_by": self.partition_by, "schema": schema.jsonValue(), "notes": notes
+            "format": self.table_format,
+            "partition_by": self.partition_by,
+            "schema": schema.jsonValue(),
+            "notes": notes,
         }
         self._root.create_text(f"{staged}/{_ABOUT}", json.dumps(about))
-        moves = [(entry, f"{replaced}/{entry}") for entry in (*outgoing, *filter(self._root.has, [_ABOUT]))]
-        moves += [(f"{staged}/{entry}", entry) for entry in (*incoming, _ABOUT)]
+        retired = (*outgoing, *filter(self._root.has, [_ABOUT]))
+        moves = [(entry, f"{replaced}/{entry.replace('/', '-')}") for entry in retired]
+        moves += [(f"{staged}/{entry}", entry) for entry in (*self._incoming(staged, outgoing), _ABOUT)]
         moves += [(staged, f"{replaced}/{_STAGED}"), (_SWITCH, f"{replaced}/{_SWITCH}")]
         self._root.create_text(_SWITCH, json.dumps(moves))
         self._switch(moves)
@@ -182,6 +181,15 @@ class StoredTable:
         """Folders of replaced data and stopped writes, for a retention job. No writer may be running meanwhile."""
         return [f"{self.path}/{parent}/{name}" for parent in (_REPLACED, _STAGED) for name in self._root.names(parent)]
 
+    def _incoming(self, staged: str, outgoing: Collection[str]) -> Iterator[str]:
+        """The staged entries. A folder moves as a whole unless the table keeps one of that name."""
+        staying = {*self._root.names(), _LOADED} - set(outgoing)
+        for name in [*self._root.names(staged), *[_LOADED] * self._root.has(f"{staged}/{_LOADED}")]:
+            if name in staying:
+                yield from (f"{name}/{file}" for file in self._root.names(f"{staged}/{name}"))
+            else:
+                yield name
+
     def _switch(self, moves: Sequence[Sequence[str]]) -> None:
         for source, destination in moves:
             self._root.move_once(source, destination)
@@ -195,7 +203,7 @@ class StoredTable:
         files = (f"{name}/{file}" for name in names for file in self._root.names(name)) if column else iter(names)
         sample = next(files, "")
         file_format = sample.rpartition(".")[2]
-        alike = all(name.startswith(f"{column}=") if column else name.endswith(f".{file_format}") for name in names)
+        alike = all(name.startswith(f"{column}=" if column else "part-") for name in names)
         if not alike or file_format not in FILE_FORMATS or self._root.has("_delta_log"):
             raise NotATable(f"{self.path} holds something other than one plain Parquet or ORC table.")
         schema = self.spark.read.load(literal_path(f"{self.path}/{sample}"), file_format).schema

@@ -218,6 +218,14 @@ def test_each_delivery_is_loaded_once_by_its_own_header(spark, tmp_path, stop_pu
     ]
 
 
+def test_replacing_bronze_forgets_the_deliveries_that_it_held(spark, export, bronze, tmp_path):
+    write_csv(tmp_path / "landing/late.csv", [LOAN | {"id": "8"}])
+    for _ in range(2):
+        assert append_deliveries(spark, f"{tmp_path}/landing", bronze).written_rows == 1
+        ingest_export(spark, export, bronze)
+    assert spark.read.parquet(bronze).count() == 3
+
+
 def test_only_the_carriage_return_of_a_line_end_is_dropped(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing/a.csv").write_bytes(b"id,grade\r\n1,A\r\r\n")

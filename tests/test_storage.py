@@ -69,7 +69,7 @@ def test_a_table_that_another_tool_wrote_is_adopted(spark, tmp_path, stop_publis
 
 
 def test_a_folder_with_other_things_in_it_is_refused(spark, tmp_path):
-    (tmp_path / "minutes.txt").write_text("Not a table.")
+    (tmp_path / "another_table.parquet").write_text("Stands for a file that is no part of a table here.")
     with pytest.raises(NotATable):
         StoredTable(spark, str(tmp_path))
 
