@@ -21,10 +21,10 @@ from creditmill.llm.words import slices
 # Tags, and words of a class, id or role, by which a page declares what is not its article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright disclaimer foot footer gdpr header login masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 
