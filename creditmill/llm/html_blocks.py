@@ -39,7 +39,8 @@ class Element:
 
     parent: int
     tag: str
-    names: frozenset[str]
+    classes: str = ""
+    names: frozenset[str] = frozenset()
 
 
 @dataclass
@@ -52,14 +53,14 @@ class Block:
 
 
 def _names(attributes: dict[str, str]) -> frozenset[str]:
-    written = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    return frozenset(map(str.lower, _NAME_PART.findall(_QUALIFIER.sub("", written))))
+    written = " ".join(value for name, value in attributes.items() if name in ("class", "id", "role"))
+    return frozenset(map(str.lower, _NAME_PART.findall(_QUALIFIER.sub("", written))) if written else ())
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.elements = [Element(0, "body", frozenset())]
+        self.elements = [Element(0, "body")]
         self.blocks: list[Block] = []
         # For each open tag: its name, the block element in force, and whether its text is unseen or a link.
         self._open = [("body", 0, False, False)]
@@ -83,7 +84,7 @@ class _BlockReader(HTMLParser):
         given = {name: value or "" for name, value in attrs}
         _, element, unseen, linked = self._open[-1]
         if tag in BLOCK_TAGS:
-            self.elements.append(Element(element, tag, _names(given) if given else frozenset()))
+            self.elements.append(Element(element, tag, given.get("class", ""), _names(given)))
             element = len(self.elements) - 1
         hidden = "hidden" in given or "style" in given and bool(_HIDING_STYLE.search(given["style"]))
         self._open.append((tag, element, unseen or hidden or tag in UNSEEN_TAGS, linked or "href" in given))

@@ -129,11 +129,14 @@ def _weights(elements: list[Element], blocks: list[Block]) -> list[float]:
 def _measure_paths(elements: list[Element], blocks: list[Block]) -> tuple[list[_Path], list[int]]:
     """The page's tag paths, parents first, with their text and punctuation; and the path of each element."""
     paths, path_of, box_of, numbers = [_Path(0, 0.0)], [0], [0], {}
-    parents = {element.parent for element in elements}
+    child_tags = [set() for _ in elements]
+    for element in elements[1:]:
+        child_tags[element.parent].add(element.tag)
     for number, element in enumerate(elements[1:], 1):
-        is_layout_cell = element.tag == "td" and number in parents
-        step = (path_of[element.parent], element.tag, element.names, number if is_layout_cell else 0)
-        is_layout = is_layout_cell or element.tag in _LAYOUT_TAGS
+        is_layout = element.tag in _LAYOUT_TAGS or element.tag == "td" and bool(child_tags[number])
+        # Boxes without classes are told apart by what they hold.
+        holds = frozenset(child_tags[number]) if is_layout else None
+        step = (path_of[element.parent], element.tag, element.classes, element.names, holds)
         box_of.append(number if is_layout or element.tag == "li" else box_of[element.parent])
         if step not in numbers:
             numbers[step] = len(paths)
@@ -162,7 +165,7 @@ def _smooth(paths: list[_Path], ratios: list[float]) -> list[float]:
     return smoothed
 
 
-def main_text(html: str, threshold: float = 0.4) -> str:
+def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks of the paths that score at least `threshold` times the best one.
 
     A heading goes with the block below it, except that a title may also stand alone.
@@ -186,7 +189,7 @@ def main_text(html: str, threshold: float = 0.4) -> str:
     return "\n".join(reversed(content))
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """`page_id`, `url`, the main `text` and its `n_chars` for every row of `pages`, repeated ones included.
 
     Blocks are joined by one line break. The text is empty if `html` is null or holds only links and furniture.

@@ -30,6 +30,7 @@ LAYOUTS = {
     "bare boxes": f"""<div class="a">{LINKS}</div><div class="b"><h1>Title</h1>{STORY}<div>Buy now!</div></div>
         <div class="c"><h3>Opinions</h3>{"<div><p>Nice one, thanks for writing it up. I agree.</p></div>" * 12}</div>
         <div class="d">All rights reserved, 2020.</div>""",
+    "no classes": f"<div><div><h2>Title</h2>{STORY}</div><div><p>About us, in brief.</p>{LINKS}</div></div>",
     "layout table": f"<table><tr><td>{LINKS}<p>Call us.<td><h1>Title</h1>{STORY}<tr><td><p>Imprint</table>",
     "form around all": f"<form><div>{LINKS}</div><div id=x><h1>Title</h1>{STORY}</div><button>Send it.</button></form>",
 }
