@@ -12,7 +12,7 @@ from creditmill.operators.ingestion import Batch
 from creditmill.plans.bronze import ingest_export
 from creditmill.plans.loads import LoadReport
 from creditmill.plans.silver import build_silver
-from creditmill.sources.filesystem import fingerprint, literal_path
+from creditmill.sources.filesystem import fingerprint
 from creditmill.sources.stored import StoredTable, read_table
 from creditmill.workspace import checkpointed
 
@@ -56,7 +56,7 @@ def refresh_lakehouse(
     }
     records, table = {}, None
     for layer in LAYERS[: LAYERS.index(through) + 1]:
-        origin = fingerprint(spark, literal_path(table.path) if table else source)
+        origin = table.fingerprint() if table else fingerprint(spark, source)
         table = StoredTable(spark, f"{lake}/{layer}", table_format=table_format)
         if force or table.notes.get("built_from") != origin:
             steps[layer](table_format=table_format, built_from=origin)

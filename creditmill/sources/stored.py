@@ -11,6 +11,7 @@ The renames are written down first, so whoever opens the table after a stop amon
 files are kept, and `StoredTable.unused_folders` lists them. A table takes one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Collection, Iterator, Sequence
@@ -47,6 +48,9 @@ _REWRITE_SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
+# A table has a few dozen partitions, and starting a job to list them takes longer than the listing.
+_LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
+
 
 def _partition_of(folder: str) -> str:
     return unquote(folder.partition("=")[2]).replace(_NUL_IN_PATHS, _NUL)
@@ -106,6 +110,11 @@ class StoredTable:
         files = self._scan(f"{_FILE_COLUMNS}, {self.partition_by} string", self._root.names(), "binaryFile")
         return files.select(F.col("_metadata.file_path").alias("address"), "length", self.partition_by)
 
+    def fingerprint(self) -> str:
+        """Text that changes when any job or tool adds or removes a data file."""
+        files = self.spark._jvm.org.apache.hadoop.util.StringUtils.arrayToString(self.read()._jdf.inputFiles())
+        return hashlib.sha256(",".join(sorted(files.split(","))).encode()).hexdigest()
+
     def loaded_sources(self) -> DataFrame:
         """The `name` of every source that was given to `append` since the table was last replaced."""
         folders = [literal_path(f"{self.path}/{_LOADED}") + "/*"] if self._root.has(_LOADED) else []
@@ -215,7 +224,8 @@ class StoredTable:
 
     def _scan(self, schema: StructType | str, entries: Collection[str], file_format: str) -> DataFrame:
         paths, reader = [literal_path(f"{self.path}/{entry}") for entry in entries], self.spark.read.schema(schema)
-        rows = reader.load(paths, file_format, basePath=self.path) if paths else reader.parquet()
+        with with_defaults(self.spark, _LISTING_SETTINGS):
+            rows = reader.load(paths, file_format, basePath=self.path) if paths else reader.parquet()
         return self._respell(rows, _NUL_IN_PATHS, _NUL) if self.partition_by else rows
 
     def _respell(self, rows: DataFrame, old: str, new: str) -> DataFrame:
