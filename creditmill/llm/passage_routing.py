@@ -34,6 +34,14 @@ def word_offsets(length: int) -> list[int]:
     return [*range(0, length - 8, 8), length - 8]
 
 
+def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the `length` bytes from each position on."""
+    words, hashes = eight_bytes(data).copy(), np.zeros(len(data) - length + 1, np.uint64)
+    for offset in word_offsets(length):
+        hashes = scramble(hashes ^ words[offset : offset + len(hashes)])
+    return hashes
+
+
 @dataclass(frozen=True, kw_only=True)
 class _Runs(Keys):
     """Runs of windows with one anchor: where each starts in the block's bytes and in its document, and its length."""
@@ -55,9 +63,7 @@ class Router:
         return (self.window - self.anchor) // 2 + 1
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
-        words, hashes = eight_bytes(data).copy(), np.zeros(len(data) - self.anchor + 1, np.uint64)
-        for offset in word_offsets(self.anchor):
-            hashes = scramble(hashes ^ words[offset : offset + len(hashes)])
+        hashes = substring_hashes(data, self.anchor)
         covered, choices = 1, self.window - self.anchor + 1
         while step := min(covered, choices - covered):
             hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step

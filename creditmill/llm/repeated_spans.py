@@ -10,15 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmill.llm.passage_routing import Router, eight_bytes, word_offsets
+from creditmill.llm.passage_routing import Router, eight_bytes, substring_hashes, word_offsets
 from creditmill.llm.rows import ROW_KEY, annotate, keyed_texts, let, stored, whole_text
 from creditmill.llm.suffix_array import suffix_array
-from creditmill.llm.words import flat_bytes, run_starts
+from creditmill.llm.words import flat_bytes, positions_in, run_starts
 
 FRAGMENT_WINDOWS = 2**16
-
-# Sorting is fastest while the pointers of a shard fit the processor's cache.
-SHARD_BYTES = 2**15
+SHARD_BYTES = 2**17
 
 
 def _fragments(docs: DataFrame, window: int) -> DataFrame:
@@ -45,19 +43,28 @@ def _routed_passages(docs: DataFrame, window: int) -> DataFrame:
     return coarse.where(~F.col("crowded")).unionByName(fine)
 
 
+def _may_overlap(data: np.ndarray, passage_of: np.ndarray, places: np.ndarray, window: int) -> np.ndarray:
+    """The bytes of the passages that are worth sorting: those with a window whose hash occurs twice in the shard."""
+    hashes = substring_hashes(data, window)[places]
+    ordered = np.sort(hashes)
+    recurs = positions_in(ordered[1:][ordered[1:] == ordered[:-1]], hashes) >= 0
+    return np.flatnonzero(np.isin(passage_of, passage_of[places[recurs]]))
+
+
 def earliest_owners(passages: pa.Array, owners: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with the smallest owner of any passage that has them: passage, first byte, end and that owner."""
     data, bounds = flat_bytes(passages)
     passage_of = np.repeat(np.arange(len(passages)), np.diff(bounds))
     has_window = np.arange(len(data)) + window <= bounds[passage_of + 1]
-    order = suffix_array(data.tobytes())
+    places = np.flatnonzero(has_window)
+    sorted_bytes = _may_overlap(data, passage_of, places, window)
+    order = sorted_bytes[suffix_array(data[sorted_bytes].tobytes())]
     order, words = order[has_window[order]], eight_bytes(data)
     intervals = run_starts(*[words[order + offset] for offset in word_offsets(window)])
-    earliest = np.empty(len(data), np.int64)
+    earliest = owners[passage_of]
     earliest[order] = np.repeat(
         np.minimum.reduceat(owners[passage_of[order]], intervals), np.diff(intervals, append=len(order))
     )
-    places = np.flatnonzero(has_window)
     runs = run_starts(passage_of[places], earliest[places])
     firsts, lengths = places[runs], np.diff(runs, append=len(places)) + window - 1
     offsets = firsts - bounds[passage_of[firsts]]
