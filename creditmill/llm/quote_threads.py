@@ -15,6 +15,7 @@ from creditmill.llm.rows import let, stored, whole_text, written
 ATTRIBUTION = r"(?iU)\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b.{0,120}:\s*$"
 
 _MARKERS = r"^[ \t>]*"
+_MESSAGE_KEY = ["header_hash", "text_hash"]
 
 # `monotonically_increasing_id` keeps the number of the partition above this many bits.
 _PARTITION_SHIFT = 33
@@ -53,19 +54,33 @@ def _paragraphs(lines: Column) -> Column:
     return F.array_remove(F.split(F.concat_ws("", F.transform(lines, joined)), "\n"), "")
 
 
-def _passages(messages: DataFrame) -> DataFrame:
-    """A row per sentence: its quote `level`, a hash of its letters and digits as `passage`, and their number."""
-    paragraph = F.split("paragraph", " ", 2)
-    letters = F.regexp_replace(F.lower("sentence"), r"[^\p{L}\p{N}]+", "")
-    return (
-        messages.select("position", "message_id", F.explode(_paragraphs(F.col("lines"))).alias("paragraph"))
-        .withColumn("level", paragraph[0].cast("int"))
-        .withColumn("sentence", F.explode(F.split(paragraph[1], r"[.!?]\s|[。！？]")))
-        .select(
-            "position", "message_id", "level", F.xxhash64(letters).alias("passage"), F.length(letters).alias("chars")
-        )
-        .where(F.col("chars") > 0)
-    )
+def _passages(lines: Column) -> Column:
+    """For each sentence, its quote `level`, a hash of its letters and digits as `passage`, and their number."""
+
+    def sentences(paragraph: Column) -> Column:
+        apart = F.regexp_replace(F.split(paragraph, " ", 2)[1], r"[.!?]\s|[。！？]", "\n")
+        letters = F.lower(F.regexp_replace(F.replace(apart, F.lit(" ")), r"[^\p{L}\p{N}\n]+", ""))
+
+        def described(sentence: Column) -> Column:
+            level = F.substring_index(paragraph, " ", 1).cast("int")
+            return F.struct(
+                level.alias("level"), F.xxhash64(sentence).alias("passage"), F.length(sentence).alias("chars")
+            )
+
+        return F.transform(F.array_remove(F.split(letters, "\n"), ""), described)
+
+    return F.flatten(F.transform(_paragraphs(lines), sentences))
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each message with its key, its own `text` and its `passages`. Quoted text goes no further than this."""
+
+    def parts(lines: Column) -> Column:
+        return F.struct(_own_text(lines).alias("text"), _passages(lines).alias("passages"))
+
+    header, text = ("sent_at", "message_id", "role"), whole_text()
+    key = F.xxhash64(F.to_json(F.struct(*header))).alias("header_hash"), F.xxhash64(text).alias("text_hash")
+    return messages.select(*header, *key, F.inline(F.transform(F.array(_levelled_lines(text)), parts)))
 
 
 def _with_latest_earlier(rows: DataFrame, key: str, value: Column) -> DataFrame:
@@ -84,10 +99,10 @@ def _with_latest_earlier(rows: DataFrame, key: str, value: Column) -> DataFrame:
     return joined.withColumn("earlier", F.coalesce(in_slice, F.col("carried"))).drop("slice", "carried")
 
 
-def _links(messages: DataFrame, min_chars: int) -> DataFrame:
+def _links(passages: DataFrame, min_chars: int) -> DataFrame:
     """For each reply, the `parent` position, `parent_id` and `quote_level` of the message that it answers."""
     original = F.when(F.col("level") == 0, F.struct("position", "message_id"))
-    quotes = _with_latest_earlier(stored(_passages(messages)), "passage", original).where(F.col("level") > 0)
+    quotes = _with_latest_earlier(passages, "passage", original).where(F.col("level") > 0)
     votes = quotes.groupBy("position", "level", "earlier").agg(F.sum("chars").alias("chars"))
     votes = votes.withColumn("quoted", F.sum("chars").over(Window.partitionBy("position", "level")))
     votes = votes.where(
@@ -150,10 +165,11 @@ def link_quotations(messages: DataFrame, min_chars: int = 40) -> DataFrame:
     without one starts a thread. Order is by `sent_at` with nulls first, then by id. A null text is empty, other nulls
     are passed on, a message that was delivered twice counts once, and other columns are not read.
     """
-    distinct = messages.select("sent_at", "message_id", "role", whole_text().alias("text")).distinct()
-    in_order = distinct.orderBy(*distinct.columns).withColumn("position", F.monotonically_increasing_id())
-    parsed = stored(in_order.select("position", "message_id", "role", _levelled_lines(F.col("text")).alias("lines")))
-    nodes = stored(parsed.select("position", "message_id").join(_links(parsed, min_chars), "position", "left"))
-    turns = parsed.select("position", "role", _own_text(F.col("lines")).alias("text"))
-    threads = nodes.join(_reply_order(nodes), "position").join(turns, "position")
+    parsed = stored(_parsed(messages))
+    headers = parsed.select("sent_at", "message_id", *_MESSAGE_KEY).distinct()
+    in_order = stored(headers.orderBy(*headers.columns).withColumn("position", F.monotonically_increasing_id()))
+    contents = parsed.drop("sent_at", "message_id").dropDuplicates(_MESSAGE_KEY)
+    passages = stored(contents.join(in_order, _MESSAGE_KEY).select("position", "message_id", F.inline("passages")))
+    nodes = stored(in_order.join(_links(passages, min_chars), "position", "left"))
+    threads = nodes.join(_reply_order(nodes), "position").join(contents, _MESSAGE_KEY)
     return threads.select("thread_id", "turn", "depth", "message_id", "parent_id", "quote_level", "role", "text")
