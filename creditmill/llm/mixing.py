@@ -2,12 +2,13 @@
 
 A naive Bayes classifier, counted from a table of labelled examples, gives every document a posterior over the
 domains. Sampling document i at rate r[i] then yields sum(r[i] * tokens[i] * posterior[i, d]) expected tokens of
-domain d. Projected gradient descent fits the rates, within [0, max_rate], so that these totals meet their targets
+domain d. Projected gradient descent fits nonnegative rates, however high, so that these totals meet their targets
 in the least-squares sense. The rates never leave the cluster: a step returns one number per domain. Only DataFrame
 functions are used, and no text is shuffled to fit them.
 """
 
 import operator
+import warnings
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -25,6 +26,10 @@ _BACKGROUND_SHARE = 0.1
 _STEPS_PER_CHECKPOINT = 8
 
 
+class UnmetTargets(UserWarning):
+    """The fitted rates leave some domains with more or fewer tokens than their weights ask for."""
+
+
 def _word_buckets(texts: DataFrame) -> DataFrame:
     """A row per word with its `bucket`, which is null for the empty strings between two spaces."""
     words = F.split(
@@ -96,27 +101,30 @@ def fit_rates(
     members: DataFrame,
     supply: Sequence[float],
     targets: Sequence[float],
-    max_rate: float,
+    max_rate: float | None,
     tolerance: float,
     max_steps: int,
 ) -> DataFrame:
     """`members` with the `rate` that minimises sum((expected[d] - targets[d])^2 / supply[d]), from the one it has.
 
     A document's gradient is taken per token. The posteriors of a document add up to 1, so a step of length 1 then
-    never overshoots. It stops when no total is off, or still moving, by more than `tolerance` of all targets.
+    never overshoots. It stops when no total is off by more than `tolerance` of all targets, or when they are out of
+    reach: a step then moves no total by more than `tolerance` of the widest gap. A `max_rate` of None is no bound.
     """
 
     def descend(rate: Column, gradient: Column) -> Column:
         slope = F.aggregate(F.zip_with("posterior", gradient, operator.mul), F.lit(0.0), operator.add)
-        return F.least(F.greatest(rate - F.signum("n_tokens") * slope, F.lit(0.0)), F.lit(float(max_rate)))
+        moved = F.greatest(rate - F.signum("n_tokens") * slope, F.lit(0.0))
+        return moved if max_rate is None else F.least(moved, F.lit(float(max_rate)))
 
-    def close(totals: Sequence[float], others: Sequence[float]) -> bool:
-        return all(abs(total - other) <= tolerance * sum(targets) for total, other in zip(totals, others))
+    def distance(totals: Sequence[float], others: Sequence[float]) -> float:
+        return max((abs(total - other) for total, other in zip(totals, others)), default=0.0)
 
     fitted, gradients, previous = members, [], targets
     for _ in range(max_steps):
         expected = _expected_tokens(fitted, len(targets))
-        if close(expected, targets) or close(expected, previous):
+        gap = distance(expected, targets)
+        if gap <= tolerance * sum(targets) or distance(expected, previous) <= tolerance * gap:
             break
         if len(gradients) == _STEPS_PER_CHECKPOINT:
             members, gradients = stored(fitted), []
@@ -125,12 +133,22 @@ def fit_rates(
     return fitted
 
 
+def _report_unmet(fitted: DataFrame, domains: Sequence[str], targets: Sequence[float], tolerance: float) -> None:
+    unmet = [
+        f"{domain} gets {total:.0f} tokens instead of {target:.0f}"
+        for domain, total, target in zip(domains, _expected_tokens(fitted, len(domains)), targets)
+        if abs(total - target) > tolerance * sum(targets)
+    ]
+    if unmet:
+        warnings.warn(f"The mixture misses its targets: {'; '.join(unmet)}.", UnmetTargets, stacklevel=3)
+
+
 def plan_mixture(
     docs: DataFrame,
     examples: DataFrame,
     weights: Mapping[str, float],
     scale: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float | None = None,
     tolerance: float = 1e-5,
     max_steps: int = 100,
     max_examples: int = 20_000,
@@ -142,17 +160,22 @@ def plan_mixture(
     its mean is the rate and a rerun draws the same. A weight for a domain without examples is ignored; without any
     examples `domain` is null and every rate is `scale`, as it is for texts without words. Ties go to the first domain
     in the alphabet. Repeated rows all count and get the same answer. Columns with these five names are replaced.
+
+    Rates have no upper bound unless `max_rate` gives one. An `UnmetTargets` warning names every domain that misses its
+    target, be it through that bound, through domains that overlap too much, or because `max_steps` ran out.
     """
-    if min([scale, max_rate, *weights.values()]) < 0:
+    if min([scale, max_rate or 0, *weights.values()]) < 0:
         raise ValueError("Weights, scale and max_rate cannot be negative.")
     domains, members = domain_posteriors(docs, examples, max_examples)
     members = stored(members)
     supply = _expected_tokens(members.withColumn("rate", F.lit(1.0)), len(domains))
     targets = target_totals(dict(zip(domains, supply)), weights, scale)
-    start = members.withColumn("rate", F.lit(float(min(scale, max_rate))))
+    start = members.withColumn("rate", F.lit(float(scale if max_rate is None else min(scale, max_rate))))
+    fitted = fit_rates(start, supply, targets, max_rate, tolerance, max_steps)
+    _report_unmet(fitted, domains, targets, tolerance)
     names, posterior = F.lit(domains).cast("array<string>"), F.col("posterior")
     draw = F.pmod(F.xxhash64(F.lit(seed), *ROW_KEY), F.lit(2**32)) / 2**32
-    planned = fit_rates(start, supply, targets, max_rate, tolerance, max_steps).select(
+    planned = fitted.select(
         *ROW_KEY,
         "n_tokens",
         F.map_from_arrays(names, posterior).alias("posteriors"),
@@ -163,9 +186,16 @@ def plan_mixture(
     return annotate(docs, planned)
 
 
-def mix(docs: DataFrame, examples: DataFrame, weights: Mapping[str, float], scale: float = 1.0) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    examples: DataFrame,
+    weights: Mapping[str, float],
+    scale: float = 1.0,
+    max_rate: float | None = None,
+) -> DataFrame:
     """The mixture itself: every row of `docs` as often as `plan_mixture` says, numbered by `copy` from 1."""
-    planned = plan_mixture(docs.select("doc_id", "text", F.struct("*").alias("row")), examples, weights, scale)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    planned = plan_mixture(rows, examples, weights, scale, max_rate)
     copies = planned.where("copies > 0").select(
         "row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
     )

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from creditmill.llm.mixing import fit_rates, mix, plan_mixture, target_totals
+from creditmill.llm.mixing import UnmetTargets, fit_rates, mix, plan_mixture, target_totals
 from tests.llm.corpora import Writer, documents, with_clashing_columns
 from tests.support import frame, tuples
 
@@ -63,6 +63,27 @@ def test_targets_out_of_reach_give_the_least_squares_rates_of_a_grid_search(spar
     assert [row.rate for row in fitted.collect()] == pytest.approx(best, abs=0.01)
 
 
+@pytest.fixture(scope="module")
+def scarce_corpus(spark):
+    """200 texts of 50 words, all of them examples. The three on the sea have 1.5% of the tokens."""
+    writers = {"law": Writer(6, "abcdefg", 300), "sea": Writer(7, "hijklmn", 300)}
+    domains = list(enumerate(["law"] * 197 + ["sea"] * 3))
+    return documents(spark, [(n, writers[name].text(50), name) for n, name in domains]), frame(spark, EXAMPLES, domains)
+
+
+def test_a_scarce_domain_is_repeated_until_it_meets_its_weight(scarce_corpus, recwarn):
+    copies = Counter(row.lang for row in mix(*scarce_corpus, {"law": 0.8, "sea": 0.2}).collect())
+    assert copies["sea"] == pytest.approx(40, abs=2)
+    assert copies["law"] == pytest.approx(160, abs=15)
+    assert UnmetTargets not in [warning.category for warning in recwarn]
+
+
+def test_an_upper_bound_reports_the_targets_that_it_misses(scarce_corpus):
+    with pytest.warns(UnmetTargets, match="sea gets 600 tokens instead of 2000"):
+        mixture = mix(*scarce_corpus, {"law": 0.8, "sea": 0.2}, max_rate=4)
+    assert mixture.where("lang = 'sea'").count() == 12
+
+
 def test_a_domain_without_a_weight_keeps_its_tokens():
     assert target_totals({"a": 90, "b": 10, "c": 7}, {"a": 1, "b": 1}, scale=2) == [100, 100, 14]
 
