@@ -42,6 +42,8 @@ _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 class _Path:
     parent: int
     coupling: float
+    tag: str
+    elements: int = 0
     weight: float = 0.0
     nodes: int = 0
     chars: int = 0
@@ -128,7 +130,7 @@ def _weights(elements: list[Element], blocks: list[Block]) -> list[float]:
 
 def _measure_paths(elements: list[Element], blocks: list[Block]) -> tuple[list[_Path], list[int]]:
     """The page's tag paths, parents first, with their text and punctuation; and the path of each element."""
-    paths, path_of, box_of, numbers = [_Path(0, 0.0)], [0], [0], {}
+    paths, path_of, box_of, numbers = [_Path(0, 0.0, "body")], [0], [0], {}
     child_tags = [set() for _ in elements]
     for element in elements[1:]:
         child_tags[element.parent].add(element.tag)
@@ -140,8 +142,9 @@ def _measure_paths(elements: list[Element], blocks: list[Block]) -> tuple[list[_
         box_of.append(number if is_layout or element.tag == "li" else box_of[element.parent])
         if step not in numbers:
             numbers[step] = len(paths)
-            paths.append(_Path(step[0], _LAYOUT_COUPLING if is_layout else _PROSE_COUPLING))
+            paths.append(_Path(step[0], _LAYOUT_COUPLING if is_layout else _PROSE_COUPLING, element.tag))
         path_of.append(numbers[step])
+        paths[numbers[step]].elements += 1
     weights = _weights(elements, blocks)
     for block in blocks:
         path = paths[path_of[block.element]]
@@ -154,6 +157,26 @@ def _measure_paths(elements: list[Element], blocks: list[Block]) -> tuple[list[_
     return paths, path_of
 
 
+def _couple_article(paths: list[_Path]) -> None:
+    """Couple as prose the boxes of the `article` element around the best path, such as its lead and its body.
+
+    An article nested in it stays apart, and so do boxes that repeat within a side box, as comments and teasers do.
+    """
+    strengths = [path.ratio(path.chars) * path.ratio(path.marks) for path in paths]
+    article = strengths.index(max(strengths))
+    around_best = {article}
+    while article and paths[article].tag != "article":
+        article = paths[article].parent
+        around_best.add(article)
+    coupled = {article} if article else set()
+    for number, path in enumerate(paths):
+        is_list = path.parent not in around_best and path.elements > paths[path.parent].elements
+        if path.parent in coupled and path.tag != "article" and not (is_list and path.tag in _LAYOUT_TAGS):
+            path.coupling = _PROSE_COUPLING
+            if not is_list:
+                coupled.add(number)
+
+
 def _smooth(paths: list[_Path], ratios: list[float]) -> list[float]:
     """Raise each ratio to the best one of any path, damped by the couplings on the way between the two."""
     smoothed = list(ratios)
@@ -173,6 +196,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     elements, blocks = read_blocks(html)
     blocks = _without_furniture(elements, blocks)
     paths, path_of = _measure_paths(elements, blocks)
+    _couple_article(paths)
     text_ratios = _smooth(paths, [path.ratio(path.chars) for path in paths])
     mark_ratios = _smooth(paths, [path.ratio(path.marks) for path in paths])
     scores = [

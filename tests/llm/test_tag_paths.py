@@ -48,6 +48,15 @@ def test_short_parts_of_the_article_rise_with_its_paragraphs():
     ]
 
 
+@pytest.mark.parametrize("lead", ["<p>{}</p>", "{}", "<div><p>{}</p></div>"])
+def test_a_lead_in_a_box_of_its_own_stays_with_the_title_and_the_body(lead):
+    boxes = f"<div class=lead>{lead.format(PARAGRAPHS[0])}</div><div class=body>{STORY * 2}</div>"
+    comments = f"<div class=q><h3>Opinions</h3>{'<div><p>Nice one, thanks.</p></div>' * 6}</div>"
+    teaser = "<article><p>Elsewhere, another story.</p></article>"
+    html = f"<main><article><h1>Title</h1>{boxes}{comments}{teaser}<div>{LINKS}</div></article><div><p>About us.</div>"
+    assert main_text(html).split("\n") == ["Title", PARAGRAPHS[0], *PARAGRAPHS * 2]
+
+
 def test_one_word_of_article_beats_a_long_footer():
     assert main_text(f"<div class=ad>{RANT}</div><article><p>Hi</article><footer>{RANT}") == "Hi"
 
