@@ -4,8 +4,9 @@ An n-gram's rarity is its surprisal under the word counts of the whole corpus. U
 hardly moves when a leak has been copied thousands of times. Rare n-grams of the items are the seeds. The seeds that
 a document holds mark out passages, and Smith-Waterman alignment scores each passage against its item.
 
-The seed index is broadcast, so the corpus is never shuffled. A benchmark too large for one index is split into
-parts of a measured size, and the corpus is scanned for each part.
+Spark chooses the seeds over the whole benchmark. Only the finished table of seeds and word hashes is broadcast, so
+the corpus is never shuffled. A table too large for one index is split into parts of a measured size, and the corpus
+is scanned for each part; the split has no bearing on what is found.
 """
 
 from collections.abc import Iterator
@@ -13,11 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmill.llm.alignment import MATCH, Alignment, smith_waterman
-from creditmill.llm.rows import ROW_KEY, annotate, keyed_texts, stored
+from creditmill.llm.rows import ROW_KEY, annotate, keyed_texts, stored, with_totals, written
 from creditmill.llm.words import (
     Words,
     hash_strings,
@@ -31,6 +32,7 @@ from creditmill.llm.words import (
 
 INDEX_BYTES = 16 * 2**20
 
+_ITEM_KEY = ("item_id", "text_hash", "size")
 _LEAKS = pa.schema(
     [(name, pa.int64()) for name in (*ROW_KEY, "item_id", "start", "end", "score")] + [("similarity", pa.float64())]
 )
@@ -62,23 +64,12 @@ class LeakRule:
 class _SeedIndex:
     """The items of one part of the benchmark as word hashes, and their seeds in sorted order."""
 
-    def __init__(self, item_ids: list[int | None], words: Words, word_bits: np.ndarray, rule: LeakRule):
-        self.item_ids, self.rule, self.words, self.bounds = item_ids, rule, words.hashes(), words.bounds
-        running = np.concatenate([[0], np.cumsum(word_bits)])
-        grams = ngram_hashes(self.words, rule.seed_words)
-        _, gram_numbers, uses = np.unique(grams, return_inverse=True, return_counts=True)
-        # A phrase that many items share, such as that of a question template, is commoner than its words suggest.
-        bits = running[rule.seed_words :] - running[: -rule.seed_words] - 2 * np.log2(uses[gram_numbers])
-        chosen = [np.empty(0, np.int64)]
-        for start, end in zip(self.bounds, self.bounds[1:] - rule.seed_words + 1):
-            if start < end:
-                chosen.append(
-                    start + np.flatnonzero(bits[start:end] >= min(rule.seed_bits, np.median(bits[start:end])))
-                )
-        places = np.concatenate(chosen)
-        seeds, items = grams[places], words.owners()[places]
+    def __init__(self, part: pa.Table, rule: LeakRule):
+        words, chosen = part["words"].combine_chunks(), part["seeds"].combine_chunks()
+        self.item_ids, self.rule = part["item_id"].to_pylist(), rule
+        self.words, self.bounds = words.flatten().to_numpy().view(np.uint64), words.offsets.to_numpy().astype(np.int64)
+        seeds, items = chosen.flatten().to_numpy().view(np.uint64), chosen.value_parent_indices().to_numpy()
         order = np.lexsort((items, seeds))
-        order = order[run_starts(seeds[order], items[order])]
         self.seeds, self.seed_items = seeds[order], items[order]
         # A bit table of the seeds' leading bits spares most n-grams of the corpus the binary search.
         self.shift = np.uint64(64 - (16 * len(order) + 1).bit_length())
@@ -128,32 +119,69 @@ class _SeedIndex:
             yield pa.RecordBatch.from_pylist(leaks, _LEAKS)
 
 
-def _word_bits(texts: DataFrame, words: np.ndarray) -> np.ndarray:
-    """The surprisal of each of these word hashes, counted over all texts."""
-    vocabulary, codes = np.unique(words, return_inverse=True)
+def _item_words(benchmark: DataFrame, seed_words: int) -> DataFrame:
+    """A row per word of each distinct item: its place `at`, and hashes of the `word` and of any `gram` it starts."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = plain_words(batch["text"])
+            hashes, owners, places = words.hashes(), words.owners(), np.arange(len(words.codes))
+            grams = ngram_hashes(np.pad(hashes, (0, seed_words - 1)), seed_words)
+            found = {
+                "at": places - words.bounds[owners],
+                "word": hashes.view(np.int64),
+                "gram": pa.array(grams.view(np.int64), mask=places + seed_words > words.bounds[owners + 1]),
+            }
+            yield pa.record_batch({name: batch[name].take(owners) for name in _ITEM_KEY} | found)
+
+    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    items = items.where(F.col("text").isNotNull()).distinct()
+    items = items.withColumns({"text_hash": F.xxhash64("text"), "size": F.octet_length("text").cast("long") + 16})
+    return items.mapInArrow(split, "item_id long, text_hash long, size long, at long, word long, gram long")
+
+
+def _word_bits(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Each distinct `word` of `words` with its surprisal in `bits`, counted over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in slices(batches):
             found = plain_words(batch["text"])
             occurrences = np.bincount(found.codes, minlength=len(found.vocabulary))
-            np.add.at(counts, positions_in(vocabulary, hash_strings(found.vocabulary)), occurrences)
-        yield pa.record_batch({"word": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    totals = texts.select("text").mapInArrow(count, "word long, count long").groupBy("word").sum("count").toArrow()
-    smoothed = np.ones(len(vocabulary) + 1)
-    smoothed[totals[0].to_numpy()] += totals[1].to_numpy()
-    return np.log2(smoothed.sum() / smoothed)[codes]
+            yield pa.record_batch({"found": hash_strings(found.vocabulary).view(np.int64), "count": occurrences})
+
+    vocabulary = words.select("word").distinct()
+    counts = texts.select("text").mapInArrow(count, "found long, count long")
+    # Words that no item has are counted together under null. Every count is smoothed by one.
+    counts = counts.join(vocabulary, F.col("found") == F.col("word"), "left").select("word", "count")
+    counts = counts.union(vocabulary.withColumn("count", F.lit(1)))
+    smoothed = stored(counts.groupBy("word").agg(F.sum("count").alias("count")))
+    total = (smoothed.agg(F.sum("count")).first()[0] or 0) + 1
+    return smoothed.dropna().select("word", F.log2(total / F.col("count")).alias("bits"))
+
+
+def _seed_table(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """A row per item that has seeds, with the hashes of its `words` in order and of its distinct `seeds`."""
+    words = written(_item_words(benchmark, rule.seed_words))
+    uses = words.dropna(subset="gram").groupBy("gram").agg(F.count("*").alias("uses"))
+    rated = with_totals(with_totals(words, _word_bits(texts, words), "word"), uses, "gram", "left")
+    item = Window.partitionBy(*_ITEM_KEY)
+    # A phrase that many items share, such as that of a question template, is commoner than its words suggest.
+    bits = F.sum("bits").over(item.orderBy("at").rowsBetween(0, rule.seed_words - 1)) - 2 * F.log2("uses")
+    rated = rated.withColumn("bits", bits)
+    rated = rated.withColumn("is_seed", F.col("bits") >= F.least(F.lit(rule.seed_bits), F.median("bits").over(item)))
+    table = rated.groupBy(*_ITEM_KEY).agg(
+        F.sort_array(F.collect_list(F.struct("at", "word")))["word"].alias("words"),
+        F.collect_set(F.when(F.col("is_seed"), F.col("gram"))).alias("seeds"),
+    )
+    return stored(table.where(F.size("seeds") > 0))
 
 
 def _parts(items: DataFrame, depth: int = 0) -> Iterator[pa.Table]:
-    """The items in parts of at most `INDEX_BYTES`, or of one item. A part is measured before it is fetched."""
-    count, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + 16)).first()
+    """The seed table in parts for at most `INDEX_BYTES` of text, or one item. Each is measured before it is fetched."""
+    count, size = items.agg(F.count("*"), F.sum("size")).first()
     if count > 1 and size > INDEX_BYTES:
         for half in (0, 1):
-            yield from _parts(
-                items.where(F.pmod(F.xxhash64(F.lit(depth), "item_id", "text"), F.lit(2)) == half), depth + 1
-            )
+            yield from _parts(items.where(F.pmod(F.xxhash64(F.lit(depth), *_ITEM_KEY), F.lit(2)) == half), depth + 1)
     elif count:
         yield items.toArrow()
 
@@ -164,12 +192,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     Case and punctuation are ignored. Null texts on either side match nothing, and repeated rows count once.
     """
     texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
-    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     leaks = docs.sparkSession.createDataFrame(_LEAKS.empty_table())
-    for part in _parts(items.where(F.col("text").isNotNull()).distinct()):
-        words = plain_words(part["text"].combine_chunks())
-        index = _SeedIndex(part["item_id"].to_pylist(), words, _word_bits(texts, words.hashes()), rule)
-        leaks = leaks.union(stored(texts.mapInArrow(index.scan, _LEAKS_DDL)))
+    for part in _parts(_seed_table(texts, benchmark, rule)):
+        leaks = leaks.union(stored(texts.mapInArrow(_SeedIndex(part, rule).scan, _LEAKS_DDL)))
     return leaks.distinct()
 
 

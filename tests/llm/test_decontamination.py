@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from creditmill.llm.alignment import GAP, MATCH, MISMATCH, smith_waterman
-from creditmill.llm.decontamination import drop_contaminated, flag_contaminated
+from creditmill.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tests.llm.corpora import Writer, documents, with_clashing_columns
 from tests.support import frame, tuples
 
@@ -51,6 +51,20 @@ def test_edited_and_mass_copied_leaks_are_found_and_clean_texts_are_not(spark, m
     assert (first.n_leaks, first.leak.similarity, first.leak.start, first.text[first.leak.end]) == (2, 1, 3, "»")
 
 
+@pytest.mark.parametrize("index_bytes", [2**20, 1], ids=["one index", "an index per item"])
+def test_a_shared_template_is_no_seed_however_the_benchmark_is_split(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr("creditmill.llm.decontamination.INDEX_BYTES", index_bytes)
+    # The test items are made up.
+    template = "which of the following statements is true of"
+    items = [" ".join([template, *[f"w{item}x{n}" for n in range(10)]]) for item in range(3)]
+    # By word counts alone, the template is the rarest part of each item.
+    filler = " ".join([f"w{item}x{n}" for n in range(10) for item in range(3)] * 3)
+    docs = documents(spark, [(0, template), (1, items[1]), (2, filler)])
+    assert tuples(find_leaks(docs, frame(spark, ITEMS, enumerate(items))), "doc_id", "item_id", "similarity") == [
+        (1, 1, 1.0)
+    ]
+
+
 def test_clean_rows_stay_as_they_are(spark):
     leak = "which of these rivers is the longest"
     docs = with_clashing_columns(documents(spark, [(1, leak), (1, "clean"), (1, "clean"), (None, leak), (None, None)]))
