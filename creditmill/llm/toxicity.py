@@ -137,7 +137,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": lowered.dictionary.take(codes), "cell": cells, "count": counts[counts > 0]})
 
 
-def _fit_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
+def _fit_lexicons(examples: DataFrame) -> list[Lexicon]:
     """One lexicon without each fold, and last the one from all of them.
 
     A term is listed if its likelihood ratio exceeds the number of words tried. All other words are pooled.
@@ -166,8 +166,6 @@ def _fit_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
         .withColumns({"clean": count_without_fold(0), "toxic": count_without_fold(1)})
         .select("fold", "cut", "term", "clean", "toxic", log_odds.alias("log_odds"), support.alias("support"))
         .where((F.col("log_odds") >= MIN_LOG_ODDS) & (F.col("support") >= math.log(n_words + 1)))
-        .orderBy(F.desc("support"), "fold", "cut", "term")
-        .limit(max_terms * (FOLDS + 1))
         .toArrow()
     )
 
@@ -181,18 +179,18 @@ def _fit_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000, max_terms: int = 20_000, significance: float = 0.01
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000, significance: float = 0.01
 ) -> ToxicityModel:
     """Fit on at most `max_labelled` of the documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
-    The lexicon holds about `max_terms` terms at most. Repeated rows and copies count once. Labels that yield no
+    The lexicon holds every significant term of them. Repeated rows and copies count once. Labels that yield no
     term give every text their smoothed toxic share, which is 0.5 if there are none at all.
     """
     judged = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
     examples = _texts(docs).join(label_sample(judged, "toxic", max_labelled), "doc_id")
     examples = _independent(stored(examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))))
     examples = examples.select("text", (2 * F.pmod(F.xxhash64("text"), F.lit(FOLDS)) + F.col("label")).alias("cell"))
-    *fold_lexicons, lexicon = _fit_lexicons(examples, max_terms)
+    *fold_lexicons, lexicon = _fit_lexicons(examples)
 
     def scan_unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -1,6 +1,7 @@
 """Segments against their definition, and the model on held-out rows. The insults are made-up words."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -80,6 +81,17 @@ def test_each_passage_of_a_long_text_is_found_also_by_its_stem(spark, trained):
     assert scored[0].score > 0.5 > 0.05 > scored[1].score == scored[2].score == scored[3].score > 0
 
 
+def test_no_significant_term_is_left_out_of_a_large_lexicon(spark):
+    draws = np.random.default_rng(0)
+    # Each made-up word has two stems of its own, which makes 24,000 toxic terms. The last 500 words are rarer.
+    clean, toxic = ([f"{letter}{n:03x}word" for letter in letters for n in range(4000)] for letters in ("gh", "yz"))
+    texts = [" ".join(draws.permutation(words)) for words in [clean, toxic, clean, toxic[:-500]] * 20]
+    docs = documents(spark, enumerate(texts))
+    lexicon = fit_toxicity(docs, labels(spark, "toxic", {n: n % 2 for n in range(80)})).lexicon
+    assert lexicon.terms.num_rows == 24_000
+    assert sum(bool(segments) for _, segments in lexicon.segments(pa.array(toxic))) == len(toxic)
+
+
 @pytest.mark.parametrize("known, share", [({}, 1 / 2), ({1: 1}, 2 / 3), ({2: 0}, 1 / 3)])
 def test_without_both_classes_every_text_gets_their_smoothed_share(spark, known, share):
     docs = documents(spark, [(1, "some words"), (2, None)])
