@@ -13,7 +13,7 @@ from creditmill.schemas import LOAN_BOOK, VERSION
 TRACKED_COLUMNS = ("loan_status", "pymnt_plan", "issue_d", "term", "grade", "emp_title", "zip_code", "addr_state")
 
 
-def latest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def latest(rows: DataFrame, key: str | list[str], order: Sequence[str]) -> DataFrame:
     """Per `key`, the whole row that is greatest in `order`, where null is least.
 
     Spark applies the rank filter before the shuffle too, so each task passes on one row per key, however

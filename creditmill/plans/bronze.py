@@ -18,16 +18,20 @@ from creditmill.sources.layers import clustered_by_year, open_layer, write_layer
 from creditmill.workspace import checkpointed
 
 
-def _loans_among(text_rows: DataFrame, batch: Batch) -> CountedLoad:
+def _loans_among(text_rows: DataFrame, batch: Batch, shuffle: bool = True) -> CountedLoad:
     # Typing comes after this shuffle, so that the one task which can read a gzip file has little else to do.
-    return CountedLoad(clustered_by_year(with_issue_year(text_rows)), batch, keep=is_digits("id"))
+    rows = clustered_by_year(with_issue_year(text_rows)) if shuffle else text_rows
+    return CountedLoad(rows, batch, keep=is_digits("id"))
 
 
 def read_as_bronze(
-    spark: SparkSession, source: str, batch: Batch, multi_line: bool = True
+    spark: SparkSession, source: str, batch: Batch, multi_line: bool = True, shuffle: bool = True
 ) -> tuple[DataFrame, CountedLoad]:
-    """The loans of a CSV export in bronze form, and the load that counts them while they are written."""
-    load = _loans_among(require_declared(read_export(spark, source, multi_line)).select(*DECLARED), batch)
+    """The loans of a CSV export in bronze form, and the load that counts them while they are written.
+
+    They are clustered by issue year. Without `shuffle`, they stay in the tasks that read their files instead.
+    """
+    load = _loans_among(require_declared(read_export(spark, source, multi_line)).select(*DECLARED), batch, shuffle)
     return to_bronze(load.rows, PurePosixPath(source).name, batch), load
 
 

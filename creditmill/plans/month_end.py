@@ -10,6 +10,7 @@ from creditmill.operators.cleaning import to_silver
 from creditmill.operators.ingestion import Batch
 from creditmill.plans.bronze import read_as_bronze
 from creditmill.plans.loads import LoadReport
+from creditmill.sources.csv_export import is_evenly_split
 from creditmill.sources.stored import StoredTable, read_table, store
 
 SNAPSHOT_MONTH = "snapshot_month"
@@ -21,7 +22,8 @@ def load_month(
     """Store a CSV export, cleaned as silver, as the snapshot of its month. Only that month is replaced."""
     batch, period = Batch(), f"{month:%Y%m}"
     table = StoredTable(spark, history, SNAPSHOT_MONTH, table_format)
-    loans, load = read_as_bronze(spark, source, batch)
+    # A snapshot is a single partition, so a shuffle is only good for sharing out the rows of an outsized file.
+    loans, load = read_as_bronze(spark, source, batch, shuffle=not is_evenly_split(spark, source))
     dated = {"snapshot_date": F.last_day(F.lit(month)), SNAPSHOT_MONTH: F.lit(period)}
     table.replace_partitions(to_silver(loans, batch).withColumns(dated), [period])
     return load.report().logged(history)

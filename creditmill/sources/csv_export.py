@@ -1,6 +1,7 @@
 """The lender's wide CSV export: a header, commas, doubled quotes, and usually gzip."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -27,6 +28,12 @@ def read_export(
     return spark.read.options(**READ_OPTIONS).csv(path, multiLine=multi_line, inferSchema=infer_types)
 
 
+def is_evenly_split(spark: SparkSession, path: str) -> bool:
+    """Whether every file of an export holds less than two cores' share of its bytes. No file is opened."""
+    files, cores = spark.read.load(path, "binaryFile"), spark.sparkContext.defaultParallelism
+    return bool(files.agg(F.max("length") * cores < F.sum("length") * 2).first()[0])
+
+
 def write_export(rows: DataFrame, path: str, append: bool = False, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write rows as gzip files in the export's dialect, keeping the padding of every value."""
     rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(

@@ -1,6 +1,7 @@
 """What keeps the jobs cheap on large tables: pruning, pushdown and few, narrow shuffles."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from creditmill.metrics import queries as metrics
 from creditmill.operators.cleaning import to_silver
 from creditmill.operators.ingestion import Batch, with_issue_year
 from creditmill.operators.snapshots import loan_histories
+from creditmill.plans.month_end import load_month
 from creditmill.profiling import queries as profiling
 from creditmill.sources.inputs import loan_book
 from creditmill.sources.layers import open_layer
-from tests.support import book, plan_of
+from creditmill.sources.stored import StoredTable, read_table
+from tests.support import book, plan_of, tuples, write_csv
 
 
 def shuffles(plan: str) -> int:
@@ -78,3 +81,24 @@ def test_a_filter_on_the_year_prunes_a_stored_layer(spark, tmp_path):
     layer = open_layer(spark, str(tmp_path))
     layer.replace(with_issue_year(book(spark, {"id": "1", "issue_d": "Dec-2018"})))
     assert re.search(r"PartitionFilters: \[.*issue_year.*2015", plan_of(layer.read().where("issue_year = '2015'")))
+
+
+@pytest.mark.parametrize(("in_first_file", "expected_shuffles"), [(10, 0), (5000, 1)])
+def test_a_monthly_export_is_shuffled_only_to_share_out_an_outsized_file(
+    spark, tmp_path, monkeypatch, in_first_file, expected_shuffles
+):
+    # The loans are made up for this test.
+    files = [[f"{part}{number}" for number in range(10 if part else in_first_file)] for part in range(4)]
+    for part, ids in enumerate(files):
+        loans = [{"id": loan, "issue_d": "Mar-2015", "loan_status": "Default"} for loan in [*ids, "Subtotal"]]
+        write_csv(tmp_path / "export" / f"{part}.csv.gz", loans)
+    plans, stage = [], StoredTable.stage
+    monkeypatch.setattr(StoredTable, "stage", lambda table, rows: plans.append(plan_of(rows)) or stage(table, rows))
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", len(files))
+
+    report = load_month(spark, f"{tmp_path}/export", date(2019, 2, 1), f"{tmp_path}/snapshots")
+    expected = sorted((loan, "2015", "default", date(2019, 2, 28)) for ids in files for loan in ids)
+    stored = read_table(spark, f"{tmp_path}/snapshots")
+    assert tuples(stored, "id", "issue_year", "delinquency_bucket", "snapshot_date") == expected
+    assert (report.written_rows, report.discarded_rows) == (len(expected), len(files))
+    assert list(map(shuffles, plans)) == [expected_shuffles]
