silver_incremental_merge: shuffle whole loan rows less often

Symptom: Starting silver and merging into it wrote 200 MB of shuffle and read 255 MB for 21 MB of input.
Evidence: The book was shuffled by id to drop a few copies (55 MB, read twice) and again, cleaned, by year (67 MB); the updates went by id twice (25 and 26 MB) because a checkpoint lost their partitioning.
Fix: Read the ids first. Only a book's repeated loans are ranked (their ids are broadcast if they measure 64 MiB or less, else all rows are ranked as before), cleaning follows the shuffle by year, and updates are ranked and compared with the table in one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 543 -> 510 s, shuffle 2.05 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.70 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 2129 -> 1896 s, shuffle 17.05 -> 11.66 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 4.06 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 906 -> 398 MB; with hot keys, at 1 GB of input CPU 872 -> 601 s, shuffle 2.03 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.69 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -3,6 +3,8 @@
 Such a table keeps `exported_at` and `update_id` of every loan, and a merge applies only what is newer.
 Loads may therefore come in any order and any number of times. Repaid loans get files of their own, so a merge
 rewrites only files of loans that can still change, and of those only the ones in which it replaces a row.
+
+The ids of a book or a load are read ahead of its rows, so checkpoint one that can change between two reads.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 from creditmill.functions.status import Stage, bucket_label, stage_of, status_in
 from creditmill.operators.cleaning import to_silver
 from creditmill.operators.ingestion import Batch, with_issue_year
-from creditmill.operators.joins import narrow_to_ids
+from creditmill.operators.joins import fits_broadcast, join_null_safe, narrow_to_ids
 from creditmill.operators.shaping import summed_together
+from creditmill.operators.snapshots import loan_ids
 from creditmill.operators.versions import all_versions, latest_versions
 from creditmill.schemas import LOAN_BOOK, VERSION
 from creditmill.sources.layers import PARTITION, open_layer
@@ -32,6 +35,19 @@ def _in_form(versions: DataFrame, layer: str) -> DataFrame:
     return to_silver(rows, Batch()) if layer == "silver" else with_issue_year(rows)
 
 
+def _one_per_loan(versions: DataFrame) -> DataFrame:
+    """The `latest_versions` of a book. Most loans have a single row there, which needs no shuffle.
+
+    If the ids of the other loans prove too many to broadcast, all rows are ranked.
+    """
+    repeated = checkpointed(versions.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    if not fits_broadcast(repeated):
+        return latest_versions(versions)
+    single = join_null_safe(versions, F.broadcast(repeated), ["id"], "left_anti")
+    several = join_null_safe(versions, F.broadcast(repeated), ["id"], "left_semi")
+    return single.unionByName(latest_versions(several))
+
+
 def _open(spark: SparkSession, path: str) -> StoredTable:
     table = open_layer(spark, path)
     if "merged_layer" not in table.notes:
@@ -43,8 +59,11 @@ def start_merged_table(book: DataFrame, target: str, layer: str = "bronze", upda
     """Replace the table at `target` with the newest version of each loan in the book and any `updates`."""
     if layer not in MERGED_LAYERS:
         raise ValueError(f"A merged table is {' or '.join(MERGED_LAYERS)}, not {layer}.")
-    loans = arranged(_in_form(latest_versions(all_versions(book, updates)), layer), PARTITION, ["id"], _is_repaid())
-    open_layer(book.sparkSession, target).replace(loans, merged_layer=layer, withdrawn=[])
+    versions = all_versions(book, updates)
+    newest = _one_per_loan(versions) if updates is None else latest_versions(versions)
+    # Cleaning makes the rows wider, so it comes after their shuffle.
+    loans = arranged(with_issue_year(newest), PARTITION, ["id"], _is_repaid())
+    open_layer(book.sparkSession, target).replace(_in_form(loans, layer), merged_layer=layer, withdrawn=[])
 
 
 def merge_updates(updates: DataFrame, target: str) -> DataFrame:
@@ -54,9 +73,9 @@ def merge_updates(updates: DataFrame, target: str) -> DataFrame:
     were applied, with the `previous` year and status of known loans.
     """
     table = _open(updates.sparkSession, target)
-    offered = latest_versions(updates.where(~F.col("_source_file").isin(table.notes["withdrawn"])))
-    offered = _in_form(offered, table.notes["merged_layer"])
-    applied = newer_rows(table, offered, list(VERSION), PARTITION, "loan_status", settled=_is_repaid())
+    valid = updates.where(~F.col("_source_file").isin(table.notes["withdrawn"]))
+    offered, ids = _in_form(latest_versions(valid), table.notes["merged_layer"]), loan_ids(valid)
+    applied = newer_rows(table, offered, list(VERSION), PARTITION, "loan_status", settled=_is_repaid(), ids=ids)
     apply_newer(table, applied, _is_repaid())
     return applied
 

@@ -56,15 +56,23 @@ def replace_rows(
 
 
 def newer_rows(
-    table: StoredTable, offered: DataFrame, version: Sequence[str], *recalled: str, settled: Column | None = None
+    table: StoredTable,
+    offered: DataFrame,
+    version: Sequence[str],
+    *recalled: str,
+    settled: Column | None = None,
+    ids: DataFrame | None = None,
 ) -> DataFrame:
     """Of rows offered to a table, both with one row per `id`, those that are new or greater in `version`.
 
     For a known id, the struct `previous` holds the `place`, `version` and `recalled` columns of the standing row.
+    Pass the checkpointed `ids` of wide rows that are partitioned by `id` already. The rows are then joined where they
+    lie; a checkpoint of their own would forget that partitioning and have them shuffled again.
     """
-    offered = checkpointed(offered)
+    if ids is None:
+        ids = offered = checkpointed(offered)
     previous = F.struct(place_of(settled), F.struct(*version).alias("version"), *recalled)
-    standing = narrow_to_ids(table.read().select("id", previous.alias("previous")), offered)
+    standing = narrow_to_ids(table.read().select("id", previous.alias("previous")), ids)
     is_newer = F.isnull("previous") | (F.struct(*version) > F.col("previous.version"))
     return checkpointed(offered.join(standing, "id", "left").where(is_newer))
 

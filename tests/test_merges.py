@@ -87,6 +87,23 @@ def test_repaid_loans_stay_in_their_files_when_their_year_is_merged_into(spark,
     assert [loan for loan, path in files.items() if path not in remaining] == ["3"]
 
 
+@pytest.mark.parametrize("is_large", [False, True], ids=["small", "large"])
+def test_repeated_and_null_ids_start_as_one_loan_each(spark, tmp_path, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    # These damaged rows are made up for the test.
+    conflicting = [{"id": "5", "issue_d": "Jan-2012", "loan_status": "Fully Paid"}, {"id": "5", "issue_d": "Jan-2013"}]
+    nameless = [{"id": None, "issue_d": "Jan-2012"}, {"id": None}, {"id": ""}]
+    start_merged_table(book(spark, *BOOK, *conflicting, *nameless), str(tmp_path), "silver")
+    assert [loan for (loan,) in tuples(read_table(spark, str(tmp_path)), "id")] == [None, "", *"12345"]
+
+    load = [{"update_id": 1, "id": None}, {"update_id": 2, "id": None}, *[{"update_id": 3, "id": "5"}] * 2]
+    applied = merge_updates(updates(spark, *load), str(tmp_path)).withColumn("known", F.isnotnull("previous"))
+    assert tuples(applied, "id", "update_id", "known") == [(None, 2, False), ("5", 3, True)]
+    assert merge_updates(updates(spark), str(tmp_path)).isEmpty()
+    assert [loan for (loan,) in tuples(read_table(spark, str(tmp_path)), "id")] == [None, None, "", *"12345"]
+
+
 def test_a_rolled_back_delivery_stays_out(spark, table):
     loans, feed = book(spark, *BOOK), updates(spark, *OLDER, *NEWER)
     merge_updates(feed, table)

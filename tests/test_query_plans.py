@@ -10,18 +10,25 @@ from creditmill.metrics import queries as metrics
 from creditmill.operators.cleaning import to_silver
 from creditmill.operators.ingestion import Batch, with_issue_year
 from creditmill.operators.snapshots import loan_histories
+from creditmill.operators.versions import latest_versions
+from creditmill.plans.merge import merge_updates, start_merged_table
 from creditmill.plans.month_end import load_month
 from creditmill.profiling import queries as profiling
 from creditmill.sources.inputs import loan_book
 from creditmill.sources.layers import open_layer
 from creditmill.sources.stored import StoredTable, read_table
-from tests.support import book, plan_of, tuples, write_csv
+from creditmill.workspace import checkpointed
+from tests.support import book, plan_of, tuples, updates, write_csv
 
 
 def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+def shuffles_of(column: str, plan: str) -> int:
+    return len(re.findall(rf"^\(\d+\) Exchange\nInput.*\b{column}#", plan, re.MULTILINE))
+
+
 def columns_read(plan: str) -> set[str]:
     return set(re.findall(r"(\w+):", "".join(re.findall(r"ReadSchema: struct(<.*>)", plan))))
 
@@ -102,3 +109,32 @@ def test_a_monthly_export_is_shuffled_only_to_share_out_an_outsized_file(
     assert tuples(stored, "id", "issue_year", "delinquency_bucket", "snapshot_date") == expected
     assert (report.written_rows, report.discarded_rows) == (len(expected), len(files))
     assert list(map(shuffles, plans)) == [expected_shuffles]
+
+
+def test_a_merged_table_ranks_only_repeated_loans_and_is_cleaned_after_its_shuffle(spark, tmp_path, monkeypatch):
+    ranked, plans, stage = [], [], StoredTable.stage
+
+    def ranking(versions):
+        ranked.extend(tuples(versions, "id"))
+        return latest_versions(versions)
+
+    monkeypatch.setattr("creditmill.plans.merge.latest_versions", ranking)
+    monkeypatch.setattr(StoredTable, "stage", lambda table, rows: plans.append(plan_of(rows)) or stage(table, rows))
+    start_merged_table(book(spark, *[{"id": loan, "term": "36 months"} for loan in "1123"]), str(tmp_path), "silver")
+    assert tuples(read_table(spark, str(tmp_path)), "id", "term_months") == [("1", 36), ("2", 36), ("3", 36)]
+    assert ranked == [("1",), ("1",)]
+    assert shuffles_of("term", plans[0]) > shuffles_of("term_months", plans[0]) == 0
+
+
+def test_updates_are_ranked_and_compared_in_one_shuffle(spark, tmp_path, monkeypatch, as_if_large):
+    start_merged_table(book(spark, {"id": "1"}), str(tmp_path), "silver")
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr("creditmill.sources.upserts.checkpointed", recording)
+    applied = merge_updates(updates(spark, {"update_id": 1, "id": "1"}, {"update_id": 2, "id": "1"}), str(tmp_path))
+    assert tuples(applied, "id", "update_id") == [("1", 2)]
+    assert shuffles_of("emp_title", "\n".join(plans)) == 1
