@@ -1,6 +1,6 @@
 """How loans move between delinquency buckets from one month-end to the next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditmill.functions.money import ratio, total
@@ -37,10 +37,10 @@ def roll_rate_matrix(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def worsened_buckets(snapshots: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def worsened_buckets(snapshots: DataFrame, only: DataFrame | None = None, crowded: Column | None = None) -> DataFrame:
     """Each loan and month with a worse bucket than the month before, and the snapshot that shows it."""
     return (
-        monthly_moves(snapshots, "record_id", "out_prncp", only=only)
+        monthly_moves(snapshots, "record_id", "out_prncp", only=only, crowded=crowded)
         .where(severity("next_stage") > severity("stage"))
         .select(
             "id",

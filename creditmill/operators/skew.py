@@ -14,13 +14,20 @@ def _is_among(ids: list[str]) -> Column:
     return F.col("id").isin(ids) if len(ids) <= MAX_LISTED_LOANS else F.lit(True)
 
 
-def is_crowded(rows: DataFrame) -> Column:
+def in_sample() -> Column:
+    """Whether a row is drawn for the sample, in a pass that also serves another purpose."""
+    return F.rand(0) < SAMPLE_SHARE
+
+
+def is_crowded(rows: DataFrame, hits: str | None = None) -> Column:
     """Whether a row's `id`, which is never null, is crowded. This runs a job that reads only that column.
 
     The answer rests on a sample, so callers use it to choose how a row is processed and never whether.
+    If another pass has counted each loan's rows `in_sample`, give its result and name that column as `hits`.
     """
-    hits = rows.select("id").sample(SAMPLE_SHARE, seed=0).groupBy("id").count()
-    crowded = hits.where(F.col("count") >= CROWDED_SAMPLE_ROWS).orderBy("id").take(MAX_LISTED_LOANS + 1)
+    if hits is None:
+        rows, hits = rows.select("id").sample(SAMPLE_SHARE, seed=0).groupBy("id").count(), "count"
+    crowded = rows.where(F.col(hits) >= CROWDED_SAMPLE_ROWS).orderBy("id").take(MAX_LISTED_LOANS + 1)
     return _is_among([row.id for row in crowded])
 
 

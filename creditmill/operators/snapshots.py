@@ -86,10 +86,12 @@ def next_month_in(*stages: Stage) -> Column:
     return F.min(F.when(F.col("stage").isin(*stages), F.col("month"))).over(from_now_on)
 
 
-def monthly_moves(snapshots: DataFrame, *followed: str, only: DataFrame | None = None) -> DataFrame:
+def monthly_moves(
+    snapshots: DataFrame, *followed: str, only: DataFrame | None = None, crowded: Column | None = None
+) -> DataFrame:
     """The states that have one in the `next_month` too, with its `next_stage` and `next_<followed column>`."""
     return (
-        loan_histories(snapshots, only)
+        loan_histories(snapshots, only, crowded)
         .withColumns({f"next_{name}": in_next_month(name) for name in ("stage", *followed)})
         .where(F.isnotnull("next_stage"))
         .withColumn("next_month", F.col("month") + 1)

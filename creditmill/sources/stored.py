@@ -90,6 +90,10 @@ class StoredTable:
         """What jobs have recorded about the table since it was last replaced."""
         return self._about.get("notes", {})
 
+    def partitions(self) -> set[str]:
+        """The values that a partitioned table has folders for."""
+        return set(map(_partition_of, self._root.names()))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions, whose files alone are then listed."""
         return self.read_entries([""] if partitions is None else self._entries(partitions))

@@ -1,23 +1,45 @@
 """Alerts for collections when a loan's month-end state worsens."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditmill.functions.status import TROUBLED, status_in
 from creditmill.metrics.roll_rates import worsened_buckets
-from creditmill.sources.stored import clustered
+from creditmill.operators.skew import in_sample, is_crowded
+from creditmill.sources.stored import StoredTable, clustered
 from creditmill.streaming.runner import start
-from creditmill.streaming.sinks import PERIOD, append_once, monthly_table, period_of
+from creditmill.streaming.sinks import PERIOD, append_once, monthly_table, period_of, shifted_period
 from creditmill.workspace import checkpointed
 
 
-def _periods_around(arrivals: DataFrame) -> tuple[set[str], set[str]]:
-    """The months whose alerts these snapshots can change, and the months needed to work those out."""
-    neighbours = [period_of(F.add_months("snapshot_date", shift)) for shift in (-1, 0, 1)]
-    months = arrivals.select("snapshot_date").distinct().select(*neighbours).collect()
-    revised = {period for _, own, after in months for period in (own, after)}
-    return revised, revised | {before for before, _, _ in months}
+def _add_to_history(history: StoredTable, arrivals: DataFrame, number: int) -> list[str]:
+    """Append a micro-batch and return its months. The write notes them; only a replay has to be read for them."""
+    dated = arrivals.withColumn(PERIOD, period_of("snapshot_date"))
+    written, periods = Observation(), F.collect_set(PERIOD).alias("periods")
+    if append_once(history, clustered(dated, PERIOD, ["id"]).observe(written, periods), number):
+        return written.get["periods"]
+    return dated.agg(periods).first()["periods"]
+
+
+def _periods_around(arrived: Collection[str]) -> tuple[set[str], set[str]]:
+    """The months whose alerts snapshots of these months can change, and the months needed to work those out."""
+    revised = {*arrived, *(shifted_period(period, 1) for period in arrived)}
+    return revised, revised | {shifted_period(period, -1) for period in arrived}
+
+
+def _troubled_and_crowded(states: DataFrame, revised: set[str]) -> tuple[DataFrame, Column]:
+    """From one pass over the states: the ids that are troubled in a revised month, and whether a loan `is_crowded`."""
+    troubled = F.col(PERIOD).isin(revised) & status_in(*TROUBLED)
+    loans = checkpointed(
+        states.select("id", troubled.alias("troubled"), in_sample().alias("sampled"))
+        .where("troubled OR sampled")
+        .groupBy("id")
+        .agg(F.bool_or("troubled").alias("troubled"), F.count_if("sampled").alias("hits"))
+    )
+    return loans.where("troubled").select("id"), is_crowded(loans, hits="hits")
 
 
 def start_bucket_alerts(
@@ -32,12 +54,15 @@ def start_bucket_alerts(
 
     def revise(arrivals: DataFrame, number: int) -> None:
         history, alerts = (monthly_table(arrivals.sparkSession, f"{target}/{name}") for name in ("history", "alerts"))
-        append_once(history, clustered(arrivals.withColumn(PERIOD, period_of("snapshot_date")), PERIOD, ["id"]), number)
-        revised, needed = _periods_around(arrivals)
-        ever_troubled = history.read(revised).where(status_in(*TROUBLED))
-        suspects = checkpointed(ever_troubled.select("id").distinct().join(arrivals.select("id").distinct(), "id"))
+        known = history.partitions()
+        revised, needed = _periods_around(_add_to_history(history, arrivals, number))
+        nearby = history.read(needed)
+        suspects, crowded = _troubled_and_crowded(nearby, revised)
+        # Months that are new to the history hold no loans but those of this micro-batch.
+        if revised & known:
+            suspects = checkpointed(suspects.join(arrivals.select("id").distinct(), "id"))
         standing = (
-            worsened_buckets(history.read(needed), only=suspects)
+            worsened_buckets(nearby, only=suspects, crowded=crowded)
             .withColumn(PERIOD, period_of("report_month"))
             .where(F.col(PERIOD).isin(revised))
         )

@@ -14,12 +14,17 @@ from creditmill.workspace import checkpointed
 PERIOD = "period"
 
 
-def append_once(table: StoredTable, rows: DataFrame, number: int) -> None:
-    """Append micro-batch `number`, unless the table's notes, published with its rows, say that it has it."""
+def append_once(table: StoredTable, rows: DataFrame, number: int) -> bool:
+    """Append micro-batch `number`, unless the table's notes, published with its rows, say that it has it.
+
+    Returns whether the rows were written.
+    """
     stream = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     progress = table.notes.get("streams", {})
-    if number > progress.get(stream, -1):
+    is_new = number > progress.get(stream, -1)
+    if is_new:
         table.append(rows, streams=progress | {stream: number})
+    return is_new
 
 
 def period_of(date: ColumnOrName) -> Column:
@@ -27,6 +32,13 @@ def period_of(date: ColumnOrName) -> Column:
     return (F.year(date) * 100 + F.month(date)).cast("string")
 
 
+def shifted_period(period: str, months: int) -> str:
+    """The partition of a `monthly_table` that lies some months after another."""
+    year, month = divmod(int(period), 100)
+    years, month = divmod(month - 1 + months, 12)
+    return str((year + years) * 100 + month + 1)
+
+
 def monthly_table(spark: SparkSession, path: str) -> StoredTable:
     """The table at `path`, partitioned by `PERIOD` so that a micro-batch touches only some months."""
     return StoredTable(spark, path, partition_by=PERIOD)

@@ -7,13 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from creditmill import schemas
 from creditmill.plans.merge import start_merged_table
-from creditmill.sources.stored import read_table
+from creditmill.sources.stored import StoredTable, read_table
 from creditmill.streaming.alerts import start_bucket_alerts
 from creditmill.streaming.ingestion import export_feed, ingestion_totals, start_bronze_ingest, start_merge
 from creditmill.streaming.monitors import start_feed_monitor, start_portfolio_at_risk
 from creditmill.streaming.runner import parquet_feed
 from creditmill.streaming.sinks import read_monthly
-from tests.support import book, snapshots, tuples, updates, write_csv
+from tests.support import book, plan_of, snapshots, tuples, updates, write_csv
 
 
 @pytest.fixture
@@ -33,7 +33,7 @@ def deliver(spark, tmp_path):
     return land_and_run
 
 
-def state(record_id: int, loan: str, month: int, status: str | None, balance: float = 100.0) -> dict:
+def state(record_id: int, loan: str | None, month: int, status: str | None, balance: float = 100.0) -> dict:
     return {"record_id": record_id, "id": loan, "month": month, "loan_status": status, "out_prncp": balance}
 
 
@@ -82,6 +82,46 @@ def test_alerts_follow_late_rows_and_corrections(spark, deliver, target, stop_pu
     assert alerts_after(*first_wave) == [("b", date(2018, 9, 1), "current", "charged_off", 4)]
 
 
+def test_alerts_pass_over_empty_repeated_and_damaged_rows(spark, deliver, target):
+    def alerts_after(*states: dict) -> list[tuple]:
+        deliver(snapshots(spark, *states), start_bucket_alerts, target)
+        return tuples(read_monthly(spark, f"{target}/alerts"), "id", "report_month", "record_id")
+
+    # The rows without a date or an id are made up for the test.
+    undated = state(1, "a", 1, "Charged Off") | {"snapshot_date": None}
+    nameless = [state(2, None, 1, "Current"), state(3, None, 2, "Default")]
+    december = state(4, "a", 12, "Current") | {"snapshot_date": date(2017, 12, 31)}
+    repeated = [state(5, "a", 1, "Default"), state(6, "b", 1, "Current"), state(7, "b", 2, "Default")] * 2
+    both = [("a", date(2018, 1, 1), 5), ("b", date(2018, 2, 1), 7)]
+    assert alerts_after() == alerts_after(undated) == []
+    assert alerts_after(undated, *nameless, *repeated) == both[1:]
+    assert alerts_after(december, state(8, "c", 2, None), *nameless) == alerts_after() == both
+
+
+def test_alerts_read_a_new_month_once_and_late_rows_twice(spark, deliver, target):
+    runs = []
+
+    def start(*arguments):
+        runs.append(start_bucket_alerts(*arguments))
+        return runs[-1]
+
+    for row in (state(1, "a", 1, "Default"), state(2, "a", 2, "Default"), state(3, "a", 1, "Current")):
+        deliver(snapshots(spark, row), start, target)
+    assert tuples(read_monthly(spark, f"{target}/alerts"), "id", "record_id") == [("a", 2)]
+    assert [sum(batch.numInputRows for batch in run.recentProgress) for run in runs] == [1, 1, 2]
+
+
+def test_alerts_thin_a_crowded_loan_without_a_pass_of_its_own(spark, deliver, target, monkeypatch, as_if_large):
+    plans, stage = [], StoredTable.stage
+    monkeypatch.setattr(StoredTable, "stage", lambda table, rows: plans.append(plan_of(rows)) or stage(table, rows))
+    monkeypatch.delattr("creditmill.operators.snapshots.is_crowded")
+    crowded = [state(number, "a", 1 + number % 2, "Default" if number % 2 else "Current") for number in range(30)]
+    for wave in (crowded, [state(30, "b", 1, "Current"), state(31, "b", 2, "Default")]):
+        deliver(snapshots(spark, *wave), start_bucket_alerts, target)
+        assert "partial_max_by" in plans[-1]
+    assert tuples(read_monthly(spark, f"{target}/alerts"), "id", "record_id") == [("a", 29), ("b", 31)]
+
+
 def test_an_update_counts_once_in_each_of_its_seven_windows(spark, deliver, target, configure):
     configure("spark.sql.session.timeZone", "America/Los_Angeles")
     overdue = {"update_id": 1, "id": "1", "loan_status": "Default", "out_prncp": 50.0}
