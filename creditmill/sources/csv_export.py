@@ -1,7 +1,8 @@
 """The lender's wide CSV export: a header, commas, doubled quotes, and usually gzip."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from creditmill.sources.filesystem import Folder
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -29,9 +30,9 @@ def read_export(
 
 
 def is_evenly_split(spark: SparkSession, path: str) -> bool:
-    """Whether every file of an export holds less than two cores' share of its bytes. No file is opened."""
-    files, cores = spark.read.load(path, "binaryFile"), spark.sparkContext.defaultParallelism
-    return bool(files.agg(F.max("length") * cores < F.sum("length") * 2).first()[0])
+    """Whether every file of an export holds less than two cores' share of its bytes. This runs no job."""
+    sizes, cores = Folder(spark, path).file_sizes(), spark.sparkContext.defaultParallelism
+    return max(sizes, default=0) * cores < sum(sizes) * 2
 
 
 def write_export(rows: DataFrame, path: str, append: bool = False, rows_per_file: int = ROWS_PER_FILE) -> None:

@@ -6,6 +6,8 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+_HIDDEN_PREFIXES = ("_", ".")
+
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take any of it for a glob pattern."""
@@ -45,7 +47,22 @@ class Folder:
         if not self.has(subfolder):
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._resolve(subfolder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN_PREFIXES))
+
+    def file_sizes(self) -> list[int]:
+        """The bytes of each visible file at or below the path, which may also be a glob pattern."""
+        sizes, entries = [], []
+        for match in self._fs.globStatus(self._resolve("")) or []:
+            entries.extend(self._fs.listStatus(match.getPath()) if match.isDirectory() else [match])
+        while entries:
+            entry = entries.pop()
+            if entry.getPath().getName().startswith(_HIDDEN_PREFIXES):
+                continue
+            if entry.isDirectory():
+                entries.extend(self._fs.listStatus(entry.getPath()))
+            else:
+                sizes.append(entry.getLen())
+        return sizes
 
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""

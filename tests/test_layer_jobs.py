@@ -177,6 +177,21 @@ def test_two_monthly_exports_give_a_roll_rate_matrix(spark, tmp_path):
     ]
 
 
+def test_monthly_exports_may_be_empty_or_hold_null_and_repeated_ids(spark, tmp_path):
+    # These damaged rows are made up for the test.
+    damaged = [LOAN, LOAN | {"id": "1"}, LOAN | {"id": "1"}, {"id": "2"}]
+    reports = []
+    for month, rows in enumerate([damaged, damaged, []], 1):
+        write_csv(tmp_path / f"{month}/a.csv.gz", rows)
+        write_csv(tmp_path / f"{month}/b.csv.gz", [])
+        reports.append(load_month(spark, f"{tmp_path}/{month}/*.gz", date(2019, month, 1), f"{tmp_path}/snapshots"))
+    assert [(report.written_rows, report.discarded_rows) for report in reports] == [(3, 1), (3, 1), (0, 0)]
+    assert tuples(publish_roll_rates(spark, f"{tmp_path}/snapshots", f"{tmp_path}/gold")) == [
+        (date(2019, 2, 1), "current", "current", 1, 400, 1, 1),
+        (date(2019, 2, 1), "unknown", "unknown", 1, 0, 1, None),
+    ]
+
+
 def test_a_migration_publishes_only_an_exact_copy(spark, silver, tmp_path, monkeypatch):
     target, stage = f"{tmp_path}/copy", StoredTable.stage
     migrate_layer(spark, silver, target, "orc")

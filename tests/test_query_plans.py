@@ -14,6 +14,7 @@ from creditmill.operators.versions import latest_versions
 from creditmill.plans.merge import merge_updates, start_merged_table
 from creditmill.plans.month_end import load_month
 from creditmill.profiling import queries as profiling
+from creditmill.sources.csv_export import is_evenly_split
 from creditmill.sources.inputs import loan_book
 from creditmill.sources.layers import open_layer
 from creditmill.sources.stored import StoredTable, read_table
@@ -111,6 +112,25 @@ def test_a_monthly_export_is_shuffled_only_to_share_out_an_outsized_file(
     assert list(map(shuffles, plans)) == [expected_shuffles]
 
 
+def test_the_split_of_an_export_is_told_without_a_job(spark, tmp_path, monkeypatch):
+    visible = {"even/a.csv": 10, "even/b.csv": 10, "even/c.csv": 10, "even/empty.csv": 0, "uneven/d.csv": 500}
+    nested = {f"nested/part={part}/a.csv": 10 for part in range(3)}
+    hidden = {"even/_manifest": 500, "even/.a.csv.tmp": 500, "even/_temporary/e.csv": 500, "none/_SUCCESS": 0}
+    for name, size in (visible | nested | hidden).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("x" * size)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 4)
+    jobs = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    jobs_before = jobs()
+
+    for path in ("even", "even/*.csv*", "even/[abc].csv", "nested"):
+        assert is_evenly_split(spark, f"{tmp_path}/{path}"), path
+    # Spark reads a hidden folder if the pattern itself matches it.
+    for path in ("even/*", "{even,uneven}", "even/a.csv", "even/empty.csv", "none"):
+        assert not is_evenly_split(spark, f"{tmp_path}/{path}"), path
+    assert jobs() == jobs_before
+
+
 def test_a_merged_table_ranks_only_repeated_loans_and_is_cleaned_after_its_shuffle(spark, tmp_path, monkeypatch):
     ranked, plans, stage = [], [], StoredTable.stage
 
